@@ -116,6 +116,11 @@ def reports_pcp() -> Column:
     return text_equals("pcp_status", "has pcp")
 
 
+def ledger_lines(charges: DataFrame, *columns: str) -> DataFrame:
+    """Each ledger line once, with the given columns. A line delivered again is an exact copy."""
+    return charges.select("tx_id", *columns).distinct()
+
+
 def has_visit_code() -> Column:
     """Whether a charge bills a visit, rather than a test, drug or procedure."""
     return text_in("cpt_code", NEW_PATIENT_CODES + FOLLOW_UP_CODES)

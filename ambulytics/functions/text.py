@@ -4,6 +4,7 @@ Literals match whatever the case and trailing spaces. Join and group keys never
 functions, so they compare exactly.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -47,24 +48,28 @@ def classify_codes(code: ColumnLike, code_sets: Mapping[str, Iterable[str]]) ->
 
 def nullify_word(text: ColumnLike) -> Column:
     """The text, or null where an export spelled out the word NULL."""
-    return F.when(folded(text) != NULL_WORD.lower(), as_column(text))
+    bare = F.rtrim(text)
+    is_other = (F.octet_length(bare) != len(NULL_WORD)) | (F.upper(bare) != NULL_WORD)
+    return F.when(is_other, as_column(text))
 
 
-def strip_float_artifact(text: ColumnLike, passes: ColumnLike | None = None) -> Column:
-    """Remove every ``.0`` from an id that passed through a float: ``120.0`` gives ``120``.
+def strip_float_artifact(
+    text: ColumnLike, passes: Column | int = 1, suffix_only: bool = False
+) -> Column:
+    """Remove ``.0`` from an id that passed through a float: ``120.0`` gives ``120``.
 
-    It is removed wherever it stands, so ``10.05`` gives ``105``. One removal can uncover another
-    (``1..00``); ``passes`` says how often to repeat it on each row, once by default.
+    Unless ``suffix_only`` is set it is removed wherever it stands, so ``10.05`` gives ``105``. One
+    removal can uncover another (``1..00``); ``passes`` says how often to repeat it on each row.
     """
 
     def strip(value: ColumnLike) -> Column:
+        if suffix_only:
+            return F.regexp_replace(value, rf"{re.escape(FLOAT_ARTIFACT)}\z", "")
         return F.replace(value, F.lit(FLOAT_ARTIFACT))
 
     once = strip(text)
-    if passes is None:
-        return once
     repeated = F.aggregate(
-        F.array_repeat(F.lit(0), as_column(passes)), as_column(text), lambda value, _: strip(value)
+        F.array_repeat(F.lit(0), passes), as_column(text), lambda value, _: strip(value)
     )
     return F.when(once.contains(FLOAT_ARTIFACT), repeated).otherwise(once)
 

@@ -4,11 +4,11 @@
 ``line_text``. They come from a drop folder or from the warehouse's archive of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ambulytics.functions.columns import ColumnLike, all_present, sum_where
+from ambulytics.functions.columns import all_present, sum_where
 from ambulytics.functions.text import nullify_word, strip_float_artifact
 from ambulytics.sources.delimited import Layout, parse_lines
 from ambulytics.sources.releases import publish_table
@@ -63,12 +63,14 @@ def judge_files(
     return files.join(counts, list(FILE), "left").fillna(0).withColumn("accepted", accepted)
 
 
-def clean(rows: DataFrame, passes: ColumnLike | None = None) -> DataFrame:
-    """Strip float endings from the ids, then turn the word NULL into null in every text column."""
+def clean(rows: DataFrame, passes: Column | int = 1) -> DataFrame:
+    """Strip float endings from the ids, then turn the word NULL into null in every text column.
+
+    Keep this one projection. Because the stripping holds a lambda, Spark compiles it as many small
+    methods; the other columns on their own make one that is too large for the JVM to compile.
+    """
     stripped = {name: strip_float_artifact(name, passes) for name in FLOAT_ID_COLUMNS}
-    return rows.withColumns(stripped).withColumns(
-        {name: nullify_word(name) for name in TEXT_COLUMNS}
-    )
+    return rows.withColumns({name: nullify_word(stripped.get(name, name)) for name in TEXT_COLUMNS})
 
 
 def sent_rows(feed: DataFrame) -> DataFrame:

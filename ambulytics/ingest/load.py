@@ -7,6 +7,7 @@ not done that way. However many files wait, the table is joined and rewritten on
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,18 @@ from pyspark.sql import functions as F
 from ambulytics.functions.pivots import pivot_sum
 from ambulytics.functions.text import NULL_WORD, text_equals
 from ambulytics.functions.windows import running_count
-from ambulytics.ingest.feed import FILE, bad_lines, clean, judge_files, parse_feed, well_formed
+from ambulytics.ingest.feed import (
+    FILE,
+    MAX_BAD_LINES,
+    bad_lines,
+    clean,
+    judge_files,
+    parse_feed,
+    well_formed,
+)
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
-from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliveries
+from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliveries, read_file
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.schemas import LANDING
 from ambulytics.sources.scratch import materialize, scratch_scope
@@ -45,7 +54,7 @@ def apply_files(landing: DataFrame, lines: DataFrame, files: int) -> DataFrame:
     newest = top_per_key(lines, _MATCH, [F.desc("file_no")], 1, "recency")
     merged = upsert(
         landing.withColumns({"generation": F.lit(1).cast("long"), "file_no": F.lit(1)}),
-        newest.select(*LANDING.names, "generation", "file_no"),
+        materialize(newest.select(*LANDING.names, "generation", "file_no")),
         _MATCH,
     )
     cleanings = (files + 1 - F.col("file_no")).cast("int")
@@ -86,6 +95,7 @@ class LandingZone:
     releases: Releases
     initial_landing: DataFrame
     initial_log: DataFrame
+    max_bad_lines: int = MAX_BAD_LINES
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: str, output: str | None) -> "LandingZone":
@@ -134,7 +144,7 @@ class LandingZone:
         landing = self.landing()
         with scratch_scope(), self.releases.draft() as release:
             parsed = materialize(parse_feed(feed))
-            verdicts = release.write("verdicts", judge_files(feed, parsed))
+            verdicts = release.write("verdicts", judge_files(feed, parsed, self.max_bad_lines))
             release.write("quarantine", bad_lines(parsed))
             lines = accepted_lines(parsed, verdicts)
             log = log_entries(release.write("changes", capture_changes(landing, lines)))
@@ -171,6 +181,16 @@ def run_load_appointment_files(
     return zone.landing()
 
 
+def run_load_daily_file(
+    spark: SparkSession, warehouse: str, file: str, as_of: date, output: str | None = None
+) -> DataFrame:
+    """Load one file that the sender overwrites in place, at most once per day."""
+    zone = LandingZone.open(spark, warehouse, output)
+    with scratch_scope():
+        zone.load(read_file(spark, file, as_of))
+    return zone.landing()
+
+
 def run_load_file_log(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Load the archived files and return the file log with their counts appended."""
     zone = LandingZone.open(spark, warehouse, output)

@@ -10,7 +10,8 @@ lines AS MATERIALIZED (
     UNION ALL
     FROM (
         WITH stored AS (
-            SELECT * REPLACE (step + 1 AS step) FROM states WHERE step < (SELECT count(*) FROM files)
+            SELECT * REPLACE (step + 1 AS step) FROM states
+            WHERE step < (SELECT count(*) FROM files)
         ), uncleaned AS (
             SELECT stored.* FROM stored ANTI JOIN lines USING (step, csn)
             UNION ALL

@@ -1,6 +1,6 @@
 """What the feed says about an appointment across files, and what a load would overwrite."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.pivots import pivot_sum
@@ -84,6 +84,30 @@ def feed_column_changes(feed: DataFrame, landing: DataFrame) -> DataFrame:
     return names.join(counts, "position", "left").fillna(0).drop("position")
 
 
+def feed_stale_extracts(feed: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per file, the encounters for which the table or an earlier file has a later extract.
+
+    A load lets the last file win whatever its age, so each of them would undo newer data.
+    """
+    extracted = F.col("data_import_date")
+    earlier_files = (
+        Window.partitionBy("csn").orderBy(*FILE).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    lines = sent_rows(feed).groupBy("csn", *FILE).agg(F.max(extracted).alias("extracted"))
+    stored = landing.groupBy("csn").agg(F.max(extracted).alias("stored"))
+    newest_known = F.greatest("stored", F.max("extracted").over(earlier_files))
+    return (
+        lines.join(stored, "csn", "left")
+        .withColumn("days_behind", F.greatest(F.datediff(newest_known, "extracted"), F.lit(0)))
+        .groupBy(*FILE)
+        .agg(
+            F.count("*").alias("encounters"),
+            F.count_if(F.col("days_behind") > 0).alias("stale_encounters"),
+            F.max("days_behind").alias("most_days_behind"),
+        )
+    )
+
+
 def run_feed_backfill_newest(
     spark: SparkSession, warehouse: str, output: str | None = None
 ) -> DataFrame:
@@ -104,3 +128,9 @@ def run_feed_column_changes(spark: SparkSession, warehouse: str) -> DataFrame:
     """Preview, column by column, what merging the archived files would change."""
     tables = read_tables(spark, warehouse, "appointment_feed", "appointment_raw")
     return feed_column_changes(*tables)
+
+
+def run_feed_stale_extracts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Warn of archived files that would overwrite newer data with an older extract."""
+    tables = read_tables(spark, warehouse, "appointment_feed", "appointment_raw")
+    return feed_stale_extracts(*tables)

@@ -20,13 +20,14 @@ from ambulytics.sources.warehouse import read_table
 
 SAME, CLOSE, DIFFERENT, UNKNOWN = LEVELS = range(4)
 
+_CLOSE_DAYS = 14
 _STRANGERS_PER_DRAW = 16
 
 
 def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
     """Scored pairs of unmerged records with nearly the same name and birth date.
 
-    Names may differ by one typo, and dates in one of day, month and year or by being absent.
+    Names may differ by one typo. Dates may differ in one part or by a few days, or one may lack.
     Records that agree in both are paired with the smallest id among them, which then stands for
     them all, so a placeholder name on millions of records gives that many pairs and no more.
     """
@@ -79,7 +80,7 @@ def _merged_pairs(records: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _stranger_pairs(records: DataFrame, count: int) -> DataFrame:
-    """Each record beside another that a hash puts next to it: one pair per record, not all pairs."""
+    """One pair per record: with the record that a hash happens to put before it."""
     lot = F.xxhash64("record")
     draw = Window.partitionBy(F.pmod(lot, count // _STRANGERS_PER_DRAW + 1)).orderBy(lot)
     pairs = records.select(F.col("record").alias("a"), F.lag("record").over(draw).alias("b"))
@@ -91,10 +92,10 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     leaders = materialize(records.groupBy(identity).agg(F.min("record").alias("leader")))
     alike = skew_join(records.select(identity, "record"), leaders, ["identity"])
 
-    # A dated record seeks each pair of its date's parts. An undated one seeks the empty key, which
-    # every record offers. The calendar bounds how many leaders share a name and such a key.
+    # A dated record seeks the keys of its date. An undated one seeks the empty key, which every
+    # record offers. The calendar bounds how many leaders share a name and such a key.
     born = F.col("leader.birth_date")
-    parts = F.array(*[F.date_format(born, mask) for mask in ("y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")])
+    parts = _date_keys(born)
     anyone = F.array(F.lit(""))
     sought = F.when(born.isNull(), anyone).otherwise(parts)
     seekers = leaders.select("leader", "leader.name", F.explode(sought))
@@ -107,6 +108,16 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     return near.select("a", "b").union(alike.select("leader", "record"))
 
 
+def _date_keys(day: Column) -> Column:
+    """Keys of which two dates share one if they differ in one part or by ``_CLOSE_DAYS``."""
+    masked = [F.date_format(day, mask) for mask in ("y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")]
+    stretches = [
+        F.concat(F.lit(f"{shift}:"), F.floor((F.unix_date(day) + shift) / (2 * _CLOSE_DAYS)))
+        for shift in (0, _CLOSE_DAYS)
+    ]
+    return F.array(*masked, *stretches)
+
+
 def _similar_names(names: DataFrame) -> DataFrame:
     """The pairs of names that become equal when each loses at most one letter.
 
@@ -119,25 +130,26 @@ def _similar_names(names: DataFrame) -> DataFrame:
         .select(name, F.xxhash64(F.overlay(name, F.lit(""), cut, 1)))
     )
     pairs = forms.toDF("name_a", "form").join(forms.toDF("name_b", "form"), "form").drop("form")
-    return pairs.where(F.col("name_a") != F.col("name_b")).distinct().union(names.select(name, name))
+    typos = pairs.where(F.col("name_a") != F.col("name_b")).distinct()
+    return typos.union(names.select(name, name))
 
 
 def _agreement() -> dict[str, Column]:
     """The level at which records ``a`` and ``b`` agree, per field."""
 
-    def level(differences: Column) -> Column:
-        return F.when(differences.isNull(), UNKNOWN).otherwise(F.least(differences, F.lit(DIFFERENT)))
+    def level(slips: Column) -> Column:
+        return F.when(slips.isNull(), UNKNOWN).otherwise(F.least(slips, F.lit(DIFFERENT)))
 
     def name_part(side: str, position: int) -> Column:
         return F.nullif(F.get(F.split(f"{side}.name", ",", 2), position), F.lit(""))
 
-    date_parts = (F.year, F.month, F.dayofmonth)
+    born = ("a.birth_date", "b.birth_date")
+    parts_apart = sum((of(born[0]) != of(born[1])).cast("int") for of in (F.year, F.month, F.day))
+    is_days_apart = F.abs(F.datediff(*born)).between(1, _CLOSE_DAYS)
     return {
         "surname": level(F.levenshtein(name_part("a", 0), name_part("b", 0))),
         "given_name": level(F.levenshtein(name_part("a", 1), name_part("b", 1))),
-        "birth_date": level(
-            sum((part("a.birth_date") != part("b.birth_date")).cast("int") for part in date_parts)
-        ),
+        "birth_date": F.when(is_days_apart, CLOSE).otherwise(level(parts_apart)),
     }
 
 

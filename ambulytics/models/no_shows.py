@@ -47,11 +47,12 @@ def no_show_risk(appointment: DataFrame, cutoff: date) -> DataFrame:
     hot = HotKeys(appointment, ["mrn"])
     others = {"missed": F.col("missed") - label, "kept": F.col("kept") - (1 - label)}
     # Rounded features make many rows alike, and the fit then iterates over their counts only.
-    features = _features(base_rate, decimals=1)
+    features = _features(base_rate)
     examples = materialize(
         hot.join(past, history, "left")
         .withColumns(others)
         .withColumns(features)
+        .withColumns({name: F.rint(F.col(name) * 10) / 10 for name in ("lead", "own_odds")})
         .groupBy(*features, label.alias("label"))
         .count()
     )
@@ -64,17 +65,17 @@ def no_show_risk(appointment: DataFrame, cutoff: date) -> DataFrame:
         tol=1e-4,
     )
     model = Pipeline(stages=[hasher, regression]).fit(examples)
-    scored = hot.join(upcoming, history, "left").withColumns(_features(base_rate, decimals=6))
+    scored = hot.join(upcoming, history, "left").withColumns(features)
     return model.transform(scored).select(*shown, vector_to_array("probability")[1].alias("risk"))
 
 
-def _features(base_rate: float, decimals: int) -> dict[str, Column]:
+def _features(base_rate: float) -> dict[str, Column]:
     missed = default_if_null("missed") + _PRIOR_APPOINTMENTS * base_rate
     kept = default_if_null("kept") + _PRIOR_APPOINTMENTS * (1 - base_rate)
     lead_days = F.least(F.greatest("lead_days", F.lit(0)), F.lit(365))
     return {
-        "lead": F.round(F.log10(1 + lead_days), decimals),
-        "own_odds": F.round(F.log10(missed / kept), decimals),
+        "lead": F.log10(1 + lead_days),
+        "own_odds": F.log10(missed / kept),
         "is_rebooked": all_present("rescheduled_from_csn").cast("double"),
         "visit_type": folded("prc_name"),
         "payer_class": folded("fin_class_name"),

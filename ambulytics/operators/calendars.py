@@ -10,37 +10,32 @@ from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, all_present, as_column, default_if_null
 from ambulytics.functions.dates import day_of
-from ambulytics.functions.windows import rows_so_far
 
 INCLUSIVE = "inc"
 EXCLUSIVE = "exc"
+Mode = Column | str | None
 
-_TOTALS = ("days", "flagged_days", "business_days")
+_COUNTS = "STRUCT<days: BIGINT, flagged_days: BIGINT, business_days: BIGINT>"
 
-# The subquery is correlated by equality alone, so Spark plans it as a hash join.
+# The lookup is correlated by equality alone, so Spark plans it as a hash join.
 _SQL_FUNCTIONS = (
-    """calendar_totals_at(wanted DATE)
-    RETURNS STRUCT<flagged_days: BIGINT, business_days: BIGINT>
-    RETURN (SELECT max(struct(flagged_days, business_days)) FROM calendar_totals WHERE day = wanted)
+    f"""calendar_counts_on(wanted DATE) RETURNS {_COUNTS}
+    RETURN (SELECT max(through) FROM calendar_totals WHERE day = wanted)
     """,
-    """calendar_totals_through(moment TIMESTAMP_NTZ)
-    RETURNS STRUCT<flagged_days: BIGINT, business_days: BIGINT>
-    RETURN calendar_totals_at(least(date(moment), (SELECT max(day) FROM calendar_totals)))
+    f"""calendar_counts_through(moment TIMESTAMP_NTZ) RETURNS {_COUNTS}
+    RETURN calendar_counts_on(least(date(moment), (SELECT max(day) FROM calendar_totals)))
     """,
-    """business_days_from_totals(
-        before STRUCT<flagged_days: BIGINT, business_days: BIGINT>,
-        through STRUCT<flagged_days: BIGINT, business_days: BIGINT>)
-    RETURNS INT
-    RETURN CASE WHEN through.flagged_days > zeroifnull(before.flagged_days)
-                THEN int(through.business_days - zeroifnull(before.business_days)) END
+    f"""business_days_gained(opening {_COUNTS}, closing {_COUNTS}) RETURNS INT
+    RETURN CASE WHEN closing.flagged_days > zeroifnull(opening.flagged_days)
+                THEN int(closing.business_days - zeroifnull(opening.business_days)) END
     """,
     """business_days(start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, mode STRING DEFAULT NULL)
     RETURNS INT
     RETURN CASE WHEN start_time IS NOT NULL AND end_time IS NOT NULL
                  AND lower(left(ifnull(mode, 'inc'), 3)) IN ('inc', 'exc')
-           THEN business_days_from_totals(
-               calendar_totals_through(start_time - INTERVAL 1 MICROSECOND),
-               calendar_totals_through(
+           THEN business_days_gained(
+               calendar_counts_through(start_time - INTERVAL 1 MICROSECOND),
+               calendar_counts_through(
                    if(lower(left(mode, 3)) = 'exc', end_time - INTERVAL 1 MICROSECOND, end_time)))
            END
     """,
@@ -55,53 +50,62 @@ def with_calendar(
 
 
 def calendar_totals(dim_date: DataFrame) -> DataFrame:
-    """For every ``day`` of the calendar's span, gaps included, its counts up to that day.
+    """The counts ``before`` and ``through`` each ``day`` of the calendar's span and the day after.
 
     ``days`` counts calendar rows, ``flagged_days`` those whose business-day flag is set at all and
     ``business_days`` those where it is true. The one window holds a row per day and no more.
     """
-    so_far = rows_so_far([], ["calendar_date"])
-    next_day = F.lead("calendar_date").over(Window.orderBy("calendar_date"))
-    return dim_date.select(
-        "calendar_date",
-        F.coalesce(F.date_sub(next_day, 1), "calendar_date").alias("until"),
-        F.count("*").over(so_far).alias("days"),
-        F.count("isbusinessday").over(so_far).alias("flagged_days"),
-        F.count_if("isbusinessday").over(so_far).alias("business_days"),
-    ).select(F.explode(F.sequence("calendar_date", "until")).alias("day"), *_TOTALS)
+    by_day = Window.orderBy("calendar_date")
+
+    def counts(last_row: int) -> Column:
+        frame = by_day.rowsBetween(Window.unboundedPreceding, last_row)
+        return F.struct(
+            F.count("*").over(frame).alias("days"),
+            F.count("isbusinessday").over(frame).alias("flagged_days"),
+            F.count_if("isbusinessday").over(frame).alias("business_days"),
+        )
+
+    listed = F.col("calendar_date")
+    until = F.coalesce(F.lead(listed).over(by_day) - 1, listed + 1)
+    before = F.when(F.col("day") == listed, F.col("before")).otherwise(F.col("through"))
+    return (
+        dim_date.withColumns({"until": until, "before": counts(-1), "through": counts(0)})
+        .withColumn("day", F.explode(F.sequence(listed, "until")))
+        .select("day", before.alias("before"), "through")
+    )
 
 
 def business_days_between(
-    df: DataFrame,
-    dim_date: DataFrame,
-    start: ColumnLike,
-    end: ColumnLike,
-    name: str,
-    mode: Column | str | None = INCLUSIVE,
+    df: DataFrame, dim_date: DataFrame, start: ColumnLike, end: ColumnLike, **modes: Mode
 ) -> DataFrame:
-    """Add ``name``, the number of business days whose midnight lies from ``start`` to ``end``.
+    """Count the business days whose midnight lies from ``start`` to ``end``, once per keyword.
 
-    The bounds are dates or zoneless times, so a 09:00 start skips its own day. ``mode`` is a
-    literal or a column: its first three letters, in any case, say whether a midnight equal to
-    ``end`` is included (``inc``, also for null) or excluded (``exc``). The count is null for any
-    other mode, for a null bound, and for a range in which no day has its flag set.
+    The bounds are dates or zoneless times, so a 09:00 start skips its own day. Each keyword names a
+    new column and gives its mode, a literal or a column. The first three letters of a mode, in any
+    case, say whether a midnight equal to ``end`` is included (``inc``, also for null) or excluded
+    (``exc``). The count is null for any other mode, for a null bound, and for a range in which no
+    day has its flag set.
     """
-    picked = default_if_null(F.lower(F.substring(F.lit(mode), 1, 3)), INCLUSIVE)
-    last = F.when(picked == INCLUSIVE, day_of(end)).when(picked == EXCLUSIVE, _day_before(end))
-    ranged = _with_totals(df, dim_date, _day_before(start), last)
-    count = F.when(_in_range("flagged_days") > 0, _in_range("business_days"))
-    return ranged.select(*df.columns, count.cast("int").alias(name))
+    counts = []
+    for name, mode in modes.items():
+        picked = default_if_null(F.lower(F.substring(F.lit(mode), 1, 3)), INCLUSIVE)
+        closing = F.when(picked == INCLUSIVE, F.col("_inclusive")).when(
+            picked == EXCLUSIVE, F.col("_exclusive")
+        )
+        count = F.when(_gained(closing, "flagged_days") > 0, _gained(closing, "business_days"))
+        counts.append(count.cast("int").alias(name))
+    return _with_counts(df, dim_date, start, end).select(*df.columns, *counts)
 
 
 def business_days_elapsed(
     df: DataFrame, dim_date: DataFrame, start: ColumnLike, end: ColumnLike, name: str
 ) -> DataFrame:
     """Add ``name``, the business days from ``start`` up to but excluding ``end``; 0 if none."""
-    return business_days_between(df, dim_date, start, end, name, EXCLUSIVE).fillna({name: 0})
+    return business_days_between(df, dim_date, start, end, **{name: EXCLUSIVE}).fillna({name: 0})
 
 
 def register_business_days(dim_date: DataFrame) -> None:
-    """Offer ``business_days_between`` to the session's SQL as ``business_days(start, end, mode)``."""
+    """Offer the count to the session's SQL as ``business_days(start, end[, mode])``."""
     calendar_totals(dim_date).createOrReplaceTempView("calendar_totals")
     for definition in _SQL_FUNCTIONS:
         dim_date.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
@@ -115,35 +119,38 @@ def expand_intervals(
     A row whose interval holds no calendar day is kept once, with a null date. The calendar bounds
     the fan-out, however far off the dates are.
     """
-    positions = F.sequence(F.col("_before_days") + 1, F.col("_last_days"))
+    last, days = F.col("_inclusive.days"), _gained(F.col("_inclusive"), "days")
     position = F.row_number().over(Window.orderBy("calendar_date")).cast("long")
     return (
-        _with_totals(df, dim_date, _day_before(start), day_of(end))
-        .withColumn("_position", F.explode_outer(F.when(_in_range("days") > 0, positions)))
-        .join(dim_date.select(position.alias("_position"), "calendar_date"), "_position", "left")
+        _with_counts(df, dim_date, start, end)
+        .withColumn("_nth", F.explode_outer(F.when(days > 0, F.sequence(last - days + 1, last))))
+        .join(dim_date.select(position.alias("_nth"), "calendar_date"), "_nth", "left")
         .select(*df.columns, "calendar_date")
     )
 
 
-def _day_before(moment: ColumnLike) -> Column:
-    """The last day whose midnight is strictly before a date or time."""
-    day = day_of(moment)
-    return F.when(as_column(moment) > day, day).otherwise(F.date_sub(day, 1))
-
-
-def _with_totals(df: DataFrame, dim_date: DataFrame, before: Column, last: Column) -> DataFrame:
-    """Add the totals at the day before a range and at its last day; null for a null day."""
+def _with_counts(
+    df: DataFrame, dim_date: DataFrame, start: ColumnLike, end: ColumnLike
+) -> DataFrame:
+    """Add the calendar's counts where a range opens, and where it closes in either mode."""
     totals = calendar_totals(dim_date)
-    calendar_end = dim_date.agg(F.max("calendar_date")).scalar()
-    for side, day in (("_before", before), ("_last", last)):
-        names = [f"{side}_{total}" for total in _TOTALS]
-        df = (
-            df.withColumn(side, F.when(all_present(day), F.least(day, calendar_end)))
-            .join(totals.toDF(side, *names), side, "left")
-            .withColumns({name: F.when(all_present(side), default_if_null(name)) for name in names})
-        )
-    return df
+    past_calendar = dim_date.agg(F.max("calendar_date") + 1).scalar()
+    before = {}
+    for side, bound in (("_start", as_column(start)), ("_end", as_column(end))):
+        found = totals.toDF(side, f"{side}_before", f"{side}_through")
+        df = df.withColumn(side, F.least(day_of(bound), past_calendar)).join(found, side, "left")
+        after_midnight = F.when(bound > day_of(bound), F.col(f"{side}_through"))
+        before[side] = after_midnight.otherwise(F.col(f"{side}_before"))
+    is_bounded = all_present(start, end)
+    return df.withColumns(
+        {
+            "_opening": before["_start"],
+            "_inclusive": F.when(is_bounded, F.col("_end_through")),
+            "_exclusive": F.when(is_bounded, before["_end"]),
+        }
+    )
 
 
-def _in_range(total: str) -> Column:
-    return F.col(f"_last_{total}") - F.col(f"_before_{total}")
+def _gained(closing: Column, count: str) -> Column:
+    """How much a count grew over the range. A start before the calendar found no counts."""
+    return closing[count] - default_if_null(F.col("_opening")[count])

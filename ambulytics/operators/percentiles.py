@@ -13,8 +13,8 @@ from ambulytics.functions.columns import ColumnLike
 from ambulytics.functions.windows import partition_total, running_sum
 from ambulytics.operators.joins import null_safe_lookup
 
-# Bands are about 1% wide, so a few thousand of them cover the range of a 64-bit integer.
-_BANDS_PER_E_FOLD = 100
+# Bands are about 6% wide, so 1,400 of them cover the range of a 64-bit integer.
+_BANDS_PER_E_FOLD = 16
 
 
 def histogram_percentile(value: ColumnLike, fraction: float | Sequence[float] = 0.5) -> Column:

@@ -23,7 +23,8 @@ def refresh_appointments(
     Their periods come from the calendar. Columns that the feed does not carry are null on them.
     """
     shared = [name for name in appointment.columns if name in landing.columns]
-    landed = landing.where(all_present("csn")).select(*shared, day_of("appt_time").alias("appt_date"))
+    appt_date = day_of("appt_time").alias("appt_date")
+    landed = landing.where(all_present("csn")).select(*shared, appt_date)
     dated = with_calendar(landed, dim_date, "appt_date", *_PERIOD_COLUMNS, how="left")
     return replace_keys(appointment, dated, ["csn"])
 

@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ambulytics.clinic import EXTRACT_DATE
+from ambulytics.operators.calendars import register_business_days
 from ambulytics.reports.access import run_monthly_access
 from ambulytics.reports.kpi import run_kpi_current
 from ambulytics.reports.no_pcp import run_no_pcp_daily
 from ambulytics.reports.order_sets import run_order_set_activations
 from ambulytics.reports.patients import run_visits_by_year
+from ambulytics.sources.schemas import TABLES
+from ambulytics.sources.warehouse import publish_view, read_table
 
 REPORT_VIEWS = (
     "kpi_history",
@@ -36,6 +39,17 @@ def publish_reports(spark: SparkSession, warehouse: str, as_of: date) -> None:
     run_visits_by_year(spark, warehouse)
 
 
+def query_reports(
+    spark: SparkSession, warehouse: str, query: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Answer SQL over the tables, the standard reports and the ``business_days`` function."""
+    for name in TABLES:
+        publish_view(name, read_table(spark, warehouse, name))
+    register_business_days(spark.table("dim_date"))
+    publish_reports(spark, warehouse, as_of)
+    return spark.sql(query)
+
+
 def run_publish_report_views(
     spark: SparkSession, warehouse: str, as_of: date = EXTRACT_DATE
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from ambulytics.operators.asof import events_after
 from ambulytics.operators.calendars import business_days_elapsed, with_calendar
 from ambulytics.operators.percentiles import histogram_percentile
 from ambulytics.operators.ranking import last_per_key, rank_descending
+from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
@@ -59,7 +60,7 @@ def eligible_encounters(
 
     One new-patient code makes the encounter new, and the smallest code of the winning class is
     shown. The appointment's status plays no part. An unreadable lead time counts as within target.
-    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join.
+    Charges shrink to a row per encounter before the join, so a standing encounter cannot skew it.
     """
     is_new = has_new_patient_code()
     billed = (
@@ -71,10 +72,13 @@ def eligible_encounters(
             F.min(F.struct(~is_new, "cpt_code", "proc_name")).alias("charge"),
         )
     )
-    booked = last_per_key(with_calendar(appointment, dim_date, "appt_date"), ["csn"], _BOOKING_ORDER)
+    booked = HotKeys(appointment, ["csn"]).join(
+        with_calendar(appointment, dim_date, "appt_date"), billed
+    )
+    chosen = last_per_key(booked, ["csn"], [*_BOOKING_ORDER, "patient_status", "charge"])
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
-    dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)
-    lead_days = whole_number("days_to_appt")
+    dated = with_calendar(chosen, dim_date, "appt_date", "month_start", quarter)
+    wait = whole_number("days_to_appt")
     return dated.select(
         F.col("csn").alias("pat_enc_csn_id"),
         "mrn",
@@ -93,15 +97,16 @@ def eligible_encounters(
         "appt_date",
         month_label("month_start").alias("year_month"),
         "days_to_appt",
-        threshold_bucket(lead_days, ACCESS_TARGET_DAYS, OVER_TARGET, WITHIN_TARGET).alias("appt_tat"),
+        threshold_bucket(wait, ACCESS_TARGET_DAYS, OVER_TARGET, WITHIN_TARGET).alias("appt_tat"),
     )
 
 
-def monthly_access(encounters: DataFrame) -> DataFrame:
+def monthly_access(encounters: DataFrame, fill_zero: bool = False) -> DataFrame:
     """For each month with a new patient: their share, how many were seen in time, the median wait.
 
     An empty bucket is null, and so are its total and ratio; a month in which everyone was seen in
-    time therefore shows null rather than 1. ``month_end`` holds the month's first day.
+    time therefore shows null rather than 1, unless ``fill_zero`` counts the empty bucket as 0.
+    ``month_end`` holds, despite its name, the month's first day.
     """
     by_wait = {"ten_or_less": WITHIN_TARGET, "over_ten": OVER_TARGET}
     by_status = {NEW_PATIENT: NEW_PATIENT, FOLLOW_UP: FOLLOW_UP}
@@ -114,18 +119,17 @@ def monthly_access(encounters: DataFrame) -> DataFrame:
             *pivot_sum("patient_status", by_status, "count"),
             histogram_percentile("wait").alias("median_new_pt_days_to_appt"),
         )
+        .where(all_present(NEW_PATIENT))
     )
-    return (
-        months.where(all_present(NEW_PATIENT))
-        .select(
-            "year_month",
-            "month_end",
-            *_with_total_and_share(*by_wait, total="new_pt_total", share="new_pt_within_ten"),
-            *_with_total_and_share(*by_status, total="pt_total", share="new_pt_ratio"),
-            "median_new_pt_days_to_appt",
-        )
-        .orderBy("year_month")
-    )
+    if fill_zero:
+        months = months.fillna(0, [*by_wait, *by_status])
+    return months.select(
+        "year_month",
+        "month_end",
+        *_with_total_and_share(*by_wait, total="new_pt_total", share="new_pt_within_ten"),
+        *_with_total_and_share(*by_status, total="pt_total", share="new_pt_ratio"),
+        "median_new_pt_days_to_appt",
+    ).orderBy("year_month")
 
 
 def quarterly_access_by_department(encounters: DataFrame) -> DataFrame:
@@ -185,7 +189,8 @@ def new_patient_retention(encounters: DataFrame, as_of: date) -> DataFrame:
     encounters = materialize(
         encounters.where(all_present("mrn")).select("mrn", "patient_status", "appt_date")
     )
-    starts = encounters.where(is_new_patient()).groupBy("mrn").agg(F.min("appt_date").alias("start"))
+    first_visits = encounters.where(is_new_patient())
+    starts = first_visits.groupBy("mrn").agg(F.min("appt_date").alias("start"))
     cohort_month = month_floor("start").alias("cohort_month")
     cell = ["cohort_month", "months_since"]
     returns = (

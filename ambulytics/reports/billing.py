@@ -11,6 +11,7 @@ from ambulytics.clinic import (
     MONEY,
     has_visit_code,
     is_new_patient,
+    ledger_lines,
     visits,
 )
 from ambulytics.functions.columns import all_present, default_if_null
@@ -76,7 +77,8 @@ def unbilled_visits(
         .where(~default_if_null("bills_visit", False))
         .select(*completed.columns, default_if_null("lines").alias("other_lines"))
     )
-    return business_days_elapsed(unbilled, dim_date, "appt_date", F.lit(as_of), "business_days_open")
+    today = F.lit(as_of)
+    return business_days_elapsed(unbilled, dim_date, "appt_date", today, "business_days_open")
 
 
 def new_patient_code_audit(
@@ -138,6 +140,7 @@ def _visits_before(seen: DataFrame, asked: DataFrame, care: list[str]) -> DataFr
     has_visits = F.col("visits") > 0
     last = F.last(F.when(has_visits, F.struct("appt_date", "only_csn")), True).over(earlier)
     takes_over = has_visits & ~default_if_null(F.col("only_csn") == F.col("last.only_csn"), False)
+    last_other_day = F.max(F.when(takes_over, F.col("last.appt_date"))).over(earlier)
     return (
         seen.unionByName(asked, allowMissingColumns=True)
         .groupBy(*care, "appt_date")
@@ -154,7 +157,7 @@ def _visits_before(seen: DataFrame, asked: DataFrame, care: list[str]) -> DataFr
             default_if_null(F.sum("visits").over(earlier)).alias("earlier"),
             F.col("last.appt_date").alias("last_day"),
             F.col("last.only_csn").alias("last_csn"),
-            F.max(F.when(takes_over, F.col("last.appt_date"))).over(earlier).alias("last_other_day"),
+            last_other_day.alias("last_other_day"),
         )
         .where("is_asked")
     )
@@ -165,7 +168,7 @@ def provider_productivity(
 ) -> DataFrame:
     """Billed lines, encounters and net charges per provider and month, with a year-to-date sum."""
     period = ["fiscal_year", "month_start"]
-    lines = _ledger_lines(charges, "pat_enc_csn_id", "orig_service_date", "amount")
+    lines = ledger_lines(charges, "pat_enc_csn_id", "orig_service_date", "amount")
     per_encounter = (
         with_calendar(lines, dim_date, "orig_service_date", *period)
         .groupBy(F.col("pat_enc_csn_id").alias("csn"), *period)
@@ -200,7 +203,7 @@ def charge_posting_lag(charges: DataFrame, dim_date: DataFrame) -> DataFrame:
     """
     dates = ["orig_service_date", "post_date"]
     days = (
-        _ledger_lines(charges, *dates, "amount")
+        ledger_lines(charges, *dates, "amount")
         .where(F.col("post_date") >= F.col("orig_service_date"))
         .groupBy(*dates)
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
@@ -237,11 +240,6 @@ def encounter_audit_sample(encounters: DataFrame, size: int = 10, seed: int = 0)
     return null_safe_lookup(drawn, sizes, stratum).withColumn("sample_weight", weight)
 
 
-def _ledger_lines(charges: DataFrame, *columns: str) -> DataFrame:
-    """Each ledger line once. A line that was delivered again is an exact copy."""
-    return charges.select("tx_id", *columns).distinct()
-
-
 def _net_amount() -> Column:
     return default_if_null(F.sum("amount")).cast(MONEY)
 

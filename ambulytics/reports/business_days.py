@@ -28,10 +28,12 @@ def booking_lead_times(appointment: DataFrame, dim_date: DataFrame) -> DataFrame
     lead = ("appt_made_date", "appt_date")
     notice = ("appt_canc_dttm", "appt_time")
     rows = appointment.select("csn", *lead, *notice)
-    rows = business_days_between(rows, dim_date, *lead, "lead_inclusive", INCLUSIVE)
-    rows = business_days_between(rows, dim_date, *lead, "lead_exclusive", EXCLUSIVE)
-    rows = business_days_between(rows, dim_date, *notice, "notice_default")
-    return business_days_between(rows, dim_date, *notice, "notice_exclusive", EXCLUSIVE)
+    rows = business_days_between(
+        rows, dim_date, *lead, lead_inclusive=INCLUSIVE, lead_exclusive=EXCLUSIVE
+    )
+    return business_days_between(
+        rows, dim_date, *notice, notice_default=None, notice_exclusive=EXCLUSIVE
+    )
 
 
 def chart_closure_days(landing: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -86,21 +86,22 @@ def approx_heavy_charge_keys(charges: DataFrame, min_share: float = 0.0045) -> D
 
     By default every value on 0.5% of the lines is found, and none on fewer than 0.4%.
     """
-    most = int(1 / min_share) + 1
-    tracked = F.lit(_TRACKED_KEYS)
-
-    def per_key(function: str, size: Column) -> list[Column]:
-        return [F.call_function(function, key, size).alias(key) for key in CHARGE_KEYS]
-
+    tracked, most = F.lit(_TRACKED_KEYS), F.lit(int(1 / min_share) + 1)
+    found = F.inline(F.call_function("approx_top_k_estimate", "sketch", most))
     return (
-        charges.select(*CHARGE_KEYS, _lane())
-        .groupBy("lane")
-        .agg(F.count("*").alias("lines"), *per_key("approx_top_k_accumulate", tracked))
-        .agg(F.sum("lines").alias("total_lines"), *per_key("approx_top_k_combine", tracked))
-        .where(all_present("total_lines"))
-        .select("total_lines", *per_key("approx_top_k_estimate", F.lit(most)))
-        .unpivot("total_lines", list(CHARGE_KEYS), "column_name", "found")
-        .select("column_name", F.inline("found").alias("key_value", "lines_estimate"), "total_lines")
+        charges.unpivot([], list(CHARGE_KEYS), "column_name", "value")
+        .select("*", _lane())
+        .groupBy("column_name", "lane")
+        .agg(
+            F.count("*").alias("lines"),
+            F.call_function("approx_top_k_accumulate", "value", tracked).alias("sketch"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.sum("lines").alias("total_lines"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
+        .select("column_name", found.alias("key_value", "lines_estimate"), "total_lines")
         .where(all_present("key_value"))
         .where(F.col("lines_estimate") >= min_share * F.col("total_lines"))
     )

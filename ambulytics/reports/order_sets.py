@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.clinic import (
@@ -15,7 +15,9 @@ from ambulytics.clinic import (
     visits,
 )
 from ambulytics.functions.columns import all_present
+from ambulytics.functions.dates import month_floor, months_crossed
 from ambulytics.functions.text import text_equals
+from ambulytics.functions.windows import share_of_total
 from ambulytics.operators.asof import next_event_by_day
 from ambulytics.operators.itemsets import frequent_itemsets
 from ambulytics.operators.joins import flag_exists
@@ -49,8 +51,10 @@ def order_set_provider_mart(
     """Activations, patients and orders per provider, protocol and month, with names and dates."""
     period = ["fiscal_year", "fiscal_period"]
     grain = ["auth_prov_id", "protocol_name", *period]
-    months = dim_date.groupBy("fiscal_year", F.month("fiscal_yearmonth").alias("fiscal_period")).agg(
-        F.min("month_start").alias("month_start")
+    months = (
+        dim_date.withColumn("fiscal_period", F.month("fiscal_yearmonth"))
+        .groupBy(*period)
+        .agg(F.min("month_start").alias("month_start"))
     )
     looked_up = ["provider_name", "provider_specialty", "month_start"]
     return (
@@ -86,6 +90,19 @@ def order_set_adoption(appointment: DataFrame, order_activations: DataFrame) ->
     )
 
 
+def order_set_version_uptake(order_activations: DataFrame) -> DataFrame:
+    """Per protocol and month, the encounters on each version of it, to find old ones in use."""
+    version = ["protocol_name", "smartset_id"]
+    introduced = F.min("month_start").over(Window.partitionBy(*version))
+    return (
+        order_activations.where(all_present(*version, "order_date", "pat_enc_csn_id"))
+        .groupBy(*version, month_floor("order_date").alias("month_start"))
+        .agg(F.count_distinct("pat_enc_csn_id").alias("encounters"))
+        .withColumn("share", share_of_total("encounters", ["protocol_name", "month_start"]))
+        .withColumn("version_age_months", months_crossed(introduced, "month_start"))
+    )
+
+
 def top_orders_per_protocol(order_activations: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` orders placed in most encounters, for each protocol and fiscal year."""
     year = ["protocol_name", "fiscal_year"]
@@ -173,6 +190,11 @@ def run_order_set_adoption(spark: SparkSession, warehouse: str) -> DataFrame:
     return order_set_adoption(*read_tables(spark, warehouse, "appointment", "order_activations"))
 
 
+def run_order_set_version_uptake(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Show how each protocol's use is divided among its versions over time."""
+    return order_set_version_uptake(read_table(spark, warehouse, "order_activations"))
+
+
 def run_top_orders_per_protocol(spark: SparkSession, warehouse: str) -> DataFrame:
     """List each protocol's five most placed orders per fiscal year."""
     return top_orders_per_protocol(read_table(spark, warehouse, "order_activations"))

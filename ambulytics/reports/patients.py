@@ -12,6 +12,7 @@ from ambulytics.clinic import (
     has_status,
     is_visit,
     is_with_clinician,
+    ledger_lines,
     reports_pcp,
     visits,
 )
@@ -19,7 +20,7 @@ from ambulytics.functions.columns import all_present, default_if_null
 from ambulytics.functions.pivots import pivot_max, pivot_sum
 from ambulytics.functions.text import nullify_word, whole_number
 from ambulytics.operators.joins import flag_exists
-from ambulytics.operators.skew import skew_join
+from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
 REPORTED_YEARS = (2021, 2022, 2023, 2024)
@@ -47,7 +48,8 @@ def visits_by_year(
     )
     pivot = pivot_sum if all_providers else pivot_max
     return (
-        kept.groupBy("mrn", "visit_prov_id", "visit_provider_name", F.year("appt_date").alias("year"))
+        kept.withColumn("year", F.year("appt_date"))
+        .groupBy("mrn", "visit_prov_id", "visit_provider_name", "year")
         .agg(F.count("csn").alias("visits"))
         .groupBy("mrn")
         .agg(*pivot("year", {f"year_{year}": year for year in years}, "visits"))
@@ -112,9 +114,14 @@ def patient_summary(
     )
     orders = order_activations.groupBy("mrn").agg(F.count("*").alias("order_count"))
     accounts = patient.where(all_present("mrn", "pat_id")).select("mrn", "pat_id").distinct()
-    balances = charges.select("tx_id", "pat_id", "amount").distinct().groupBy("pat_id")
+    balances = (
+        ledger_lines(charges, "pat_id", "amount")
+        .groupBy("pat_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
     billed = (
-        skew_join(accounts, balances.agg(F.sum("amount").alias("amount")), ["pat_id"])
+        HotKeys(patient, ["pat_id"])
+        .join(accounts, balances)
         .groupBy("mrn")
         .agg(F.sum("amount").alias("net_charges"))
     )
@@ -172,6 +179,11 @@ def run_visits_by_year(spark: SparkSession, warehouse: str) -> DataFrame:
     return publish_view("visits_by_year", visits_by_year(appointment))
 
 
+def run_total_visits_by_year(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count each patient's yearly visits to all clinicians together."""
+    return visits_by_year(read_table(spark, warehouse, "appointment"), all_providers=True)
+
+
 def run_provider_continuity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Measure how often patients see the same clinician."""
     return provider_continuity(read_table(spark, warehouse, "appointment"))

@@ -134,10 +134,18 @@ def missed_visit_rebooking(appointment: DataFrame) -> DataFrame:
 def reschedule_chain_waits(appointment: DataFrame) -> DataFrame:
     """Trace each rebooked appointment to its first booking, for the wait that rebooking hides."""
     known = appointment.where(all_present("csn"))
+    mentions = known.select(F.col("rescheduled_from_csn").alias("csn"), "rescheduled_from_csn")
+    # Most bookings are in no chain, and are left behind by the one shuffle that sees them all.
     bookings = materialize(
-        known.groupBy("csn").agg(
-            F.min("appt_made_date").alias("made_on"), F.max("appt_date").alias("due_on")
+        known.withColumn("exists", F.lit(True))
+        .unionByName(mentions.where(all_present("csn")), allowMissingColumns=True)
+        .groupBy("csn")
+        .agg(
+            F.min("appt_made_date").alias("made_on"),
+            F.max("appt_date").alias("due_on"),
+            (F.bool_or("exists") & (F.count("rescheduled_from_csn") > 0)).alias("is_linked"),
         )
+        .where("is_linked")
     )
     links = known.where(all_present("rescheduled_from_csn")).select(
         F.col("csn").alias("node"), F.col("rescheduled_from_csn").alias("csn")

@@ -1,5 +1,6 @@
 WITH RECURSIVE pointers AS (
-    SELECT mrn AS a, merged_into_mrn AS b FROM patient WHERE a <> b AND b IN (SELECT mrn FROM patient)
+    SELECT mrn AS a, merged_into_mrn AS b FROM patient
+    WHERE a <> b AND b IN (SELECT mrn FROM patient)
 ), reach AS (
     SELECT mrn, mrn AS member FROM patient WHERE mrn IS NOT NULL
     UNION

@@ -1,7 +1,8 @@
 WITH stages AS (
     SELECT if(lower(rtrim(department_name, ' ')) = 'null', NULL, department_name) AS department,
            date_trunc('month', appt_time)::DATE AS month_start,
-           unnest(['waiting_room', 'nurse', 'waiting_provider', 'provider', 'whole_visit']) AS stage,
+           unnest(['waiting_room', 'nurse', 'waiting_provider', 'provider', 'whole_visit'])
+               AS stage,
            epoch(unnest([roomed_dttm - checkin_dttm, nurse_leave_dttm - roomed_dttm,
                          phys_enter_dttm - nurse_leave_dttm, visit_end_dttm - phys_enter_dttm,
                          checkout_dttm - checkin_dttm])) / 60 AS minutes

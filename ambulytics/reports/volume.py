@@ -42,22 +42,32 @@ def provider_volume_trends(appointment: DataFrame, dim_date: DataFrame) -> DataF
 def volume_org_rollup(appointment: DataFrame) -> DataFrame:
     """Visits and distinct patients per fiscal year at every level of the organization.
 
-    ``org_level`` is 0 for the whole clinic and tells a subtotal from a unit without a name.
+    ``org_level`` is 0 for the whole clinic and tells a subtotal from a unit without a name. With a
+    patient's units in order, each is new to that patient from the level at which it leaves the one
+    before. That turns four distinct counts into sums.
     """
     path = ["fiscal_year", *ORG_LEVELS]
-    org_level = len(ORG_LEVELS) - F.bit_count(F.grouping_id())
+    before = F.col("before")
+    new_from = F.when(before.isNull(), 0)
+    for depth, name in enumerate(ORG_LEVELS, start=1):
+        new_from = new_from.when(~F.col(name).eqNullSafe(before[name]), depth)
+    in_order = Window.partitionBy("fiscal_year", "mrn").orderBy(*ORG_LEVELS)
+    level = F.col("org_level")
+    unit = [F.when(level >= depth, F.col(name)).alias(name) for depth, name in enumerate(path)]
     units = (
         visits(appointment)
         .groupBy(*path, "mrn")
         .count()
-        .groupingSets([path[: depth + 1] for depth in range(len(path))], *path)
+        .withColumn("before", F.lag(F.struct(*ORG_LEVELS)).over(in_order))
+        .groupBy(*path, new_from.alias("new_from"))
+        .agg(F.sum("count").alias("visits"), F.count("mrn").alias("patients"))
+        .withColumn("org_level", F.explode(F.lit(list(range(len(path))))))
+        .groupBy(level, *unit)
         .agg(
-            org_level.alias("org_level"),
-            F.sum("count").alias("visits"),
-            F.count_distinct("mrn").alias("patients"),
+            F.sum("visits").alias("visits"),
+            sum_where(F.col("new_from") <= level, "patients").alias("patients"),
         )
     )
-    level = F.col("org_level")
     parent = [F.when(level > depth, F.col(name)) for depth, name in enumerate(path[:-1])]
     share = F.when(level > 0, share_of_total("visits", [level, *parent]))
     return units.select(

@@ -8,9 +8,10 @@ must move a delivery into place whole, or keep its name hidden (a leading dot) u
 import re
 from collections.abc import Iterable
 from datetime import date
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.windows import running_sum
@@ -45,7 +46,13 @@ def read_deliveries(
 ) -> DataFrame:
     """The deliveries' lines, as ``file_name``, ``drop_date``, ``line_no`` and ``line_text``."""
     paths = [f"{drop_folder}/{day}/{_escape_glob(name)}" for day, name in deliveries]
-    return number_lines(_with_origin(spark.read.text(paths, **_TEXT_OPTIONS)))
+    return number_lines(_with_origin(spark.read.text(paths, **_TEXT_OPTIONS)), spark)
+
+
+def read_file(spark: SparkSession, path: str, drop_date: date) -> DataFrame:
+    """The lines of one file that lies anywhere, as a delivery of ``drop_date``."""
+    text = _with_origin(spark.read.text(_escape_glob(path), **_TEXT_OPTIONS))
+    return number_lines(text, spark, Delivery(drop_date, PurePosixPath(path).name))
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
@@ -53,22 +60,22 @@ def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
     return _with_origin(spark.readStream.text(drop_folder, **_TEXT_OPTIONS))
 
 
-def number_lines(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Number the lines of each delivery from 1, although many tasks read it.
+def number_lines(
+    text: DataFrame, spark: SparkSession, delivery: Delivery | None = None
+) -> DataFrame:
+    """Number the lines of each delivery from 1. Paths name the deliveries, unless one is given.
 
-    Each task numbers its own split. Adding the sizes of the earlier splits, of which there is one
-    row each, completes the numbers without sorting any text.
+    Each task numbers its own split of a file. Adding the sizes of the earlier splits, of which
+    there is one row each, completes the numbers without sorting any text.
     """
     read = materialize(text.withColumn("row", F.monotonically_increasing_id()), spark)
-    split = ["path", "offset"]
-    file = list(Delivery._fields)
-    url = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    split, file = ["path", "offset"], list(Delivery._fields)
+    named = map(F.lit, delivery) if delivery else _delivery_in_path()
     lines_before = running_sum("lines", file, split) - F.col("lines")
     splits = materialize(
         read.groupBy(*split)
         .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-        .withColumn("drop_date", F.regexp_extract(url, _DELIVERY_PATH, 1).try_cast("date"))
-        .withColumn("file_name", F.regexp_extract(url, _DELIVERY_PATH, 2))
+        .withColumns(dict(zip(file, named)))
         .where(F.col("drop_date").isNotNull())
         .select(*split, *file, (lines_before + 1 - F.col("first_row")).alias("shift"))
     )
@@ -76,6 +83,12 @@ def number_lines(text: DataFrame, spark: SparkSession | None = None) -> DataFram
     return read.join(splits, split).select("file_name", "drop_date", line_no, "line_text")
 
 
+def _delivery_in_path() -> tuple[Column, Column]:
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    day, name = (F.regexp_extract(path, _DELIVERY_PATH, group) for group in (1, 2))
+    return day.try_cast("date"), name
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line_text"),

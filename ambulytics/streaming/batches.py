@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ambulytics.sources.filesystem import exists
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.scratch import materialize, scratch_scope
 
@@ -35,9 +36,12 @@ def publish_batches(
     A release takes its batch's number. If the job stops after publishing but before Spark has
     noted that, the batch is replayed to rebuild its state and is not published again.
     """
+    if releases.last_number() > 0 and not exists(releases.spark, _checkpoint(releases)):
+        raise FileNotFoundError(f"cannot resume without the checkpoint {_checkpoint(releases)}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, releases.spark)
+        # An aggregate must be read exactly once for its state to be saved, even in a replay.
+        rows = batch if output_mode == "append" else materialize(batch, releases.spark)
         if batch_id >= releases.last_number():
             with releases.draft(batch_id + 1) as release:
                 write(rows, release)
@@ -66,25 +70,30 @@ def start_stream(
         return (
             stream.writeStream.foreachBatch(handle_and_tidy)
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{releases.folder}/checkpoint")
+            .option("checkpointLocation", _checkpoint(releases))
             .trigger(**trigger)
             .start()
         )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Use the ``update`` output mode.
+def record_new_rows(
+    batch: DataFrame, releases: Releases, release: Release, table: str, day: str
+) -> DataFrame:
+    """Append to ``table`` the distinct rows that no earlier batch brought, and return them.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle: a row is new as long as its first and last batch time are the same.
+    Streaming ``dropDuplicates`` would keep every row in executor state for ever, and send all
+    copies of a row to one task. Here copies merge before the shuffle, and of the rows on record
+    only those from the batch's earliest ``day`` on are read.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    rows = batch.distinct()
+    if releases.last_number() > 0:
+        may_recur = F.isnull(day) | (F.col(day) >= batch.agg(F.min(day)).scalar())
+        rows = rows.subtract(releases.appended(table).where(may_recur))
+    return release.write(table, rows)
+
+
+def _checkpoint(releases: Releases) -> str:
+    return f"{releases.folder}/checkpoint"
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from ambulytics.operators.joins import flag_exists
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.warehouse import read_table, stream_table
-from ambulytics.streaming.batches import first_arrivals, publish_batches
+from ambulytics.streaming.batches import publish_batches, record_new_rows
 from ambulytics.streaming.keyed import KeyedTable
 
 # A charge is due within this many days of its service.
@@ -40,7 +40,8 @@ def start_daily_charge_totals(
         "late_lines": (F.when(is_late, 1).otherwise(0), "long"),
     }
 
-    def write(lines: DataFrame, release: Release) -> None:
+    def write(batch: DataFrame, release: Release) -> None:
+        lines = record_new_rows(batch, releases, release, "lines", "orig_service_date")
         parts = lines.select(
             "orig_service_date", *[share.alias(name) for name, (share, _) in shares.items()]
         )
@@ -49,8 +50,8 @@ def start_daily_charge_totals(
         totals = [F.sum(name).cast(kind).alias(name) for name, (_, kind) in shares.items()]
         release.write("daily_charge_totals", parts.groupBy("orig_service_date").agg(*totals))
 
-    new_lines = first_arrivals(charges.select("tx_id", "orig_service_date", "post_date", amount))
-    return publish_batches(new_lines, releases, write, "update", interval)
+    delivered = charges.select("tx_id", "orig_service_date", "post_date", amount)
+    return publish_batches(delivered, releases, write, "append", interval)
 
 
 def read_daily_charge_totals(releases: Releases) -> DataFrame:
@@ -64,7 +65,8 @@ def start_encounter_classes(
     """Keep a row per billed encounter. A late new-patient code upgrades a follow-up."""
     classes = _encounter_classes(releases)
 
-    def write(lines: DataFrame, release: Release) -> None:
+    def write(batch: DataFrame, release: Release) -> None:
+        lines = record_new_rows(batch, releases, release, "lines", "first_service_date")
         arrived = lines.drop("tx_id").withColumn("visit_lines", F.lit(1))
         encounters = (
             arrived.union(classes.rows_for(arrived).select(arrived.columns))
@@ -84,7 +86,7 @@ def start_encounter_classes(
         patient_status(has_new_patient_code()).alias("patient_status"),
         F.col("orig_service_date").alias("first_service_date"),
     )
-    return publish_batches(first_arrivals(billed), releases, write, "update", interval)
+    return publish_batches(billed, releases, write, "append", interval)
 
 
 def read_encounter_classes(releases: Releases) -> DataFrame:
@@ -127,10 +129,11 @@ def start_visit_charge_match(
     Here rows wait for their partners in published Parquet instead.
     """
 
-    def write(arrived: DataFrame, release: Release) -> None:
-        is_charge = all_present("tx_id")
-        new_visits = release.write("visits", arrived.where(~is_charge).select("csn", "appt_date"))
-        new_charges = release.write("charges", arrived.where(is_charge).select(*_CHARGE))
+    def write(batch: DataFrame, release: Release) -> None:
+        sent_visits = batch.where(F.isnull("tx_id")).select("csn", "appt_date")
+        sent_charges = batch.where(all_present("tx_id")).select(*_CHARGE)
+        new_visits = record_new_rows(sent_visits, releases, release, "visits", "appt_date")
+        new_charges = record_new_rows(sent_charges, releases, release, "charges", "post_date")
         if releases.last_number() == 0:
             matches = match_charges(new_visits, new_charges)
         else:
@@ -142,7 +145,7 @@ def start_visit_charge_match(
     seen = visits(appointment, "appt_date").select("csn", "appt_date")
     billed = charges.withColumnRenamed("pat_enc_csn_id", "csn").select(*_CHARGE)
     both = billed.where(all_present("csn", "post_date")).unionByName(seen, allowMissingColumns=True)
-    return publish_batches(first_arrivals(both), releases, write, "update", interval)
+    return publish_batches(both, releases, write, "append", interval)
 
 
 def read_visit_charge_match(releases: Releases) -> DataFrame:

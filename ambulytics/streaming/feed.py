@@ -14,6 +14,7 @@ from ambulytics.operators.sequences import with_previous
 from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.drop_folder import number_lines, stream_deliveries
 from ambulytics.sources.releases import Release, Releases
+from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import stream_table
 from ambulytics.streaming.batches import publish_batches, start_stream
 from ambulytics.streaming.keyed import KeyedTable
@@ -67,7 +68,8 @@ def start_status_transitions(
     """
     last_status = KeyedTable(releases, "last_status", ["csn"])
 
-    def write(lines: DataFrame, release: Release) -> None:
+    def write(batch: DataFrame, release: Release) -> None:
+        lines = materialize(batch, releases.spark)
         release.write("transitions", status_transitions(lines, last_status.rows_for(lines)))
         last_status.replace(release, last_per_key(lines, ["csn"], [*LINE_ORDER, "status"]))
 

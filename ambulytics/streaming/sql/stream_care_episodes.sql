@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT mrn, dept_specialty_name, appt_date,
-           appt_date - lag(appt_date) OVER (PARTITION BY mrn, dept_specialty_name ORDER BY appt_date)
-               AS gap
+           appt_date - lag(appt_date)
+               OVER (PARTITION BY mrn, dept_specialty_name ORDER BY appt_date) AS gap
     FROM {{completed_visits}}
     WHERE mrn IS NOT NULL AND dept_specialty_name IS NOT NULL AND appt_date IS NOT NULL
 )
