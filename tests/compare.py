@@ -1,7 +1,9 @@
 """Compare Spark results with DuckDB's, or with rows worked out by hand."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,14 +37,16 @@ def sql_rows(warehouse: str, sql: str) -> list[tuple]:
         return connection.sql(plain_sql.expand(sql)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, warehouse: str, sql: str) -> None:
-    """Assert the same column names, types and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, warehouse: str, sql: str) -> int:
+    """Assert the same column names, types and rows as the statement gives, and count the rows."""
     with connect(warehouse) as connection:
         expected = connection.sql(sql)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -54,6 +58,13 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan, with scan filters and schemas in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
