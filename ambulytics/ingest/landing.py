@@ -16,14 +16,17 @@ def cleanup_counts(landing: DataFrame) -> DataFrame:
     value = F.col("value")
     is_float_id = F.col("column_name").isin(*FLOAT_ID_COLUMNS)
     stripped = F.when(is_float_id, strip_float_artifact(value)).otherwise(value)
-    nulls_after = F.count_if(F.isnull(nullify_word(stripped)))
+    becomes_null = F.isnull(nullify_word(stripped))
     counts = (
         landing.unpivot([], list(TEXT_COLUMNS), "column_name", "value")
+        .where(is_float_id | F.isnull(nullify_word(value)))
+        .groupBy("column_name", value)
+        .count()
         .groupBy("column_name")
         .agg(
-            F.count_if(stripped != value).alias("values_stripped"),
-            (nulls_after - F.count_if(value.isNull())).alias("values_nulled"),
-            nulls_after.alias("nulls_after"),
+            sum_where(stripped != value, "count").alias("values_stripped"),
+            sum_where(becomes_null & value.isNotNull(), "count").alias("values_nulled"),
+            sum_where(becomes_null, "count").alias("nulls_after"),
         )
     )
     names = landing.sparkSession.tvf.explode(F.lit(list(TEXT_COLUMNS))).toDF("column_name")

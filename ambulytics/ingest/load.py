@@ -158,7 +158,7 @@ class LandingZone:
 
 def _report(verdicts: DataFrame) -> int:
     """Log each file's verdict and return the number accepted."""
-    files = verdicts.orderBy(*FILE).collect()
+    files = sorted(verdicts.collect())
     for file in files:
         logger.log(
             logging.INFO if file.accepted and not file.bad_lines else logging.WARNING,

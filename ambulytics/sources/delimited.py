@@ -40,37 +40,48 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     values = [f"{_typed(at, field)} AS `{field.name}`" for at, field in enumerate(layout.schema)]
-    row = f"struct(size(f) AS field_count, {_first_fault(layout)} AS _fault, {', '.join(values)})"
-    # Reading the line inside one lambda splits it once and keeps it out of whole-stage code
-    # generation, which would make a method too large for the JVM to compile and run 4 times slower.
+    # The fault leaves through a generator, which no filter can be pushed below. Otherwise a filter
+    # on it would repeat the split for every field that it tests.
+    fault = "inline(array(struct(_fault[0] AS reason, _fault[1] AS column_name)))"
     return (
-        lines.withColumn("_fields", F.split(bare, re.escape(layout.separator)))
-        .selectExpr("*", f"inline(transform(array(_fields), f -> {row}))")
-        .selectExpr("*", "_fault[0] AS reason", "_fault[1] AS column_name")
-        .drop("_fields", "_fault")
+        lines.withColumn("_f", F.split(bare, re.escape(layout.separator)))
+        .selectExpr("*", "size(_f) AS field_count", f"{_first_fault(layout)} AS _fault", *values)
+        .selectExpr("*", fault)
+        .drop("_f", "_fault")
     )
 
 
 def _typed(at: int, field: StructField) -> str:
-    """SQL for the value of one of the fields ``f``; null if it is absent, empty or unreadable."""
-    return f"if(get(f, {at}) != '', try_cast(f[{at}] AS {field.dataType.simpleString()}), NULL)"
+    """SQL for the value of one of the fields ``_f``; null if it is absent, empty or unreadable."""
+    return f"if(get(_f, {at}) != '', try_cast(_f[{at}] AS {field.dataType.simpleString()}), NULL)"
 
 
 def _first_fault(layout: Layout) -> str:
-    """SQL for the reason and column of the first fault in the fields ``f``; null without one."""
-    tests = {"missing_key": {}, "too_long": {}, "bad_datetime": {}}
-    for at, field in enumerate(layout.schema):
-        name, text = field.name, f"f[{at}]"
-        if name in layout.required:
-            tests["missing_key"][name] = f"{text} = ''"
-        if limit := layout.max_lengths.get(name):
-            tests["too_long"][name] = f"octet_length({text}) > {limit} AND length({text}) > {limit}"
+    """SQL for the reason and column of the first fault in the fields ``_f``; null without one."""
+    fields = list(enumerate(layout.schema))
+    too_long = _first_too_long(layout)
+    checks = [(f"size(_f) != {len(fields)}", "field_count", "NULL")]
+    for at, field in fields:
+        if field.name in layout.required:
+            checks.append((f"_f[{at}] = ''", "missing_key", f"'{field.name}'"))
+    checks.append((f"{too_long} IS NOT NULL", "too_long", too_long))
+    for at, field in fields:
         if pattern := _FORMATS.get(field.dataType):
-            is_real = f"{text} RLIKE r'{pattern}' AND {_typed(at, field)} IS NOT NULL"
-            tests["bad_datetime"][name] = f"{text} != '' AND NOT ({is_real})"
-    branches = [f"WHEN size(f) != {len(layout.schema)} THEN array('field_count', NULL)"] + [
-        f"WHEN {test} THEN array('{reason}', '{name}')"
-        for reason, by_column in tests.items()
-        for name, test in by_column.items()
-    ]
+            is_real = f"(_f[{at}] RLIKE r'{pattern}' AND {_typed(at, field)} IS NOT NULL)"
+            checks.append((f"_f[{at}] != '' AND NOT {is_real}", "bad_datetime", f"'{field.name}'"))
+    branches = [f"WHEN {test} THEN array('{reason}', {column})" for test, reason, column in checks]
     return f"CASE {' '.join(branches)} END"
+
+
+def _first_too_long(layout: Layout) -> str:
+    """SQL for the name of the first over-long field. Bytes are quick to count, so they go first.
+
+    Keep the lambda. It makes Spark compile the whole projection as many small methods instead of
+    one that is too large for the JVM to optimize, and several times slower.
+    """
+    names = layout.schema.names
+    limits = [layout.max_lengths.get(name, "NULL") for name in names]
+    suspect = " OR ".join(f"octet_length(_f[{at}]) > {limit}" for at, limit in enumerate(limits))
+    is_over = f"zip_with(_f, array({', '.join(map(str, limits))}), (x, most) -> length(x) > most)"
+    quoted = ", ".join(f"'{name}'" for name in names)
+    return f"if({suspect}, get(array({quoted}), int(array_position({is_over}, true)) - 1), NULL)"

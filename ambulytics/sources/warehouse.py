@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ambulytics.sources.filesystem import exists
 from ambulytics.sources.schemas import TABLES
 
 BATCH_BYTES_SETTING = "spark.ambulytics.streamBatchBytes"
@@ -26,6 +27,8 @@ def stream_table(
     A large backlog is cut into batches of a set size, in no particular order of rows. Without
     ``split_backlog`` each batch holds all the files that are waiting.
     """
+    if not exists(spark, f"{warehouse}/{name}.parquet"):
+        raise FileNotFoundError(f"{warehouse} has no table {name}")
     reader = spark.readStream.schema(TABLES[name])
     if split_backlog:
         batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
