@@ -98,13 +98,12 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     parts = _date_keys(born)
     anyone = F.array(F.lit(""))
     sought = F.when(born.isNull(), anyone).otherwise(parts)
-    seekers = leaders.select("leader", "leader.name", F.explode(sought))
-    offers = leaders.select("leader", "leader.name", F.explode(F.concat(parts, anyone)))
-    near = (
-        seekers.toDF("a", "name_a", "date_key")
-        .join(_similar_names(leaders.select("leader.name").distinct()), "name_a")
-        .join(offers.toDF("b", "name_b", "date_key"), ["name_b", "date_key"])
-    )
+    named = leaders.select("leader", "leader.name")
+    similar = materialize(_similar_names(named.groupBy("name").count()))
+    named = named.join(similar, F.col("name") == F.col("name_a"), "left_semi")
+    seekers = named.withColumn("key", F.explode(sought)).toDF("a", "name_a", "key")
+    offers = named.withColumn("key", F.explode(F.concat(parts, anyone))).toDF("b", "name_b", "key")
+    near = seekers.join(similar, "name_a").join(offers, ["name_b", "key"])
     return near.select("a", "b").union(alike.select("leader", "record"))
 
 
@@ -121,17 +120,22 @@ def _date_keys(day: Column) -> Column:
 def _similar_names(names: DataFrame) -> DataFrame:
     """The pairs of names that become equal when each loses at most one letter.
 
-    The alphabet bounds how many distinct names can share such a shortened form.
+    The alphabet bounds how many distinct names can share such a shortened form. A name is paired
+    with itself only if its ``count`` is above one.
     """
-    name, cut = F.col("name"), F.col("cut")
+    name = F.col("name")
     forms = (
-        spread(names)
+        spread(names.select(name))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-        .select(name, F.xxhash64(F.overlay(name, F.lit(""), cut, 1)))
+        .select(name, F.xxhash64(F.overlay(name, F.lit(""), F.col("cut"), 1)).alias("form"))
     )
-    pairs = forms.toDF("name_a", "form").join(forms.toDF("name_b", "form"), "form").drop("form")
+    # Nearly all forms belong to one name. Hashes find the others without shuffling any text.
+    owners = forms.groupBy("form").agg(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)))
+    shared = materialize(owners.toDF("form", "is_shared").where("is_shared"))
+    forms = materialize(forms.join(shared, "form", "left_semi"))
+    pairs = forms.toDF("form", "name_a").join(forms.toDF("form", "name_b"), "form").drop("form")
     typos = pairs.where(F.col("name_a") != F.col("name_b")).distinct()
-    return typos.union(names.select(name, name))
+    return typos.union(names.where(F.col("count") > 1).select(name, name))
 
 
 def _agreement() -> dict[str, Column]:

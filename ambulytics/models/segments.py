@@ -1,6 +1,9 @@
 """Segments of patients by how much care they use and miss, for outreach planning."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ _OUTCOMES = {"completed": "Completed", "canceled": "Canceled", "no_shows": "No S
 _COUNTS = (*_OUTCOMES, "specialties")
 
 
-def patient_segments(appointment: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
+def patient_segments(appointment: DataFrame, segments: int = 5, restarts: int = 6) -> DataFrame:
     """Cluster patients by k-means on the logarithms of their appointment counts.
 
     Few combinations of counts differ, so the fit runs on those, weighted by their patients. The
@@ -33,9 +36,7 @@ def patient_segments(appointment: DataFrame, segments: int = 5, restarts: int =
     points = materialize(patients.groupBy(*_COUNTS).count()).withColumn("features", point)
     if points.isEmpty():
         return patients.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    best = _best_fit(points, segments, restarts)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return best.transform(patients.withColumn("features", point)).select(
@@ -43,6 +44,19 @@ def patient_segments(appointment: DataFrame, segments: int = 5, restarts: int =
     )
 
 
+def _best_fit(points: DataFrame, segments: int, restarts: int) -> KMeansModel:
+    """Fit side by side from spread-out starts, which favour outliers, and from random ones."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        start = "random" if seed % 2 else "k-means||"
+        kmeans = KMeans(k=segments, weightCol="count", initMode=start, maxIter=100, tol=1e-3)
+        return kmeans.setSeed(seed).fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+
+
 def run_patient_segments(spark: SparkSession, warehouse: str) -> DataFrame:
     """Sort patients into five segments by how much care they use and miss."""
     return patient_segments(read_table(spark, warehouse, "appointment"))

@@ -62,14 +62,14 @@ def test_connected_components(spark, parents):
     assert_rows(found, label.items())
 
 
-def solved_ranks(nodes, edges):
+def solved_ranks(nodes, edges, damping=0.85):
     """PageRank as the solution of its linear system."""
     moves = np.zeros((len(nodes), len(nodes)))
     for source, target, weight in edges:
         moves[nodes.index(target), nodes.index(source)] += weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
-    return np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes))).tolist()
+    system = np.eye(len(nodes)) - damping * moves / moves.sum(axis=0)
+    return np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes))).tolist()
 
 
 @pytest.mark.parametrize(
@@ -82,8 +82,9 @@ def test_page_rank(spark, edges):
     ranked = page_rank(
         spark.range(5).toDF("node"),
         spark.createDataFrame(edges, "source long, target long, weight long"),
+        damping=0.3,
     )
-    assert_rows(ranked, zip(nodes, solved_ranks(nodes, edges)))
+    assert_rows(ranked, zip(nodes, solved_ranks(nodes, edges, damping=0.3)))
 
 
 def test_provider_flow_rank(spark, tangled_warehouse):

@@ -1,6 +1,7 @@
 """Models beat a simple baseline on held-out rows, do not peek, and survive odd input."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from ambulytics.models.suggestions import order_suggestions, run_order_suggestio
 from ambulytics.reports.networks import merge_links
 from ambulytics.sources.warehouse import read_table
 from tests.compare import assert_rows, sql_rows
-from tests.made_up import day, frame, visit
+from tests.made_up import calendar, day, frame, moment, visit
 
 CUTOFF = day("2024-07-01")
 
@@ -65,6 +66,31 @@ def test_no_show_risk_ignores_what_became_of_the_scored_rows(spark, sample_wareh
     assert risks[0] == pytest.approx(risks[1], abs=1e-9)
 
 
+def test_no_show_risk_learns_a_planted_pattern(spark):
+    misses_in_ten = {"Self-Pay": 6, "Commercial": 1}
+    past = [
+        visit("2024-01-05", mrn=f"{payer}{n}", fin_class_name=payer, appt_status=status)
+        for payer, misses in misses_in_ten.items()
+        for n, status in enumerate((["No Show"] * misses + ["Completed"] * (10 - misses)) * 50)
+    ]
+    payers = [*misses_in_ten, "Unseen", None]
+    booked = [visit("2024-08-01", csn=payer, mrn=None, fin_class_name=payer) for payer in payers]
+    scored = no_show_risk(frame(spark, "appointment", past + booked), CUTOFF)
+    risk = dict(scored.select("csn", "risk").collect())
+    assert (risk["Self-Pay"], risk["Commercial"]) == pytest.approx((0.6, 0.1), abs=0.03)
+    assert risk["Commercial"] < risk["Unseen"] == risk[None] < risk["Self-Pay"]
+
+
+def test_the_forecast_continues_a_steady_clinic_and_drops_a_closed_one(spark):
+    days = calendar("2022-07-01", "2025-06-30")
+    rows = [visit(str(row["calendar_date"])) for row in days if row["isbusinessday"]] * 3
+    rows += [visit("2023-06-30", dept_specialty_name=name) for name in ("CLOSED", None)]
+    forecast = visit_volume_forecast(frame(spark, "appointment", rows), CUTOFF).toPandas()
+    assert list(forecast.dept_specialty_name) == ["FAMILY MEDICINE"] * 12
+    assert list(forecast.forecast_visits) == pytest.approx(list(forecast.actual_visits))
+    assert forecast.last_year_visits.sum() == 3 * 260
+
+
 def test_the_forecast_beats_last_year_and_ignores_the_future(spark, large_warehouse):
     appointment = read_table(spark, large_warehouse, "appointment")
     forecast = visit_volume_forecast(appointment, CUTOFF)
@@ -98,6 +124,21 @@ def test_durations_ignore_the_clock_times_of_the_scored_rows(spark, sample_wareh
     assert_rows(blind, seen.collect())
 
 
+def test_durations_learn_each_provider_s_pace(spark):
+    def seen(on, provider, minutes):
+        start = moment(f"{on} 09:00")
+        times = {"phys_enter_dttm": start, "visit_end_dttm": start + timedelta(minutes=minutes)}
+        return {"csn": provider, "visit_prov_id": provider, "appt_time": start, **times}
+
+    paces = {"quick": 10, "usual": 20, "slow": 40}
+    rows = [seen("2024-01-05", *pace) for pace in paces.items()] * 200
+    rows += [seen("2024-01-05", "quick", minutes) for minutes in (-5, 0, 239, 5000)]
+    rows += [seen("2024-08-01", provider, 1) for provider in (*paces, "new")]
+    scored = visit_duration_model(frame(spark, "appointment_raw", rows), CUTOFF)
+    predicted = dict(scored.select("csn", "predicted_minutes").collect())
+    assert predicted == pytest.approx({**paces, "new": 20}, rel=0.03)
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
@@ -162,6 +203,20 @@ def test_suggestions_recover_hidden_orders_better_than_popularity(spark, large_w
     assert hits > baseline_hits
 
 
+def test_suggestions_follow_chosen_orders_and_habits(spark):
+    def orders(baskets):
+        rows = [
+            dict(protocol_name="P", pat_enc_csn_id=str(n), auth_prov_id=by, order_description=item)
+            for n, (by, items) in enumerate(baskets)
+            for item in [*items, None]
+        ]
+        return frame(spark, "order_activations", rows * 2)
+
+    past = orders([("1", "ab"), ("1", "cd"), ("1", "cd"), ("2", "e")] * 40)
+    best = order_suggestions(past, orders([(None, "a"), (None, "c"), ("2", "?")]), count=1)
+    assert_rows(best.select("pat_enc_csn_id", "order_description"), zip("012", "bde"))
+
+
 def people_of(pairs):
     """For each id, all the ids that the pairs connect it with."""
     people = {}

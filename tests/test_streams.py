@@ -80,6 +80,11 @@ def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tangled_wareho
         run_stream_daily_charge_totals(spark, tangled_warehouse, str(tmp_path))
 
 
+def test_a_stream_does_not_wait_for_a_table_that_is_missing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table charges"):
+        run_stream_daily_charge_totals(spark, str(tmp_path))
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, tmp_path):
     releases = Releases(spark, str(tmp_path))
     table = KeyedTable(releases, "values", ["key"], rewrite_every=3)
