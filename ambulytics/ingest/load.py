@@ -30,7 +30,7 @@ from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliv
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.schemas import LANDING
 from ambulytics.sources.scratch import materialize, scratch_scope
-from ambulytics.sources.warehouse import read_table, read_tables
+from ambulytics.sources.warehouse import RELEASED_IN, read_extract, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -100,13 +100,16 @@ class LandingZone:
     @classmethod
     def open(cls, spark: SparkSession, warehouse: str, output: str | None) -> "LandingZone":
         """The zone stored in ``output``, which starts from the warehouse's table and log."""
-        initial = read_tables(spark, warehouse, "appointment_raw", "etl_file_log")
-        return cls(Releases.open(spark, output, "landing"), *initial)
+        return cls(
+            Releases.open(spark, output, RELEASED_IN["appointment_raw"]),
+            read_extract(spark, warehouse, "appointment_raw"),
+            read_extract(spark, warehouse, "etl_file_log"),
+        )
 
     def landing(self) -> DataFrame:
         """The landing table as the last finished load left it."""
         release = self.releases.newest_with("appointment_raw")
-        return release.read("appointment_raw") if release else self.initial_landing
+        return release.read("appointment_raw", LANDING) if release else self.initial_landing
 
     def file_log(self) -> DataFrame:
         """The earlier log rows, and one for each file loaded since."""

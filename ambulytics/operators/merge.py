@@ -41,12 +41,3 @@ def merge_changes(
         .withColumn("action", F.when(F.isnull("before"), INSERT).otherwise(UPDATE))
         .drop("_sent_before", "_stored")
     )
-
-
-def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace all target rows of each key in the source by all source rows of that key.
-
-    Columns that the source lacks are null on its rows.
-    """
-    untouched = skew_join(target, source.select(*keys).distinct(), keys, "left_anti")
-    return untouched.unionByName(source, allowMissingColumns=True).select(target.columns)

@@ -7,26 +7,42 @@ from ambulytics.functions.columns import all_present
 from ambulytics.functions.dates import day_of
 from ambulytics.ingest.load import LandingZone
 from ambulytics.operators.calendars import with_calendar
-from ambulytics.operators.merge import replace_keys
+from ambulytics.operators.ranking import last_per_key
+from ambulytics.operators.skew import skew_join
 from ambulytics.reports.kpi import kpi_current, kpi_history
 from ambulytics.sources.releases import Releases
-from ambulytics.sources.warehouse import read_tables
+from ambulytics.sources.scratch import materialize, scratch_scope
+from ambulytics.sources.warehouse import RELEASED_IN, read_extract, read_table
 
 _PERIOD_COLUMNS = ("month_start", "fiscal_yearmonth", "fiscal_year")
 
+# The reporting columns that the feed lacks, under the column that decides each.
+_IMPLIED_COLUMNS = {
+    "department_name": ("activity_name", "subdivision_name"),
+    "visit_prov_id": ("provider_specialty",),
+    "csn": ("rescheduled_from_csn",),
+}
+
 
 def refresh_appointments(
     appointment: DataFrame, landing: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """The reporting table with the rows of every landed encounter replaced by the landed ones.
 
-    Their periods come from the calendar. Columns that the feed does not carry are null on them.
+    Their periods come from the calendar. A column that the feed lacks takes the value that the
+    reporting table usually has for the same department, provider or encounter.
     """
     shared = [name for name in appointment.columns if name in landing.columns]
     appt_date = day_of("appt_time").alias("appt_date")
     landed = landing.where(all_present("csn")).select(*shared, appt_date)
     dated = with_calendar(landed, dim_date, "appt_date", *_PERIOD_COLUMNS, how="left")
-    return replace_keys(appointment, dated, ["csn"])
+    for key, columns in _IMPLIED_COLUMNS.items():
+        counts = appointment.where(all_present(key, *columns)).groupBy(key, *columns).count()
+        usual = last_per_key(counts, [key], ["count", *columns]).drop("count")
+        dated = dated.join(materialize(usual), key, "left")
+    replaced = landed.select("csn").distinct()
+    kept = skew_join(appointment, replaced, ["csn"], "left_anti")
+    return kept.unionByName(dated).select(appointment.columns)
 
 
 def run_nightly_refresh(
@@ -36,14 +52,16 @@ def run_nightly_refresh(
 
     The three reporting tables appear together in ``<output>/reporting``, numbered after the load
     they reflect. So a rerun finishes what a stopped run left, and does nothing if all is current.
+    With the warehouse itself as ``output``, all other reports then read the refreshed tables.
     """
     zone = LandingZone.open(spark, warehouse, output)
     zone.load_folder(drop_folder)
-    reports = Releases.open(spark, output, "reporting")
+    reports = Releases.open(spark, output, RELEASED_IN["appointment"])
     number = zone.releases.last_number() + 1
     if reports.last_number() < number:
-        appointment, dim_date = read_tables(spark, warehouse, "appointment", "dim_date")
-        with reports.draft(number) as release:
+        appointment = read_extract(spark, warehouse, "appointment")
+        dim_date = read_table(spark, warehouse, "dim_date")
+        with scratch_scope(), reports.draft(number) as release:
             refreshed = refresh_appointments(appointment, zone.landing(), dim_date)
             refreshed = release.write("appointment", refreshed)
             history = release.write("kpi_history", kpi_history(refreshed))

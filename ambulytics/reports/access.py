@@ -26,7 +26,6 @@ from ambulytics.operators.asof import events_after
 from ambulytics.operators.calendars import business_days_elapsed, with_calendar
 from ambulytics.operators.percentiles import histogram_percentile
 from ambulytics.operators.ranking import last_per_key, rank_descending
-from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
@@ -60,7 +59,7 @@ def eligible_encounters(
 
     One new-patient code makes the encounter new, and the smallest code of the winning class is
     shown. The appointment's status plays no part. An unreadable lead time counts as within target.
-    Charges shrink to a row per encounter before the join, so a standing encounter cannot skew it.
+    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join.
     """
     is_new = has_new_patient_code()
     billed = (
@@ -72,12 +71,10 @@ def eligible_encounters(
             F.min(F.struct(~is_new, "cpt_code", "proc_name")).alias("charge"),
         )
     )
-    booked = HotKeys(appointment, ["csn"]).join(
-        with_calendar(appointment, dim_date, "appt_date"), billed
-    )
-    chosen = last_per_key(booked, ["csn"], [*_BOOKING_ORDER, "patient_status", "charge"])
+    on_calendar = with_calendar(appointment, dim_date, "appt_date")
+    booked = last_per_key(on_calendar, ["csn"], _BOOKING_ORDER)
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
-    dated = with_calendar(chosen, dim_date, "appt_date", "month_start", quarter)
+    dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)
     wait = whole_number("days_to_appt")
     return dated.select(
         F.col("csn").alias("pat_enc_csn_id"),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ambulytics.sources.filesystem import create_marker, exists, list_names
 from ambulytics.sources.scratch import scratch_folder
@@ -41,14 +42,16 @@ class Release:
         """Whether the table is part of this release."""
         return exists(self.spark, self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as this release wrote it."""
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table as this release wrote it. A known schema saves reading it from the files."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return the stored rows so that later steps need not recompute them."""
         rows.write.parquet(self.path(table))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return self.read(table, rows.schema)
 
 
 @dataclass(frozen=True)

@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ambulytics.sources.filesystem import exists
+from ambulytics.sources.releases import Releases
 from ambulytics.sources.schemas import TABLES
 
 BATCH_BYTES_SETTING = "spark.ambulytics.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
+# The folders of an output in which loads publish newer versions of these tables.
+RELEASED_IN = {"appointment_raw": "landing", "appointment": "reporting"}
 
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
+
+def read_extract(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """One table as it was put into the warehouse, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """One table: its newest version that a load published in the warehouse, or else the extract."""
+    if name in RELEASED_IN:
+        release = Releases.open(spark, warehouse, RELEASED_IN[name]).newest_with(name)
+        if release:
+            return release.read(name, TABLES[name])
+    return read_extract(spark, warehouse, name)
+
+
 def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, warehouse, name) for name in names]
@@ -22,7 +35,7 @@ def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFr
 def stream_table(
     spark: SparkSession, warehouse: str, name: str, split_backlog: bool = True
 ) -> DataFrame:
-    """A table's files as a stream: those there now, then those that are added.
+    """An extract's files as a stream: those there now, then those that are added.
 
     A large backlog is cut into batches of a set size, in no particular order of rows. Without
     ``split_backlog`` each batch holds all the files that are waiting.

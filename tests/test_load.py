@@ -9,6 +9,7 @@ from ambulytics.ingest.load import LandingZone, run_load_daily_file
 from ambulytics.ingest.restatement import TOTALS, monthly_totals, update_totals
 from ambulytics.plans.nightly import run_nightly_refresh
 from ambulytics.sources.releases import Releases
+from ambulytics.sources.warehouse import read_table
 from ambulytics.streaming.feed import run_stream_appointment_files
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import day, deliver, feed_file, line, tangled_tables, visit, write_warehouse
@@ -119,3 +120,20 @@ def test_a_failed_night_leaves_the_earlier_reports_readable(spark, warehouse, zo
     assert refresh() == 2
     assert reports.published() == published
     assert zone.file_log().count() == 2
+
+
+def test_reports_read_a_refresh_that_was_published_in_the_warehouse(spark, send, tmp_path):
+    unit = {"department_name": "North", "activity_name": "a", "subdivision_name": "s"}
+    bookings = [visit("2024-07-05", csn=csn, rescheduled_from_csn="0", **unit) for csn in "12"]
+    bookings.append(visit("2024-07-05", csn="3", **{**unit, "activity_name": "stray"}))
+    warehouse = write_warehouse(tmp_path / "warehouse", appointment=bookings)
+    sent = {"department_name": "North", "appt_time": "2024-08-09 10:00:00"}
+    drop_folder = send("2025-02-11", [line("1", **sent), line("4", **sent)])
+    run_nightly_refresh(spark, warehouse, drop_folder, output=warehouse)
+    assert read_table(spark, warehouse, "appointment_raw").count() == 2
+    assert_rows(
+        read_table(spark, warehouse, "appointment").selectExpr(
+            "csn", "month(month_start)", "activity_name", "rescheduled_from_csn"
+        ),
+        [("1", 8, "a", "0"), ("2", 7, "a", "0"), ("3", 7, "stray", None), ("4", 8, "a", None)],
+    )
