@@ -66,7 +66,7 @@ def previous_period(value: ColumnLike, keys: Columns, period: ColumnLike) -> Col
 
 
 def same_period_last_year(value: ColumnLike, keys: Columns, day: ColumnLike) -> Column:
-    """The key's value exactly one year earlier. Unlike ``lag``, it is right when months lack."""
+    """The key's value exactly one year earlier. Unlike ``lag``, it allows missing months."""
     one_year = 10_000
     stamp = F.year(day) * one_year + F.month(day) * 100 + F.dayofmonth(day)
     year_ago = Window.partitionBy(*keys).orderBy(stamp).rangeBetween(-one_year, -one_year)

@@ -4,6 +4,8 @@
 ``line_text``. They come from a drop folder or from the warehouse's archive of it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -70,12 +72,14 @@ def clean(rows: DataFrame, passes: Column | int = 1) -> DataFrame:
     methods; the other columns on their own make one that is too large for the JVM to compile.
     """
     stripped = {name: strip_float_artifact(name, passes) for name in FLOAT_ID_COLUMNS}
-    return rows.withColumns({name: nullify_word(stripped.get(name, name)) for name in TEXT_COLUMNS})
+    texts = [name for name in rows.columns if name in TEXT_COLUMNS]
+    return rows.withColumns({name: nullify_word(stripped.get(name, name)) for name in texts})
 
 
-def sent_rows(feed: DataFrame) -> DataFrame:
+def sent_rows(feed: DataFrame, columns: Sequence[str] = tuple(LANDING.names)) -> DataFrame:
     """The cleaned, well-formed lines that name an encounter, from refused files too."""
-    return clean(well_formed(parse_feed(feed))).where(all_present("csn"))
+    lines = well_formed(parse_feed(feed)).select(*LINE_ORDER, *columns)
+    return clean(lines).where(all_present("csn"))
 
 
 def run_feed_file_validation(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ambulytics.sources.warehouse import read_table, read_tables
 VERSIONED = ("appt_status", "appt_time", "payor_id")
 EFFECTS = ("filled", "erased", "changed", "unchanged")
 
-_LINES_PER_BLOCK = 100_000
+_LINES_PER_BLOCK = 50_000
 
 
 def line_block() -> Column:
@@ -44,7 +44,7 @@ def feed_backfill_newest(feed: DataFrame) -> DataFrame:
 
 def appointment_version_history(feed: DataFrame) -> DataFrame:
     """Each appointment's successive statuses, times and payors, dated by the files' arrival."""
-    lines = materialize(sent_rows(feed).select("csn", *LINE_ORDER, *VERSIONED))
+    lines = materialize(sent_rows(feed, ["csn", *VERSIONED]))
     blocks = HotKeys(lines, ["csn"]).split_by(line_block())
     return collapse_runs(lines, ["csn"], LINE_ORDER, VERSIONED, F.lit(1), blocks).select(
         "csn",
@@ -93,7 +93,8 @@ def feed_stale_extracts(feed: DataFrame, landing: DataFrame) -> DataFrame:
     earlier_files = (
         Window.partitionBy("csn").orderBy(*FILE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    lines = sent_rows(feed).groupBy("csn", *FILE).agg(F.max(extracted).alias("extracted"))
+    sent = sent_rows(feed, ["csn", "data_import_date"])
+    lines = sent.groupBy("csn", *FILE).agg(F.max(extracted).alias("extracted"))
     stored = landing.groupBy("csn").agg(F.max(extracted).alias("stored"))
     newest_known = F.greatest("stored", F.max("extracted").over(earlier_files))
     return (

@@ -27,7 +27,7 @@ _STRANGERS_PER_DRAW = 16
 def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
     """Scored pairs of unmerged records with nearly the same name and birth date.
 
-    Names may differ by one typo. Dates may differ in one part or by a few days, or one may lack.
+    Names may differ by one typo. Dates may differ in one part or by a few days, or be missing.
     Records that agree in both are paired with the smallest id among them, which then stands for
     them all, so a placeholder name on millions of records gives that many pairs and no more.
     """
@@ -147,9 +147,9 @@ def _agreement() -> dict[str, Column]:
     def name_part(side: str, position: int) -> Column:
         return F.nullif(F.get(F.split(f"{side}.name", ",", 2), position), F.lit(""))
 
-    born = ("a.birth_date", "b.birth_date")
-    parts_apart = sum((of(born[0]) != of(born[1])).cast("int") for of in (F.year, F.month, F.day))
-    is_days_apart = F.abs(F.datediff(*born)).between(1, _CLOSE_DAYS)
+    one, other = "a.birth_date", "b.birth_date"
+    parts_apart = sum((part(one) != part(other)).cast("int") for part in (F.year, F.month, F.day))
+    is_days_apart = F.abs(F.datediff(one, other)).between(1, _CLOSE_DAYS)
     return {
         "surname": level(F.levenshtein(name_part("a", 0), name_part("b", 0))),
         "given_name": level(F.levenshtein(name_part("a", 1), name_part("b", 1))),

@@ -48,7 +48,7 @@ def charge_eligibility_funnel(
     return (
         lines.join(bookings, "csn", "left")
         .groupBy("service_year", outcome.alias("outcome"))
-        .agg(F.sum("count").alias("charge_lines"), F.count_distinct("csn").alias("encounters"))
+        .agg(F.sum("count").alias("charge_lines"), F.count("csn").alias("encounters"))
     )
 
 

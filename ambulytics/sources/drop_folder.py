@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.windows import running_sum
-from ambulytics.sources.filesystem import list_names
+from ambulytics.sources.filesystem import ANY_FILE_AGE, list_names
 from ambulytics.sources.scratch import materialize
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -32,11 +32,10 @@ class Delivery(NamedTuple):
 
 
 def list_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
-    """All deliveries in the folder, oldest first."""
-    days = [name for name in list_names(spark, drop_folder) if re.fullmatch(_DAY, name)]
+    """All deliveries in the folder, oldest first. Whatever is not under a day is ignored."""
     return [
         Delivery(date.fromisoformat(day), name)
-        for day in days
+        for day in filter(_is_day, list_names(spark, drop_folder))
         for name in list_names(spark, f"{drop_folder}/{day}")
     ]
 
@@ -57,7 +56,7 @@ def read_file(spark: SparkSession, path: str, drop_date: date) -> DataFrame:
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
     """A stream in which each batch holds all new deliveries, whole, ready for ``number_lines``."""
-    return _with_origin(spark.readStream.text(drop_folder, **_TEXT_OPTIONS))
+    return _with_origin(spark.readStream.options(**ANY_FILE_AGE).text(drop_folder, **_TEXT_OPTIONS))
 
 
 def number_lines(
@@ -83,6 +82,13 @@ def number_lines(
     return read.join(splits, split).select("file_name", "drop_date", line_no, "line_text")
 
 
+def _is_day(name: str) -> bool:
+    try:
+        return date.fromisoformat(name).isoformat() == name
+    except ValueError:
+        return False
+
+
 def _delivery_in_path() -> tuple[Column, Column]:
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     day, name = (F.regexp_extract(path, _DELIVERY_PATH, group) for group in (1, 2))

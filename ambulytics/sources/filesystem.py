@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream skips, in silence, a file whose time stamp is a week behind the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""

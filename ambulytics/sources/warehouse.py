@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ambulytics.sources.filesystem import exists
+from ambulytics.sources.filesystem import ANY_FILE_AGE, exists
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.schemas import TABLES
 
@@ -42,7 +42,7 @@ def stream_table(
     """
     if not exists(spark, f"{warehouse}/{name}.parquet"):
         raise FileNotFoundError(f"{warehouse} has no table {name}")
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
     if split_backlog:
         batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

@@ -73,7 +73,8 @@ def start_status_transitions(
         release.write("transitions", status_transitions(lines, last_status.rows_for(lines)))
         last_status.replace(release, last_per_key(lines, ["csn"], [*LINE_ORDER, "status"]))
 
-    statuses = sent_rows(feed).select("csn", *LINE_ORDER, folded("appt_status").alias("status"))
+    sent = sent_rows(feed, ["csn", "appt_status"])
+    statuses = sent.select("csn", *LINE_ORDER, folded("appt_status").alias("status"))
     return publish_batches(statuses, releases, write, "append", interval)
 
 

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival and wherever they stop."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from ambulytics import plain_sql
 from ambulytics.plans.catalog import find_jobs
 from ambulytics.sources.releases import Releases
-from ambulytics.sources.warehouse import BATCH_BYTES_SETTING
+from ambulytics.sources.warehouse import BATCH_BYTES_SETTING, stream_table
+from ambulytics.streaming.appointments import read_no_pcp_watchlist, start_no_pcp_watchlist
 from ambulytics.streaming.charges import run_stream_daily_charge_totals
 from ambulytics.streaming.keyed import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import arrow_table, tangled_tables
+from tests.made_up import arrow_table, day, tangled_tables, visit
 from tests.stops import stop_at_publishing
 
 TABLES = tangled_tables(seed=1)
@@ -33,14 +35,15 @@ STREAMED_TABLES = {
 def add_file(warehouse, table, name, rows):
     folder = warehouse / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{name}.parquet")
 
 
 def thirds(table):
     """Rows in random order, except that the feed arrives as whole files, oldest first."""
     rows = TABLES[table]
     if table == "appointment_feed":
-        return [[r for r in rows if min(r["drop_date"].day, 12) == day] for day in (10, 11, 12)]
+        return [[r for r in rows if min(r["drop_date"].day, 12) == n] for n in (10, 11, 12)]
     shuffled = random.Random(2).sample(rows, len(rows))
     return [shuffled[part::3] for part in range(3)]
 
@@ -73,6 +76,32 @@ def test_a_backlog_is_cut_into_batches(spark, configure, tangled_warehouse, tmp_
     assert_matches_sql(totals, tangled_warehouse, plain_sql.statement("stream_daily_charge_totals"))
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_read(spark, tmp_path):
+    output = str(tmp_path / "output")
+    add_file(tmp_path, "charges", "recent", [{"tx_id": 1}])
+    run_stream_daily_charge_totals(spark, str(tmp_path), output)
+    add_file(tmp_path, "charges", "old", [{"tx_id": 2}])
+    os.utime(tmp_path / "charges.parquet" / "old.parquet", (1e9, 1e9))
+    assert run_stream_daily_charge_totals(spark, str(tmp_path), output).first().charge_lines == 2
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path / "output"))
+    add_file(tmp_path, "appointment", "first", [visit("2024-01-05", mrn=mrn) for mrn in "ab"])
+    appointment = stream_table(spark, str(tmp_path), "appointment")
+    query = start_no_pcp_watchlist(appointment, releases, day("2022-02-01"), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert read_no_pcp_watchlist(releases).count() == 2
+        add_file(tmp_path, "appointment", "second", [visit("2024-01-06", mrn="a", pcp_prov_id="1")])
+        # The first wait can end with a look at the folder that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(read_no_pcp_watchlist(releases).select("mrn"), [("b",)])
+
+
 def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tangled_warehouse, tmp_path):
     with Releases.open(spark, str(tmp_path), "daily_charge_totals").draft():
         pass
