@@ -13,6 +13,11 @@ def day_of(moment: ColumnLike) -> Column:
     return as_column(moment).cast("date")
 
 
+def hour_of(moment: ColumnLike) -> Column:
+    """The date and hour of a time, as a struct that sorts as the times do."""
+    return F.struct(day_of(moment), F.hour(moment))
+
+
 def month_floor(moment: ColumnLike) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(day_of(moment), "month")

@@ -10,6 +10,7 @@ from ambulytics.functions.columns import all_present
 from ambulytics.functions.dates import clock_seconds
 from ambulytics.functions.text import nullify_word
 from ambulytics.functions.windows import running_count
+from ambulytics.operators.skew import spread
 from ambulytics.sources.releases import publish_table
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table
@@ -120,7 +121,7 @@ def approx_specialty_overlap(appointment: DataFrame) -> DataFrame:
     )
     earlier = F.sequence(F.lit(1), F.col("position") - 1)
     pairs = (
-        sketches.toDF("specialty_b", "b", "position")
+        spread(sketches.toDF("specialty_b", "b", "position"))
         .where(F.col("position") > 1)
         .withColumn("position", F.explode(earlier))
         .join(sketches.toDF("specialty_a", "a", "position"), "position")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.clinic import visits
 from ambulytics.functions.columns import all_present, default_if_null
-from ambulytics.functions.dates import day_of
+from ambulytics.functions.dates import hour_of
 from ambulytics.operators.graphs import connected_components, page_rank, subtree_totals
 from ambulytics.operators.joins import flag_exists
 from ambulytics.operators.sequences import with_previous
@@ -82,9 +82,9 @@ def provider_flow_rank(appointment: DataFrame) -> DataFrame:
     """PageRank over patients' moves from one provider to the next: where the flow converges."""
     order = ["appt_time", "visit_prov_id"]
     seen = visits(appointment, "mrn", *order).select("mrn", *order)
-    by_day = HotKeys(seen, ["mrn"]).split_by(day_of("appt_time"))
+    by_hour = HotKeys(seen, ["mrn"]).split_by(hour_of("appt_time"))
     steps = materialize(
-        with_previous(seen.distinct(), ["mrn"], order, ["visit_prov_id"], by_day)
+        with_previous(seen.distinct(), ["mrn"], order, ["visit_prov_id"], by_hour)
         .groupBy("previous.visit_prov_id", "visit_prov_id")
         .count()
         .toDF("source", "target", "weight")

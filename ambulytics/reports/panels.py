@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.clinic import EXTRACT_DATE, has_status, real_pcp, reports_pcp
 from ambulytics.functions.columns import all_present
-from ambulytics.functions.dates import age_years, shift_years
+from ambulytics.functions.dates import age_years, hour_of, shift_years
 from ambulytics.operators.asof import last_event_by_day
 from ambulytics.operators.joins import flag_exists
 from ambulytics.operators.ranking import first_per_key
@@ -27,8 +27,8 @@ def pcp_assignment_spells(appointment: DataFrame) -> DataFrame:
     dated = appointment.where(all_present("mrn", "appt_date"))
     order = ["appt_date", "appt_time", "pcp_prov_id"]
     moments = dated.withColumn("pcp_prov_id", real_pcp()).groupBy("mrn", *order).count()
-    by_day = HotKeys(dated, ["mrn"]).split_by("appt_date")
-    return collapse_runs(moments, ["mrn"], order, ["pcp_prov_id"], "count", by_day).select(
+    by_hour = HotKeys(dated, ["mrn"]).split_by(F.struct("appt_date", hour_of("appt_time")))
+    return collapse_runs(moments, ["mrn"], order, ["pcp_prov_id"], "count", by_hour).select(
         "mrn",
         F.col("run_no").cast("int").alias("spell_no"),
         "pcp_prov_id",

@@ -5,7 +5,7 @@ say what is wrong with a line.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,30 +58,31 @@ def _typed(at: int, field: StructField) -> str:
 
 def _first_fault(layout: Layout) -> str:
     """SQL for the reason and column of the first fault in the fields ``_f``; null without one."""
-    fields = list(enumerate(layout.schema))
-    too_long = _first_too_long(layout)
-    checks = [(f"size(_f) != {len(fields)}", "field_count", "NULL")]
-    for at, field in fields:
-        if field.name in layout.required:
-            checks.append((f"_f[{at}] = ''", "missing_key", f"'{field.name}'"))
-    checks.append((f"{too_long} IS NOT NULL", "too_long", too_long))
-    for at, field in fields:
-        if pattern := _FORMATS.get(field.dataType):
-            is_real = f"(_f[{at}] RLIKE r'{pattern}' AND {_typed(at, field)} IS NOT NULL)"
-            checks.append((f"_f[{at}] != '' AND NOT {is_real}", "bad_datetime", f"'{field.name}'"))
-    branches = [f"WHEN {test} THEN array('{reason}', {column})" for test, reason, column in checks]
+    branches = [
+        f"WHEN {test} THEN array('{reason}', {column})" for reason, test, column in _checks(layout)
+    ]
     return f"CASE {' '.join(branches)} END"
 
 
-def _first_too_long(layout: Layout) -> str:
-    """SQL for the name of the first over-long field. Bytes are quick to count, so they go first.
-
-    Keep the lambda. It makes Spark compile the whole projection as many small methods instead of
-    one that is too large for the JVM to optimize, and several times slower.
-    """
+def _checks(layout: Layout) -> Iterator[tuple[str, str, str]]:
+    """In order of precedence: a reason, the SQL that detects it, and the SQL naming the column."""
     names = layout.schema.names
-    limits = [layout.max_lengths.get(name, "NULL") for name in names]
+    yield "field_count", f"size(_f) != {len(names)}", "NULL"
+
+    for name in layout.required:
+        yield "missing_key", f"_f[{names.index(name)}] = ''", f"'{name}'"
+
+    # Bytes are quick to count, so characters are counted only on a suspect line. Keep the lambda:
+    # it makes Spark compile the projection as many small methods instead of one that is too large
+    # for the JVM to optimize, and several times slower.
+    limits = [str(layout.max_lengths.get(name, "NULL")) for name in names]
     suspect = " OR ".join(f"octet_length(_f[{at}]) > {limit}" for at, limit in enumerate(limits))
-    is_over = f"zip_with(_f, array({', '.join(map(str, limits))}), (x, most) -> length(x) > most)"
+    is_over = f"zip_with(_f, array({', '.join(limits)}), (text, most) -> length(text) > most)"
+    first = f"int(array_position({is_over}, true))"
     quoted = ", ".join(f"'{name}'" for name in names)
-    return f"if({suspect}, get(array({quoted}), int(array_position({is_over}, true)) - 1), NULL)"
+    yield "too_long", f"({suspect}) AND {first} > 0", f"elt({first}, {quoted})"
+
+    for at, field in enumerate(layout.schema):
+        if pattern := _FORMATS.get(field.dataType):
+            is_real = f"_f[{at}] RLIKE r'{pattern}' AND {_typed(at, field)} IS NOT NULL"
+            yield "bad_datetime", f"_f[{at}] != '' AND NOT ({is_real})", f"'{field.name}'"

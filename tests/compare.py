@@ -1,9 +1,7 @@
 """Compare Spark results with DuckDB's, or with rows worked out by hand."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,10 +57,10 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The text of the plan, with scan filters and schemas in full."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing its output is not safe among threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -10,17 +10,23 @@ from ambulytics.operators.skew import HOT_ROWS_SETTING
 from ambulytics.session import build_session
 from tests.made_up import tangled_tables, write_warehouse
 
-# The inputs are tiny, so the optimizing compiler would cost more than it saves.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# On tiny inputs the time goes into compiling code and creating files, so do less of both.
+_SMALL_INPUT_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
         {
+            **_SMALL_INPUT_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

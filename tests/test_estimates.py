@@ -58,11 +58,12 @@ def test_chart_closure_percentiles(spark, warehouse):
 def assert_heavy_keys(charges):
     found = {row[:2]: row for row in estimates.approx_heavy_charge_keys(charges).collect()}
     total = charges.count()
+    may_appear = F.col("count") >= 0.004 * total
     exact = {
         (column, value): lines
         for column in estimates.CHARGE_KEYS
-        for value, lines in charges.groupBy(column).count().collect()
-        if value is not None and lines >= 0.004 * total
+        for value, lines in charges.groupBy(column).count().where(may_appear).collect()
+        if value is not None
     }
     assert {key for key in exact if exact[key] >= 0.005 * total} <= found.keys() <= exact.keys()
     for key, row in found.items():

@@ -1,5 +1,8 @@
 """Parsing, line numbering, releases and scratch. The corrupted lines are made up for the tests."""
 
+import random
+import re
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -42,6 +45,24 @@ def test_each_line_reports_its_first_fault(spark):
     )
 
 
+def test_damaged_times_are_read_exactly_when_python_reads_them(spark):
+    draw, expected = random.Random(8), {}
+    for _ in range(3000):
+        letters = list(draw.choice(["2024-02-29 23:59:59", "1900-02-28 00:00:00.1234567"]))
+        for _ in range(draw.randint(1, 2)):
+            letters[draw.randrange(len(letters))] = draw.choice([*"0012346899 -:.TZ+٣\t", "", "10"])
+        text = "".join(letters)
+        is_shaped = re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,7})?", text, re.ASCII)
+        expected[text] = (None, "bad_datetime")
+        with suppress(ValueError):
+            if is_shaped and text[11:13] != "24":
+                expected[text] = (moment(text), None)
+    parsed = parse(spark, [line(text, appt_time=text) for text in expected])
+    found = parsed.selectExpr("csn", "if(reason IS NULL, appt_time, NULL) AS read", "reason")
+    rows = found.toArrow().to_pylist()
+    assert {row["csn"]: (row["read"], row["reason"]) for row in rows} == expected
+
+
 def test_fields_are_taken_as_they_stand(spark):
     text = line(" 1 ", mrn='"a\\', appt_time="2024-03-10 02:30:00.9999999")
     assert_rows(
