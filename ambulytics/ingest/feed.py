@@ -1,4 +1,4 @@
-"""Parse, judge and clean the lines of the daily appointment files.
+"""Parse, validate and clean the lines of the daily appointment files.
 
 ``feed`` DataFrames have a row per raw line: ``file_name``, ``drop_date``, ``line_no`` and
 ``line_text``. They come from a drop folder or from the warehouse's archive of it.
@@ -49,7 +49,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(
+def validate_files(
     feed: DataFrame, parsed: DataFrame, max_bad_lines: int = MAX_BAD_LINES
 ) -> DataFrame:
     """One verdict per file. Too many bad lines refuse it, and so does an encounter sent twice."""
@@ -85,7 +85,7 @@ def sent_rows(feed: DataFrame, columns: Sequence[str] = tuple(LANDING.names)) ->
 def run_feed_file_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Check each archived file against the declared layout and say whether it may be loaded."""
     feed = read_table(spark, warehouse, "appointment_feed")
-    return judge_files(feed, parse_feed(feed))
+    return validate_files(feed, parse_feed(feed))
 
 
 def run_feed_line_quarantine(

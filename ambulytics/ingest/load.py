@@ -20,7 +20,7 @@ from ambulytics.ingest.feed import (
     MAX_BAD_LINES,
     bad_lines,
     clean,
-    judge_files,
+    validate_files,
     parse_feed,
     well_formed,
 )
@@ -120,7 +120,7 @@ class LandingZone:
         return self.releases.appended("changes")
 
     def verdicts(self) -> DataFrame:
-        """Every file seen so far, accepted or refused. See ``judge_files``."""
+        """Every file seen so far, accepted or refused. See ``validate_files``."""
         return self.releases.appended("verdicts")
 
     def quarantine(self) -> DataFrame:
@@ -147,7 +147,7 @@ class LandingZone:
         landing = self.landing()
         with scratch_scope(), self.releases.draft() as release:
             parsed = materialize(parse_feed(feed))
-            verdicts = release.write("verdicts", judge_files(feed, parsed, self.max_bad_lines))
+            verdicts = release.write("verdicts", validate_files(feed, parsed, self.max_bad_lines))
             release.write("quarantine", bad_lines(parsed))
             lines = accepted_lines(parsed, verdicts)
             log = log_entries(release.write("changes", capture_changes(landing, lines)))
@@ -205,5 +205,5 @@ def run_load_change_capture(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the rows that loading the archived files would insert or update, without loading."""
     feed, landing = read_tables(spark, warehouse, "appointment_feed", "appointment_raw")
     parsed = materialize(parse_feed(feed))
-    lines = accepted_lines(parsed, materialize(judge_files(feed, parsed)))
+    lines = accepted_lines(parsed, materialize(validate_files(feed, parsed)))
     return capture_changes(landing, lines).drop("before", "after")

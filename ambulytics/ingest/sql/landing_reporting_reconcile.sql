@@ -12,7 +12,7 @@ WITH facts AS (
            count(*) FILTER (side = 'reporting') AS reporting_rows,
            count(DISTINCT (side, fact)) <> 2 * count(DISTINCT fact) AS differs
     FROM facts GROUP BY 1
-), judged AS (
+), checked AS (
     SELECT csn, CASE
         WHEN reporting_rows = 0 THEN 'landing_only'
         WHEN landing_rows = 0 THEN if(
@@ -23,4 +23,4 @@ WITH facts AS (
         landing_rows, reporting_rows
     FROM encounters
 )
-SELECT * FROM judged WHERE issue IS NOT NULL
+SELECT * FROM checked WHERE issue IS NOT NULL

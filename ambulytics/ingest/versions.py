@@ -1,5 +1,7 @@
 """What the feed says about an appointment across files, and what a load would overwrite."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,24 +59,22 @@ def appointment_version_history(feed: DataFrame) -> DataFrame:
 
 def feed_column_changes(feed: DataFrame, landing: DataFrame) -> DataFrame:
     """Per column, how many stored values the last line of each encounter would fill or alter."""
-    columns = [name for name in LANDING.names if name != "csn"]
+    by_type = defaultdict(list)
+    for field in LANDING:
+        if field.name != "csn":
+            by_type[field.dataType].append(field.name)
+    columns = [name for names in by_type.values() for name in names]
     last_first = [F.desc(name) for name in LINE_ORDER]
     sent = top_per_key(sent_rows(feed), ["csn"], last_first, 1, "recency")
     pairs = skew_join(
-        clean(landing), sent.select("csn", F.struct(*columns).alias("sent")), ["csn"]
+        clean(landing), sent.withColumnsRenamed({name: f"sent_{name}" for name in columns}), ["csn"]
     )
-
-    def effect(name: str) -> Column:
-        stored, new = F.col(name), F.col("sent")[name]
-        return (
-            F.when(stored.eqNullSafe(new), "unchanged")
-            .when(stored.isNull(), "filled")
-            .when(new.isNull(), "erased")
-            .otherwise("changed")
-        )
-
+    effects = [
+        F.zip_with(F.array(*names), F.array(*[f"sent_{name}" for name in names]), _effect)
+        for names in by_type.values()
+    ]
     counts = (
-        pairs.select(F.posexplode(F.array(*map(effect, columns))).alias("position", "effect"))
+        pairs.select(F.posexplode(F.concat(*effects)).alias("position", "effect"))
         .groupBy("position", "effect")
         .count()
         .groupBy("position")
@@ -109,6 +109,15 @@ def feed_stale_extracts(feed: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+def _effect(stored: Column, sent: Column) -> Column:
+    return (
+        F.when(stored.eqNullSafe(sent), "unchanged")
+        .when(stored.isNull(), "filled")
+        .when(sent.isNull(), "erased")
+        .otherwise("changed")
+    )
+
+
 def run_feed_backfill_newest(
     spark: SparkSession, warehouse: str, output: str | None = None
 ) -> DataFrame:

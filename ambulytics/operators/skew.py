@@ -80,7 +80,13 @@ def skew_join(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows evenly over all shuffle partitions, ahead of a step that multiplies them."""
+    """Deal rows evenly among tasks, ahead of a step that multiplies them.
+
+    The number is explicit because Spark would otherwise merge partitions that are still small.
+    """
+    context = df.sparkSession.sparkContext
+    if context.master.startswith("local"):
+        return df.repartition(context.defaultParallelism)
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 

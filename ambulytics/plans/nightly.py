@@ -63,7 +63,7 @@ def run_nightly_refresh(
         dim_date = read_table(spark, warehouse, "dim_date")
         with scratch_scope(), reports.draft(number) as release:
             refreshed = refresh_appointments(appointment, zone.landing(), dim_date)
-            refreshed = release.write("appointment", refreshed)
+            refreshed = release.write("appointment", refreshed, partition_by="fiscal_year")
             history = release.write("kpi_history", kpi_history(refreshed))
             release.write("kpi_current", kpi_current(refreshed, history))
     return reports.latest("kpi_current").orderBy(SPECIALTY, "month_start", "fiscal_period")

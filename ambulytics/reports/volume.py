@@ -148,7 +148,7 @@ def daily_volume_outliers(
     baseline_days: int = 20,
     sigmas: int = 3,
 ) -> DataFrame:
-    """Judge each specialty's visits on each past business day against its recent median.
+    """Compare each specialty's visits on each past business day with its recent median.
 
     Counts vary by about their square root, so a day is unusual when it lies more than ``sigmas``
     such steps from the median of the ``baseline_days`` business days before it.

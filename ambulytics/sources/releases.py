@@ -48,9 +48,9 @@ class Release:
             return self.spark.read.parquet(self.path(table))
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add a table, and return the stored rows so that later steps need not recompute them."""
-        rows.write.parquet(self.path(table))
+        rows.write.parquet(self.path(table), partitionBy=partition_by)
         return self.read(table, rows.schema)
 
 

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     if name in RELEASED_IN:
         release = Releases.open(spark, warehouse, RELEASED_IN[name]).newest_with(name)
         if release:
-            return release.read(name, TABLES[name])
+            return release.read(name, TABLES[name]).select(TABLES[name].names)
     return read_extract(spark, warehouse, name)
 
 

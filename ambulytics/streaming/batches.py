@@ -1,11 +1,12 @@
 """Run a stream so that each batch takes effect exactly once.
 
-No job here sets a watermark: clinic rows arrive up to a year late and none may be dropped. State is
-therefore kept on disk, in RocksDB or in published tables, rather than on the executors' heaps.
+No job here sets a watermark: rows arrive up to a year late and none may be dropped. State that
+grows with the data is therefore kept on disk, in RocksDB or in published tables.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,21 @@ from ambulytics.sources.filesystem import exists
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.scratch import materialize, scratch_scope
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# By output mode. A result that is republished whole is small and needs few state partitions,
+# whereas one that is updated has a row of state for every patient.
+_STATE_SETTINGS = {
+    "append": {},
+    "complete": {"spark.sql.shuffle.partitions": "4"},
+    "update": {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    },
 }
+_starting = Lock()
 
 
 def publish_batches(
@@ -66,7 +75,7 @@ def start_stream(
             handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with _starting, _settings(stream.sparkSession, _STATE_SETTINGS[output_mode]):
         return (
             stream.writeStream.foreachBatch(handle_and_tidy)
             .outputMode(output_mode)
@@ -82,28 +91,49 @@ def record_new_rows(
     """Append to ``table`` the distinct rows that no earlier batch brought, and return them.
 
     Streaming ``dropDuplicates`` would keep every row in executor state for ever, and send all
-    copies of a row to one task. Here copies merge before the shuffle, and of the rows on record
-    only those from the batch's earliest ``day`` on are read.
+    copies of a row to one task. Here copies merge before the shuffle. As they share their ``day``,
+    the batch is compared only with the recorded rows of its own days.
     """
     rows = batch.distinct()
     if releases.last_number() > 0:
-        may_recur = F.isnull(day) | (F.col(day) >= batch.agg(F.min(day)).scalar())
-        rows = rows.subtract(releases.appended(table).where(may_recur))
+        rows = rows.subtract(rows_on_days(releases.appended(table), day, batch.select(day)))
     return release.write(table, rows)
 
 
+def rows_on_days(
+    stored: DataFrame, day: str, days: DataFrame, before: int = 0, after: int = 0
+) -> DataFrame:
+    """The stored rows whose ``day`` is in the one column of ``days``, or that close to one in it.
+
+    The earliest day lets the scan skip old files. The list of days, which the calendar bounds,
+    keeps the rest of history out of the shuffle even if one stray row is decades old.
+    """
+    wanted = materialize(
+        days.toDF("_day")
+        .distinct()
+        .withColumn("_shift", F.explode(F.sequence(F.lit(-before), F.lit(after))))
+        .select(F.date_add("_day", "_shift").alias("_day"))
+        .distinct()
+    )
+    recent = stored.where(F.isnull(day) | (F.col(day) >= wanted.agg(F.min("_day")).scalar()))
+    return recent.join(wanted, F.col(day).eqNullSafe(F.col("_day")), "left_semi")
+
+
 def _checkpoint(releases: Releases) -> str:
     return f"{releases.folder}/checkpoint"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query that starts meanwhile keeps a copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -17,7 +17,7 @@ from ambulytics.operators.joins import flag_exists
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.warehouse import read_table, stream_table
-from ambulytics.streaming.batches import publish_batches, record_new_rows
+from ambulytics.streaming.batches import publish_batches, record_new_rows, rows_on_days
 from ambulytics.streaming.keyed import KeyedTable
 
 # A charge is due within this many days of its service.
@@ -98,20 +98,18 @@ def match_charges(seen: DataFrame, charges: DataFrame, days: int = POSTING_DAYS)
     """Pair each visit with the charges of its encounter posted 0 to ``days`` days after it.
 
     Time is part of the join key, in stretches as long as the window, so a standing encounter's
-    charges meet only its nearby visits. The bounds of each side prune the other's files.
+    charges meet only its nearby visits.
     """
 
     def stretch(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (days + 1))
 
     visited, posted = F.col("appt_date"), F.col("post_date")
-    near_charges = charges.where(posted >= seen.agg(F.min(visited)).scalar())
-    near_visits = seen.where(visited >= charges.agg(F.min(posted) - days).scalar())
     reach = F.explode(F.sequence(stretch(visited), stretch(visited + days)))
     return (
         skew_join(
-            near_charges.withColumn("stretch", stretch(posted)),
-            near_visits.withColumn("stretch", reach),
+            charges.withColumn("stretch", stretch(posted)),
+            seen.withColumn("stretch", reach),
             ["csn", "stretch"],
         )
         .withColumn("days_to_post", F.datediff(posted, visited))
@@ -137,9 +135,12 @@ def start_visit_charge_match(
         if releases.last_number() == 0:
             matches = match_charges(new_visits, new_charges)
         else:
-            all_visits = releases.appended("visits").union(new_visits)
-            waiting = match_charges(new_visits, releases.appended("charges"))
-            matches = match_charges(all_visits, new_charges).union(waiting)
+            seen_on, posted_on = new_visits.select("appt_date"), new_charges.select("post_date")
+            old_visits, old_charges = releases.appended("visits"), releases.appended("charges")
+            old_visits = rows_on_days(old_visits, "appt_date", posted_on, before=POSTING_DAYS)
+            old_charges = rows_on_days(old_charges, "post_date", seen_on, after=POSTING_DAYS)
+            waiting = match_charges(new_visits, old_charges)
+            matches = match_charges(old_visits.union(new_visits), new_charges).union(waiting)
         release.write("matches", matches)
 
     seen = visits(appointment, "appt_date").select("csn", "appt_date")

@@ -56,11 +56,9 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def physical_plan(result: DataFrame) -> str:
-    """What ``explain("formatted")`` prints. Capturing its output is not safe among threads."""
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(
-        result._jdf.queryExecution(), "formatted"
-    )
+def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints. Capturing its output is not safe among threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def _sort_key(row: tuple) -> tuple:

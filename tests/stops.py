@@ -15,8 +15,8 @@ def stop_after_writing(table: str) -> Iterator[None]:
     """Expect the block to stop once it has written the table, before its release is published."""
     write = releases.Release.write
 
-    def write_and_stop(release, name, rows):
-        stored = write(release, name, rows)
+    def write_and_stop(release, name, rows, **options):
+        stored = write(release, name, rows, **options)
         if name == table:
             raise InterruptedError(_MESSAGE)
         return stored

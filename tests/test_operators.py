@@ -55,7 +55,7 @@ def test_a_large_count_is_repeated_by_many_tasks(spark):
     counts = spark.createDataFrame([("a", 0), ("b", 1), ("c", 160_001)], "key string, copies long")
     repeated = repeat_rows(counts, "copies")
     assert_rows(repeated.groupBy("key").count(), [("b", 1), ("c", 160_001)])
-    assert largest_partition_share(repeated) < 1 / 4
+    assert largest_partition_share(repeated) < 2 / min(spark.sparkContext.defaultParallelism, 8)
 
 
 @pytest.mark.usefixtures("any_key_size")

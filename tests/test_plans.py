@@ -55,3 +55,12 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
 def test_nothing_is_broadcast_against_the_size_limit(plan_of, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "Broadcast" not in plan_of(job)
+
+
+@pytest.mark.parametrize("job", ["feed_file_validation", "feed_column_changes"])
+def test_wide_rows_make_no_method_too_large_for_the_jvm_to_compile(
+    spark, configure, sample_warehouse, job
+):
+    configure("spark.sql.adaptive.enabled", False)
+    code = physical_plan(find_jobs()[job](spark, sample_warehouse), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

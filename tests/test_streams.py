@@ -12,7 +12,10 @@ from ambulytics.plans.catalog import find_jobs
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.warehouse import BATCH_BYTES_SETTING, stream_table
 from ambulytics.streaming.appointments import read_no_pcp_watchlist, start_no_pcp_watchlist
-from ambulytics.streaming.charges import run_stream_daily_charge_totals
+from ambulytics.streaming.charges import (
+    run_stream_daily_charge_totals,
+    run_stream_visit_charge_match,
+)
 from ambulytics.streaming.keyed import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import arrow_table, day, tangled_tables, visit
@@ -67,6 +70,23 @@ def test_rows_count_once_across_stops(spark, tangled_warehouse, tmp_path, name):
     assert_matches_sql(run(part=2), tangled_warehouse, plain_sql.statement(name))
 
 
+@pytest.mark.parametrize("order", [("appointment", "charges"), ("charges", "appointment")])
+def test_both_ends_of_the_posting_window_match_whichever_side_is_first(spark, tmp_path, order):
+    posted = {-1: "2024-02-29", 0: "2024-03-01", 30: "2024-03-31", 31: "2024-04-01"}
+    rows = {
+        "appointment": [visit("2024-03-01", csn=str(lag)) for lag in posted],
+        "charges": [
+            {"tx_id": lag, "pat_enc_csn_id": str(lag), "post_date": day(on)}
+            for lag, on in posted.items()
+        ],
+    }
+    add_file(tmp_path, order[1], "empty", [])
+    for table in order:
+        add_file(tmp_path, table, "rows", rows[table])
+        matches = run_stream_visit_charge_match(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(matches.select("days_to_post"), [(0,), (30,)])
+
+
 def test_a_backlog_is_cut_into_batches(spark, configure, tangled_warehouse, tmp_path):
     configure(BATCH_BYTES_SETTING, 1)
     for part, rows in enumerate(thirds("charges")):
@@ -102,6 +122,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_rows(read_no_pcp_watchlist(releases).select("mrn"), [("b",)])
 
 
+@pytest.mark.parametrize("name", ["stream_monthly_visit_counts", "stream_no_pcp_watchlist"])
+def test_a_stream_leaves_the_session_s_settings_alone(spark, empty_warehouse, name):
+    settings = spark.conf.getAll
+    find_jobs()[name](spark, empty_warehouse)
+    assert spark.conf.getAll == settings
+
+
 def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, tangled_warehouse, tmp_path):
     with Releases.open(spark, str(tmp_path), "daily_charge_totals").draft():
         pass
