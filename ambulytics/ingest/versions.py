@@ -66,9 +66,8 @@ def feed_column_changes(feed: DataFrame, landing: DataFrame) -> DataFrame:
     columns = [name for names in by_type.values() for name in names]
     last_first = [F.desc(name) for name in LINE_ORDER]
     sent = top_per_key(sent_rows(feed), ["csn"], last_first, 1, "recency")
-    pairs = skew_join(
-        clean(landing), sent.withColumnsRenamed({name: f"sent_{name}" for name in columns}), ["csn"]
-    )
+    sent = sent.withColumnsRenamed({name: f"sent_{name}" for name in columns})
+    pairs = clean(skew_join(landing, sent, ["csn"]))
     effects = [
         F.zip_with(F.array(*names), F.array(*[f"sent_{name}" for name in names]), _effect)
         for names in by_type.values()

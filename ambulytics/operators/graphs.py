@@ -7,6 +7,7 @@ itself. Paths are followed by doubling, so a chain of n links takes about log2(n
 ``parents`` tables have the columns ``node`` and ``parent``, with one row per node that has one.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -94,14 +95,15 @@ def page_rank(
         return nodes.select("node", F.lit(0.0).alias("score"))
     chances = materialize(_walk_chances(nodes, edges, count, damping))
     scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    moved = 1.0
-    while moved >= tolerance:
+    # Each step shrinks the error by the damping at least, and usually by far more.
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
             scores = _walk(scores, chances)
         scores = materialize(scores)
         both = _walk(scores, chances).union(scores.withColumn("score", -F.col("score")))
         changes = both.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
-        moved = changes.agg(F.sum("change")).first()[0]
+        if changes.agg(F.sum("change")).first()[0] < tolerance:
+            break
     real = scores.where(F.col("node").isNotNull())
     return real.select("node", (F.col("score") / real.agg(F.sum("score")).scalar()).alias("score"))
 

@@ -55,6 +55,9 @@ class HotKeys:
         """
         if how not in ("inner", "left", "right", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
+        if how == "right":
+            # Only ``many`` could be broadcast here, and Spark underrates a wide table's key column.
+            many = many.hint("merge")
         if not self:
             return many.join(few, self._keys, how)
         if how == "right":
