@@ -1,3 +1,4 @@
+-- One row per text value in the landing table, nulls included.
 SELECT month_start, column_name, text
 FROM (SELECT date_trunc('month', appt_time)::DATE AS month_start, COLUMNS(*)::VARCHAR
       FROM appointment_raw)

@@ -56,13 +56,9 @@ class HotKeys:
         if how not in ("inner", "left", "right", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         if how == "right":
-            # Only ``many`` could be broadcast here, and Spark underrates a wide table's key column.
-            many = many.hint("merge")
+            return self._right_join(many, few)
         if not self:
             return many.join(few, self._keys, how)
-        if how == "right":
-            unmatched = few.join(many.select(self._keys).distinct(), self._keys, "left_anti")
-            return self.join(many, few).unionByName(unmatched, allowMissingColumns=True)
         # The input partition separates even exact copies and, unlike a random number, is the same
         # when a lost task runs again.
         pieces = self._pieces()
@@ -70,6 +66,14 @@ class HotKeys:
         repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _right_join(self, many: DataFrame, few: DataFrame) -> DataFrame:
+        # Only ``many`` could be broadcast here, and Spark underrates a wide table's key column.
+        many = many.hint("merge")
+        if not self:
+            return many.join(few, self._keys, "right")
+        unmatched = few.join(many.select(self._keys).distinct(), self._keys, "left_anti")
+        return self.join(many, few).unionByName(unmatched, allowMissingColumns=True)
+
     def _pieces(self) -> Column:
         tiers = self._buckets_by_pieces.items()
         return F.coalesce(*[F.when(self._bucket.isin(hot), n) for n, hot in tiers], F.lit(1))

@@ -1,3 +1,4 @@
+-- The current KPIs over a reporting table whose landed encounters were replaced.
 WITH landed AS (FROM {{loaded_landing}} WHERE csn IS NOT NULL),
 refreshed AS (
     SELECT csn, appt_status, dept_specialty_name, month_start, fiscal_yearmonth, fiscal_year

@@ -131,6 +131,32 @@ def missed_visit_rebooking(appointment: DataFrame) -> DataFrame:
     )
 
 
+def canceled_slot_refill(appointment: DataFrame, as_of: date) -> DataFrame:
+    """Per specialty and days of notice, how many past canceled slots were booked again.
+
+    A slot is a provider and a start time. It is refilled by a booking that was made on the day of
+    the cancellation or later and not canceled itself. This shows how much notice is worth asking.
+    """
+    slot = ["visit_prov_id", "appt_time"]
+    past = appointment.where(all_present(*slot) & (day_of("appt_time") < as_of))
+    is_canceled = default_if_null(has_status("Canceled"), False)
+    freed = (
+        past.where(is_canceled & (F.col("appt_canc_dttm") <= F.col("appt_time")))
+        .groupBy(*slot, SPECIALTY, day_of("appt_canc_dttm").alias("freed_on"))
+        .count()
+    )
+    taken = past.where(~is_canceled).groupBy(*slot).agg(F.max("appt_made_date").alias("taken_on"))
+    return (
+        freed.join(taken, slot, "left")
+        .groupBy(SPECIALTY, F.datediff(day_of("appt_time"), "freed_on").alias("notice_days"))
+        .agg(
+            F.sum("count").alias("cancellations"),
+            sum_where(F.col("taken_on") >= F.col("freed_on"), "count").alias("refilled"),
+        )
+        .withColumn("refill_rate", F.col("refilled") / F.col("cancellations"))
+    )
+
+
 def reschedule_chain_waits(appointment: DataFrame) -> DataFrame:
     """Trace each rebooked appointment to its first booking, for the wait that rebooking hides."""
     known = appointment.where(all_present("csn"))
@@ -228,6 +254,13 @@ def run_missed_visit_rebooking(spark: SparkSession, warehouse: str) -> DataFrame
     return missed_visit_rebooking(read_table(spark, warehouse, "appointment"))
 
 
+def run_canceled_slot_refill(
+    spark: SparkSession, warehouse: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Measure how often a canceled slot is booked again, by the notice given."""
+    return canceled_slot_refill(read_table(spark, warehouse, "appointment"), as_of)
+
+
 def run_reschedule_chain_waits(spark: SparkSession, warehouse: str) -> DataFrame:
     """Measure each rebooked appointment's wait from its first booking."""
     return reschedule_chain_waits(read_table(spark, warehouse, "appointment"))

@@ -1,3 +1,4 @@
+-- Every charge, with the class of visit that its code bills, if any.
 SELECT *, CASE
     WHEN regexp_full_match(rtrim(cpt_code, ' '), '992[04][1-5]|9938[1-7]|9200[24]')
         THEN 'new_patient'

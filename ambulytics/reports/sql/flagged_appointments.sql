@@ -1,3 +1,4 @@
+-- Every appointment, with its status in one spelling and the facts about its PCP.
 SELECT *,
        coalesce(rtrim(pcp_prov_id, ' ') NOT IN ('44444', '55555', '88888', '80355555'), false)
            AS with_pcp,
