@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ambulytics.functions.columns import all_present, sum_where
 from ambulytics.functions.dates import month_floor
 from ambulytics.functions.text import folded, nullify_word, strip_float_artifact, whole_number
-from ambulytics.ingest.feed import FLOAT_ID_COLUMNS, TEXT_COLUMNS, clean
-from ambulytics.sources.releases import publish_table
+from ambulytics.ingest.feed import FLOAT_ID_COLUMNS, TEXT_COLUMNS
+from ambulytics.ingest.load import LandingZone
 from ambulytics.sources.warehouse import read_table, read_tables
 
 
@@ -100,10 +100,11 @@ def landing_reporting_reconcile(landing: DataFrame, appointment: DataFrame) -> D
 def run_landing_cleanup(
     spark: SparkSession, warehouse: str, output: str | None = None
 ) -> DataFrame:
-    """Publish a cleaned copy of the landing table, and report what changed per column."""
-    landing = read_table(spark, warehouse, "appointment_raw")
-    publish_table("appointment_raw", clean(landing), output)
-    return cleanup_counts(landing)
+    """Clean the stored landing table outside a load, and report what changed per column."""
+    zone = LandingZone.open(spark, warehouse, output)
+    before = zone.landing()
+    zone.repair()
+    return cleanup_counts(before)
 
 
 def run_landing_column_profile(spark: SparkSession, warehouse: str) -> DataFrame:

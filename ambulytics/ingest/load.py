@@ -28,9 +28,15 @@ from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
 from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliveries, read_file
 from ambulytics.sources.releases import Releases
-from ambulytics.sources.schemas import LANDING
+from ambulytics.sources.schemas import LANDING, TABLES
 from ambulytics.sources.scratch import materialize, scratch_scope
-from ambulytics.sources.warehouse import RELEASED_IN, read_extract, read_table, read_tables
+from ambulytics.sources.warehouse import (
+    RELEASED_IN,
+    has_extract,
+    read_extract,
+    read_table,
+    read_tables,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -99,15 +105,19 @@ class LandingZone:
 
     @classmethod
     def open(cls, spark: SparkSession, warehouse: str, output: str | None) -> "LandingZone":
-        """The zone stored in ``output``, which starts from the warehouse's table and log."""
+        """The zone stored in ``output``, which starts from the warehouse's table and any log."""
+        if has_extract(spark, warehouse, "etl_file_log"):
+            log = read_extract(spark, warehouse, "etl_file_log")
+        else:
+            log = spark.createDataFrame([], TABLES["etl_file_log"])
         return cls(
             Releases.open(spark, output, RELEASED_IN["appointment_raw"]),
             read_extract(spark, warehouse, "appointment_raw"),
-            read_extract(spark, warehouse, "etl_file_log"),
+            log,
         )
 
     def landing(self) -> DataFrame:
-        """The landing table as the last finished load left it."""
+        """The landing table as the last finished load or repair left it."""
         release = self.releases.newest_with("appointment_raw")
         return release.read("appointment_raw", LANDING) if release else self.initial_landing
 
@@ -155,8 +165,13 @@ class LandingZone:
             if accepted := _report(verdicts):
                 release.write("appointment_raw", apply_files(landing, lines, accepted))
 
+    def repair(self) -> None:
+        """Clean the whole table once, outside a load."""
+        with self.releases.draft() as release:
+            release.write("appointment_raw", clean(self.landing()))
+
     def _has_loads(self) -> bool:
-        return self.releases.last_number() > 0
+        return self.releases.newest_with("verdicts") is not None
 
 
 def _report(verdicts: DataFrame) -> int:

@@ -48,7 +48,7 @@ def update_totals(zone: LandingZone, stored: Releases) -> None:
         with stored.draft() as release:
             release.write(TOTALS, monthly_totals(zone.initial_landing))
     for load in zone.releases.published():
-        if load.number >= stored.last_number():
+        if load.number >= stored.last_number() and load.holds("changes"):
             with stored.draft(load.number + 1) as release:
                 release.write(TOTALS, apply_changes(stored.latest(TOTALS), load.read("changes")))
 

@@ -89,8 +89,8 @@ class Releases:
         return release.read(table)
 
     def appended(self, table: str) -> DataFrame:
-        """A table that every release adds to."""
-        paths = [release.path(table) for release in self.published()]
+        """A table that releases add to."""
+        paths = [release.path(table) for release in self.published() if release.holds(table)]
         if not paths:
             raise NotPublishedError(f"no {table} has been published in {self.folder}")
         return self.spark.read.parquet(*paths)

@@ -13,6 +13,11 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 RELEASED_IN = {"appointment_raw": "landing", "appointment": "reporting"}
 
 
+def has_extract(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Whether the table was put into the warehouse."""
+    return exists(spark, f"{warehouse}/{name}.parquet")
+
+
 def read_extract(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """One table as it was put into the warehouse, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
@@ -40,7 +45,7 @@ def stream_table(
     A large backlog is cut into batches of a set size, in no particular order of rows. Without
     ``split_backlog`` each batch holds all the files that are waiting.
     """
-    if not exists(spark, f"{warehouse}/{name}.parquet"):
+    if not has_extract(spark, warehouse, name):
         raise FileNotFoundError(f"{warehouse} has no table {name}")
     reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
     if split_backlog:

@@ -12,7 +12,16 @@ from ambulytics.sources.releases import Releases
 from ambulytics.sources.warehouse import read_table
 from ambulytics.streaming.feed import run_stream_appointment_files
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import day, deliver, feed_file, line, tangled_tables, visit, write_warehouse
+from tests.made_up import (
+    day,
+    deliver,
+    feed_file,
+    frame,
+    line,
+    tangled_tables,
+    visit,
+    write_warehouse,
+)
 from tests.stops import stop_after_writing
 
 FIRST_FILE = [line("2", payor_id="100.0"), line("3", payor_id="10.05", pcp_name="NULL")]
@@ -76,6 +85,26 @@ def test_a_stopped_load_is_invisible_and_a_rerun_finishes_it(zone, send, table):
     assert_zone(zone, AFTER, [(1, 1)])
 
 
+def test_a_repair_takes_effect_whole_and_loads_continue_from_it(spark, zone, send, tmp_path):
+    with stop_after_writing("appointment_raw"):
+        zone.repair()
+    assert_zone(zone, BEFORE, [])
+    zone.repair()
+    assert_zone(zone, [("1", "7", "A"), ("2", "8", "B")], [])
+    zone.load_folder(send("2025-02-11", [line("3", appt_status="Completed")]))
+    assert_zone(zone, [("1", "7", "A"), ("2", "8", "B"), ("3", None, None)], [(1, None)])
+    totals = Releases(spark, str(tmp_path / TOTALS))
+    update_totals(zone, totals)
+    assert_rows(totals.latest(TOTALS), [(None, None, 1)])
+
+
+def test_a_warehouse_needs_no_earlier_log(spark, send, tmp_path):
+    frame(spark, "appointment_raw").write.parquet(str(tmp_path / "appointment_raw.parquet"))
+    zone = LandingZone.open(spark, str(tmp_path), str(tmp_path))
+    zone.load_folder(send("2025-02-11", FIRST_FILE))
+    assert_rows(zone.file_log().select("rows_inserted"), [(2,)])
+
+
 def test_a_file_at_a_fixed_path_is_loaded_once_per_day(spark, warehouse, zone, tmp_path):
     file = tmp_path / "rolling.txt"
     file.write_text("\n".join(["header", *FIRST_FILE]))
