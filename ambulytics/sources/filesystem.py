@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that any path Spark can read will do."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,3 +34,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half-written."""
     filesystem, hadoop_path = locate(spark, path)
     filesystem.create(hadoop_path, False).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    filesystem, hadoop_path = locate(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, hadoop_path = locate(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())

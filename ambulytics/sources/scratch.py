@@ -5,9 +5,10 @@ ends or, outside one, when the application does.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,17 @@ from ambulytics.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
     """Make a new, empty folder that every executor can reach."""
     folder = f"{_shared_folder(spark)}/ambulytics-{uuid4().hex}"
     filesystem, made = locate(spark, folder)
     filesystem.mkdirs(made)
-    scope = _scope.get()
+    scope = _scope.get() if scoped else None
     if scope is None:
         filesystem.deleteOnExit(made)
     else:
@@ -47,9 +50,40 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     whether a join may broadcast it.
     """
     spark = reader or df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, spark, scratch_folder(spark))
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame so that its result is stored and all else is freed.
+
+    The tables and shuffle files that the function needs on the way are gone when it returns, so a
+    job of many such steps takes the disk space of its largest step rather than of all.
+    """
+
+    @wraps(step)
+    def run(df: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        spark = df.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(), _freeing_shuffles(spark):
+            return _store(step(df, *args, **kwargs), spark, folder)
+
+    return run
+
+
+def _store(df: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return reader.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -57,7 +91,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ambulytics-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="ambulytics-")
