@@ -60,10 +60,10 @@ def signatures(
     it need not probe there, out of two per segment.
     """
     partner = threshold.max_partner(size, shared)
-    own_top = (1 << np.frexp(size)[1].astype(np.int64)) - 1
+    own_band = np.frexp(size)[1].astype(np.int64)
     signed, steps = np.ones(len(size), bool), []
     while signed.any():
-        top = own_top << len(steps)
+        top = 2 ** (own_band + len(steps)) - 1
         n_segments = np.where(signed, threshold.max_difference(2 * top) + 1, 0)
         units = threshold.max_difference(size + np.minimum(partner, top)) + 1
         spare = 2 * n_segments - np.where(partner >= size, units, 0)
