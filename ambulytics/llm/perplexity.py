@@ -25,6 +25,8 @@ from ambulytics.sources.scratch import materialized
 _FILTER_WORDS = 2**20
 # Where in an n-gram's hash the six bits lie that choose each of its bits in a word of the filter.
 _FILTER_SHIFTS = (20, 26, 32)
+# Even a small model is split, since that spreads the work without copying the model.
+_MIN_SHARDS = 16
 _TEXT_BYTES_PER_TASK = 32 * 1024**2
 
 _SUMS = "key struct<doc_id: {id_type}, content: long>, n_tokens long, weight long"
@@ -44,7 +46,7 @@ def score_documents(
     texts = docs.select(whole_text().alias("text"), row_key(docs).alias("key"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_grams, occurrences = weights.agg(F.count("*"), F.sum("occurrences")).first()
-    n_shards = max(1, math.ceil(n_grams / shard_grams))
+    n_shards = max(_MIN_SHARDS, math.ceil(n_grams / shard_grams))
     n_copies = max(1, math.ceil(n_bytes / _TEXT_BYTES_PER_TASK / n_shards))
 
     # Fewer than n of the n-grams can each have more than an n-th of all occurrences.
