@@ -214,10 +214,12 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     An urn holds a ticket for every block of every target. It is shuffled and dealt to the shards.
     """
     tickets, step = F.col("tickets"), F.lit(_TICKETS_PER_ROW)
+    quota, size = F.col("quota"), F.col("source_size")
+    needed = _quotient(quota, size) * _n_blocks(size, recipe) + _n_blocks(quota % size, recipe)
     urn = (
         sources.withColumn("quota", F.round("target").cast("long"))
-        .where(F.col("quota") > 0)
-        .withColumn("tickets", _quotient(F.col("quota") - 1, recipe.block_tokens) + 1)
+        .where(quota > 0)
+        .withColumn("tickets", needed)
         .withColumn("last", F.sum(tickets).over(Window.orderBy("stream")) - 1)
         .withColumn("in_urn", F.sum(tickets).over(Window.partitionBy()))
         .withColumn("first", F.explode(F.sequence(F.col("last") - tickets + 1, "last", step)))
@@ -236,7 +238,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each slot the next block of its source. A short last block stays last in every epoch."""
     width, size, turn = recipe.block_tokens, F.col("source_size"), F.col("turn")
-    n_blocks, n_full = _quotient(size - 1, width) + 1, _quotient(size, width)
+    n_blocks, n_full = _n_blocks(size, recipe), _quotient(size, width)
     seed = F.struct(F.lit(recipe.seed), "stream", "epoch")
     left = F.least(size, F.col("quota") - F.col("epoch") * size) - turn * width
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(seed, turn), "stream", "draw")
@@ -274,5 +276,9 @@ def _pieces(layout: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _n_blocks(tokens: Column, recipe: Recipe) -> Column:
+    return _quotient(tokens + recipe.block_tokens - 1, recipe.block_tokens)
+
+
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
