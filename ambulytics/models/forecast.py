@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.clinic import EXTRACT_DATE, SPECIALTY, fiscal_year_start, visits
@@ -12,8 +12,6 @@ from ambulytics.functions.windows import partition_total, same_period_last_year
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table
 
-HISTORY_MONTHS = 60
-
 # A month's weight in the trend halves with every this many months of age.
 _HALF_LIFE_MONTHS = 12
 # Added to the spread of the months, which flattens the slope of a short history.
@@ -28,11 +26,13 @@ def visit_volume_forecast(appointment: DataFrame, cutoff: date) -> DataFrame:
     A month's forecast is its number of weekdays, times the specialty's trend in visits per weekday,
     times the clinic's seasonal factor, times the specialty's departure from that factor. All
     specialties seen in the last twelve months are fitted at once, by window sums over their months.
+
+    The whole history is used. A month counts as far as the specialty was ``open`` by then, judged by
+    the visits of the year up to it, so a stray date decades back adds no false months without visits.
     """
     offset = F.col("offset")
     counts = materialize(
-        visits(appointment, SPECIALTY)
-        .where(F.col("appt_date") >= F.add_months(F.lit(cutoff), -HISTORY_MONTHS))
+        visits(appointment, SPECIALTY, "appt_date")
         .groupBy(SPECIALTY, months_crossed(F.lit(cutoff), "appt_date").alias("offset"))
         .agg(F.count("*").alias("visits"))
     )
@@ -45,7 +45,7 @@ def visit_volume_forecast(appointment: DataFrame, cutoff: date) -> DataFrame:
         .join(counts, [SPECIALTY, "offset"], "left")
         .fillna({"visits": 0})
         .withColumn("month_start", F.add_months(F.lit(cutoff), offset))
-        .withColumn("weekdays", _weekdays("month_start"))
+        .withColumns({"weekdays": _weekdays("month_start"), "open": _openness()})
     )
     month = F.month("month_start")
     last_year = default_if_null(same_period_last_year("visits", [SPECIALTY], "month_start"))
@@ -70,8 +70,16 @@ def _weekdays(month_start: str) -> Column:
     return F.size(F.filter(days, lambda day: F.weekday(day) < 5))
 
 
+def _openness() -> Column:
+    """1 once the year up to a month has the visits of a usual month, and near 0 with a stray few."""
+    seen = F.when(F.col("offset") < 0, F.col("visits").cast("double"))
+    usual = partition_total(seen * seen, [SPECIALTY]) / partition_total(seen, [SPECIALTY])
+    last_year = Window.partitionBy(SPECIALTY).orderBy("offset").rowsBetween(-11, 0)
+    return F.least(F.sum(seen).over(last_year) / usual, F.lit(1.0)) ** 2
+
+
 def _past_total(value: Column, keys: list[Column | str]) -> Column:
-    return partition_total(F.when(F.col("offset") < 0, value), keys)
+    return partition_total(F.when(F.col("offset") < 0, F.col("open") * value), keys)
 
 
 def _trend() -> Column:

@@ -1,24 +1,33 @@
-"""Which further orders to suggest while a provider fills in an order set."""
+"""Which further orders to suggest while a provider fills in an order set.
 
+All orders are learned from, however rare. The tables stay sparse all the same: they hold only what
+was observed, and an encounter is scored only on the leading entries of those that concern it.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.clinic import EXTRACT_DATE, fiscal_year_start
 from ambulytics.functions.columns import default_if_null
 from ambulytics.functions.numbers import from_log_odds, log_odds
-from ambulytics.operators.itemsets import frequent_itemsets
-from ambulytics.operators.joins import flag_exists
+from ambulytics.functions.windows import partition_total
 from ambulytics.operators.ranking import top_per_key
+from ambulytics.operators.skew import skew_join
 from ambulytics.reports.order_sets import order_baskets
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table
 
-# An order is on a protocol's menu, and a pair of them is a pattern, from one use in this many.
-MENU_ONE_IN = 100
 # A rate is blended with this many encounters at the protocol's own rate.
 _PRIOR_ENCOUNTERS = 20
+# A standing encounter gathers the orders of many visits. They are paired within random lots of about
+# this many, so every order counts while the pairs stay in proportion to the orders.
+_LOT_ORDERS = 24
+
+_BASKET = ["group", "basket"]
+_USER = ["group", "auth_prov_id"]
 
 
 def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> DataFrame:
@@ -26,24 +35,38 @@ def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> Da
 
     An order's odds start at its rate in the protocol's ``past`` uses and lean towards the
     provider's own habit. Each order already chosen then shifts them by how much likelier the two
-    are together. ``score`` is the resulting chance. A protocol without a past gets no suggestions.
+    are together. ``score`` is the resulting chance. A protocol without a past is learned from its
+    current uses.
     """
-    menu = materialize(_menu(order_baskets(past)))
-    habits = materialize(_habits(_baskets(past, menu), menu))
-    shifts = F.transform("chosen", lambda item: default_if_null(F.try_element_at("shifts", item)))
-    # The chosen orders tell overlapping stories, so their shifts count for less than their sum.
-    evidence = F.aggregate(shifts, F.lit(0.0), lambda total, shift: total + shift) / F.sqrt(
-        F.greatest(F.size("chosen"), F.lit(1))
+    chosen = _placed(order_baskets(current))
+    known = _placed(order_baskets(past))
+    known = known.unionByName(chosen.join(known.select("group").distinct(), "group", "left_anti"))
+    rates, habits = materialize(_rates(known)), materialize(_ranked(known, _USER))
+    partners = materialize(_partners(known, rates))
+
+    # At most ``size`` entries of a list are chosen already, so its first ``count`` others are met.
+    baskets = chosen.where("is_first").select(*_BASKET, "auth_prov_id", "size")
+    given = chosen.withColumnRenamed("item", "given")
+    leading = F.col("size") + count
+    shortlisted = (
+        _leading(given, partners, ["group", "given"], F.lit(_LOT_ORDERS + count))
+        .unionByName(_leading(baskets, rates, ["group"], leading), allowMissingColumns=True)
+        .unionByName(_leading(baskets, habits, _USER, leading), allowMissingColumns=True)
+        .unionByName(chosen.withColumn("is_chosen", F.lit(True)), allowMissingColumns=True)
     )
-    candidates = (
-        _baskets(current, menu)
-        .join(menu, "group")
-        .where(~F.array_contains("chosen", F.col("item")))
-        .join(habits, ["group", "auth_prov_id", "item"], "left")
-        .withColumn("score", from_log_odds(log_odds(F.coalesce("habit", "rate")) + evidence))
+    candidates = materialize(
+        shortlisted.groupBy(*baskets.columns, "item")
+        .agg(F.sum("shift").alias("shifts"), F.count("is_chosen").alias("chosen"))
+        .where(F.col("chosen") == 0)
     )
-    best = top_per_key(candidates, ["group", "basket"], [F.desc("score"), "item"], count, "rank")
-    return best.select(
+    uses = habits.select(*_USER, "uses").distinct()
+    for table, keys in ((rates, ["group", "item"]), (habits, [*_USER, "item"])):
+        candidates = skew_join(candidates, table.drop("rank", "uses"), keys, "left")
+    habit = _blend(default_if_null("placed"), default_if_null("uses"), F.col("rate"))
+    # The chosen orders tell overlapping stories, so their shifts count for less than their sum.
+    score = from_log_odds(log_odds(habit) + default_if_null("shifts") / F.sqrt("size"))
+    scored = skew_join(candidates, uses, _USER, "left").withColumn("score", score)
+    return top_per_key(scored, _BASKET, [F.desc("score"), "item"], count, "rank").select(
         F.col("basket").alias("pat_enc_csn_id"),
         F.col("group").alias("protocol_name"),
         "auth_prov_id",
@@ -53,56 +76,71 @@ def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> Da
     )
 
 
+def split_by_date(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The orders before ``cutoff`` and from it on. An undated one goes with its encounter's latest."""
+    encounter, day = "pat_enc_csn_id", F.col("order_date")
+    latest = orders.where(day >= cutoff).groupBy(encounter).agg(F.max(day).alias("order_date"))
+    undated = skew_join(orders.where(day.isNull()).drop("order_date"), latest, [encounter], "left")
+    dated = orders.where(day.isNotNull()).unionByName(undated)
+    return dated.where(day.isNull() | (day < cutoff)), dated.where(day >= cutoff)
+
+
 def _blend(hits: Column, trials: Column, prior: Column) -> Column:
     return (hits + _PRIOR_ENCOUNTERS * prior) / (trials + _PRIOR_ENCOUNTERS)
 
 
-def _menu(orders: DataFrame) -> DataFrame:
-    """Each protocol's usual items, with their ``rate`` and the ``shifts`` that others give it."""
-    sets = frequent_itemsets(orders, max_size=2, min_baskets=2, one_in=MENU_ONE_IN)
-    first, second = F.col("items")[0], F.col("items")[1]
-    rate = F.col("baskets") / (F.col("group_baskets") + 1)
-    singles = sets.where(F.size("items") == 1).select(
-        "group", first.alias("item"), F.col("baskets").alias("uses"), rate.alias("rate")
-    )
-    together = _blend(F.col("baskets"), F.col("given_uses"), F.col("rate"))
-    shift = F.struct("given", log_odds(together) - log_odds("rate"))
-    shifts = (
-        sets.where(F.size("items") == 2)
-        .withColumn("items", F.explode(F.array("items", F.reverse("items"))))
-        .select("group", first.alias("item"), second.alias("given"), "baskets")
-        .join(singles, ["group", "item"])
-        .join(singles.drop("rate").toDF("group", "given", "given_uses"), ["group", "given"])
-        .groupBy("group", "item")
-        .agg(F.map_from_entries(F.collect_list(shift)).alias("shifts"))
+def _placed(orders: DataFrame) -> DataFrame:
+    """Each basket's distinct items, with its provider, its ``size`` and a mark on its first."""
+    provider = F.min("auth_prov_id").alias("auth_prov_id")
+    items = materialize(orders.groupBy(*_BASKET, "item").agg(provider))
+    baskets = items.groupBy(_BASKET).agg(
+        provider, F.count("*").alias("size"), F.min("item").alias("first")
     )
-    return singles.drop("uses").join(shifts, ["group", "item"], "left")
+    placed = skew_join(items.drop("auth_prov_id"), baskets, _BASKET)
+    return materialize(placed.withColumn("is_first", F.col("item") == F.col("first")).drop("first"))
 
 
-def _baskets(orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """One row per protocol and encounter, with its provider and its ``chosen`` menu items."""
+def _ranked(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and item, in how many of the key's ``uses`` it was ``placed``, and its ``rank``."""
     return (
-        flag_exists(order_baskets(orders), menu, ["group", "item"], "on_menu")
-        .groupBy("group", "basket")
-        .agg(
-            F.min("auth_prov_id").alias("auth_prov_id"),
-            F.sort_array(F.collect_set(F.when(F.col("on_menu"), F.col("item")))).alias("chosen"),
-        )
+        placed.groupBy(*keys, "item")
+        .agg(F.count("*").alias("placed"), F.count_if("is_first").alias("uses"))
+        .withColumns({"uses": partition_total("uses", keys), "rank": _rank(keys, "placed")})
     )
 
 
-def _habits(baskets: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each provider's own rate, ``habit``, for every menu item of the protocols they have used."""
-    user = ["group", "auth_prov_id"]
-    placed = baskets.select(*user, F.explode("chosen").alias("item")).groupBy(*user, "item").count()
-    habit = _blend(default_if_null("count"), F.col("uses"), F.col("rate"))
-    return (
-        baskets.groupBy(*user)
-        .agg(F.count("*").alias("uses"))
-        .join(menu, "group")
-        .join(placed, [*user, "item"], "left")
-        .select(*user, "item", habit.alias("habit"))
+def _rank(keys: Sequence[str], by: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), "item"))
+
+
+def _rates(placed: DataFrame) -> DataFrame:
+    rate = F.col("placed") / (F.col("uses") + 1)
+    return _ranked(placed, ["group"]).withColumn("rate", rate).withColumnRenamed("placed", "baskets")
+
+
+def _partners(placed: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each order ``given``, the items seen with it and the ``shift`` it gives their odds."""
+    lot = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col("size") / _LOT_ORDERS))
+    pairs = materialize(
+        placed.groupBy(*_BASKET, lot)
+        .agg(F.collect_list("item").alias("items"))
+        .select("group", "items", F.explode("items").alias("given"))
+        .select("group", "given", F.explode(F.array_remove("items", F.col("given"))).alias("item"))
+        .groupBy("group", "given", "item")
+        .count()
     )
+    of_given = rates.select("group", F.col("item").alias("given"), "baskets")
+    pairs = skew_join(pairs, of_given, ["group", "given"])
+    pairs = skew_join(pairs, rates.select("group", "item", "rate"), ["group", "item"])
+    shift = log_odds(_blend(F.col("count"), F.col("baskets"), F.col("rate"))) - log_odds("rate")
+    rank = _rank(["group", "given"], "count")
+    return pairs.select("group", "given", "item", shift.alias("shift"), rank.alias("rank"))
+
+
+def _leading(askers: DataFrame, ranked: DataFrame, keys: Sequence[str], count: Column) -> DataFrame:
+    """Each asker with the first ``count`` entries of its key's list."""
+    ranks = askers.withColumn("rank", F.explode(F.sequence(F.lit(1), count.cast("int"))))
+    return skew_join(ranks, ranked, [*keys, "rank"])
 
 
 def run_order_suggestions(
@@ -110,5 +148,4 @@ def run_order_suggestions(
 ) -> DataFrame:
     """Learn from past fiscal years which orders to suggest in this year's uses of order sets."""
     orders = read_table(spark, warehouse, "order_activations")
-    is_past = F.col("order_date") < fiscal_year_start(as_of)
-    return order_suggestions(orders.where(is_past), orders.where(~is_past))
+    return order_suggestions(*split_by_date(orders, fiscal_year_start(as_of)))
