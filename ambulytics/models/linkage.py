@@ -1,7 +1,8 @@
 """Find patient records that probably belong to one person but have not been merged.
 
 Pairs are scored as by Fellegi and Sunter (1969). Each field's agreement counts by how much more
-often it occurs between records that were merged than between strangers.
+often it occurs between records that were merged than between strangers, and so agreement on a name
+counts for less the more records bear it.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ambulytics.functions.columns import all_present
 from ambulytics.functions.numbers import from_log_odds
 from ambulytics.operators.graphs import connected_components
-from ambulytics.operators.ranking import last_per_key
+from ambulytics.operators.ranking import last_per_key, top_per_key
 from ambulytics.operators.skew import skew_join, spread
 from ambulytics.reports.networks import merge_links
 from ambulytics.sources.scratch import materialize
@@ -25,11 +26,11 @@ _STRANGERS_PER_DRAW = 16
 
 
 def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
-    """Scored pairs of unmerged records with nearly the same name and birth date.
+    """Each record's best match among unmerged records with nearly the same name and birth date.
 
     Names may differ by one typo. Dates may differ in one part or by a few days, or be missing.
     Records that agree in both are paired with the smallest id among them, which then stands for
-    them all, so a placeholder name on millions of records gives that many pairs and no more.
+    them all. So there are never more pairs than records, even if all bear one placeholder name.
     """
     links = materialize(merge_links(patient))
     records = materialize(_records(patient, links))
@@ -37,18 +38,17 @@ def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
     weights = _field_weights(_merged_pairs(records, links), _stranger_pairs(records, count))
     # About as many duplicates are taken to be undiscovered as have been merged already.
     prior = math.log((links.count() + 1) / max(count * (count - 1) / 2, 1))
-    weight = sum(F.get(F.lit(weights[field]), level) for field, level in _agreement().items())
+    candidates = _candidate_pairs(records).withColumn("match_weight", _weight(weights, count))
     scored = (
-        _candidate_pairs(records)
-        .where(F.col("a.person") != F.col("b.person"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        top_per_key(candidates, ["a"], [F.desc("match_weight"), "b"], 1, "rank")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "match_weight")
         .select(
             *[
                 F.col(f"{side}.{column}").alias(f"{column}_{side}")
                 for column in ("mrn", "patient_name", "birth_date")
                 for side in "ab"
             ],
-            weight.alias("match_weight"),
+            "match_weight",
         )
     )
     best = last_per_key(scored, ["mrn_a", "mrn_b"], ["match_weight", *scored.columns[2:-1]])
@@ -56,17 +56,27 @@ def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
     return best.select(*scored.columns, probability.alias("match_probability"))
 
 
+def _weight(weights: dict[str, list[float]], count: int) -> Column:
+    """The evidence for a pair. A stranger has a name as often as records do, and typos count against."""
+    levels = {field: F.get(F.lit(weights[field]), level) for field, level in _agreement().items()}
+    rarity = F.log(count / F.greatest("a.namesakes", "b.namesakes"))
+    typos = sum(levels[part] - weights[part][SAME] for part in ("surname", "given_name"))
+    return rarity + F.least(typos, F.lit(0.0)) + levels["birth_date"]
+
+
 def _records(patient: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct named ``record``, as a struct. ``person`` is shared by merged records."""
     name = F.regexp_replace(F.lower("patient_name"), r"[^\p{L}\p{N},]", "")
-    person = F.coalesce("component", "mrn").alias("person")
-    return (
+    named = materialize(
         patient.where(all_present("mrn") & name.rlike("[^,]"))
         .groupBy("mrn", name.alias("name"), "birth_date")
         .agg(F.min("patient_name").alias("patient_name"))
         .join(connected_components(links).withColumnRenamed("node", "mrn"), "mrn", "left")
-        .select(F.struct("mrn", "name", "birth_date", "patient_name", person).alias("record"))
+        .withColumn("person", F.coalesce("component", "mrn"))
     )
+    bearers = named.groupBy("name").agg(F.count("*").alias("namesakes"))
+    record = F.struct("mrn", "name", "birth_date", "patient_name", "person", "namesakes")
+    return skew_join(named, bearers, ["name"]).select(record.alias("record"))
 
 
 def _merged_pairs(records: DataFrame, links: DataFrame) -> DataFrame:
@@ -88,28 +98,33 @@ def _stranger_pairs(records: DataFrame, count: int) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """Each record ``a`` with a few others ``b``, among which is one of its best matches."""
     identity = F.struct("record.name", "record.birth_date").alias("identity")
     leaders = materialize(records.groupBy(identity).agg(F.min("record").alias("leader")))
     alike = skew_join(records.select(identity, "record"), leaders, ["identity"])
 
     # A dated record seeks the keys of its date. An undated one seeks the empty key, which every
-    # record offers. The calendar bounds how many leaders share a name and such a key.
+    # record offers. Those who offer one key under one name are equally good matches, so the first
+    # two people stand for them all: at least one is not the seeker.
     born = F.col("leader.birth_date")
     parts = _date_keys(born)
     anyone = F.array(F.lit(""))
     sought = F.when(born.isNull(), anyone).otherwise(parts)
     named = leaders.select("leader", "leader.name")
     similar = materialize(_similar_names(named.groupBy("name").count()))
-    named = named.join(similar, F.col("name") == F.col("name_a"), "left_semi")
     seekers = named.withColumn("key", F.explode(sought)).toDF("a", "name_a", "key")
     offers = named.withColumn("key", F.explode(F.concat(parts, anyone))).toDF("b", "name_b", "key")
-    near = seekers.join(similar, "name_a").join(offers, ["name_b", "key"])
-    return near.select("a", "b").union(alike.select("leader", "record"))
+    by_person = Window.partitionBy("name_b", "key").orderBy("b.person")
+    offers = offers.withColumn("rank", F.dense_rank().over(by_person)).where(F.col("rank") <= 2)
+    near = skew_join(skew_join(seekers, similar, ["name_a"]), offers, ["name_b", "key"])
+    pairs = near.select("a", "b").union(alike.select("record", "leader"))
+    return pairs.where(F.col("a.person") != F.col("b.person"))
 
 
 def _date_keys(day: Column) -> Column:
     """Keys of which two dates share one if they differ in one part or by ``_CLOSE_DAYS``."""
-    masked = [F.date_format(day, mask) for mask in ("y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")]
+    masks = ("y-MM-dd", "y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")
+    masked = [F.date_format(day, mask) for mask in masks]
     stretches = [
         F.concat(F.lit(f"{shift}:"), F.floor((F.unix_date(day) + shift) / (2 * _CLOSE_DAYS)))
         for shift in (0, _CLOSE_DAYS)

@@ -13,7 +13,7 @@ from ambulytics.models.forecast import run_visit_volume_forecast, visit_volume_f
 from ambulytics.models.linkage import duplicate_patient_linkage, run_duplicate_patient_linkage
 from ambulytics.models.no_shows import no_show_risk, run_no_show_risk
 from ambulytics.models.segments import patient_segments, run_patient_segments
-from ambulytics.models.suggestions import order_suggestions, run_order_suggestions
+from ambulytics.models.suggestions import order_suggestions, run_order_suggestions, split_by_date
 from ambulytics.reports.networks import merge_links
 from ambulytics.sources.warehouse import read_table
 from tests.compare import assert_rows, sql_rows
@@ -91,6 +91,20 @@ def test_the_forecast_continues_a_steady_clinic_and_drops_a_closed_one(spark):
     assert forecast.last_year_visits.sum() == 3 * 260
 
 
+def test_the_forecast_uses_old_years_but_is_not_misled_by_stray_dates(spark):
+    def weekdays(first, last):
+        return [visit(str(row["calendar_date"])) for row in calendar(first, last) if row["isbusinessday"]]
+
+    def total(rows):
+        forecast = visit_volume_forecast(frame(spark, "appointment", rows), CUTOFF)
+        return forecast.agg(F.sum("forecast_visits")).first()[0]
+
+    recent = weekdays("2019-07-01", "2024-06-30") * 3
+    strays = [visit(f"{year}-03-04") for year in (1925, 1990, 2004, 2015)]
+    assert total(recent + strays) == pytest.approx(total(recent), rel=0.005)
+    assert total(recent + weekdays("2018-07-01", "2019-06-30") * 12) < 0.97 * total(recent)
+
+
 def test_the_forecast_beats_last_year_and_ignores_the_future(spark, large_warehouse):
     appointment = read_table(spark, large_warehouse, "appointment")
     forecast = visit_volume_forecast(appointment, CUTOFF)
@@ -203,8 +217,9 @@ def test_suggestions_recover_hidden_orders_better_than_popularity(spark, large_w
     assert hits > baseline_hits
 
 
-def test_suggestions_follow_chosen_orders_and_habits(spark):
-    def orders(baskets):
+@pytest.fixture
+def orders(spark):
+    def from_baskets(baskets):
         rows = [
             dict(protocol_name="P", pat_enc_csn_id=str(n), auth_prov_id=by, order_description=item)
             for n, (by, items) in enumerate(baskets)
@@ -212,11 +227,34 @@ def test_suggestions_follow_chosen_orders_and_habits(spark):
         ]
         return frame(spark, "order_activations", rows * 2)
 
+    return from_baskets
+
+
+def test_suggestions_follow_chosen_orders_and_habits(orders):
     past = orders([("1", "ab"), ("1", "cd"), ("1", "cd"), ("2", "e")] * 40)
     best = order_suggestions(past, orders([(None, "a"), (None, "c"), ("2", "?")]), count=1)
     assert_rows(best.select("pat_enc_csn_id", "order_description"), zip("012", "bde"))
 
 
+@pytest.mark.parametrize("others", [5_000, 50_000])
+def test_a_provider_s_rare_habit_survives_any_number_of_other_uses(orders, others):
+    standing_encounter = ("3", [f"order {n}" for n in range(3_000)])
+    past = orders([*[("1", "xy")] * 40, *[("2", "abcd")] * others, standing_encounter])
+    best = order_suggestions(past, orders([("1", "x")]), count=1).first()
+    assert best.order_description == "y" and best.score > 0.9
+
+
+def test_undated_orders_and_new_protocols_are_used(spark):
+    placed = [("1", "a", CUTOFF), ("1", "b", None), ("2", "a", CUTOFF), ("3", "c", None)]
+    rows = [
+        dict(protocol_name=name, pat_enc_csn_id=csn, order_description=item, order_date=on)
+        for name, (csn, item, on) in zip("PPPQ", placed)
+    ]
+    past, current = split_by_date(frame(spark, "order_activations", rows), CUTOFF)
+    assert_rows(past.select("order_description"), ["c"])
+    assert_rows(order_suggestions(past, current).select("pat_enc_csn_id", "order_description"), ["2b"])
+
+
 def people_of(pairs):
     """For each id, all the ids that the pairs connect it with."""
     people = {}
@@ -257,5 +295,19 @@ def test_linkage_pairs_a_placeholder_name_with_one_record_only(spark):
     assert_rows(
         duplicate_patient_linkage(frame(spark, "patient", rows)).select("mrn_a", "mrn_b"),
         [("000", f"{n:03d}") for n in range(1, 300)]
-        + [("300", "301"), ("300", "302"), ("301", "302"), ("302", "303")],
+        + [("300", "301"), ("300", "302")],
     )
+
+
+def test_a_common_name_gives_few_pairs_and_low_scores(spark, sample_warehouse):
+    # The name and birth dates are made up for the test.
+    births = np.random.default_rng(1).integers(0, 30_000, 20_000).tolist()
+    rows = [
+        {"mrn": f"x{n}", "patient_name": "Unknown, Patient", "birth_date": CUTOFF - timedelta(age)}
+        for n, age in enumerate(births)
+    ]
+    patient = read_table(spark, sample_warehouse, "patient").union(frame(spark, "patient", rows))
+    pairs = duplicate_patient_linkage(patient).toPandas()
+    is_common = pairs.mrn_a.str.startswith("x")
+    assert 0 < is_common.sum() <= len(rows)
+    assert pairs.match_probability[is_common].max() < 0.2 < pairs.match_probability[~is_common].median()
