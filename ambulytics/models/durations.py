@@ -10,6 +10,7 @@ from ambulytics.clinic import EXTRACT_DATE
 from ambulytics.functions.columns import all_present, default_if_null
 from ambulytics.functions.dates import clock_seconds
 from ambulytics.functions.text import folded, nullify_word, whole_number
+from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table
 
@@ -42,7 +43,7 @@ def visit_duration_model(landing: DataFrame, cutoff: date) -> DataFrame:
     )
     is_past = F.col("appt_time") < F.lit(cutoff).cast("timestamp_ntz")
     past = materialize(rows.where(is_past & all_present("actual_minutes")).drop("csn", "appt_time"))
-    upcoming = rows.where(~is_past)
+    stored, upcoming = past, rows.where(~is_past)
 
     median = past.agg(F.percentile_approx("actual_minutes", 0.5)).first()[0]
     fitted = F.lit(math.log(median or DEFAULT_MINUTES))
@@ -50,7 +51,8 @@ def visit_duration_model(landing: DataFrame, cutoff: date) -> DataFrame:
         residual = F.percentile_approx(F.log("actual_minutes") - fitted, 0.5)
         trust = F.count("*") / (F.count("*") + _PRIOR_VISITS)
         effects = materialize(past.groupBy(*factor).agg((trust * residual).alias(f"effect_{step}")))
-        past, upcoming = past.join(effects, factor, "left"), upcoming.join(effects, factor, "left")
+        hot = HotKeys(stored, factor)
+        past, upcoming = hot.join(past, effects, "left"), hot.join(upcoming, effects, "left")
         fitted += default_if_null(f"effect_{step}")
     predicted = F.least(F.exp(fitted), F.lit(MAX_MINUTES)).alias("predicted_minutes")
     return upcoming.select("csn", "prc_name", "appt_time", "actual_minutes", predicted)

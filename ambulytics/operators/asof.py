@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, all_present, as_column
 from ambulytics.functions.windows import rows_so_far
-from ambulytics.operators.ranking import first_per_key
 from ambulytics.operators.skew import skew_join
 
 
@@ -27,9 +26,19 @@ def first_event_after(
     day: str,
     order: Sequence[str],
 ) -> DataFrame:
-    """Add the ``order`` columns of each key's first event after its one anchor, or nulls."""
-    later = events_after(events, anchors, keys, day, anchor)
-    return anchors.join(first_per_key(later, keys, order), list(keys), "left")
+    """Add the ``order`` columns of each key's first event after its one anchor, or nulls.
+
+    Events shrink to a row per key and day before the join, so no key is longer than the calendar.
+    """
+    first = F.min(F.struct(*order)).alias("_event")
+    daily = events.groupBy(*[F.col(key).alias(f"_{key}") for key in (*keys, day)]).agg(first)
+    is_later = [*[F.col(key) == F.col(f"_{key}") for key in keys], F.col(f"_{day}") > F.col(anchor)]
+    return (
+        anchors.join(daily, is_later, "left")
+        .groupBy(anchors.columns)
+        .agg(F.min("_event").alias("_event"))
+        .select(*anchors.columns, "_event.*")
+    )
 
 
 def next_event_by_day(

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins.
 
 Every pass is written to scratch, so plans stay short and a lost executor costs one pass at most.
-Joins then read stored tables on both sides, the shape in which Spark splits a skewed partition by
-itself. Paths are followed by doubling, so a chain of n links takes about log2(n) passes.
+Passes are freed once the result is stored. A root with very many nodes below it is salted in every
+join. Paths are followed by doubling, so a chain of n links takes about log2(n) passes.
 
 ``parents`` tables have the columns ``node`` and ``parent``, with one row per node that has one.
 """
@@ -13,17 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.sources.scratch import materialize
+from ambulytics.operators.skew import HotKeys, skew_join
+from ambulytics.sources.scratch import materialize, materialized
 
 _STEPS_PER_PASS = 8
 
 
+@materialized
 def trace_roots(parents: DataFrame) -> DataFrame:
     """For each ``node``, the ``root`` it leads to and the ``steps`` there; nulls into a loop."""
     parents = materialize(parents)
     has_parent = parents.select(F.col("node").alias("parent"), F.lit(False).alias("arrived"))
     moving = materialize(
-        parents.join(has_parent, "parent", "left")
+        skew_join(parents, has_parent, ["parent"], "left")
         .fillna({"arrived": True})
         .select("node", F.col("parent").alias("root"), F.lit(1).alias("steps"), "arrived")
     )
@@ -33,15 +35,14 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         onward = arrived.union(moving).toDF("root", "next", "more_steps", "arrived")
         arrived = arrived.union(moving.where("arrived"))
         moving = materialize(
-            moving.where(~F.col("arrived"))
-            .drop("arrived")
-            .join(onward, "root")
+            skew_join(moving.where(~F.col("arrived")).drop("arrived"), onward, ["root"])
             .withColumns({"root": F.col("next"), "steps": F.col("steps") + F.col("more_steps")})
             .select(moving.columns)
         )
     return arrived.drop("arrived").unionByName(moving.select("node"), allowMissingColumns=True)
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` on an edge ``(a, b)`` to another with its ``component``'s least node.
 
@@ -81,31 +82,45 @@ def subtree_totals(
     return sums.join(in_loops, "node", "left_anti").unionByName(shared)
 
 
+@materialized
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node`` over edges ``(source, target, weight)``.
 
     Scores add up to 1. Steps are repeated until one moves them by less than ``tolerance`` in all.
+
+    Random jumps, and moves from nodes without edges, give every node the same amount. That amount
+    only scales the scores, so a step adds a constant for it and the total is put right at the end.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    chances = materialize(_walk_chances(nodes, edges, count, damping))
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    nodes, edges = materialize(nodes.select("node")), materialize(edges)
+    jumps = nodes.withColumn("score", F.lit(1 / max(nodes.count(), 1)))
+    hot = HotKeys(edges, ["source"])
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    chances = materialize(hot.join(edges, outgoing).select("source", "target", chance))
+
+    def walk(scores: DataFrame) -> DataFrame:
+        moved = hot.join(chances, scores.withColumnRenamed("node", "source"))
+        arriving = jumps.union(moved.select("target", F.col("score") * F.col("chance")))
+        return arriving.groupBy("node").agg(F.sum("score").alias("score"))
+
+    scores = jumps
     # Each step shrinks the error by the damping at least, and usually by far more.
-    for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_PASS)):
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping) / 2, damping) / _STEPS_PER_PASS)):
         for _ in range(_STEPS_PER_PASS):
-            scores = _walk(scores, chances)
+            scores = walk(scores)
         scores = materialize(scores)
-        both = _walk(scores, chances).union(scores.withColumn("score", -F.col("score")))
-        changes = both.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
-        if changes.agg(F.sum("change")).first()[0] < tolerance:
+        both = walk(scores).toDF("node", "next").join(scores, "node")
+        gain = F.col("next") - F.col("score")
+        change, gained = both.agg(F.sum(F.abs(gain)), F.sum(gain)).first()
+        if not change or change < tolerance:
             break
-    real = scores.where(F.col("node").isNotNull())
-    return real.select("node", (F.col("score") / real.agg(F.sum("score")).scalar()).alias("score"))
+        # At the right scale a step loses as much as the jumps add, which is 1 in all.
+        scores = scores.withColumn("score", F.col("score") / (1 - gained))
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -115,17 +130,18 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _to_roots(df: DataFrame, roots: DataFrame, column: str) -> DataFrame:
-    found = df.join(roots.select(F.col("node").alias(column), "root"), column, "left")
+    found = skew_join(df, roots.select(F.col("node").alias(column), "root"), [column], "left")
     return found.withColumn(column, F.coalesce("root", column)).select(df.columns)
 
 
+@materialized
 def _least_ancestors(parents: DataFrame) -> DataFrame:
     """Add ``least``, the least node that following parents ever reaches."""
     reach = materialize(parents.withColumns({"jump": F.col("parent"), "least": F.col("parent")}))
     while True:
         onward = reach.select("node", "jump", "least").toDF("jump", "next", "least_onward")
         reach = materialize(
-            reach.join(onward, "jump", "left").select(
+            skew_join(reach, onward, ["jump"], "left").select(
                 "node",
                 "parent",
                 F.coalesce("next", "jump").alias("jump"),
@@ -137,6 +153,7 @@ def _least_ancestors(parents: DataFrame) -> DataFrame:
             return reach.select("node", "parent", "least")
 
 
+@materialized
 def _forest_totals(
     jumps: DataFrame, totals: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
@@ -148,35 +165,6 @@ def _forest_totals(
             .groupBy("node", *keys)
             .agg(*[F.sum(measure).alias(measure) for measure in measures])
         )
-        doubled = jumps.join(jumps.toDF("parent", "next"), "parent")
+        doubled = skew_join(jumps, jumps.toDF("parent", "next"), ["parent"])
         jumps = materialize(doubled.select("node", F.col("next").alias("parent")))
     return totals
-
-
-def _walk_chances(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
-    """The random walk's ``chance`` of each move from ``source`` to ``target``.
-
-    Random jumps pass through one extra node, null, that leads evenly to all others. This leaves the
-    proportions between real nodes as they are, and a step needs no total over all of them.
-    """
-    hub = F.lit(None).cast(nodes.schema["node"].dataType)
-    outgoing = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    follow = edges.join(outgoing, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-    )
-    jump = (
-        nodes.select(F.col("node").alias("source"))
-        .join(outgoing, "source", "left")
-        .select("source", hub, F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping))
-    )
-    land = nodes.select(hub, "node", F.lit(damping / count))
-    linger = nodes.sparkSession.range(1).select(hub, hub, F.lit(1 - damping))
-    return follow.union(jump).union(land).union(linger)
-
-
-def _walk(scores: DataFrame, chances: DataFrame) -> DataFrame:
-    return (
-        chances.join(scores, F.col("source").eqNullSafe(F.col("node")))
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-    )

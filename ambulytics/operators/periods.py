@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def current_period(df: DataFrame, period: str, fixed: int | None = None) -> Column:
-    """The table's greatest period as a subquery, unless ``fixed`` names one."""
-    return df.agg(F.max(period)).scalar() if fixed is None else F.lit(fixed)
+def current_period(df: DataFrame, period: str) -> Column:
+    """A table's greatest period, as a subquery."""
+    return df.agg(F.max(period)).scalar()
 
 
-def latest_period(df: DataFrame, period: str, current: int | None = None) -> DataFrame:
-    """The rows of the current period."""
-    return df.where(F.col(period) == current_period(df, period, current))
+def latest_period(totals: DataFrame, period: str, current: int | None = None) -> DataFrame:
+    """Of a small table of totals, the rows of the current period, by default the greatest."""
+    return _aged(totals, period, current).where(F.col("_age") == 0).drop("_age")
 
 
-def prior_periods(df: DataFrame, period: str, count: int, current: int | None = None) -> DataFrame:
-    """The rows of the ``count`` periods before the current one."""
-    latest = current_period(df, period, current)
-    return df.where((F.col(period) >= latest - count) & (F.col(period) < latest))
+def prior_periods(
+    totals: DataFrame, period: str, count: int, current: int | None = None
+) -> DataFrame:
+    """Of a small table of totals, the rows of the ``count`` periods before the current one."""
+    return _aged(totals, period, current).where(F.col("_age").between(1, count)).drop("_age")
 
 
 def month_series(spark: SparkSession, last: date, count: int, name: str) -> DataFrame:
@@ -44,3 +45,8 @@ def fill_gaps(
         .withColumn(count, F.when(F.col("_offset") == 0, F.col(count)).otherwise(0))
         .drop("_offset")
     )
+
+
+def _aged(totals: DataFrame, period: str, current: int | None) -> DataFrame:
+    latest = F.max(period).over(Window.partitionBy()) if current is None else F.lit(current)
+    return totals.withColumn("_age", latest - F.col(period))

@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, as_column
@@ -18,6 +18,8 @@ DEFAULT_HOT_ROWS = 100_000
 
 _BUCKETS = 16_384
 _HOT_OVER_USUAL = 4
+_PIECES_PER_TASK = 8
+_SLICES = 4_096
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -26,19 +28,22 @@ class HotKeys:
 
     Creating it runs one narrow job that counts rows per hash bucket. The number of buckets is
     fixed, which bounds both that job's shuffle and its result. The few ordinary keys that share a
-    bucket with a hot one are split along with it, which is harmless.
+    bucket with a hot one are split along with it, which is harmless. A hot key is cut into pieces
+    of the set number of rows, or into enough to give every task several.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         self._bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _BUCKETS)
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         large = rows.groupBy(self._bucket).count().where(F.col("count") > limit).collect()
-        piece_rows = max(limit, _HOT_OVER_USUAL * sum(size for _, size in large) / _BUCKETS)
+        hot_rows = max(limit, _HOT_OVER_USUAL * sum(size for _, size in large) / _BUCKETS)
         self._buckets_by_pieces: dict[int, list[int]] = defaultdict(list)
         for bucket, size in large:
-            if size > piece_rows:
-                self._buckets_by_pieces[2 ** math.ceil(math.log2(size / piece_rows))].append(bucket)
+            if size > hot_rows:
+                pieces = min(size / limit, _PIECES_PER_TASK * _shuffle_tasks(spark))
+                self._buckets_by_pieces[2 ** math.ceil(math.log2(pieces))].append(bucket)
 
     def __bool__(self) -> bool:
         return bool(self._buckets_by_pieces)
@@ -86,15 +91,23 @@ def skew_join(
     return HotKeys(many, keys).join(many, few, how)
 
 
+def sliced_left_join(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join distinct rows that may have a hot key, without first looking for one.
+
+    Unlike ``skew_join`` this runs no job while it is planned, and so suits a view. Each key's rows
+    are hashed into slices, and its partner is repeated for just the slices that occur.
+    """
+    sliced = many.withColumn("_slice", F.pmod(F.hash(*many.columns), _SLICES))
+    repeated = few.join(sliced.select(*keys, "_slice").distinct(), list(keys), "left")
+    return repeated.join(sliced, [*keys, "_slice"], "left").drop("_slice")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows evenly among tasks, ahead of a step that multiplies them.
 
     The number is explicit because Spark would otherwise merge partitions that are still small.
     """
-    context = df.sparkSession.sparkContext
-    if context.master.startswith("local"):
-        return df.repartition(context.defaultParallelism)
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(_shuffle_tasks(df.sparkSession))
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
@@ -108,3 +121,7 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", chunk))))
         .drop(copies, "_left", "_copy")
     )
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,8 +32,36 @@ _MEAN = "decimal(18,6)"
 _TARGET = "decimal(18,2)"
 
 
+def monthly_visits(appointment: DataFrame) -> DataFrame:
+    """The ``visits`` per specialty, fiscal year, month and period; null where none was completed.
+
+    This small table is all that the KPIs need, so together they read the appointments once.
+    """
+    period = F.month("fiscal_yearmonth").alias("fiscal_period")
+    return appointment.groupBy("month_start", SPECIALTY, "fiscal_year", period).agg(
+        F.sum(F.when(has_status("Completed"), all_present("csn").cast("long"))).alias("visits")
+    )
+
+
 def kpi_history(
     appointment: DataFrame, years: int = HISTORY_YEARS, current_fiscal_year: int | None = None
+) -> DataFrame:
+    """``history_of_months`` for a table of appointments."""
+    return history_of_months(monthly_visits(appointment), years, current_fiscal_year)
+
+
+def kpi_current(
+    appointment: DataFrame,
+    history: DataFrame,
+    growth: Decimal = TARGET_GROWTH,
+    current_fiscal_year: int | None = None,
+) -> DataFrame:
+    """``current_of_months`` for a table of appointments."""
+    return current_of_months(monthly_visits(appointment), history, growth, current_fiscal_year)
+
+
+def history_of_months(
+    monthly: DataFrame, years: int = HISTORY_YEARS, current_fiscal_year: int | None = None
 ) -> DataFrame:
     """Monthly and yearly visits per specialty in the past fiscal years, with their variances.
 
@@ -42,11 +70,10 @@ def kpi_history(
     year with the nearest earlier one that has visits, both within the reported years only.
     """
     months = (
-        prior_periods(appointment, "fiscal_year", years, current_fiscal_year)
-        .where(has_status("Completed"))
+        prior_periods(monthly, "fiscal_year", years, current_fiscal_year)
+        .where(all_present("visits"))
         .groupBy(SPECIALTY, "fiscal_year", "month_start")
-        .agg(F.count("csn").alias("visits"))
-        .repartition(SPECIALTY)
+        .agg(F.sum("visits").alias("visits"))
     )
     totals = (
         months.withColumn("monthly", partition_total("visits", [SPECIALTY, "month_start"]))
@@ -79,8 +106,7 @@ def seasonal_targets(history: DataFrame, growth: Decimal = TARGET_GROWTH) -> Dat
     weighted = history.withColumn("target", (best_year * F.lit(growth)).cast(_TARGET)).withColumn(
         "weight", weight.cast(_MEAN)
     )
-    last_year = weighted.where(F.col("fiscal_year") == current_period(history, "fiscal_year"))
-    return last_year.select(
+    return latest_period(weighted, "fiscal_year").select(
         shift_years("month_start", 1).alias("month_start"),
         SPECIALTY,
         F.col("weight").alias("target_weighted_average"),
@@ -89,8 +115,8 @@ def seasonal_targets(history: DataFrame, growth: Decimal = TARGET_GROWTH) -> Dat
     )
 
 
-def kpi_current(
-    appointment: DataFrame,
+def current_of_months(
+    monthly: DataFrame,
     history: DataFrame,
     growth: Decimal = TARGET_GROWTH,
     current_fiscal_year: int | None = None,
@@ -101,12 +127,9 @@ def kpi_current(
     target has no row, but its visits still count in the running figures.
     """
     in_order = ([SPECIALTY], ["month_start", "fiscal_period"])
-    period = F.month("fiscal_yearmonth").alias("fiscal_period")
     actuals = (
-        latest_period(appointment, "fiscal_year", current_fiscal_year)
-        .where(has_status("Completed"))
-        .groupBy("month_start", SPECIALTY, "fiscal_year", period)
-        .agg(F.count("csn").alias("visits"))
+        latest_period(monthly, "fiscal_year", current_fiscal_year)
+        .where(all_present("visits"))
         .select(
             "*",
             running_sum("visits", *in_order).alias("visits_ytd"),

@@ -29,7 +29,7 @@ from ambulytics.operators.intervals import open_totals
 from ambulytics.operators.percentiles import histogram_percentile
 from ambulytics.operators.periods import month_series
 from ambulytics.operators.ranking import first_per_key
-from ambulytics.operators.skew import repeat_rows, skew_join, spread
+from ambulytics.operators.skew import repeat_rows, sliced_left_join
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
 EARLIEST = "earliest_no_pcp_appt_date"
@@ -64,11 +64,15 @@ def no_pcp_patients(
         F.count("*").alias("records")
     )
     listed = nurse_only.groupBy("mrn").agg(F.count("*").alias("listings"))
-    reported = pcp_snapshot.where(reports_pcp()).withColumnsRenamed(
-        {"pat_mrn_id": "mrn", "pcp_name": "cur_pcp_name"}
+    reported = (
+        pcp_snapshot.where(reports_pcp())
+        .withColumnsRenamed({"pat_mrn_id": "mrn", "pcp_name": "cur_pcp_name"})
+        .groupBy("mrn", "cur_pcp_prov_id", "cur_pcp_name", "pcp_report_date")
+        .agg(F.count("*").alias("reports"))
     )
+    copies = F.col("records") * default_if_null("listings", 1) * default_if_null("reports", 1)
     patients = changed.join(ages, "mrn").join(listed, "mrn", "left")
-    counted = skew_join(reported, patients, ["mrn"], "right").select(
+    counted = sliced_left_join(patients, reported, ["mrn"]).select(
         "mrn",
         EARLIEST,
         LATEST,
@@ -77,7 +81,7 @@ def no_pcp_patients(
         F.coalesce("cur_pcp_name", "pcp_name").alias("pcp_name"),
         F.coalesce("appt_date", "pcp_report_date").alias("pcp_update_date"),
         "current_pt_age",
-        (F.col("records") * default_if_null("listings", 1)).alias("copies"),
+        copies.alias("copies"),
     )
     return repeat_rows(counted, "copies")
 
@@ -85,9 +89,10 @@ def no_pcp_patients(
 def no_pcp_daily(cohort: DataFrame, dim_date: DataFrame, as_of: date) -> DataFrame:
     """The roster: each cohort row on every day from its first visit until it gains a PCP or today.
 
-    A snapshot dated before that visit leaves no day, and gives one row with a null date.
+    A snapshot dated before that visit leaves no day, and gives one row with a null date. Rows
+    multiply in the tasks that hold them, which ``no_pcp_patients`` has filled evenly.
     """
-    days = expand_intervals(spread(cohort), dim_date, EARLIEST, clamp_end("pcp_update_date", as_of))
+    days = expand_intervals(cohort, dim_date, EARLIEST, clamp_end("pcp_update_date", as_of))
     return days.select("calendar_date", "mrn")
 
 

@@ -181,10 +181,10 @@ def reschedule_chain_waits(appointment: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("csn").alias("parent"))
     )
+    first_made = bookings.select(F.col("csn").alias("root"), "made_on")
     return (
-        trace_roots(parents)
+        skew_join(trace_roots(parents), first_made, ["root"], "left")
         .join(bookings.select(F.col("csn").alias("node"), "due_on"), "node")
-        .join(bookings.select(F.col("csn").alias("root"), "made_on"), "root", "left")
         .select(
             F.col("node").alias("csn"),
             F.col("root").alias("first_csn"),

@@ -14,7 +14,13 @@ from ambulytics.operators.itemsets import frequent_itemsets
 from ambulytics.operators.merge import upsert
 from ambulytics.operators.percentiles import banded_percentiles
 from ambulytics.operators.sequences import collapse_runs, with_previous
-from ambulytics.operators.skew import HOT_ROWS_SETTING, HotKeys, repeat_rows, skew_join
+from ambulytics.operators.skew import (
+    HOT_ROWS_SETTING,
+    HotKeys,
+    repeat_rows,
+    skew_join,
+    sliced_left_join,
+)
 from tests.compare import assert_rows
 
 
@@ -47,6 +53,16 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, configure):
     assert largest_partition_share(skew_join(many, few, ["key"])) < 1 / 5
 
 
+def test_a_sliced_join_shares_a_hot_key_among_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    many = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    few = spark.range(9_000).toDF("key")
+    joined = sliced_left_join(few, many, ["key"])
+    assert_rows(joined, few.join(many, "key", "left").collect())
+    assert largest_partition_share(joined) < 1 / 6
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not HotKeys(spark.range(300_000), ["id"])
 
@@ -55,7 +71,7 @@ def test_a_large_count_is_repeated_by_many_tasks(spark):
     counts = spark.createDataFrame([("a", 0), ("b", 1), ("c", 160_001)], "key string, copies long")
     repeated = repeat_rows(counts, "copies")
     assert_rows(repeated.groupBy("key").count(), [("b", 1), ("c", 160_001)])
-    assert largest_partition_share(repeated) < 2 / min(spark.sparkContext.defaultParallelism, 8)
+    assert largest_partition_share(repeated) < 1 / 4
 
 
 @pytest.mark.usefixtures("any_key_size")

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ambulytics.plans.catalog import find_jobs
+from ambulytics.plans.views import query_reports
 from tests.compare import physical_plan
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -44,7 +46,21 @@ def test_date_bounds_reach_the_scan(plan_of, job, pushed):
 
 def test_history_reads_only_the_columns_it_needs(plan_of):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of("kpi_history"))
-    assert {len(schema.split(",")) for schema in schemas} == {1, 5}
+    assert {len(schema.split(",")) for schema in schemas} == {6}
+
+
+@pytest.mark.parametrize(("job", "scans"), [("kpi_current", 1), ("no_pcp_patients", 2)])
+def test_appointments_are_not_scanned_again_and_again(spark, sample_warehouse, job, scans):
+    result = find_jobs()[job](spark, sample_warehouse)
+    result.collect()
+    executed = physical_plan(result, "simple").partition("== Initial Plan ==")[0]
+    assert "Subquery" not in executed and executed.count("/appointment.parquet") == scans
+
+
+def test_defining_the_views_reads_no_table(spark, sample_warehouse):
+    with measured_work(spark) as work:
+        query_reports(spark, sample_warehouse, "SELECT 1").collect()
+    assert work.rows_read <= 1
 
 
 def test_a_top_list_is_cut_before_the_shuffle(plan_of):
