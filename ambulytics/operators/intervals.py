@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, as_column
+from ambulytics.functions.dates import day_of
 from ambulytics.functions.windows import running_sum
+from ambulytics.operators.skew import skew_join
 
 Span = tuple[ColumnLike, ColumnLike, ColumnLike]
 
@@ -71,3 +73,78 @@ def merge_spans(
         .agg(F.min(first).alias(first), *totals)
         .drop("_union")
     )
+
+
+def overlapping(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each span beside the further columns of every other span of its key that overlaps it.
+
+    Both have the zoneless times ``start`` and ``end``, the end excluded. They are joined hour by
+    hour, and a pair is kept in the hour in which its overlap begins.
+    """
+
+    def hour_of(moment: Column) -> Column:
+        return 24 * F.unix_date(day_of(moment)) + F.hour(moment)
+
+    def hourly(df: DataFrame) -> DataFrame:
+        return df.withColumn("_hour", F.explode(F.sequence(hour_of(df["start"]), hour_of(df["end"]))))
+
+    theirs = hourly(others).withColumnsRenamed({"start": "_start", "end": "_end"})
+    begins = F.greatest("start", "_start")
+    return (
+        skew_join(theirs, hourly(spans), [*keys, "_hour"])
+        .where((begins < F.least("end", "_end")) & (hour_of(begins) == F.col("_hour")))
+        .drop("_hour", "_start", "_end")
+    )
+
+
+def uncovered(ranges: DataFrame, keys: Sequence[str], highest: int) -> DataFrame:
+    """The ranges of integers from 0 to ``highest`` that lie in none of their key's ranges.
+
+    Ranges run from ``first`` to ``last``, both included. Each key needs one whose ``first`` is 0,
+    which is empty if it ends at -1.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first", "last")
+    covered = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.least(F.lead("first").over(in_order) - 1, F.lit(highest))
+    gaps = ranges.select(*keys, (covered + 1).alias("first"), until.alias("last"))
+    return gaps.where(F.col("first") <= F.col("last"))
+
+
+def least_covering(
+    points: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    point: str,
+    value: str,
+    count: int,
+    highest: int,
+) -> DataFrame:
+    """For each key and point, the ``least`` so many distinct values of the ranges that cover it.
+
+    Points are integers from 0 to ``highest``, and ranges run from ``first`` to ``last``. As in a
+    segment tree, a range is split into aligned blocks, two of each size at most. A block keeps only
+    its least values, and a point reads the one block of each size that it lies in.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(highest.bit_length())))
+    lower = -F.expr("shiftright(-first, _level)")
+    upper = F.expr("shiftright(last + 1, _level)")
+    ends = F.array(F.when(lower % 2 == 1, lower), F.when(upper % 2 == 1, upper - 1))
+    block = [*keys, "_level", "_block"]
+    leading = (
+        ranges.withColumn("_level", level)
+        .where(lower < upper)
+        .withColumn("_block", F.explode(ends))
+        .where(F.col("_block").isNotNull())
+        .withColumn("_rank", F.dense_rank().over(Window.partitionBy(block).orderBy(value)))
+        .where(F.col("_rank") <= count)
+        .groupBy(block)
+        .agg(F.collect_set(value).alias("_values"))
+    )
+    met = F.sort_array(F.array_distinct(F.flatten(F.collect_list("_values"))))
+    return (
+        points.withColumn("_level", level)
+        .withColumn("_block", F.call_function("shiftright", F.col(point), F.col("_level")))
+        .join(leading, block, "left")
+        .groupBy(*keys, point)
+        .agg(F.slice(met, 1, count).alias("least"))
+    )

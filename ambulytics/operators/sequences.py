@@ -7,7 +7,7 @@ together from one summary row each. Keys must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, as_column, default_if_null
@@ -73,6 +73,52 @@ def collapse_runs(
     return runs
 
 
+def pair_first_in_first_out(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], opens: Column, block: Column | None
+) -> DataFrame:
+    """Add ``pair_no``, which a closing row shares with the earliest row before it that is still open.
+
+    Rows that meet ``opens`` are numbered from 1. The others close, and get null if nothing is open.
+    The number of such idle rows so far is how far the balance has ever fallen below 0.
+    """
+    grain = list(keys) if block is None else [*keys, "_block"]
+    rows = df if block is None else df.withColumn("_block", block)
+    rows = rows.withColumns({"_opens": opens.cast("long"), "_step": F.when(opens, 1).otherwise(-1)})
+    rows = rows.withColumns(
+        {"_opened": running_sum("_opens", grain, order), "_balance": running_sum("_step", grain, order)}
+    ).withColumn("_lowest", F.min("_balance").over(_earlier(grain, order)))
+    opened, balance, lowest = map(F.col, ("_opened", "_balance", "_lowest"))
+    if block is not None:
+        rows = rows.join(_balances_before_blocks(rows, keys), grain, "left")
+        carried = default_if_null("_balance_before")
+        opened, balance = opened + default_if_null("_opened_before"), balance + carried
+        lowest = F.least(lowest + carried, "_lowest_before")
+    idle = -F.least(lowest, F.lit(0))
+    pair_no = F.when(opens, opened).when(balance >= -idle, opened - balance - idle)
+    return rows.select(*df.columns, pair_no.alias("pair_no"))
+
+
+def _balances_before_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    earlier = _earlier(keys, ["_block"])
+    return (
+        rows.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
+        .agg(*[F.sum(name).alias(name) for name in ("_opens", "_step")], F.min("_balance").alias("_dip"))
+        .withColumn("_balance_before", default_if_null(F.sum("_step").over(earlier)))
+        .select(
+            *keys,
+            "_block",
+            "_balance_before",
+            F.sum("_opens").over(earlier).alias("_opened_before"),
+            F.min(F.col("_balance_before") + F.col("_dip")).over(earlier).alias("_lowest_before"),
+        )
+    )
+
+
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _lag(value: ColumnLike, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
 

@@ -156,6 +156,9 @@ TABLES = {
         provider_specialty=_TEXT,
         supervisor_prov_id=_TEXT,
     ),
+    "provider_slot": _columns(
+        slot_id=_LONG, prov_id=_TEXT, slot_start=_TIME, slot_minutes=_INT, prc_name=_TEXT
+    ),
     "dim_procedure": _columns(proc_id=_LONG, proc_name=_TEXT),
     "dim_date": _columns(
         calendar_date=_DATE,

@@ -37,6 +37,14 @@ def write_warehouse(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def add_file(warehouse: Path, table: str, name: object, rows: Iterable[dict]) -> None:
+    """Move a further file into a table that is a folder."""
+    folder = warehouse / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / ".arriving", row_group_size=1_000)
+    (folder / ".arriving").rename(folder / f"{name}.parquet")
+
+
 def periods(on: date) -> dict:
     """The month and fiscal columns of a day, for a fiscal year that starts in July."""
     year, month = divmod(on.year * 12 + on.month + 5, 12)
@@ -107,7 +115,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
     """A small warehouse drawn from so few values that ties, repeats, loops and nulls abound."""
     draw = _Draw(seed)
     days = calendar("2019-01-01", "2025-12-31")
-    return {
+    tables = {
         "dim_date": [
             {**row, "isbusinessday": draw.pick(row["isbusinessday"])}
             for row in days
@@ -127,7 +135,11 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "pcp_snapshot": draw.with_copies([draw.report() for _ in range(110)]),
         "nurse_only": [{"mrn": draw.mrn()} for _ in range(30)],
         "etl_file_log": draw.with_copies([draw.log_row() for _ in range(40)]),
+        "provider_slot": draw.with_copies([draw.slot(number) for number in range(900)]),
     }
+    tables["appointment"] += [draw.waiting_appointment() for _ in range(120)]
+    tables["charges"] += [draw.reversible_charge(number) for number in range(900, 1100)]
+    return tables
 
 
 _PROVIDERS = [*map(str, range(100, 112)), "100 ", "123456 ", "9000001"]
@@ -246,6 +258,31 @@ class _Draw(random.Random):
             "amount": self.pick(100, -40, 0),
         }
 
+    def reversible_charge(self, number: int) -> dict:
+        return {
+            **self.charge(number),
+            "pat_enc_csn_id": self.pick("1", "2"),
+            "cpt_code": self.pick("99213", "99213 "),
+            "orig_service_date": self.pick(day("2024-03-08")),
+            "post_date": self.pick(day("2024-03-08") + timedelta(self.randrange(9))),
+            "amount": self.pick(100, -100, 40, -40),
+        }
+
+    def slot(self, number: int) -> dict:
+        on = self.day() if number % 2 else day("2025-02-08") + timedelta(self.randrange(20))
+        return {
+            "slot_id": number,
+            "prov_id": self.pick("100", "101", self.provider()),
+            "slot_start": self.time_on(on),
+            "slot_minutes": self.pick(*[10, 20, 30] * 5, 1, 0, -5, 1440, 1441),
+            "prc_name": self.pick("NEW", "new ", "RETURN"),
+        }
+
+    def waiting_appointment(self) -> dict:
+        on = day("2025-02-09") + timedelta(self.randrange(20))
+        booking = {**self.booking(on), "visit_prov_id": self.pick("100", "101")}
+        return {**booking, **periods(on), "appt_date": on, "appt_status": self.pick("scheduled ")}
+
     def order(self) -> dict:
         on = self.day()
         return {
