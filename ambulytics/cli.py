@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ambulytics.plans.catalog import find_jobs
+from ambulytics.plans.lasting import DATABASE
 from ambulytics.plans.views import query_reports
 from ambulytics.session import build_session
 from ambulytics.sources.releases import publish_table
@@ -17,6 +18,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder with the <table>.parquet files or folders"},
     "drop_folder": {"required": True, "help": "folder in which files arrive, as <day>/<file>"},
     "file": {"required": True, "help": "path of the file to load"},
+    "encoding": {"default": "utf-8", "help": "of the files: utf-8, or a code page such as cp1252"},
+    "database": {"default": DATABASE, "help": f"to keep the definitions in (default: {DATABASE})"},
     "query": {"required": True, "help": "Spark SQL over the tables and the standard reports"},
     "as_of": {
         "type": date.fromisoformat,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ambulytics.functions.columns import all_present, sum_where
-from ambulytics.functions.text import nullify_word, strip_float_artifact
+from ambulytics.functions.text import FLOAT_ARTIFACT, nullify_word, strip_float_artifact
 from ambulytics.sources.delimited import Layout, parse_lines
 from ambulytics.sources.releases import publish_table
 from ambulytics.sources.schemas import LANDING
@@ -34,7 +34,8 @@ APPOINTMENT_FILE = Layout(
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every line but the headers, typed and checked. Only a bad line keeps its text."""
     parsed = parse_lines(feed.where(F.col("line_no") != 1), APPOINTMENT_FILE)
-    return parsed.withColumn("line_text", F.when(all_present("reason"), F.col("line_text")))
+    readable = F.make_valid_utf8("line_text")
+    return parsed.withColumn("line_text", F.when(all_present("reason"), readable))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -76,6 +77,11 @@ def clean(rows: DataFrame, passes: Column | int = 1) -> DataFrame:
     return rows.withColumns({name: nullify_word(stripped.get(name, name)) for name in texts})
 
 
+def needs_more_cleaning() -> Column:
+    """Whether ``clean`` would change a row that it has cleaned before; see its ``passes``."""
+    return F.concat_ws("|", *FLOAT_ID_COLUMNS).contains(FLOAT_ARTIFACT)
+
+
 def sent_rows(feed: DataFrame, columns: Sequence[str] = tuple(LANDING.names)) -> DataFrame:
     """The cleaned, well-formed lines that name an encounter, from refused files too."""
     lines = well_formed(parse_feed(feed)).select(*LINE_ORDER, *columns)

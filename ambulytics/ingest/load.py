@@ -2,16 +2,21 @@
 
 The rules are those of loading one file after another: a line overwrites every row with its
 encounter id or is inserted, and the whole table is cleaned after each accepted file. The work is
-not done that way. However many files wait, the table is joined and rewritten once.
+not done that way. However many files wait, the stored keys are searched once. The table is kept by
+month of appointment, and a load rewrites only the months that lose a row, gain one or are not clean.
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ambulytics.clinic import has_status
+from ambulytics.functions.dates import month_floor
 from ambulytics.functions.pivots import pivot_sum
 from ambulytics.functions.text import NULL_WORD, text_equals
 from ambulytics.functions.windows import running_count
@@ -20,15 +25,18 @@ from ambulytics.ingest.feed import (
     MAX_BAD_LINES,
     bad_lines,
     clean,
-    validate_files,
+    needs_more_cleaning,
     parse_feed,
+    validate_files,
     well_formed,
 )
+from ambulytics.operators.joins import matching_rows
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
+from ambulytics.sources.delimited import decoded
 from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliveries, read_file
-from ambulytics.sources.releases import Releases
-from ambulytics.sources.schemas import LANDING, TABLES
+from ambulytics.sources.releases import Release, Releases, part_name, parts_of
+from ambulytics.sources.schemas import LANDING
 from ambulytics.sources.scratch import materialize, scratch_scope
 from ambulytics.sources.warehouse import (
     RELEASED_IN,
@@ -47,6 +55,8 @@ TRACKED = ("dept_specialty_name", "appt_status", "appt_time")
 # one. Its lines get the file's number as their ``generation``; all other rows have generation 1.
 _MATCH = ("csn", "generation")
 
+_TABLE = "appointment_raw"
+
 
 def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The well-formed lines of accepted files. ``file_no`` counts those files from 1."""
@@ -96,90 +106,180 @@ class LandingZone:
 
     A load publishes the table, its log rows, changes, verdicts and bad lines as one release. The
     verdicts also say which files are done, so each is applied and logged once wherever a job stops.
+    Deliveries are looked for as far as ``look_back`` before the day of the newest that is done.
     """
 
     releases: Releases
     initial_landing: DataFrame
     initial_log: DataFrame
+    encoding: str = "utf-8"
     max_bad_lines: int = MAX_BAD_LINES
+    look_back: timedelta = timedelta(days=92)
 
     @classmethod
-    def open(cls, spark: SparkSession, warehouse: str, output: str | None) -> "LandingZone":
+    def open(
+        cls, spark: SparkSession, warehouse: str, output: str | None, encoding: str = "utf-8"
+    ) -> "LandingZone":
         """The zone stored in ``output``, which starts from the warehouse's table and any log."""
-        if has_extract(spark, warehouse, "etl_file_log"):
-            log = read_extract(spark, warehouse, "etl_file_log")
-        else:
-            log = spark.createDataFrame([], TABLES["etl_file_log"])
+        log_files = None if has_extract(spark, warehouse, "etl_file_log") else []
         return cls(
-            Releases.open(spark, output, RELEASED_IN["appointment_raw"]),
-            read_extract(spark, warehouse, "appointment_raw"),
-            log,
+            Releases.open(spark, output, RELEASED_IN[_TABLE]),
+            read_extract(spark, warehouse, _TABLE),
+            read_extract(spark, warehouse, "etl_file_log", log_files),
+            encoding,
         )
 
     def landing(self) -> DataFrame:
         """The landing table as the last finished load or repair left it."""
-        release = self.releases.newest_with("appointment_raw")
-        return release.read("appointment_raw", LANDING) if release else self.initial_landing
+        return self._stored(self.releases.current())
+
+    def version(self) -> int:
+        """The number of the last release that changed the landing table, or 0."""
+        return self.releases.current().notes.get("version", 0)
 
     def file_log(self) -> DataFrame:
         """The earlier log rows, and one for each file loaded since."""
-        return self.releases.appended("file_log") if self._has_loads() else self.initial_log
+        release = self.releases.current()
+        return release.read("file_log") if release.holds("file_log") else self.initial_log
 
     def changes(self) -> DataFrame:
-        """Every row written so far. See ``capture_changes``."""
-        return self.releases.appended("changes")
+        """Every row written so far, with its release's number as ``load_no``."""
+        return self.releases.latest("changes")
 
     def verdicts(self) -> DataFrame:
-        """Every file seen so far, accepted or refused. See ``validate_files``."""
-        return self.releases.appended("verdicts")
+        """Every file seen so far, accepted or refused, with the table's size after its load."""
+        return self.releases.latest("verdicts")
 
     def quarantine(self) -> DataFrame:
         """Every malformed line seen so far. See ``bad_lines``."""
-        return self.releases.appended("quarantine")
+        return self.releases.latest("quarantine")
+
+    def waiting(self, drop_folder: str) -> list[Delivery]:
+        """The deliveries that have no verdict yet, oldest first."""
+        release = self.releases.current()
+        if not release.holds("verdicts"):
+            return list_deliveries(release.spark, drop_folder)
+        # A folder misnamed with a day to come must not hide the real ones.
+        since = min(date.fromisoformat(release.notes["newest_day"]), date.today()) - self.look_back
+        done = release.read("verdicts").where(F.col("drop_date") >= since).select(*FILE).collect()
+        return sorted(set(list_deliveries(release.spark, drop_folder, since)) - set(done))
 
     def load_folder(self, drop_folder: str) -> None:
-        """Load the deliveries that have no verdict yet. The others are not even opened."""
-        spark = self.releases.spark
-        waiting = set(list_deliveries(spark, drop_folder))
-        if self._has_loads():
-            waiting -= {Delivery(*file) for file in self.verdicts().select(*FILE).collect()}
-        if waiting:
+        """Load the waiting deliveries. The others are not even opened."""
+        if waiting := self.waiting(drop_folder):
             with scratch_scope():
-                self.load(read_deliveries(spark, drop_folder, sorted(waiting)))
-
-    def load(self, feed: DataFrame) -> None:
-        """Load the lines of whole files, skipping the files that already have a verdict."""
-        is_first = not self._has_loads()
-        if not is_first:
-            feed = feed.join(self.verdicts(), list(FILE), "left_anti")
-        if feed.isEmpty():
+                self.load(read_deliveries(self.releases.spark, drop_folder, waiting), waiting)
+
+    def load(self, feed: DataFrame, deliveries: Sequence[Delivery] = ()) -> None:
+        """Load the lines of whole files, skipping the files that already have a verdict.
+
+        The named ``deliveries`` get a verdict even if they have no line at all.
+        """
+        last = self.releases.current()
+        feed = feed.withColumn("line_text", decoded(F.col("line_text"), self.encoding))
+        files = feed.select(*FILE).union(_listed(feed.sparkSession, deliveries))
+        if last.holds("verdicts"):
+            done = last.read("verdicts")
+            feed, files = (each.join(done, list(FILE), "left_anti") for each in (feed, files))
+        if files.isEmpty():
             return
-        landing = self.landing()
-        with scratch_scope(), self.releases.draft() as release:
+        with scratch_scope(), self.releases.draft(last) as release:
             parsed = materialize(parse_feed(feed))
-            verdicts = release.write("verdicts", validate_files(feed, parsed, self.max_bad_lines))
-            release.write("quarantine", bad_lines(parsed))
+            verdicts = materialize(validate_files(files, parsed, self.max_bad_lines))
+            judged = _reported(verdicts)
+            release.append("quarantine", bad_lines(parsed))
             lines = accepted_lines(parsed, verdicts)
-            log = log_entries(release.write("changes", capture_changes(landing, lines)))
-            release.write("file_log", self.initial_log.unionByName(log) if is_first else log)
-            if accepted := _report(verdicts):
-                release.write("appointment_raw", apply_files(landing, lines, accepted))
+            changes = self._record_changes(release, lines)
+            if accepted := sum(file.accepted for file in judged):
+                self._rewrite(release, lambda rows: apply_files(rows, lines, accepted), changes)
+            release.append("verdicts", verdicts.withColumns(self._sizes(release)))
+            days = [str(judged[-1].drop_date), release.notes.get("newest_day", "")]
+            release.notes["newest_day"] = max(days)
 
     def repair(self) -> None:
         """Clean the whole table once, outside a load."""
         with self.releases.draft() as release:
-            release.write("appointment_raw", clean(self.landing()))
+            self._rewrite(release, clean)
+
+    def _stored(self, release: Release, months: set[str] | None = None) -> DataFrame:
+        return release.read(_TABLE, months) if release.holds(_TABLE) else self.initial_landing
+
+    def _record_changes(self, release: Release, lines: DataFrame) -> DataFrame:
+        matched = matching_rows(self._stored(release).select("csn", *TRACKED), lines, ["csn"])
+        changes = capture_changes(materialize(matched), lines)
+        changes = release.append("changes", changes.withColumn("load_no", F.lit(release.number)))
+        log = log_entries(changes)
+        is_first = not release.holds("file_log")
+        release.append("file_log", self.initial_log.unionByName(log) if is_first else log)
+        return changes
+
+    def _rewrite(
+        self,
+        release: Release,
+        rewrite: Callable[[DataFrame], DataFrame],
+        changes: DataFrame | None = None,
+    ) -> None:
+        """Pass the months that are not clean or have changes through ``rewrite``, which cleans."""
+        notes, months = release.notes.setdefault("months", {}), None
+        if release.holds(_TABLE):
+            months = {month for month, counts in notes.items() if counts["unclean"]}
+            if changes is not None:
+                sides = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
+                months |= parts_of(sides, month_floor("appt_time"))
+            if not months:
+                return
+        rows = rewrite(self._stored(release, months))
+        written = release.write(_TABLE, rows, month_floor("appt_time"), months)
+        untouched = {month: notes[month] for month in notes.keys() - months} if months else {}
+        release.notes.update(version=release.number, months=untouched | _month_counts(written))
+
+    def _sizes(self, release: Release) -> dict[str, Column]:
+        if "months" not in release.notes:
+            release.notes["months"] = _month_counts(self.initial_landing)
+        months = release.notes["months"].values()
+        return {
+            name: F.lit(sum(counts[name] for counts in months)).cast("long")
+            for name in ("landing_rows", "completed_rows")
+        }
+
+
+def load_history(zone: LandingZone) -> DataFrame:
+    """What each day's file did to the landing table, for a zone that loads one file a day."""
+    logged = log_entries(zone.changes()).withColumnRenamed("import_date", "drop_date")
+    return (
+        zone.verdicts()
+        .join(logged, list(FILE), "left")
+        .select(
+            F.col("drop_date").alias("run_date"),
+            *["accepted", "bad_lines", "rows_inserted", "rows_updated"],
+            *["landing_rows", "completed_rows"],
+        )
+    )
 
-    def _has_loads(self) -> bool:
-        return self.releases.newest_with("verdicts") is not None
+
+def _month_counts(landing: DataFrame) -> dict[str, dict[str, int]]:
+    counts = F.struct(
+        F.count("*").alias("landing_rows"),
+        F.count_if(has_status("Completed")).alias("completed_rows"),
+        F.count_if(needs_more_cleaning()).alias("unclean"),
+    )
+    months = landing.groupBy(part_name(month_floor("appt_time"))).agg(counts)
+    return {month: found.asDict() for month, found in months.collect()}
+
+
+def _listed(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    days = F.lit([day for day, _ in deliveries]).cast("array<date>")
+    names = F.lit([name for _, name in deliveries]).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(days, names)))
 
 
-def _report(verdicts: DataFrame) -> int:
-    """Log each file's verdict and return the number accepted."""
+def _reported(verdicts: DataFrame) -> list[Row]:
+    """Log each file's verdict, and return them all, oldest first."""
     files = sorted(verdicts.collect())
     for file in files:
+        is_sound = file.accepted and file.data_lines and not file.bad_lines
         logger.log(
-            logging.INFO if file.accepted and not file.bad_lines else logging.WARNING,
+            logging.INFO if is_sound else logging.WARNING,
             "%s %s: %d of %d lines are bad, %d encounters repeat",
             "accepted" if file.accepted else "refused",
             file.file_name,
@@ -187,26 +287,36 @@ def _report(verdicts: DataFrame) -> int:
             file.data_lines,
             file.repeated_csns,
         )
-    return sum(file.accepted for file in files)
+    return files
 
 
 def run_load_appointment_files(
-    spark: SparkSession, warehouse: str, drop_folder: str, output: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    drop_folder: str,
+    output: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Validate, merge, log and clean the files that wait in the drop folder."""
-    zone = LandingZone.open(spark, warehouse, output)
+    zone = LandingZone.open(spark, warehouse, output, encoding)
     zone.load_folder(drop_folder)
     return zone.landing()
 
 
-def run_load_daily_file(
-    spark: SparkSession, warehouse: str, file: str, as_of: date, output: str | None = None
+def run_load_fixed_path_daily(
+    spark: SparkSession,
+    warehouse: str,
+    file: str,
+    as_of: date,
+    output: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
-    """Load one file that the sender overwrites in place, at most once per day."""
-    zone = LandingZone.open(spark, warehouse, output)
+    """Load the file that the sender overwrites in place, once per day, and list each day's effect."""
+    zone = LandingZone.open(spark, warehouse, output, encoding)
+    delivery = Delivery(as_of, PurePosixPath(file).name)
     with scratch_scope():
-        zone.load(read_file(spark, file, as_of))
-    return zone.landing()
+        zone.load(read_file(spark, file, delivery), [delivery])
+    return load_history(zone)
 
 
 def run_load_file_log(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from ambulytics.sources.releases import Releases
 from ambulytics.sources.warehouse import read_table
 
 TOTALS = "monthly_volume"
+FIRST_TOTALS = "monthly_volume_before_loads"
 
 
 def monthly_totals(landing: DataFrame) -> DataFrame:
@@ -39,18 +40,17 @@ def apply_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def update_totals(zone: LandingZone, stored: Releases) -> None:
-    """Bring the stored totals up to the zone's last load.
-
-    Release 1 holds the totals before any load and release n + 1 those after load n, so the number
-    alone says which changes are still to be applied.
-    """
+    """Bring the stored totals up to the zone's last load, and keep those before any load too."""
     if stored.last_number() == 0:
         with stored.draft() as release:
-            release.write(TOTALS, monthly_totals(zone.initial_landing))
-    for load in zone.releases.published():
-        if load.number >= stored.last_number() and load.holds("changes"):
-            with stored.draft(load.number + 1) as release:
-                release.write(TOTALS, apply_changes(stored.latest(TOTALS), load.read("changes")))
+            release.write(TOTALS, release.write(FIRST_TOTALS, monthly_totals(zone.initial_landing)))
+    last, loaded = stored.current(), zone.releases.current()
+    applied = last.notes.get("load_no", 0)
+    if loaded.number > applied and loaded.holds("changes"):
+        with stored.draft(last) as release:
+            changes = loaded.read("changes").where(F.col("load_no") > applied)
+            release.write(TOTALS, apply_changes(last.read(TOTALS), changes))
+            release.notes["load_no"] = loaded.number
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def run_monthly_volume_restatement(
     zone.load(read_table(spark, warehouse, "appointment_feed"))
     stored = Releases.open(spark, output, TOTALS)
     update_totals(zone, stored)
-    return compare_totals(stored.published()[0].read(TOTALS), stored.latest(TOTALS))
+    return compare_totals(stored.latest(FIRST_TOTALS), stored.latest(TOTALS))

@@ -5,7 +5,7 @@ The calendar has one row per ``calendar_date`` and may have gaps. Running totals
 after checking their size, so the other table is not shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike, all_present, as_column, default_if_null
@@ -15,27 +15,45 @@ INCLUSIVE = "inc"
 EXCLUSIVE = "exc"
 Mode = Column | str | None
 
+# The one window holds a row per day and no more.
+_TOTALS = """
+    SELECT day, if(day = calendar_date, before, through) AS before, through
+    FROM (
+      SELECT calendar_date,
+             coalesce(lead(calendar_date) OVER (ORDER BY calendar_date) - 1, calendar_date + 1) AS until,
+             struct(count(*) OVER earlier AS days,
+                    count(isbusinessday) OVER earlier AS flagged_days,
+                    count_if(isbusinessday) OVER earlier AS business_days) AS before,
+             struct(count(*) OVER so_far AS days,
+                    count(isbusinessday) OVER so_far AS flagged_days,
+                    count_if(isbusinessday) OVER so_far AS business_days) AS through
+      FROM {dim_date}
+      WINDOW earlier AS (ORDER BY calendar_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+             so_far AS (ORDER BY calendar_date ROWS UNBOUNDED PRECEDING))
+    LATERAL VIEW explode(sequence(calendar_date, until)) AS day
+"""
+
 _COUNTS = "STRUCT<days: BIGINT, flagged_days: BIGINT, business_days: BIGINT>"
 
 # The lookup is correlated by equality alone, so Spark plans it as a hash join.
 _SQL_FUNCTIONS = (
-    f"""calendar_counts_on(wanted DATE) RETURNS {_COUNTS}
-    RETURN (SELECT max(through) FROM calendar_totals WHERE day = wanted)
+    """{db}calendar_counts_on(wanted DATE) RETURNS {counts}
+    RETURN (SELECT max(through) FROM {db}calendar_totals WHERE day = wanted)
     """,
-    f"""calendar_counts_through(moment TIMESTAMP_NTZ) RETURNS {_COUNTS}
-    RETURN calendar_counts_on(least(date(moment), (SELECT max(day) FROM calendar_totals)))
+    """{db}calendar_counts_through(moment TIMESTAMP_NTZ) RETURNS {counts}
+    RETURN {db}calendar_counts_on(least(date(moment), (SELECT max(day) FROM {db}calendar_totals)))
     """,
-    f"""business_days_gained(opening {_COUNTS}, closing {_COUNTS}) RETURNS INT
+    """{db}business_days_gained(opening {counts}, closing {counts}) RETURNS INT
     RETURN CASE WHEN closing.flagged_days > zeroifnull(opening.flagged_days)
                 THEN int(closing.business_days - zeroifnull(opening.business_days)) END
     """,
-    """business_days(start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, mode STRING DEFAULT NULL)
+    """{db}business_days(start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, mode STRING DEFAULT NULL)
     RETURNS INT
     RETURN CASE WHEN start_time IS NOT NULL AND end_time IS NOT NULL
                  AND lower(left(ifnull(mode, 'inc'), 3)) IN ('inc', 'exc')
-           THEN business_days_gained(
-               calendar_counts_through(start_time - INTERVAL 1 MICROSECOND),
-               calendar_counts_through(
+           THEN {db}business_days_gained(
+               {db}calendar_counts_through(start_time - INTERVAL 1 MICROSECOND),
+               {db}calendar_counts_through(
                    if(lower(left(mode, 3)) = 'exc', end_time - INTERVAL 1 MICROSECOND, end_time)))
            END
     """,
@@ -53,26 +71,9 @@ def calendar_totals(dim_date: DataFrame) -> DataFrame:
     """The counts ``before`` and ``through`` each ``day`` of the calendar's span and the day after.
 
     ``days`` counts calendar rows, ``flagged_days`` those whose business-day flag is set at all and
-    ``business_days`` those where it is true. The one window holds a row per day and no more.
+    ``business_days`` those where it is true.
     """
-    by_day = Window.orderBy("calendar_date")
-
-    def counts(last_row: int) -> Column:
-        frame = by_day.rowsBetween(Window.unboundedPreceding, last_row)
-        return F.struct(
-            F.count("*").over(frame).alias("days"),
-            F.count("isbusinessday").over(frame).alias("flagged_days"),
-            F.count_if("isbusinessday").over(frame).alias("business_days"),
-        )
-
-    listed = F.col("calendar_date")
-    until = F.coalesce(F.lead(listed).over(by_day) - 1, listed + 1)
-    before = F.when(F.col("day") == listed, F.col("before")).otherwise(F.col("through"))
-    return (
-        dim_date.withColumns({"until": until, "before": counts(-1), "through": counts(0)})
-        .withColumn("day", F.explode(F.sequence(listed, "until")))
-        .select("day", before.alias("before"), "through")
-    )
+    return dim_date.sparkSession.sql(_TOTALS, dim_date=dim_date)
 
 
 def business_days_between(
@@ -105,10 +106,23 @@ def business_days_elapsed(
 
 
 def register_business_days(dim_date: DataFrame) -> None:
-    """Offer the count to the session's SQL as ``business_days(start, end[, mode])``."""
+    """Offer the count to the session's SQL as ``business_days(start, end[, mode])``.
+
+    Spark takes no such function directly in ``ORDER BY``; sort by its alias instead.
+    """
     calendar_totals(dim_date).createOrReplaceTempView("calendar_totals")
     for definition in _SQL_FUNCTIONS:
-        dim_date.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+        text = definition.format(db="", counts=_COUNTS)
+        dim_date.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {text}")
+
+
+def define_business_days(spark: SparkSession, database: str) -> None:
+    """Keep ``business_days`` for all sessions in a database that holds ``dim_date``."""
+    totals = _TOTALS.format(dim_date=f"{database}.dim_date")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.calendar_totals AS {totals}")
+    for definition in _SQL_FUNCTIONS:
+        text = definition.format(db=f"{database}.", counts=_COUNTS)
+        spark.sql(f"CREATE OR REPLACE FUNCTION {text}")
 
 
 def expand_intervals(

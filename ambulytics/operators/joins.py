@@ -1,10 +1,12 @@
-"""Lookups that keep every row on the left."""
+"""Lookups and key matches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_LISTED_KEYS = 1_000
+
 
 def null_safe_lookup(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which null matches null, as it does in the ``groupBy`` that made the keys."""
@@ -17,3 +19,16 @@ def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str)
     """Add whether ``other`` has a row with the same keys. Its repeats multiply nothing."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))
     return df.join(found, list(keys), "left").fillna({flag: False})
+
+
+def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table that have the keys of some row of a batch.
+
+    The batch's values of the first key, or their range if they are many, are passed to the scan.
+    Where the table is stored roughly in the order of that key, little else is then read.
+    """
+    key = F.col(keys[0])
+    values = batch.select(key).dropna().distinct()
+    listed = [value for (value,) in values.orderBy(key).limit(_MAX_LISTED_KEYS).collect()]
+    wanted = key.isin(listed) if len(listed) < _MAX_LISTED_KEYS else key >= listed[0]
+    return stored.where(wanted).join(batch, list(keys), "left_semi").select(stored.columns)

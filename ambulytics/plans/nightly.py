@@ -1,69 +1,140 @@
-"""The nightly job: load the waiting files, refresh the reporting table, republish the KPIs."""
+"""The nightly job: load the waiting files, refresh the reporting table, republish the KPIs.
+
+Only the first night builds the reporting table from the whole extract. Later nights start from the
+last release, take in the encounters loaded and the extract files added since, and rewrite only the
+fiscal years that these touch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ambulytics.clinic import SPECIALTY
 from ambulytics.functions.columns import all_present
 from ambulytics.functions.dates import day_of
 from ambulytics.ingest.load import LandingZone
 from ambulytics.operators.calendars import with_calendar
+from ambulytics.operators.joins import matching_rows
 from ambulytics.operators.ranking import last_per_key
-from ambulytics.operators.skew import skew_join
-from ambulytics.reports.kpi import kpi_current, kpi_history
-from ambulytics.sources.releases import Releases
+from ambulytics.operators.skew import HotKeys, skew_join
+from ambulytics.plans.lasting import follow_releases
+from ambulytics.reports.kpi import current_of_months, history_of_months, monthly_visits
+from ambulytics.sources.releases import Release, Releases, parts_of
 from ambulytics.sources.scratch import materialize, scratch_scope
-from ambulytics.sources.warehouse import RELEASED_IN, read_extract, read_table
+from ambulytics.sources.warehouse import RELEASED_IN, extract_files, read_extract, read_table
 
 _PERIOD_COLUMNS = ("month_start", "fiscal_yearmonth", "fiscal_year")
 
-# The reporting columns that the feed lacks, under the column that decides each.
+# Reporting columns that the feed lacks, under the column that decides them.
 _IMPLIED_COLUMNS = {
     "department_name": ("activity_name", "subdivision_name"),
     "visit_prov_id": ("provider_specialty",),
-    "csn": ("rescheduled_from_csn",),
 }
 
 
+def implied_counts(appointment: DataFrame) -> dict[str, DataFrame]:
+    """How often each department and each provider has which values of the columns it implies."""
+    return {key: _counts(appointment, key, *columns) for key, columns in _IMPLIED_COLUMNS.items()}
+
+
 def refresh_appointments(
-    appointment: DataFrame, landing: DataFrame, dim_date: DataFrame
+    appointment: DataFrame, landing: DataFrame, dim_date: DataFrame, counts: dict[str, DataFrame]
 ) -> DataFrame:
-    """The reporting table with the rows of every landed encounter replaced by the landed ones.
+    """The reporting rows with those of every landed encounter replaced by the landed ones.
 
-    Their periods come from the calendar. A column that the feed lacks takes the value that the
-    reporting table usually has for the same department, provider or encounter.
+    Their periods come from the calendar. A column that the feed lacks takes the value that is usual,
+    by ``implied_counts``, for the department or provider, or that the encounter had before.
     """
     shared = [name for name in appointment.columns if name in landing.columns]
     appt_date = day_of("appt_time").alias("appt_date")
     landed = landing.where(all_present("csn")).select(*shared, appt_date)
     dated = with_calendar(landed, dim_date, "appt_date", *_PERIOD_COLUMNS, how="left")
-    for key, columns in _IMPLIED_COLUMNS.items():
-        counts = appointment.where(all_present(key, *columns)).groupBy(key, *columns).count()
-        usual = last_per_key(counts, [key], ["count", *columns]).drop("count")
-        dated = dated.join(materialize(usual), key, "left")
-    replaced = landed.select("csn").distinct()
-    kept = skew_join(appointment, replaced, ["csn"], "left_anti")
+    for key, seen in {**counts, "csn": _counts(appointment, "csn", "rescheduled_from_csn")}.items():
+        columns = seen.drop(key, "count").columns
+        totals = seen.groupBy(key, *columns).agg(F.sum("count").alias("count"))
+        usual = last_per_key(totals, [key], ["count", *columns]).drop("count")
+        dated = HotKeys(landed, [key]).join(dated, usual, "left")
+    kept = skew_join(appointment, landed.select("csn").distinct(), ["csn"], "left_anti")
     return kept.unionByName(dated).select(appointment.columns)
 
 
+def refresh_reports(warehouse: str, zone: LandingZone, reports: Releases) -> None:
+    """Publish the reporting table and the KPIs anew, if the landing table or extract has changed."""
+    last, version = reports.current(), zone.version()
+    files = extract_files(reports.spark, warehouse, "appointment")
+    covered = last.read("extract_files") if last.number else files.limit(0)
+    added = [file.path for file in files.subtract(covered).collect()] if last.number else []
+    # Rows of a file that was changed or taken away cannot be picked out of the release.
+    seen = last.notes.get("landing_version") if covered.subtract(files).isEmpty() else None
+    if seen == version and not added:
+        return
+    with scratch_scope(), reports.draft(last) as release:
+        release.notes["landing_version"] = version
+        # The first load cleans all landing rows, not only those that it records as changed.
+        if seen:
+            release.append("extract_files", files.where(F.col("path").isin(added)))
+            written, years = _update(release, warehouse, zone, seen, added)
+        else:
+            listed = release.write("extract_files", files).select("path").collect()
+            written, years = _rebuild(release, warehouse, zone, [path for (path,) in listed]), None
+        release.write("monthly_visits", monthly_visits(written), F.col("fiscal_year"), years)
+        months = release.read("monthly_visits")
+        history = release.write("kpi_history", history_of_months(months))
+        release.write("kpi_current", current_of_months(months, history))
+
+
 def run_nightly_refresh(
-    spark: SparkSession, warehouse: str, drop_folder: str, output: str | None = None
+    spark: SparkSession,
+    warehouse: str,
+    drop_folder: str,
+    output: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Load the waiting files, refresh the reporting table and republish the volume KPIs.
 
-    The three reporting tables appear together in ``<output>/reporting``, numbered after the load
-    they reflect. So a rerun finishes what a stopped run left, and does nothing if all is current.
-    With the warehouse itself as ``output``, all other reports then read the refreshed tables.
+    The reporting tables appear together in ``<output>/reporting``. A rerun finishes what a stopped
+    run left, and does nothing if all is current. With the warehouse itself as ``output``, all batch
+    reports then read the refreshed tables. Streams keep to the extract and never see loaded rows.
     """
-    zone = LandingZone.open(spark, warehouse, output)
+    zone = LandingZone.open(spark, warehouse, output, encoding)
     zone.load_folder(drop_folder)
     reports = Releases.open(spark, output, RELEASED_IN["appointment"])
-    number = zone.releases.last_number() + 1
-    if reports.last_number() < number:
-        appointment = read_extract(spark, warehouse, "appointment")
-        dim_date = read_table(spark, warehouse, "dim_date")
-        with scratch_scope(), reports.draft(number) as release:
-            refreshed = refresh_appointments(appointment, zone.landing(), dim_date)
-            refreshed = release.write("appointment", refreshed, partition_by="fiscal_year")
-            history = release.write("kpi_history", kpi_history(refreshed))
-            release.write("kpi_current", kpi_current(refreshed, history))
+    refresh_reports(warehouse, zone, reports)
+    if output == warehouse:
+        follow_releases(spark, warehouse)
     return reports.latest("kpi_current").orderBy(SPECIALTY, "month_start", "fiscal_period")
+
+
+def _counts(appointment: DataFrame, *columns: str) -> DataFrame:
+    return appointment.where(all_present(*columns)).groupBy(*columns).count()
+
+
+def _rebuild(release: Release, warehouse: str, zone: LandingZone, files: list[str]) -> DataFrame:
+    extract = read_extract(release.spark, warehouse, "appointment", files)
+    dim_date = read_table(release.spark, warehouse, "dim_date")
+    counts = {
+        key: release.write(f"counts_by_{key}", seen) for key, seen in implied_counts(extract).items()
+    }
+    refreshed = refresh_appointments(extract, zone.landing(), dim_date, counts)
+    return release.write("appointment", refreshed, F.col("fiscal_year"))
+
+
+def _update(
+    release: Release, warehouse: str, zone: LandingZone, since: int, files: list[str]
+) -> tuple[DataFrame, set[str]]:
+    """Rewrite the fiscal years that lose or gain a row; return their rows and their names."""
+    added = read_extract(release.spark, warehouse, "appointment", files)
+    dim_date = read_table(release.spark, warehouse, "dim_date")
+    for key, seen in implied_counts(added).items() if files else []:
+        release.append(f"counts_by_{key}", seen)
+    counts = {key: release.read(f"counts_by_{key}") for key in _IMPLIED_COLUMNS}
+
+    loaded = zone.changes().where(F.col("load_no") > since).select("src_csn")
+    landed = materialize(matching_rows(zone.landing(), added.select("csn").union(loaded), ["csn"]))
+    replaced = materialize(matching_rows(release.read("appointment"), landed, ["csn"]))
+    fresh = materialize(refresh_appointments(added.unionByName(replaced), landed, dim_date, counts))
+
+    year = F.col("fiscal_year")
+    years = parts_of(fresh.unionByName(replaced), year)
+    encounters = replaced.select("csn").distinct()
+    kept = skew_join(release.read("appointment", years), encounters, ["csn"], "left_anti")
+    return release.write("appointment", fresh.unionByName(kept), year, years), years

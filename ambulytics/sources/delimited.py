@@ -4,11 +4,12 @@ Spark's CSV reader is not used: it skips blank lines, ignores required fields an
 say what is wrong with a line.
 """
 
+import codecs
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
@@ -34,8 +35,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's columns to each ``line_text``, with its ``field_count`` and first fault.
 
     ``reason`` is null on a well-formed line. Otherwise it is the first that applies of
-    ``field_count``, ``missing_key``, ``too_long`` and ``bad_datetime``, and ``column_name`` is the
-    leftmost column with that fault. One carriage return at the end of a line is ignored.
+    ``bad_encoding`` (the line is not UTF-8), ``field_count``, ``missing_key``, ``too_long`` and
+    ``bad_datetime``, and ``column_name`` is the leftmost column with that fault. One carriage return
+    at the end of a line is ignored.
     """
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -51,6 +53,17 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def decoded(raw: Column, encoding: str) -> Column:
+    """Text that was read as it stands from a file in UTF-8 or in a code page such as cp1252."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return raw
+    latin_1 = bytes(range(256)).decode("latin-1")
+    page = "".join(codecs.iterdecode((bytes([byte]) for byte in range(256)), encoding, "replace"))
+    if len(page) != len(latin_1) or not page.startswith(latin_1[:128]):
+        raise ValueError(f"{encoding} is not a single-byte extension of ASCII")
+    return F.translate(F.decode(raw.cast("binary"), "ISO-8859-1"), latin_1[128:], page[128:])
+
+
 def _typed(at: int, field: StructField) -> str:
     """SQL for the value of one of the fields ``_f``; null if it is absent, empty or unreadable."""
     return f"if(get(_f, {at}) != '', try_cast(_f[{at}] AS {field.dataType.simpleString()}), NULL)"
@@ -67,6 +80,7 @@ def _first_fault(layout: Layout) -> str:
 def _checks(layout: Layout) -> Iterator[tuple[str, str, str]]:
     """In order of precedence: a reason, the SQL that detects it, and the SQL naming the column."""
     names = layout.schema.names
+    yield "bad_encoding", "NOT is_valid_utf8(line_text)", "NULL"
     yield "field_count", f"size(_f) != {len(names)}", "NULL"
 
     for name in layout.required:

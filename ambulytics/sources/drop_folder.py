@@ -5,17 +5,15 @@ one text file or, for a large extract, a folder of parts that follow one another
 must move a delivery into place whole, or keep its name hidden (a leading dot) until it is complete.
 """
 
-import re
 from collections.abc import Iterable
 from datetime import date
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.windows import running_sum
-from ambulytics.sources.filesystem import ANY_FILE_AGE, list_names
+from ambulytics.sources.filesystem import ANY_FILE_AGE, escape_glob, list_names
 from ambulytics.sources.scratch import materialize
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -30,12 +28,19 @@ class Delivery(NamedTuple):
     drop_date: date
     file_name: str
 
+    @property
+    def path(self) -> str:
+        """Where it lies within the drop folder."""
+        return f"{self.drop_date}/{self.file_name}"
 
-def list_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
-    """All deliveries in the folder, oldest first. Whatever is not under a day is ignored."""
+
+def list_deliveries(spark: SparkSession, drop_folder: str, since: date = date.min) -> list[Delivery]:
+    """The deliveries from a day on, oldest first. Whatever is not under a day is ignored."""
+    days = map(date.fromisoformat, filter(_is_day, list_names(spark, drop_folder)))
     return [
-        Delivery(date.fromisoformat(day), name)
-        for day in filter(_is_day, list_names(spark, drop_folder))
+        Delivery(day, name)
+        for day in days
+        if day >= since
         for name in list_names(spark, f"{drop_folder}/{day}")
     ]
 
@@ -44,14 +49,14 @@ def read_deliveries(
     spark: SparkSession, drop_folder: str, deliveries: Iterable[Delivery]
 ) -> DataFrame:
     """The deliveries' lines, as ``file_name``, ``drop_date``, ``line_no`` and ``line_text``."""
-    paths = [f"{drop_folder}/{day}/{_escape_glob(name)}" for day, name in deliveries]
+    paths = [f"{drop_folder}/{escape_glob(delivery.path)}" for delivery in deliveries]
     return number_lines(_with_origin(spark.read.text(paths, **_TEXT_OPTIONS)), spark)
 
 
-def read_file(spark: SparkSession, path: str, drop_date: date) -> DataFrame:
-    """The lines of one file that lies anywhere, as a delivery of ``drop_date``."""
-    text = _with_origin(spark.read.text(_escape_glob(path), **_TEXT_OPTIONS))
-    return number_lines(text, spark, Delivery(drop_date, PurePosixPath(path).name))
+def read_file(spark: SparkSession, path: str, delivery: Delivery) -> DataFrame:
+    """The lines of one file that lies anywhere, as those of the given delivery."""
+    text = _with_origin(spark.read.text(escape_glob(path), **_TEXT_OPTIONS))
+    return number_lines(text, spark, delivery)
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
@@ -101,7 +106,3 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
     )
-
-
-def _escape_glob(name: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)

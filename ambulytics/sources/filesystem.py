@@ -1,5 +1,6 @@
 """File operations through Hadoop, so that any path Spark can read will do."""
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -30,10 +31,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it can never be seen half-written."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
     filesystem, hadoop_path = locate(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Create a folder that holds an empty file ``name``. Of several callers, exactly one succeeds.
+
+    The folder is prepared under a hidden name and renamed. Unlike creating a file, that is atomic
+    on local disks as well as on HDFS. A folder that comes too late ends up hidden in the winner's.
+    """
+    prepared = f"{folder.rpartition('/')[0]}/.{name}"
+    write_bytes(spark, f"{prepared}/{name}", b"")
+    filesystem, target = locate(spark, folder)
+    filesystem.rename(locate(spark, prepared)[1], target)
+    return exists(spark, f"{folder}/{name}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

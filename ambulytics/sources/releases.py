@@ -1,22 +1,38 @@
 """Publish several Parquet tables at once, so that readers see all of them or none.
 
-A job writes its tables into a new folder, ``<folder>/<number>-<id>/<table>``, and then creates an
-empty marker of the same name in ``<folder>/published``. Readers follow markers only, so whatever a
-stopped job left behind is invisible, and a rerun starts from the last finished release. Nothing is
-overwritten, renamed or removed. Each folder takes one writer at a time.
+A job writes into a new folder, ``<folder>/<number>-<id>``, and then claims that number under
+``<folder>/published``. Readers follow claimed numbers only, so whatever a stopped or overtaken job
+left behind is invisible, and a rerun starts from the last finished release.
+
+A release lists the folders of all its tables, also those it takes over from the release before, and
+so writes only what it changes. No data is overwritten, moved or removed.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambulytics.sources.filesystem import create_marker, exists, list_names
+from ambulytics.sources.filesystem import (
+    claim,
+    exists,
+    folder_bytes,
+    list_names,
+    read_bytes,
+    write_bytes,
+)
 from ambulytics.sources.scratch import scratch_folder
 
+# A part that has been appended to this often is compacted.
+MAX_FOLDERS = 16
+
+_WHOLE = "all"
+
 
 class NotPublishedError(LookupError):
     """No finished release holds the table."""
@@ -28,30 +44,90 @@ class ReleaseConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Release:
-    """One numbered set of tables."""
+    """One numbered set of tables, with the job's own small ``notes``.
 
-    spark: SparkSession
-    folder: str
-    number: int
+    A table may be split into parts ``by`` a value of its rows, such as their month. Parts can then
+    be read, replaced and added to one by one; ``parts_of`` gives their names.
+    """
 
-    def path(self, table: str) -> str:
-        """Where the table's Parquet files are."""
-        return f"{self.folder}/{table}"
+    spark: SparkSession
+    root: str
+    number: int = 0
+    name: str = ""
+    schemas: dict[str, dict] = field(default_factory=dict)
+    parts: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def holds(self, table: str) -> bool:
         """Whether the table is part of this release."""
-        return exists(self.spark, self.path(table))
-
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The table as this release wrote it. A known schema saves reading it from the files."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(table))
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add a table, and return the stored rows so that later steps need not recompute them."""
-        rows.write.parquet(self.path(table), partitionBy=partition_by)
-        return self.read(table, rows.schema)
+        return table in self.parts
+
+    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """Where the Parquet files of the table, or of some parts, are; in each part oldest first."""
+        if not self.holds(table):
+            raise NotPublishedError(f"no {table} has been published in {self.root}")
+        stored = self.parts[table]
+        chosen = sorted(stored if parts is None else stored.keys() & set(parts))
+        return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
+
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table, or some of its parts."""
+        return self.read_folders(table, self.folders(table, parts))
+
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``."""
+        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*folders)
+
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Column | None = None,
+        replacing: Iterable[str] | None = None,
+    ) -> DataFrame:
+        """Put rows in place of the table, or of the parts it is ``replacing``, and return them."""
+        stored = self.parts.get(table, {})
+        for part in list(stored if replacing is None else replacing):
+            stored.pop(part, None)
+        return self.append(table, rows, by)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Column | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to the table, and return them as stored so that nothing is computed twice."""
+        self.schemas[table] = rows.schema.jsonValue()
+        stored, added = self.parts.setdefault(table, {}), self._store(table, rows, by)
+        for part, folder in added.items():
+            stored[part] = self._compacted(table, [*stored.get(part, []), folder], compact)
+        return self.read_folders(table, [f"{self.root}/{folder}" for folder in added.values()])
+
+    def _store(self, name: str, rows: DataFrame, by: Column | None) -> dict[str, str]:
+        folder = f"{self.name}/{name}"
+        path = f"{self.root}/{folder}"
+        if by is None:
+            rows.write.parquet(path)
+            return {_WHOLE: folder}
+        rows.withColumn("part", part_name(by)).write.parquet(path, partitionBy="part")
+        found = list_names(self.spark, path)
+        return {each.removeprefix("part="): f"{folder}/{each}" for each in found}
+
+    def _compacted(
+        self, table: str, folders: list[str], compact: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Merge from the oldest folder that the later ones outweigh, so big ones are rarely moved."""
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        sizes = [folder_bytes(self.spark, path) for path in paths]
+        for first, size in enumerate(sizes[:-1]):
+            if size <= sum(sizes[first + 1 :]):
+                merged = compact(self.read_folders(table, paths[first:]))
+                return [*folders[:first], self._store(f"{table}-{uuid4().hex}", merged, None)[_WHOLE]]
+        return folders
 
 
 @dataclass(frozen=True)
@@ -66,47 +142,65 @@ class Releases:
         """The releases in ``<output>/<name>``. Without an output they are kept in scratch."""
         return cls(spark, f"{output or scratch_folder(spark)}/{name}")
 
-    def published(self) -> list[Release]:
-        """The finished releases, oldest first."""
-        return [
-            Release(self.spark, f"{self.folder}/{name}", int(name.partition("-")[0]))
-            for name in list_names(self.spark, f"{self.folder}/published")
-        ]
-
     def last_number(self) -> int:
-        """The number of the newest release. Numbers start at 1, so 0 means that there is none."""
-        return max((release.number for release in self.published()), default=0)
-
-    def newest_with(self, table: str) -> Release | None:
-        """The newest release that holds the table, if any does."""
-        return next((each for each in reversed(self.published()) if each.holds(table)), None)
+        """The number of the newest release, or 0. Numbers have no gaps, so nothing is listed."""
+        number, step = 0, 1
+        while exists(self.spark, self._marker(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if exists(self.spark, self._marker(number + step)):
+                number += step
+        return number
+
+    def current(self) -> Release:
+        """The newest release. Before the first, that is one with the number 0 and no tables."""
+        number = self.last_number()
+        if number == 0:
+            return Release(self.spark, self.folder)
+        (name,) = list_names(self.spark, self._marker(number))
+        contents = json.loads(read_bytes(self.spark, self._contents(name)))
+        return Release(self.spark, self.folder, number, name, **contents)
 
     def latest(self, table: str) -> DataFrame:
-        """A table that each release replaces."""
-        release = self.newest_with(table)
-        if release is None:
-            raise NotPublishedError(f"no {table} has been published in {self.folder}")
-        return release.read(table)
-
-    def appended(self, table: str) -> DataFrame:
-        """A table that releases add to."""
-        paths = [release.path(table) for release in self.published() if release.holds(table)]
-        if not paths:
-            raise NotPublishedError(f"no {table} has been published in {self.folder}")
-        return self.spark.read.parquet(*paths)
+        """A table as the newest release has it."""
+        return self.current().read(table)
 
     @contextmanager
-    def draft(self, number: int | None = None) -> Iterator[Release]:
-        """Open the next release. It is published if the block ends without an error."""
-        number = number or self.last_number() + 1
-        name = f"{number:010d}-{uuid4().hex}"
-        yield Release(self.spark, f"{self.folder}/{name}", number)
-        if self.last_number() >= number:
-            raise ReleaseConflictError(f"release {number} of {self.folder} is already published")
-        create_marker(self.spark, f"{self.folder}/published/{name}")
+    def draft(self, after: Release | None = None) -> Iterator[Release]:
+        """Open the release that follows ``after``, by default the newest, with all its tables.
+
+        It is published if the block ends without an error and no other writer has got there first.
+        """
+        after = after or self.current()
+        name = f"{after.number + 1:010d}-{uuid4().hex}"
+        release = replace(after, number=after.number + 1, name=name, **json.loads(_listed(after)))
+        yield release
+        write_bytes(self.spark, self._contents(name), _listed(release).encode())
+        if not claim(self.spark, self._marker(release.number), name):
+            raise ReleaseConflictError(f"{self._marker(release.number)} is already published")
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/published/{number:010d}"
+
+    def _contents(self, name: str) -> str:
+        return f"{self.folder}/{name}/contents.json"
+
+
+def part_name(by: Column) -> Column:
+    """The name of the part that a row belongs in."""
+    return F.coalesce(by.cast("string"), F.lit("none"))
+
+
+def parts_of(rows: DataFrame, by: Column) -> set[str]:
+    """The names of the parts that the rows belong in."""
+    return {name for (name,) in rows.select(part_name(by)).distinct().collect()}
 
 
 def publish_table(table: str, rows: DataFrame, output: str | None = None) -> DataFrame:
     """Publish one table in ``<output>/<table>``, or in scratch, and return the stored rows."""
     with Releases.open(rows.sparkSession, output, table).draft() as release:
         return release.write(table, rows)
+
+
+def _listed(release: Release) -> str:
+    return json.dumps({"schemas": release.schemas, "parts": release.parts, "notes": release.notes})

@@ -1,8 +1,10 @@
 """A warehouse is a folder in which each table is a Parquet file or folder, ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ambulytics.sources.filesystem import ANY_FILE_AGE, exists
+from ambulytics.sources.filesystem import ANY_FILE_AGE, escape_glob, exists
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.schemas import TABLES
 
@@ -18,18 +20,31 @@ def has_extract(spark: SparkSession, warehouse: str, name: str) -> bool:
     return exists(spark, f"{warehouse}/{name}.parquet")
 
 
-def read_extract(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """One table as it was put into the warehouse, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{warehouse}/{name}.parquet")
+def read_extract(
+    spark: SparkSession, warehouse: str, name: str, files: Iterable[str] | None = None
+) -> DataFrame:
+    """One table as it was put into the warehouse, or some of its ``extract_files``."""
+    paths = [f"{warehouse}/{name}.parquet"] if files is None else map(escape_glob, files)
+    return spark.read.schema(TABLES[name]).parquet(*paths)
 
 
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """One table: its newest version that a load published in the warehouse, or else the extract."""
+def extract_files(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """The ``path``, length and time stamp of each file of an extract. None is opened."""
+    return spark.read.format("binaryFile").load(f"{warehouse}/{name}.parquet").drop("content")
+
+
+def table_paths(spark: SparkSession, warehouse: str, name: str) -> list[str]:
+    """Where a table is: in the newest release that a load published there, or else the extract."""
     if name in RELEASED_IN:
-        release = Releases.open(spark, warehouse, RELEASED_IN[name]).newest_with(name)
-        if release:
-            return release.read(name, TABLES[name]).select(TABLES[name].names)
-    return read_extract(spark, warehouse, name)
+        release = Releases.open(spark, warehouse, RELEASED_IN[name]).current()
+        if release.holds(name):
+            return release.folders(name)
+    return [f"{warehouse}/{name}.parquet"]
+
+
+def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """One table, with its declared schema. See ``table_paths``."""
+    return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, warehouse, name))
 
 
 def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
@@ -44,6 +59,9 @@ def stream_table(
 
     A large backlog is cut into batches of a set size, in no particular order of rows. Without
     ``split_backlog`` each batch holds all the files that are waiting.
+
+    Rows loaded from the daily files are not part of the stream. They overwrite earlier rows, which
+    a stream of additions cannot express; only batch reports and the feed's own streams see them.
     """
     if not has_extract(spark, warehouse, name):
         raise FileNotFoundError(f"{warehouse} has no table {name}")

@@ -94,38 +94,40 @@ def start_care_episodes(
 ) -> StreamingQuery:
     """Group each patient's visits in a specialty into episodes, which a late visit may bridge.
 
-    A session window would need a watermark, or would emit all episodes in every batch. Instead, new
-    visits are merged with the stored episodes of just the patients they touch.
+    A session window would need a watermark, or would emit all episodes in every batch. Instead, time
+    is cut into stretches so short that all visits in one belong to one episode. A visit updates its
+    stretch in the state store, and reading joins up the stretches that lie close enough.
     """
-    episodes = _episodes(releases)
 
-    def write(arrived: DataFrame, release: Release) -> None:
-        spans = arrived.unionByName(episodes.rows_for(arrived))
-        merged = merge_spans(
-            spans, episodes.keys, "episode_start", "episode_end", "visits", max_gap_days
-        )
-        episodes.replace(release, merged)
+    def write(changed: DataFrame, release: Release) -> None:
+        release.notes["max_gap_days"] = max_gap_days
+        _stretches(releases).replace(release, changed)
 
-    one_day_spans = visits(appointment, *episodes.keys, "appt_date").select(
-        *episodes.keys,
-        F.col("appt_date").alias("episode_start"),
-        F.col("appt_date").alias("episode_end"),
-        F.lit(1).cast("long").alias("visits"),
+    stretch = F.floor(F.unix_date("appt_date") / (max_gap_days + 1)).alias("stretch")
+    spans = (
+        visits(appointment, "mrn", SPECIALTY, "appt_date")
+        .groupBy("mrn", SPECIALTY, stretch)
+        .agg(
+            F.min("appt_date").alias("episode_start"),
+            F.max("appt_date").alias("episode_end"),
+            F.count("*").alias("visits"),
+        )
     )
-    return publish_batches(one_day_spans, releases, write, "append", interval)
+    return publish_batches(spans, releases, write, "update", interval)
 
 
 def read_care_episodes(releases: Releases) -> DataFrame:
     """All episodes, including those that may still grow."""
-    return _episodes(releases).read()
+    spans, gap = _stretches(releases).read(), releases.current().notes["max_gap_days"]
+    return merge_spans(spans, ["mrn", SPECIALTY], "episode_start", "episode_end", "visits", gap)
 
 
 def _watchlist(releases: Releases) -> KeyedTable:
     return KeyedTable(releases, "watchlist", ["mrn"])
 
 
-def _episodes(releases: Releases) -> KeyedTable:
-    return KeyedTable(releases, "episodes", ["mrn", SPECIALTY])
+def _stretches(releases: Releases) -> KeyedTable:
+    return KeyedTable(releases, "stretches", ["mrn", SPECIALTY, "stretch"])
 
 
 def run_stream_monthly_visit_counts(

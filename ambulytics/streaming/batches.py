@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ambulytics.functions.dates import month_floor
 from ambulytics.sources.filesystem import exists
-from ambulytics.sources.releases import Release, Releases
+from ambulytics.sources.releases import Release, Releases, parts_of
 from ambulytics.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # By output mode. A result that is republished whole is small and needs few state partitions,
-# whereas one that is updated has a row of state for every patient.
+# whereas one that is updated has a row of state for every patient or encounter.
 _STATE_SETTINGS = {
     "append": {},
     "complete": {"spark.sql.shuffle.partitions": "4"},
@@ -52,7 +53,7 @@ def publish_batches(
         # An aggregate must be read exactly once for its state to be saved, even in a replay.
         rows = batch if output_mode == "append" else materialize(batch, releases.spark)
         if batch_id >= releases.last_number():
-            with releases.draft(batch_id + 1) as release:
+            with releases.draft() as release:
                 write(rows, release)
 
     return start_stream(stream, releases, handle, output_mode, interval)
@@ -85,28 +86,26 @@ def start_stream(
         )
 
 
-def record_new_rows(
-    batch: DataFrame, releases: Releases, release: Release, table: str, day: str
-) -> DataFrame:
-    """Append to ``table`` the distinct rows that no earlier batch brought, and return them.
+def record_new_rows(batch: DataFrame, release: Release, table: str, day: str) -> DataFrame:
+    """Add to ``table``, by month, the distinct rows that no earlier batch brought, and return them.
 
-    Streaming ``dropDuplicates`` would keep every row in executor state for ever, and send all
-    copies of a row to one task. Here copies merge before the shuffle. As they share their ``day``,
-    the batch is compared only with the recorded rows of its own days.
+    Copies merge before the shuffle. As they share their ``day``, the batch is compared only with
+    the recorded rows of its own days.
     """
     rows = batch.distinct()
-    if releases.last_number() > 0:
-        rows = rows.subtract(rows_on_days(releases.appended(table), day, batch.select(day)))
-    return release.write(table, rows)
+    if release.holds(table):
+        rows = rows.subtract(rows_on_days(release, table, day, batch.select(day)))
+    by_month = rows.withColumn("_month", month_floor(day)).hint("rebalance", "_month")
+    return release.append(table, by_month.drop("_month"), month_floor(day))
 
 
 def rows_on_days(
-    stored: DataFrame, day: str, days: DataFrame, before: int = 0, after: int = 0
+    release: Release, table: str, day: str, days: DataFrame, before: int = 0, after: int = 0
 ) -> DataFrame:
-    """The stored rows whose ``day`` is in the one column of ``days``, or that close to one in it.
+    """The recorded rows whose ``day`` is in the one column of ``days``, or that close to one in it.
 
-    The earliest day lets the scan skip old files. The list of days, which the calendar bounds,
-    keeps the rest of history out of the shuffle even if one stray row is decades old.
+    Only the months of those days are opened, however far apart they lie. The list of days, which
+    the calendar bounds, keeps the rest of those months out of the shuffle.
     """
     wanted = materialize(
         days.toDF("_day")
@@ -115,8 +114,8 @@ def rows_on_days(
         .select(F.date_add("_day", "_shift").alias("_day"))
         .distinct()
     )
-    recent = stored.where(F.isnull(day) | (F.col(day) >= wanted.agg(F.min("_day")).scalar()))
-    return recent.join(wanted, F.col(day).eqNullSafe(F.col("_day")), "left_semi")
+    stored = release.read(table, parts_of(wanted, month_floor("_day")))
+    return stored.join(wanted, F.col(day).eqNullSafe(F.col("_day")), "left_semi")
 
 
 def _checkpoint(releases: Releases) -> str:

@@ -4,16 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ambulytics.clinic import (
-    MONEY,
-    has_new_patient_code,
-    is_new_patient,
-    patient_status,
-    visit_charges,
-    visits,
-)
+from ambulytics.clinic import MONEY, has_new_patient_code, patient_status, visit_charges, visits
 from ambulytics.functions.columns import all_present
-from ambulytics.operators.joins import flag_exists
+from ambulytics.operators.joins import flag_exists, matching_rows
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.warehouse import read_table, stream_table
@@ -41,12 +34,12 @@ def start_daily_charge_totals(
     }
 
     def write(batch: DataFrame, release: Release) -> None:
-        lines = record_new_rows(batch, releases, release, "lines", "orig_service_date")
+        lines = record_new_rows(batch, release, "lines", "orig_service_date")
         parts = lines.select(
             "orig_service_date", *[share.alias(name) for name, (share, _) in shares.items()]
         )
-        if releases.last_number() > 0:
-            parts = parts.unionByName(read_daily_charge_totals(releases))
+        if release.holds("daily_charge_totals"):
+            parts = parts.unionByName(release.read("daily_charge_totals"))
         totals = [F.sum(name).cast(kind).alias(name) for name, (_, kind) in shares.items()]
         release.write("daily_charge_totals", parts.groupBy("orig_service_date").agg(*totals))
 
@@ -62,31 +55,29 @@ def read_daily_charge_totals(releases: Releases) -> DataFrame:
 def start_encounter_classes(
     charges: DataFrame, appointment: DataFrame, releases: Releases, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a row per billed encounter. A late new-patient code upgrades a follow-up."""
-    classes = _encounter_classes(releases)
+    """Keep a row per billed encounter. A late new-patient code upgrades a follow-up.
 
-    def write(batch: DataFrame, release: Release) -> None:
-        lines = record_new_rows(batch, releases, release, "lines", "first_service_date")
-        arrived = lines.drop("tx_id").withColumn("visit_lines", F.lit(1))
-        encounters = (
-            arrived.union(classes.rows_for(arrived).select(arrived.columns))
-            .groupBy("pat_enc_csn_id")
-            .agg(
-                patient_status(F.bool_or(is_new_patient())).alias("patient_status"),
-                F.sum("visit_lines").alias("visit_lines"),
-                F.min("first_service_date").alias("first_service_date"),
-            )
+    Lines and encounters are looked up by key in the state store, so a batch reads no earlier charge.
+    """
+    classes = _encounter_classes(releases)
+    booked = appointment.select(F.col("csn").alias("pat_enc_csn_id"))
+
+    def write(changed: DataFrame, release: Release) -> None:
+        found = matching_rows(booked, changed, classes.keys)
+        classes.replace(release, flag_exists(changed, found, classes.keys, "has_appointment"))
+
+    encounters = (
+        visit_charges(charges)
+        .select("tx_id", *classes.keys, has_new_patient_code().alias("is_new"), "orig_service_date")
+        .dropDuplicates(["tx_id"])
+        .groupBy(*classes.keys)
+        .agg(
+            patient_status(F.bool_or("is_new")).alias("patient_status"),
+            F.count("*").alias("visit_lines"),
+            F.min("orig_service_date").alias("first_service_date"),
         )
-        booked = appointment.withColumnRenamed("csn", "pat_enc_csn_id")
-        classes.replace(release, flag_exists(encounters, booked, classes.keys, "has_appointment"))
-
-    billed = visit_charges(charges).select(
-        "tx_id",
-        "pat_enc_csn_id",
-        patient_status(has_new_patient_code()).alias("patient_status"),
-        F.col("orig_service_date").alias("first_service_date"),
     )
-    return publish_batches(billed, releases, write, "append", interval)
+    return publish_batches(encounters, releases, write, "update", interval)
 
 
 def read_encounter_classes(releases: Releases) -> DataFrame:
@@ -130,18 +121,18 @@ def start_visit_charge_match(
     def write(batch: DataFrame, release: Release) -> None:
         sent_visits = batch.where(F.isnull("tx_id")).select("csn", "appt_date")
         sent_charges = batch.where(all_present("tx_id")).select(*_CHARGE)
-        new_visits = record_new_rows(sent_visits, releases, release, "visits", "appt_date")
-        new_charges = record_new_rows(sent_charges, releases, release, "charges", "post_date")
-        if releases.last_number() == 0:
+        earlier = releases.current()
+        new_visits = record_new_rows(sent_visits, release, "visits", "appt_date")
+        new_charges = record_new_rows(sent_charges, release, "charges", "post_date")
+        if earlier.number == 0:
             matches = match_charges(new_visits, new_charges)
         else:
-            seen_on, posted_on = new_visits.select("appt_date"), new_charges.select("post_date")
-            old_visits, old_charges = releases.appended("visits"), releases.appended("charges")
-            old_visits = rows_on_days(old_visits, "appt_date", posted_on, before=POSTING_DAYS)
-            old_charges = rows_on_days(old_charges, "post_date", seen_on, after=POSTING_DAYS)
+            seen, posted = new_visits.select("appt_date"), new_charges.select("post_date")
+            old_visits = rows_on_days(earlier, "visits", "appt_date", posted, before=POSTING_DAYS)
+            old_charges = rows_on_days(earlier, "charges", "post_date", seen, after=POSTING_DAYS)
             waiting = match_charges(new_visits, old_charges)
             matches = match_charges(old_visits.union(new_visits), new_charges).union(waiting)
-        release.write("matches", matches)
+        release.append("matches", matches)
 
     seen = visits(appointment, "appt_date").select("csn", "appt_date")
     billed = charges.withColumnRenamed("pat_enc_csn_id", "csn").select(*_CHARGE)
@@ -151,7 +142,7 @@ def start_visit_charge_match(
 
 def read_visit_charge_match(releases: Releases) -> DataFrame:
     """All matches so far."""
-    return releases.appended("matches")
+    return releases.latest("matches")
 
 
 def _encounter_classes(releases: Releases) -> KeyedTable:

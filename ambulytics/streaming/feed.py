@@ -13,6 +13,7 @@ from ambulytics.operators.ranking import last_per_key
 from ambulytics.operators.sequences import with_previous
 from ambulytics.operators.skew import HotKeys
 from ambulytics.sources.drop_folder import number_lines, stream_deliveries
+from ambulytics.sources.filesystem import folder_bytes
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import stream_table
@@ -30,7 +31,9 @@ def start_appointment_files(
     spark = zone.releases.spark
 
     def load(text: DataFrame, _batch_id: int) -> None:
-        zone.load(number_lines(text, spark))
+        waiting = {file: f"{drop_folder}/{file.path}" for file in zone.waiting(drop_folder)}
+        empty = [file for file, path in waiting.items() if folder_bytes(spark, path) == 0]
+        zone.load(number_lines(text, spark), empty)
 
     deliveries = stream_deliveries(spark, drop_folder)
     return start_stream(deliveries, zone.releases, load, "append", interval)
@@ -66,11 +69,12 @@ def start_status_transitions(
 
     The events and each encounter's last status are published together, so they cannot drift apart.
     """
-    last_status = KeyedTable(releases, "last_status", ["csn"])
+    last_status = KeyedTable(releases, "last_status", ["csn"], searched=True)
 
     def write(batch: DataFrame, release: Release) -> None:
         lines = materialize(batch, releases.spark)
-        release.write("transitions", status_transitions(lines, last_status.rows_for(lines)))
+        remembered = last_status.rows_for(release, lines)
+        release.append("transitions", status_transitions(lines, remembered))
         last_status.replace(release, last_per_key(lines, ["csn"], [*LINE_ORDER, "status"]))
 
     sent = sent_rows(feed, ["csn", "appt_status"])
@@ -80,7 +84,7 @@ def start_status_transitions(
 
 def read_status_transitions(releases: Releases) -> DataFrame:
     """All events so far."""
-    return releases.appended("transitions")
+    return releases.latest("transitions")
 
 
 def run_stream_appointment_files(
@@ -89,9 +93,10 @@ def run_stream_appointment_files(
     drop_folder: str,
     output: str | None = None,
     interval: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Watch the drop folder and merge each new file into the landing table."""
-    zone = LandingZone.open(spark, warehouse, output)
+    zone = LandingZone.open(spark, warehouse, output, encoding)
     start_appointment_files(drop_folder, zone, interval).awaitTermination()
     return zone.landing()
 

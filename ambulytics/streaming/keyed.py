@@ -2,64 +2,61 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambulytics.functions.windows import group_max
+from ambulytics.operators.joins import matching_rows
 from ambulytics.sources.releases import Release, Releases
 
-REWRITE_EVERY = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Releases store only the rows of changed keys, and now and then the whole table again.
+    """Each release adds the rows of its changed keys, and a key's newest rows are its current ones.
 
-    Keys are never null and have few rows each. Every release must call ``replace`` once.
+    Keys are never null and have few rows each. A table that is ``searched`` is stored in the order
+    of its keys, so that ``rows_for`` can skip most files and pages.
     """
 
     releases: Releases
     name: str
     keys: Sequence[str]
-    rewrite_every: int = REWRITE_EVERY
+    searched: bool = False
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._with_changes(self._pending())
-
-    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows. The oldest folder, which is the bulk of the table, is not sorted."""
+        release = self.releases.current()
+        oldest, *later = release.folders(self.name)
+        rows = release.read_folders(self.name, [oldest])
+        if later:
+            changes = release.read_folders(self.name, later)
+            rows = self._newest(changes).unionByName(rows.join(changes, list(self.keys), "left_anti"))
+        return _without_marks(rows)
+
+    def rows_for(self, release: Release, batch: DataFrame) -> DataFrame:
         """The current rows of the keys in ``batch``, which has the table's columns."""
-        if self.releases.last_number() == 0:
+        if not release.holds(self.name):
             return batch.limit(0)
-        touched = batch.select(*self.keys).distinct()
-        return self.read().join(touched, list(self.keys), "left_semi")
+        return _without_marks(self._newest(matching_rows(release.read(self.name), batch, self.keys)))
 
     def replace(self, release: Release, rows: DataFrame, remove: Column | None = None) -> None:
         """Give each key in ``rows`` exactly those rows, except the ones that meet ``remove``."""
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         changes = rows.withColumns({"_removed": removed, "_release": F.lit(release.number)})
-        if self.releases.last_number() == 0:
-            release.write(self.name, rows.where(~removed))
-        elif len(pending := self._pending()) + 1 < self.rewrite_every:
-            release.write(f"{self.name}_changes", changes)
-        else:
-            release.write(self.name, self._with_changes([*pending, changes]))
+        release.append(
+            self.name,
+            self._laid_out(changes),
+            compact=lambda merged: self._laid_out(self._newest(merged)),
+        )
 
-    def _pending(self) -> list[DataFrame]:
-        """The changes published since the table was last written whole."""
-        whole = self.releases.newest_with(self.name)
-        later = [each for each in self.releases.published() if whole and each.number > whole.number]
-        return [release.read(f"{self.name}_changes") for release in later]
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_newest", group_max("_release", self.keys))
+        return dated.where(F.col("_release") == F.col("_newest")).drop("_newest")
 
-    def _with_changes(self, change_sets: list[DataFrame]) -> DataFrame:
-        whole = self.releases.latest(self.name)
-        if not change_sets:
-            return whole
-        changes = reduce(DataFrame.unionByName, change_sets)
-        newest = changes.withColumn("_newest", group_max("_release", self.keys)).where(
-            (F.col("_release") == F.col("_newest")) & ~F.col("_removed")
-        )
-        untouched = whole.join(changes, list(self.keys), "left_anti")
-        return newest.select(whole.columns).unionByName(untouched)
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if self.searched else rows
+
+
+def _without_marks(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_removed")).drop("_removed", "_release")

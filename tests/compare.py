@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ambulytics import plain_sql
-from ambulytics.sources.schemas import TABLES
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -21,11 +20,9 @@ _DUCKDB_TYPES = {
 def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each table of the warehouse is a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(warehouse, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(warehouse).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -13,29 +13,29 @@ _MESSAGE = "stopped by the test"
 @contextmanager
 def stop_after_writing(table: str) -> Iterator[None]:
     """Expect the block to stop once it has written the table, before its release is published."""
-    write = releases.Release.write
+    append = releases.Release.append
 
-    def write_and_stop(release, name, rows, **options):
-        stored = write(release, name, rows, **options)
+    def write_and_stop(release, name, *arguments, **options):
+        stored = append(release, name, *arguments, **options)
         if name == table:
             raise InterruptedError(_MESSAGE)
         return stored
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
-        patch.setattr(releases.Release, "write", write_and_stop)
+        patch.setattr(releases.Release, "append", write_and_stop)
         yield
 
 
 @contextmanager
 def stop_at_publishing(after: bool) -> Iterator[None]:
     """Expect the block to stop just before, or just after, its first release becomes visible."""
-    create_marker = releases.create_marker
+    claim = releases.claim
 
-    def stop(spark, path):
+    def stop(*arguments):
         if after:
-            create_marker(spark, path)
+            claim(*arguments)
         raise InterruptedError(_MESSAGE)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
-        patch.setattr(releases, "create_marker", stop)
+        patch.setattr(releases, "claim", stop)
         yield

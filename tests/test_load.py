@@ -5,24 +5,29 @@ from dataclasses import replace
 import pytest
 
 from ambulytics import plain_sql
-from ambulytics.ingest.load import LandingZone, run_load_daily_file
+from ambulytics.ingest.load import LandingZone, run_load_appointment_files, run_load_fixed_path_daily
 from ambulytics.ingest.restatement import TOTALS, monthly_totals, update_totals
 from ambulytics.plans.nightly import run_nightly_refresh
 from ambulytics.sources.releases import Releases
 from ambulytics.sources.warehouse import read_table
+from ambulytics.streaming.appointments import run_stream_monthly_visit_counts
 from ambulytics.streaming.feed import run_stream_appointment_files
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import (
+    add_file,
+    calendar,
     day,
     deliver,
     feed_file,
     frame,
     line,
+    moment,
     tangled_tables,
     visit,
     write_warehouse,
 )
 from tests.stops import stop_after_writing
+from tests.work import measured_work
 
 FIRST_FILE = [line("2", payor_id="100.0"), line("3", payor_id="10.05", pcp_name="NULL")]
 BEFORE = [("1", "7.0", "A"), ("2", "8", "B")]
@@ -109,8 +114,55 @@ def test_a_file_at_a_fixed_path_is_loaded_once_per_day(spark, warehouse, zone, t
     file = tmp_path / "rolling.txt"
     file.write_text("\n".join(["header", *FIRST_FILE]))
     for today in ("2025-02-11", "2025-02-11", "2025-02-12"):
-        run_load_daily_file(spark, warehouse, str(file), day(today), str(tmp_path / "output"))
+        history = run_load_fixed_path_daily(
+            spark, warehouse, str(file), day(today), str(tmp_path / "output")
+        )
     assert_zone(zone, AFTER, [(1, 1), (None, 2)])
+    assert_rows(history.drop("run_date"), [(True, 0, 1, 1, 3, 0), (True, 0, None, 2, 3, 0)])
+
+
+def test_a_small_file_rewrites_only_the_months_it_touches(spark, send, tmp_path):
+    stored = [
+        {"csn": f"{n:05d}", "appt_time": moment(f"2024-{n % 12 + 1:02d}-15")} for n in range(24_000)
+    ]
+    stored += [{"csn": "undated"}, {"csn": "0", "appt_time": moment("2020-01-01"), "payor_id": "1..00"}]
+    zone = LandingZone.open(spark, write_warehouse(tmp_path, appointment_raw=stored), str(tmp_path))
+    zone.load_folder(send("2025-02-11", []))
+
+    def rewritten_by(arrival, lines):
+        zone.load_folder(send(arrival, lines))
+        release = zone.releases.current()
+        months = release.parts["appointment_raw"]
+        return {month for month, (folder,) in months.items() if folder.startswith(release.name)}
+
+    moved = line("00000", appt_time="2025-06-01 10:00:00")
+    with measured_work(spark) as work:
+        assert rewritten_by("2025-02-12", [moved]) == {"2020-01-01", "2024-01-01", "2025-06-01"}
+    assert work.rows_read < 1.5 * len(stored) and work.rows_written < 2_100
+    assert rewritten_by("2025-02-13", [line("00000")]) == {"none"}
+    assert zone.landing().count() == len(stored)
+    odd = zone.landing().where("appt_time IS NULL OR year(appt_time) != 2024")
+    assert_rows(odd.select("csn", "payor_id"), [("0", "1"), ("00000", None), ("undated", None)])
+
+
+@pytest.mark.parametrize("job", [run_load_appointment_files, run_stream_appointment_files])
+def test_a_file_of_no_bytes_gets_a_verdict_and_a_cleaning(spark, warehouse, zone, tmp_path, job):
+    (tmp_path / "drop" / "2025-02-11").mkdir(parents=True)
+    (tmp_path / "drop" / "2025-02-11" / "nothing.txt").touch()
+    for _ in range(2):
+        job(spark, warehouse, str(tmp_path / "drop"), str(tmp_path / "output"))
+    assert_zone(zone, [("1", "7", "A"), ("2", "8", "B")], [])
+    assert_rows(zone.verdicts().select("file_name", "accepted"), [("nothing.txt", True)])
+
+
+def test_text_in_a_code_page_is_reported_or_loaded_intact(zone, tmp_path):
+    name = "Muñoz – O’Neil"
+    for arrival, encoding in (("2025-02-11", "utf-8"), ("2025-02-12", "cp1252")):
+        (tmp_path / arrival).mkdir()
+        (tmp_path / arrival / "file.txt").write_text(f"\n{line('1', pcp_name=name)}\n", "cp1252")
+        replace(zone, encoding=encoding).load_folder(str(tmp_path))
+    assert_rows(zone.quarantine().select("line_no", "reason"), [(2, "bad_encoding")])
+    assert_zone(zone, [("1", None, name), ("2", "8", "B")], [(None, 1)])
 
 
 def test_a_stream_that_stops_and_resumes_equals_one_load(spark, tangled_warehouse, tmp_path):
@@ -145,9 +197,10 @@ def test_a_failed_night_leaves_the_earlier_reports_readable(spark, warehouse, zo
         refresh()
     assert reports.latest("kpi_current").first().visits == 1
     assert refresh() == 2
-    published = reports.published()
+    published = reports.last_number()
+    send("2025-02-12", [line("13"), line("13")])
     assert refresh() == 2
-    assert reports.published() == published
+    assert reports.last_number() == published
     assert zone.file_log().count() == 2
 
 
@@ -166,3 +219,38 @@ def test_reports_read_a_refresh_that_was_published_in_the_warehouse(spark, send,
         ),
         [("1", 8, "a", "0"), ("2", 7, "a", "0"), ("3", 7, "stray", None), ("4", 8, "a", None)],
     )
+
+
+def test_later_nights_take_in_loads_and_extract_files_by_fiscal_year(spark, send, tmp_path):
+    folder, warehouse = tmp_path / "warehouse", str(tmp_path / "warehouse")
+    unit = {"department_name": "North", "activity_name": "a", "subdivision_name": "s"}
+    history = [visit(f"{year}-01-05", csn=str(year), **unit) for year in range(2021, 2026)]
+    add_file(folder, "appointment", "history", history)
+    add_file(folder, "appointment_raw", "none", [])
+    add_file(folder, "dim_date", "all", calendar("2021-01-01", "2025-12-31"))
+    reports = Releases.open(spark, warehouse, "reporting")
+
+    def years_rewritten():
+        run_nightly_refresh(spark, warehouse, str(tmp_path / "drop"), output=warehouse)
+        release = reports.current()
+        years = release.parts["appointment"]
+        return {year for year, (path,) in years.items() if path.startswith(release.name)}
+
+    send("2025-02-11", [line("landed", appt_time="2025-01-09 10:00:00")])
+    assert len(years_rewritten()) == 5
+    seen = {"department_name": "North", "appt_status": "Completed"}
+    send("2025-02-12", [line("2022", appt_time="2024-01-09 10:00:00", **seen)])
+    assert years_rewritten() == {"2024"}
+    late = [visit("2023-01-06", csn="late"), visit("2021-01-06", csn="landed")]
+    add_file(folder, "appointment", "late", late)
+    assert years_rewritten() == {"2023", "2025"}
+
+    assert_rows(
+        read_table(spark, warehouse, "appointment").select("csn", "fiscal_year", "activity_name"),
+        [(str(year), year, "a") for year in (2021, 2023, 2024, 2025)]
+        + [("2022", 2024, "a"), ("landed", 2025, None), ("late", 2023, None)],
+    )
+    yearly = reports.latest("kpi_history").groupBy("fiscal_year").sum("specialty_monthly_total")
+    assert_rows(yearly, [(2023, 2), (2024, 2)])
+    streamed = run_stream_monthly_visit_counts(spark, warehouse).select("fiscal_year", "visits")
+    assert_rows(streamed, [(2021, 2), (2022, 1), (2023, 2), (2024, 1), (2025, 1)])

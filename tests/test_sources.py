@@ -2,17 +2,20 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from ambulytics.ingest.feed import APPOINTMENT_FILE
 from ambulytics.sources.delimited import parse_lines
 from ambulytics.sources.drop_folder import list_deliveries, read_deliveries
-from ambulytics.sources.releases import NotPublishedError, ReleaseConflictError, Releases
-from ambulytics.sources.scratch import materialize, scratch_scope
+from ambulytics.sources.releases import NotPublishedError, ReleaseConflictError, Releases, parts_of
+from ambulytics.sources.scratch import materialize, materialized, scratch_scope
 from tests.compare import assert_rows
 from tests.made_up import HEADER, day, line, moment
 
@@ -106,23 +109,63 @@ def test_an_unfinished_release_is_invisible(spark, tmp_path):
         raise InterruptedError
     assert releases.latest("numbers").count() == 1
     with releases.draft() as release:
-        release.write("numbers", spark.range(300))
-    assert releases.appended("numbers").count() == 301
+        release.append("numbers", spark.range(300))
+    assert releases.latest("numbers").count() == 301
 
 
-def test_a_writer_that_was_overtaken_does_not_publish(spark, tmp_path):
-    releases = Releases(spark, str(tmp_path))
-    with pytest.raises(ReleaseConflictError), releases.draft(), releases.draft():
-        pass
-    assert [release.number for release in releases.published()] == [1]
+def test_only_one_of_several_racing_writers_publishes(spark, tmp_path):
+    releases, all_ready = Releases(spark, str(tmp_path)), Barrier(6)
+
+    def publish(writer):
+        with suppress(ReleaseConflictError):
+            with releases.draft() as release:
+                release.notes["writer"] = writer
+                all_ready.wait(timeout=60)
+            return writer
+
+    for number in range(1, 8):
+        with ThreadPoolExecutor(6) as pool:
+            winners = list(filter(None, pool.map(publish, "abcdef")))
+        assert winners == [releases.current().notes["writer"]]
+        assert releases.last_number() == number
+
+
+def test_a_release_rewrites_only_the_parts_it_replaces(spark, tmp_path):
+    releases, by = Releases(spark, str(tmp_path)), F.nullif(F.col("id") % 3, F.lit(0))
+    with releases.draft() as first:
+        first.write("numbers", spark.range(6), by)
+    with releases.draft() as second:
+        second.write("numbers", spark.range(9, 10), by, parts_of(spark.range(2), by))
+    assert_rows(releases.latest("numbers"), [(2,), (5,), (9,)])
+    assert second.folders("numbers", ["2"]) == first.folders("numbers", ["2"])
+    assert first.read("numbers").count() == 6
+
 
+def first_file(df):
+    return Path(urlparse(df.inputFiles()[0]).path)
 
-def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
+
+def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     kept = materialize(spark.range(3))
     with scratch_scope():
-        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        file = first_file(materialize(spark.range(3)))
         assert file.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert file.is_relative_to(urlparse(shared).path)
     assert not file.exists()
     assert kept.count() == 3
+
+
+def test_a_materialized_step_leaves_only_its_result(spark):
+    on_the_way = []
+
+    @materialized
+    def step(df):
+        stored = materialize(df)
+        on_the_way.append(first_file(stored))
+        return stored.distinct()
+
+    settings = spark.conf.getAll
+    assert step(spark.range(3)).count() == 3
+    assert not on_the_way[0].exists() and spark.conf.getAll == settings

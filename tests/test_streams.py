@@ -2,8 +2,8 @@
 
 import os
 import random
+from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +18,9 @@ from ambulytics.streaming.charges import (
 )
 from ambulytics.streaming.keyed import KeyedTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import arrow_table, day, tangled_tables, visit
+from tests.made_up import add_file, day, feed_file, line, tangled_tables, visit
 from tests.stops import stop_at_publishing
+from tests.work import measured_work
 
 TABLES = tangled_tables(seed=1)
 
@@ -35,13 +36,6 @@ STREAMED_TABLES = {
 }
 
 
-def add_file(warehouse, table, name, rows):
-    folder = warehouse / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / ".arriving")
-    (folder / ".arriving").rename(folder / f"{name}.parquet")
-
-
 def thirds(table):
     """Rows in random order, except that the feed arrives as whole files, oldest first."""
     rows = TABLES[table]
@@ -141,9 +135,10 @@ def test_a_stream_does_not_wait_for_a_table_that_is_missing(spark, tmp_path):
         run_stream_daily_charge_totals(spark, str(tmp_path))
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, tmp_path):
+def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ambulytics.sources.releases.MAX_FOLDERS", 2)
     releases = Releases(spark, str(tmp_path))
-    table = KeyedTable(releases, "values", ["key"], rewrite_every=3)
+    table = KeyedTable(releases, "values", ["key"])
     draw, expected = random.Random(4), {}
     for _ in range(6):
         changes = {key: draw.choices([-1, 1, 2], k=2) for key in draw.sample(range(8), 4)}
@@ -153,4 +148,44 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, tmp_path
             changed = spark.createDataFrame(rows, "key int, value int")
             table.replace(release, changed, remove=F.col("value") < 0)
         assert_rows(table.read(), [(k, v) for k, kept in expected.items() for v in kept if v > 0])
-    assert [each.number for each in releases.published() if each.holds("values")] == [1, 4]
+        assert len(release.folders("values")) <= 2
+
+
+def history_rows(table, numbers):
+    """A row for each number, a thousand to a month from 2022 on."""
+    days = {n: day("2022-01-01") + timedelta(n % 40_000 // 33) for n in numbers}
+    if table == "appointment_feed":
+        lines = [line(f"{n % 40_000:05d}", appt_status=f"status {n}") for n in numbers]
+        return feed_file("2025-02-11", lines, f"{max(numbers):06d}.txt")
+    if table == "appointment":
+        return [visit(str(on), csn=f"{n:05d}", mrn=str(n % 9_000)) for n, on in days.items()]
+    return [
+        {"tx_id": n, "pat_enc_csn_id": f"{n:05d}", "cpt_code": "99213"}
+        | dict.fromkeys(["orig_service_date", "post_date"], on)
+        for n, on in days.items()
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "most_read"),
+    [
+        ("stream_care_episodes", 100),
+        ("stream_encounter_classes", 4_000),
+        ("stream_daily_charge_totals", 6_000),
+        ("stream_visit_charge_match", 16_000),
+        ("stream_status_transitions", 8_000),
+    ],
+)
+def test_a_new_and_a_year_late_row_touch_little_of_a_long_history(
+    spark, configure, tmp_path, name, most_read
+):
+    configure("parquet.page.row.count.limit", 1_000)
+    job, output = find_jobs()[name], str(tmp_path / "output")
+    for table in {"appointment", *STREAMED_TABLES[name]}:
+        add_file(tmp_path, table, "history", history_rows(table, range(40_000)))
+    job(spark, str(tmp_path), output=output)
+    for table in STREAMED_TABLES[name]:
+        add_file(tmp_path, table, "news", history_rows(table, [79_999, 68_000]))
+    with measured_work(spark) as work:
+        job(spark, str(tmp_path), output=output)
+    assert 0 < work.rows_read < most_read and work.rows_shuffled < 2_000
