@@ -35,7 +35,7 @@ OVER_TARGET = f"over {ACCESS_TARGET_DAYS}"
 _SHARE = "decimal(5,3)"
 
 # Of several appointment rows for one encounter, the greatest in this order stands for it.
-_BOOKING_ORDER = (
+BOOKING_ORDER = (
     "appt_date",
     "appt_time",
     "activity_name",
@@ -72,7 +72,7 @@ def eligible_encounters(
         )
     )
     on_calendar = with_calendar(appointment, dim_date, "appt_date")
-    booked = last_per_key(on_calendar, ["csn"], _BOOKING_ORDER)
+    booked = last_per_key(on_calendar, ["csn"], BOOKING_ORDER)
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
     dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)
     wait = whole_number("days_to_appt")
