@@ -105,9 +105,15 @@ class Words:
         parts = (eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN
         return np.add.reduceat(scramble(parts), np.flatnonzero(step == 0))
 
-    def spaced_hashes(self, gap: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes with ``gap`` before, between and after the texts, and each text's start."""
+    def numbers(self) -> np.ndarray:
+        """A number from 0 for each word, which is the same exactly for equal words."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = string_array(edges, self.data).take(np.arange(0, len(edges) - 1, 2))
+        return words.dictionary_encode().indices.to_numpy()
+
+    def spaced(self, values: np.ndarray, gap: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' values with ``gap`` before, between and after the texts, and each text's start."""
         places = np.repeat(self.offsets, len(gap))
-        filler = np.tile(np.array(gap, np.uint64), len(self.offsets))
+        filler = np.tile(np.array(gap, values.dtype), len(self.offsets))
         starts = self.offsets[:-1] + len(gap) * np.arange(1, len(self.offsets))
-        return np.insert(self.hashes(), places, filler), starts
+        return np.insert(values, places, filler), starts

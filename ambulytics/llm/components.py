@@ -22,7 +22,10 @@ def label_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataF
     """
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     dealt = links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(n_tasks)).alias("task"))
-    stars = materialize(map_groups(dealt, "task", _contract, "node long, centre long"))
+    stars = map_groups(dealt, "task", _contract, "node long, centre long")
+    if n_tasks == 1:
+        return stars.toDF("node", "component")
+    stars = materialize(stars)
     nearest = materialize(stars.groupBy("node").agg(F.min("centre").alias("centre")))
     bridges = stars.toDF("node", "a").join(nearest.toDF("node", "b"), "node")
     merged = connected_components(bridges).withColumnRenamed("node", "centre")

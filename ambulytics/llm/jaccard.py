@@ -6,12 +6,11 @@ The rest go into the pigeonhole index, and every candidate is verified on the wo
 """
 
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.llm import census, pigeonhole
@@ -19,8 +18,9 @@ from ambulytics.llm.arrays import Words, ragged, scramble, window_hashes
 from ambulytics.llm.components import label_components
 from ambulytics.llm.documents import keyed_rows, row_key, whole_text
 from ambulytics.llm.pigeonhole import LIST, Threshold
+from ambulytics.llm.verification import verified_links
 from ambulytics.llm.workers import group_count, map_groups, map_pieces, piecewise_column
-from ambulytics.operators.skew import HotKeys, skew_join
+from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
 _SHINGLES_PER_SHARD = 2_000_000
@@ -32,16 +32,18 @@ class JaccardIndex:
     """A corpus ready to be joined with itself; see ``index_documents``.
 
     ``members`` has a row for each input row. ``classes`` has one for each distinct text, with its
-    ``digest``, the ``first_id`` that represents it and its ``node`` in the index.
+    ``digest``, the ``first_id`` that represents it and its ``node`` in the index. Each probed list is
+    named after its most typical node, and ``meetings`` has that ``leader`` with every ``node`` that
+    probes the list or is in it. So any two nodes that link have a leader in common.
     """
 
     width: int
     threshold: Threshold
+    tile_bytes: int
     members: DataFrame
     classes: DataFrame
     texts: DataFrame
-    probes: DataFrame
-    postings: DataFrame
+    meetings: DataFrame
 
     def components(self) -> DataFrame:
         """Each row's ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -49,32 +51,26 @@ class JaccardIndex:
         ``group`` tells components apart even where their ids are null or equal; it is null for a
         text without words.
 
-        Each probe is first tried against the most typical text of its list only, which joins up a
-        group of near copies in a number of steps that is linear in its size. After that, all pairs
-        are tried that could still connect two components.
+        Nodes are first compared with their leaders only, which joins up a group of near copies with
+        work linear in its size. Those left outside a leader's component are then compared with all.
         """
-        hot = HotKeys(self.probes, LIST)
-        typical = F.struct((1 - F.col("set.shared") / F.col("set.size")).alias("own"), "set")
-        leaders = self.postings.groupBy(LIST).agg(F.min(typical)["set"].alias("other"))
-        tried = _distinct_pairs(hot.join(self.probes, leaders), self.threshold)
-        links = _verified(tried, self.texts, self.width, self.threshold)
-        so_far = label_components(links)
-
-        untried = self._across(so_far, hot).join(tried, ["a", "b"], "left_anti")
-        more = _verified(materialize(untried), self.texts, self.width, self.threshold)
+        node, leader = F.col("node"), F.col("leader")
+        led = self.meetings.withColumns({"cluster": leader, "seeks": node == leader})
+        so_far = label_components(self._verified(led))
+        more = self._verified(materialize(self._with_outsiders(so_far)))
         labels = label_components(so_far.toDF("a", "b").union(more.select("a", "b")))
 
-        groups = materialize(
+        linked = self.classes.join(labels, "node")
+        firsts = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
+        groups = (
             self.classes.where(F.col("n_shingles") > 0)
-            .join(labels, "node", "left")
-            .select("digest", "first_id", F.coalesce("component", "node").alias("group"))
+            .join(skew_join(labels, firsts, ["component"]), "node", "left")
+            .select("digest", "least_id", "first_id", F.coalesce("component", node).alias("group"))
         )
-        firsts = materialize(groups.groupBy("group").agg(F.min("first_id").alias("component_id")))
-        labelled = materialize(skew_join(groups, firsts, ["group"]).drop("first_id"))
-        return skew_join(self.members, labelled, ["digest"], "left").select(
+        return skew_join(self.members, groups, ["digest"], "left").select(
             "doc_id",
             "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("least_id", "first_id", "doc_id").alias("component_id"),
             "group",
             "key",
         )
@@ -84,48 +80,43 @@ class JaccardIndex:
 
         Unlike ``components``, this grows with the square of a group of near copies.
         """
-        others = self.postings.withColumnRenamed("set", "other")
-        pairs = _distinct_pairs(skew_join(self.probes, others, LIST), self.threshold)
+        everyone = self.meetings.withColumns({"cluster": F.col("leader"), "seeks": F.lit(True)})
         ids = self.classes.select("node", "first_id")
         return (
-            _verified(pairs, self.texts, self.width, self.threshold)
+            self._verified(everyone, spanning=False)
+            .where(F.col("a") < F.col("b"))
+            .distinct()
             .join(ids.toDF("a", "id_a"), "a")
             .join(ids.toDF("b", "id_b"), "b")
             .withColumn("ids", F.array_sort(F.array("id_a", "id_b")))
             .select(F.col("ids")[0].alias("first_id"), F.col("ids")[1].alias("other_id"), "jaccard")
         )
 
-    def _across(self, labels: DataFrame, hot: HotKeys) -> DataFrame:
-        """The candidates whose sets lie in different components.
-
-        A probe meets its list's components first, and the members only of those that are not its own.
-        """
-
-        def labelled(entries: DataFrame, name: str) -> DataFrame:
-            found = entries.withColumn("node", F.col("set.node")).join(labels, "node", "left")
-            return found.select(*LIST, "set", F.coalesce("component", "node").alias(name))
-
-        postings = materialize(labelled(self.postings, "part").withColumnRenamed("set", "other"))
-        parts = postings.groupBy(*LIST, "part").agg(
-            F.min("other.size").alias("least_size"), F.max("other.shared").alias("most_shared")
-        )
-        size = F.col("set.size")
-        may_link = self.threshold.is_met(
-            F.least("set.shared", "most_shared"), size + F.greatest(size, "least_size")
-        )
-        reached = hot.join(labelled(self.probes, "own"), parts).where(
-            (F.col("own") != F.col("part")) & may_link
+    def _verified(self, clusters: DataFrame, spanning: bool = True) -> DataFrame:
+        settings = self.width, self.threshold, self.tile_bytes
+        return verified_links(clusters, self.texts, *settings, spanning)
+
+    def _with_outsiders(self, labels: DataFrame) -> DataFrame:
+        """By the leaders' components, the meetings of those leaders that have a node outside."""
+        of_leaders = skew_join(self.meetings, labels.toDF("leader", "cluster"), ["leader"], "left")
+        met = materialize(
+            of_leaders.join(labels, "node", "left")
+            .withColumn("cluster", F.coalesce("cluster", "leader"))
+            .withColumn("seeks", F.coalesce("component", "node") != F.col("cluster"))
         )
-        met = reached.join(postings, [*LIST, "part"]).where(size <= F.col("other.size"))
-        return _distinct_pairs(met, self.threshold)
+        unsettled = met.where("seeks").select("leader").distinct()
+        return skew_join(met, unsettled, ["leader"]).drop("leader", "component").distinct()
 
 
-def index_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> JaccardIndex:
+def index_documents(
+    docs: DataFrame, width: int = 5, percent: int = 80, tile_bytes: int = 2 * 1024**2
+) -> JaccardIndex:
     """Index documents for links at which their shingles overlap by ``percent`` or more.
 
     A text's set holds its distinct runs of ``width`` words, with A-Z in lower case. A shorter text
     is one shingle, and a text without words has none and links with nothing, not even its copies.
     Links depend on the texts alone: a row without an id takes part, and a shared id links nothing.
+    ``tile_bytes`` sets how much text one task verifies at a time, and does not change the result.
     """
     threshold = Threshold(percent)
     text = whole_text()
@@ -157,10 +148,8 @@ def index_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Jacca
     matched = pigeonhole.matched_signatures(
         map_pieces(texts.select("text", "shared", "node"), sign, pigeonhole.SIGNATURES)
     )
-    sets = texts.select("node", F.struct("node", "size", "shared").alias("set"))
-    probes = _probes(matched, sets)
-    postings = _probed_postings(matched, sets, probes, threshold)
-    return JaccardIndex(width, threshold, members, classes, texts, probes, postings)
+    meetings = _meetings(matched, texts, threshold)
+    return JaccardIndex(width, threshold, tile_bytes, members, classes, texts, meetings)
 
 
 @materialized
@@ -181,7 +170,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, end to end, and how many each text has."""
     words = Words.of(texts, lower=True)
-    hashes, starts = words.spaced_hashes([0] * (width - 1))
+    hashes, starts = words.spaced(words.hashes(), [0] * (width - 1))
     text, place = ragged(np.maximum(words.counts - width + 1, words.counts > 0))
     shingles = window_hashes(hashes, width)[starts[text] + place]
     distinct = ~pd.Series(shingles + scramble(np.arange(len(texts)))[text]).duplicated().to_numpy()
@@ -222,66 +211,32 @@ def _texts_of(hashed: DataFrame, classes: DataFrame) -> DataFrame:
     """Fetch each class's text by id, so that its copies do not meet in one task."""
     rows = hashed.select(F.struct("doc_id", "text_hash").alias("row"), "text")
     wanted = classes.withColumn("row", F.struct(F.col("first_id").alias("doc_id"), "text_hash"))
-    return rows.join(wanted, "row").dropDuplicates(["row"]).select("node", "size", "shared", "text")
-
-
-@materialized
-def _probes(matched: DataFrame, sets: DataFrame) -> DataFrame:
-    return pigeonhole.probes(matched).join(sets, "node").drop("node")
-
-
-@materialized
-def _probed_postings(
-    matched: DataFrame, sets: DataFrame, probes: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """The postings that could link with the smallest set that probes their list."""
-    smallest = probes.groupBy(LIST).agg(F.min("set.size").alias("smallest"))
     return (
-        skew_join(pigeonhole.postings(matched), smallest, LIST)
-        .join(sets, "node")
-        .where(threshold.is_met(F.col("set.shared"), F.col("set.size") + F.col("smallest")))
-        .select(*LIST, "set")
+        rows.join(wanted, "row")
+        .dropDuplicates(["row"])
+        .select("node", "size", "shared", F.octet_length("text").alias("n_bytes"), "text")
     )
 
 
 @materialized
-def _distinct_pairs(met: DataFrame, threshold: Threshold) -> DataFrame:
-    """The nodes ``a`` < ``b`` of each ``set`` and ``other`` whose bounds allow a link."""
-    node, other = F.col("set.node"), F.col("other.node")
-    sizes = F.col("set.size") + F.col("other.size")
+def _meetings(matched: DataFrame, texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each probed list's probes, and its postings that could link with the smallest of them."""
+    probing, node, size, shared = map(F.col, ("probing", "node", "size", "shared"))
+    entries = materialize(
+        pigeonhole.probes(matched)
+        .withColumn("probing", F.lit(True))
+        .union(pigeonhole.postings(matched).withColumn("probing", F.lit(False)))
+        .join(texts.drop("text"), "node")
+    )
+    # The hash breaks ties alike in all lists, so that the same texts keep finding the same leader.
+    typicality = shared / size + F.hash(node) / 2**52
+    lists = entries.groupBy(LIST).agg(
+        F.min(F.when(probing, size)).alias("smallest"), F.max_by(node, typicality).alias("leader")
+    )
+    may_link = threshold.is_met(shared, size + F.col("smallest"))
     return (
-        met.where((node != other) & threshold.is_met(F.least("set.shared", "other.shared"), sizes))
-        .select(F.least(node, other).alias("a"), F.greatest(node, other).alias("b"))
+        skew_join(entries, lists.dropna(), LIST)
+        .where(probing | may_link | (node == F.col("leader")))
+        .select("leader", node, "n_bytes")
         .distinct()
     )
-
-
-@materialized
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """The pairs that link, with their ``jaccard``."""
-    text_of = texts.select("node", F.col("text").cast("binary"))
-    with_first = skew_join(pairs, text_of.toDF("a", "first"), ["a"])
-    with_both = HotKeys(pairs, ["b"]).join(with_first, text_of.toDF("b", "second"))
-    jaccard = piecewise_column(
-        pairs.sparkSession,
-        partial(_jaccard_if_linked, width=width, threshold=threshold),
-        "double",
-        first=F.col("first"),
-        second=F.col("second"),
-    )
-    # Stored before the filter, which Spark would otherwise serve by a second evaluation.
-    return materialize(with_both.select("a", "b", jaccard.alias("jaccard"))).dropna()
-
-
-def _jaccard_if_linked(piece: pa.RecordBatch, width: int, threshold: Threshold) -> pa.Array:
-    @lru_cache(maxsize=4)
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[start:] for start in range(width)))) or {tuple(words)}
-
-    def jaccard(first: bytes, second: bytes) -> float | None:
-        one, other = shingles(first), shingles(second)
-        overlap, sizes = len(one & other), len(one) + len(other)
-        return overlap / (sizes - overlap) if threshold.is_met(overlap, sizes) else None
-
-    return pa.array(map(jaccard, *piece.to_pydict().values()), pa.float64())

@@ -60,7 +60,7 @@ class Grams:
 
     def __init__(self, texts: pa.Array, order: int):
         words = Words.of(texts)
-        hashes, self._starts = words.spaced_hashes([_END] + [_START] * (order - 1))
+        hashes, self._starts = words.spaced(words.hashes(), [_END] + [_START] * (order - 1))
         self.n_tokens = words.counts + 1
         self._of_length = [np.full(len(hashes) + 1, _EMPTY_GRAM)]
         self._of_length += [window_hashes(hashes, n).view(np.int64) for n in range(1, order + 1)]
