@@ -56,6 +56,11 @@ def string_array(offsets: np.ndarray, data: np.ndarray) -> pa.StringArray:
     )
 
 
+def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The values cut into lists at the offsets, each packed into bytes."""
+    return string_array(offsets * values.itemsize, values.view(np.uint8)).view(pa.binary())
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``string_array``: offsets, and the bytes of all texts end to end."""
     texts = texts.cast(pa.large_binary())

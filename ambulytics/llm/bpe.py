@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.llm.arrays import list_array, offsets_of, string_array, utf8_bytes
+from ambulytics.llm.arrays import binary_array, list_array, offsets_of, utf8_bytes
 from ambulytics.llm.documents import whole_text
 from ambulytics.llm.tokenizer import (
     Memo,
@@ -103,7 +103,7 @@ class Codec:
             self._token_bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
         )
         offsets = bounds[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = string_array(offsets, data).view(pa.binary()).to_pylist()
+        texts = binary_array(offsets, data).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -111,8 +111,7 @@ class Codec:
         tokens, word = self.trie.longest_matches(words)
         lefts = np.flatnonzero(word[1:] == word[:-1])
         failed = word[lefts[~self.pairs.compatible(tokens[lefts], tokens[lefts + 1])]]
-        offsets = word.searchsorted(np.arange(len(words) + 1)) * tokens.itemsize
-        encoded = string_array(offsets, tokens).view(pa.binary()).to_pylist()
+        encoded = binary_array(word.searchsorted(np.arange(len(words) + 1)), tokens).to_pylist()
         for index in np.unique(failed).tolist():
             symbols = [self._vocabulary.ids[symbol] for symbol in words[index]]
             merge_symbols(symbols, self._vocabulary.merges)

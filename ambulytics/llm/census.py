@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ambulytics.llm.arrays import scramble, string_array, utf8_bytes
+from ambulytics.llm.arrays import binary_array, scramble, utf8_bytes
 
 PACKS = "shard int, records binary"
 
@@ -18,8 +18,8 @@ _KNOWN_SHARED = np.uint32(1)
 
 
 def record_type(**payload: type) -> np.dtype:
-    """The layout of a record: a ``key``, the ``owner`` that holds it, and further fields."""
-    return np.dtype([("key", np.uint32), ("owner", np.int64), *payload.items()])
+    """The layout of a record: a ``key``, and the fields that say where it was found."""
+    return np.dtype([("key", np.uint32), *payload.items()])
 
 
 def pack(
@@ -40,23 +40,18 @@ def pack(
     records["key"] = keys.astype(np.uint32) & ~_KNOWN_SHARED | repeated
     records["key"][surplus] = _KNOWN_SHARED
     route = keys >> 32
-    route[surplus] = scramble(fields["owner"][surplus] + surplus) >> 32
+    route[surplus] = scramble(surplus + len(keys)) >> 32
     shard = (route.astype(np.uint32) % n_shards).astype(np.min_scalar_type(n_shards))
 
     order = np.argsort(shard, kind="stable")
     shard = shard[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-    offsets = np.append(firsts, len(keys)) * layout.itemsize
-    packed = string_array(offsets, records.take(order).view(np.uint8)).view(pa.binary())
+    packed = binary_array(np.append(firsts, len(keys)), records.take(order))
     return pa.record_batch({"shard": shard[firsts], "records": packed})
 
 
 def unpack(shard: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's records, and for each whether its key may be held by another owner too."""
+    """A shard's records, and for each whether its key may occur in another place too."""
     records = utf8_bytes(shard["records"].combine_chunks())[1].view(layout)
-    codes, keys = pd.factorize(records["key"])
-    any_owner = np.empty(len(keys), np.int64)
-    any_owner[codes] = records["owner"]
-    shared = (keys & _KNOWN_SHARED).astype(bool)
-    shared[codes[records["owner"] != any_owner[codes]]] = True
-    return records, shared[codes]
+    keys = records["key"] | _KNOWN_SHARED
+    return records, pd.Series(keys).duplicated(keep=False).to_numpy() | (keys == records["key"])

@@ -6,15 +6,17 @@ The rest go into the pigeonhole index, and every candidate is verified on the wo
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambulytics.llm import census, pigeonhole
-from ambulytics.llm.arrays import Words, ragged, scramble, window_hashes
+from ambulytics.llm.arrays import Words, binary_array, offsets_of, ragged, scramble, window_hashes
 from ambulytics.llm.components import label_components
 from ambulytics.llm.documents import keyed_rows, row_key, whole_text
 from ambulytics.llm.pigeonhole import LIST, Threshold
@@ -24,7 +26,7 @@ from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
 _SHINGLES_PER_SHARD = 2_000_000
-_SHINGLE = census.record_type()
+_SHINGLE = census.record_type(text=np.uint16)
 
 
 @dataclass(frozen=True)
@@ -179,33 +181,51 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 @materialized
 def _linkable(hashed: DataFrame, classes: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """The classes that may have a partner, with at most ``shared`` shingles that occur elsewhere."""
+    """The classes that may have a partner, with at most ``shared`` shingles that occur elsewhere.
+
+    A record names its text by a number within its piece, and goes back to that piece to be counted.
+    A count can only fall short, as it does for a text with copies, and that loses no link.
+    """
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     n_shards = group_count(hashed.sparkSession, total, _SHINGLES_PER_SHARD)
-
-    def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
-        owners, firsts = np.unique(piece["text_hash"].to_numpy(), return_index=True)
-        shingles, sizes = shingle_hashes(piece["text"].take(firsts), width)
-        return census.pack(shingles, _SHINGLE, n_shards, owner=np.repeat(owners, sizes))
-
-    def count_own(shard: pa.Table) -> pa.Table:
-        records, shared = census.unpack(shard, _SHINGLE)
-        own = records["owner"][~shared & ~pd.Series(records["key"]).duplicated().to_numpy()]
-        return pa.table(list(np.unique(own, return_counts=True)), ["text_hash", "own"])
-
-    packs = map_pieces(hashed.select("text", "text_hash"), pack, census.PACKS)
-    counts = map_groups(packs, "shard", count_own, "text_hash long, own long")
-    # Two texts with one hash would be charged with each other's shingles.
-    is_sure = F.count("*").over(Window.partitionBy("text_hash")) == 1
+    schema = f"{census.PACKS}, piece long, texts binary"
+    pack = partial(_pack_shingles, width=width, n_shards=n_shards)
+    own = map_groups(map_pieces(hashed.drop("doc_id"), pack, schema), "shard", _keep_own, schema)
+    counts = map_groups(own, "piece", _count_own, "text_hash long, own long")
     size, shared = F.col("n_shingles"), F.col("shared")
     return (
-        classes.join(counts.groupBy("text_hash").agg(F.sum("own").alias("own")), "text_hash", "left")
-        .withColumn("shared", size - F.coalesce(F.when(is_sure, F.col("own")), F.lit(0)))
+        classes.join(counts.groupBy("text_hash").agg(F.min("own").alias("own")), "text_hash", "left")
+        .withColumn("shared", size - F.zeroifnull("own"))
         .where((size > 0) & threshold.is_met(shared, size + shared))
         .select("first_id", "text_hash", "node", size.alias("size"), "shared")
     )
 
 
+def _pack_shingles(piece: pa.RecordBatch, width: int, n_shards: int) -> pa.RecordBatch:
+    """A piece's packs. The first also carries the hashes of its ``texts``, which name the piece."""
+    hashes, firsts = np.unique(piece["text_hash"].to_numpy(), return_index=True)
+    shingles, sizes = shingle_hashes(piece["text"].take(firsts), width)
+    packs = census.pack(shingles, _SHINGLE, n_shards, text=np.repeat(np.arange(len(sizes)), sizes))
+    name = np.full(packs.num_rows, scramble(hashes).sum()).view(np.int64)
+    texts = [None if row else hashes.tobytes() for row in range(packs.num_rows)]
+    return packs.append_column("piece", name).append_column("texts", pa.array(texts, pa.binary()))
+
+
+def _keep_own(shard: pa.Table) -> pa.Table:
+    """Reduce each pack to the text numbers of its records whose shingle occurs nowhere else."""
+    records, shared = census.unpack(shard, _SHINGLE)
+    ends = offsets_of(pc.binary_length(shard["records"]).to_numpy()) // _SHINGLE.itemsize
+    own = binary_array(offsets_of(~shared)[ends], records["text"][~shared])
+    return shard.set_column(1, "records", own)
+
+
+def _count_own(piece: pa.Table) -> pa.Table:
+    hashes = np.frombuffer(pc.first(piece["texts"]).as_py() or b"", np.int64)
+    own = np.frombuffer(b"".join(piece["records"].to_pylist()), _SHINGLE["text"])
+    counts = np.bincount(own, minlength=len(hashes))[: len(hashes)]
+    return pa.table({"text_hash": hashes, "own": counts})
+
+
 @materialized
 def _texts_of(hashed: DataFrame, classes: DataFrame) -> DataFrame:
     """Fetch each class's text by id, so that its copies do not meet in one task."""

@@ -9,7 +9,6 @@ backing off. An n-gram's ``weight`` is its gain plus its backoff as a context, s
 probability is a sum over its n-grams that any shard of the model can contribute to by itself.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial, reduce
 

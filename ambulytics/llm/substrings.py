@@ -39,7 +39,7 @@ from ambulytics.sources.scratch import materialize, materialized
 _ANCHOR_WORDS = 5
 _TEXT_BYTES_PER_SHARD = 32 * 1024**2
 
-_ANCHOR = census.record_type(version=np.int32, position=np.int32)
+_ANCHOR = census.record_type(doc_id=np.int64, version=np.int32, position=np.int32)
 _REPEATS = "doc_id long, version int, start int, end int, first_doc_id long"
 
 
@@ -124,13 +124,12 @@ def _shared_anchors(texts: DataFrame, window: int, anchor_words: int) -> DataFra
 
     def pack(piece: pa.RecordBatch) -> pa.RecordBatch:
         text, position, keys = _anchors(Words.of(piece["text"]), window, anchor_words)
-        owner, version = piece["doc_id"].to_numpy()[text], piece["version"].to_numpy()[text]
-        return census.pack(keys, _ANCHOR, n_shards, owner=owner, version=version, position=position)
+        owner = {name: piece[name].to_numpy()[text] for name in ("doc_id", "version")}
+        return census.pack(keys, _ANCHOR, n_shards, **owner, position=position)
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         records, shared = census.unpack(shard, _ANCHOR)
-        columns = [records[field][shared] for field in ("owner", "version", "position")]
-        return pa.table(columns, ["doc_id", "version", "position"])
+        return pa.table({name: records[name][shared] for name in _ANCHOR.names[1:]})
 
     packs = map_pieces(texts.select("text", "doc_id", "version"), pack, census.PACKS)
     return (

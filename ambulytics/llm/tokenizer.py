@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ambulytics.llm.arrays import is_space, string_array, utf8_bytes
+from ambulytics.llm.arrays import binary_array, is_space, utf8_bytes
 from ambulytics.sources.filesystem import read_bytes
 
 # Each pair of ids that may merge, with the merge's rank and the id it gives.
@@ -107,7 +107,7 @@ def distinct_chunks(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarra
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts[~maybe_space]] = is_cut[bounds] = True
     offsets = np.flatnonzero(is_cut)
-    chunks = string_array(offsets, data).view(pa.binary()).dictionary_encode()
+    chunks = binary_array(offsets, data).dictionary_encode()
     return chunks.dictionary.to_pylist(), chunks.indices.to_numpy(), offsets.searchsorted(bounds)
 
 

@@ -22,6 +22,7 @@ from ambulytics.sources.filesystem import write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
 PIECE_BYTES = 2 * 1024**2
+MAX_PIECE_ROWS = 2**15
 
 _shipping = Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -76,7 +77,8 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``PIECE_BYTES`` in the first column, a text or a list."""
     first = batch.column(0)
     sizes = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
-    piece = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // PIECE_BYTES
+    weights = np.maximum(sizes.fill_null(0).to_numpy(), PIECE_BYTES // MAX_PIECE_ROWS)
+    piece = np.cumsum(weights, dtype=np.int64) // PIECE_BYTES
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
