@@ -6,6 +6,7 @@ proposed for many words at once, all their pairs are tested with array operation
 with a failing pair are merged step by step. Nothing is shuffled.
 """
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,13 +17,7 @@ from pyspark.sql import functions as F
 
 from ambulytics.llm.arrays import binary_array, list_array, offsets_of, utf8_bytes
 from ambulytics.llm.documents import whole_text
-from ambulytics.llm.tokenizer import (
-    Memo,
-    Vocabulary,
-    broadcast_tokenizer,
-    distinct_chunks,
-    merge_symbols,
-)
+from ambulytics.llm.tokenizer import GONE, Memo, Vocabulary, broadcast_tokenizer, distinct_chunks
 from ambulytics.llm.workers import piecewise_column
 
 # The bytes that byte-level vocabularies write as themselves. The others are numbered from U+0100.
@@ -76,7 +71,7 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 class Codec:
-    """Encodes and decodes many texts at once, working on each distinct word only once."""
+    """Encodes and decodes many texts at once, working on frequent words only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         if vocabulary.word_end:
@@ -113,9 +108,9 @@ class Codec:
         failed = word[lefts[~self.pairs.compatible(tokens[lefts], tokens[lefts + 1])]]
         encoded = binary_array(word.searchsorted(np.arange(len(words) + 1)), tokens).to_pylist()
         for index in np.unique(failed).tolist():
-            symbols = [self._vocabulary.ids[symbol] for symbol in words[index]]
-            merge_symbols(symbols, self._vocabulary.merges)
-            encoded[index] = _packed([symbol for symbol in symbols if symbol is not None])
+            symbols = list(map(self._vocabulary.ids.__getitem__, words[index]))
+            self._vocabulary.merges.apply(symbols)
+            encoded[index] = _packed([symbol for symbol in symbols if symbol != GONE])
         return encoded
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
@@ -163,8 +158,8 @@ class PairTest:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        lefts, rights = np.array(list(vocabulary.merges), np.int64).reshape(-1, 2).T
-        ranks, merged = np.array(list(vocabulary.merges.values()), np.int64).reshape(-1, 2).T
+        lefts, rights, merged = vocabulary.merges.table.T
+        ranks = np.arange(len(merged))
         self._size = max(vocabulary.ids.values()) + 1
         self._pairs = pd.Index(lefts * self._size + rights)
         self._rank = np.append(ranks, _NEVER)
@@ -203,7 +198,7 @@ class PairTest:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
+    return array("i", ids).tobytes()
 
 
 def _token_bytes(vocabulary: Vocabulary) -> pa.BinaryArray:

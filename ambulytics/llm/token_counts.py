@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 
 from ambulytics.llm.arrays import offsets_of
 from ambulytics.llm.documents import whole_text
-from ambulytics.llm.tokenizer import (
-    Memo,
-    Vocabulary,
-    broadcast_tokenizer,
-    distinct_chunks,
-    merge_symbols,
-)
+from ambulytics.llm.tokenizer import Memo, Vocabulary, broadcast_tokenizer, distinct_chunks
 from ambulytics.llm.workers import piecewise_column
 
 
@@ -34,12 +28,11 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 class TokenCounter:
-    """Counts the tokens of many texts at once, merging each distinct word only once."""
+    """Counts the tokens of many texts at once, merging frequent words only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._of_chunks = Memo(self._count_chunks)
-        self._of_words = Memo(lambda words: list(map(self._count_word, words)))
+        self._of_chunks = Memo(lambda chunks: list(map(self._count_chunk, chunks)))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -47,15 +40,15 @@ class TokenCounter:
         counts = np.array(self._of_chunks(chunks), np.int64)
         return np.diff(offsets_of(counts[indexes])[offsets])
 
-    def _count_chunks(self, chunks: list[bytes]) -> list[int]:
-        split = list(map(self._vocabulary.words, chunks))
-        counts = iter(self._of_words([w for words in split for w in words if isinstance(w, str)]))
-        return [sum(next(counts) if isinstance(w, str) else 1 for w in words) for words in split]
+    def _count_chunk(self, chunk: bytes) -> int:
+        return sum(map(self._count_word, self._vocabulary.words(chunk)))
 
-    def _count_word(self, word: str) -> int:
+    def _count_word(self, word: str | int) -> int:
+        if isinstance(word, int):
+            return 1
         ids = self._vocabulary.ids
-        symbols = [ids[symbol] for symbol in (*word[:-1], word[-1] + self._vocabulary.word_end)]
-        return len(symbols) - merge_symbols(symbols, self._vocabulary.merges)
+        symbols = [*map(ids.__getitem__, word[:-1]), ids[word[-1] + self._vocabulary.word_end]]
+        return len(symbols) - self._vocabulary.merges.apply(symbols)
 
 
 @lru_cache(maxsize=1)

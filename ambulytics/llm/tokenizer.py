@@ -7,9 +7,9 @@ splits text here, so that words are the ones it would form; all merging is done
 import json
 import os
 import re
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from ambulytics.llm.arrays import binary_array, is_space, utf8_bytes
 from ambulytics.sources.filesystem import read_bytes
 
-# Each pair of ids that may merge, with the merge's rank and the id it gives.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+# What a merge leaves in the place of its right symbol.
+GONE = -1
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _BEFORE_WIDE_SPACE_END = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
@@ -45,6 +45,49 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(definition)
 
 
+class Merges:
+    """The merges in order of rank; ``table`` has the ids of each one's left, right and result."""
+
+    def __init__(self, table: Sequence[Sequence[int]]):
+        self.table = np.array(table, np.int64).reshape(-1, 3)
+        self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(table)}
+        self._results = self.table[:, 2].tolist()
+
+    def apply(self, symbols: list[int]) -> int:
+        """Merge the adjacent pair of lowest rank, leftmost first, until none is left; count the merges.
+
+        The symbols form a linked list in which a merge leaves its result on the left. Pairs wait in a
+        heap, as rank and place in one number, and are skipped if they no longer exist. So n symbols
+        cost n log n.
+        """
+        rank_of, results = self._ranks.get, self._results
+        # This stands both after the last symbol and, as index -1, before the first.
+        symbols.append(GONE)
+        following, preceding = list(range(1, len(symbols))), list(range(-1, len(symbols)))
+        ranks = [rank_of(left << 32 | right) for left, right in pairwise(symbols)]
+        heap = [rank << 32 | left for left, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
+        count = 0
+        while heap:
+            entry = heappop(heap)
+            rank, left = entry >> 32, entry & 0xFFFFFFFF
+            if ranks[left] != rank:
+                continue
+            count += 1
+            before, right = preceding[left], following[left]
+            after = following[left] = following[right]
+            merged = symbols[left] = results[rank]
+            preceding[after], symbols[right], ranks[right] = left, GONE, None
+            ranks[left] = rank = rank_of(merged << 32 | symbols[after])
+            if rank is not None:
+                heappush(heap, rank << 32 | left)
+            ranks[before] = rank = rank_of(symbols[before] << 32 | merged)
+            if rank is not None:
+                heappush(heap, rank << 32 | before)
+        symbols.pop()
+        return count
+
+
 class Vocabulary:
     """The content of a tokenizer file."""
 
@@ -54,11 +97,8 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.word_end: str = model.get("end_of_word_suffix") or ""
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges: Merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.merges = Merges([[self.ids[part] for part in (*pair, "".join(pair))] for pair in pairs])
         longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         emptied = {"added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
@@ -78,26 +118,28 @@ class Vocabulary:
 
 
 class Memo:
-    """Remembers, up to a number of keys, what a function of many keys gave for each of them."""
-
-    def __init__(self, compute: Callable[[list], Sequence], max_keys: int = 400_000):
-        self._compute, self._max_keys, self._known = compute, max_keys, {}
-
-    def __call__(self, keys: Sequence[Hashable]) -> list:
-        known = self._known
-        if len(known) > self._max_keys:
-            known.clear()
-        missing = list({key: None for key in keys if key not in known})
-        known.update(zip(missing, self._compute(missing)))
-        values = [known[key] for key in keys]
-        for key in missing:
-            if len(key) > _LONGEST_REMEMBERED:
-                del known[key]
+    """Remembers what a function of many distinct chunks gave for each of them.
+
+    When it is full it forgets the later half. Chunks that came early are mostly the frequent ones.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], Sequence], max_chunks: int = 600_000):
+        self._compute, self._max_chunks, self._known = compute, max_chunks, {}
+
+    def __call__(self, chunks: Sequence[bytes]) -> list:
+        if len(self._known) > self._max_chunks:
+            self._known = dict(islice(self._known.items(), self._max_chunks // 2))
+        values = list(map(self._known.get, chunks))
+        missing = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(missing, self._compute([chunks[place] for place in missing])):
+            values[place] = value
+            if len(chunks[place]) <= _LONGEST_REMEMBERED:
+                self._known[chunks[place]] = value
         return values
 
 
 def distinct_chunks(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Cut texts wherever white space begins, which no word spans.
+    """Cut texts where no word can go on: before white space, and between a-z and a stop or comma.
 
     Returns the distinct chunks, every chunk's index among them, and where each text's chunks start.
     """
@@ -106,40 +148,13 @@ def distinct_chunks(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarra
     maybe_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE_END)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[cuts[~maybe_space]] = is_cut[bounds] = True
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
     offsets = np.flatnonzero(is_cut)
     chunks = binary_array(offsets, data).dictionary_encode()
     return chunks.dictionary.to_pylist(), chunks.indices.to_numpy(), offsets.searchsorted(bounds)
 
 
-def merge_symbols(symbols: list[int | None], merges: Merges) -> int:
-    """Merge the adjacent pair of lowest rank, leftmost first, until none is left; count the merges.
-
-    The symbols form a linked list in which a merge leaves its result on the left and None on the
-    right. Pairs wait in a heap and are skipped if they no longer exist, so n symbols cost n log n.
-    """
-    heap = [(*merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapify(heap)
-    # This stands both after the last symbol and, as index -1, before the first.
-    symbols.append(None)
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
-    count = 0
-    while heap:
-        rank, merged, left = heappop(heap)
-        right = following[left]
-        if merges.get((symbols[left], symbols[right])) != (rank, merged):
-            continue
-        count += 1
-        before, after = preceding[left], following[right]
-        symbols[left], symbols[right] = merged, None
-        following[left], preceding[after] = after, left
-        if found := merges.get((symbols[before], merged)):
-            heappush(heap, (*found, before))
-        if found := merges.get((merged, symbols[after])):
-            heappush(heap, (*found, left))
-    symbols.pop()
-    return count
-
-
 def _check_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
@@ -149,6 +164,6 @@ def _check_supported(settings: dict) -> None:
     used += ["add_prefix_space"] if last_step["add_prefix_space"] else []
     for token in settings["added_tokens"]:
         used += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if token[option]]
-        used += ["white space in an added token"] if re.search(r"\s", token["content"]) else []
+        used += ["an added token of several words"] if re.search(r"\s|[a-z][.,]", token["content"]) else []
     if used:
         raise ValueError(f"the tokenizer uses what is not supported: {', '.join(sorted(set(used)))}")

@@ -20,11 +20,11 @@ from ambulytics.llm.queries import (
     token_count_report,
 )
 from ambulytics.llm.token_counts import TokenCounter
-from ambulytics.llm.tokenizer import Memo, Vocabulary, merge_symbols, tokenizer_path
+from ambulytics.llm.tokenizer import GONE, Memo, Merges, Vocabulary, tokenizer_path
 from tests.compare import assert_rows, physical_plan
 from tests.llm.made_up import digest
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 ᠎   　'sé́Σ1.", "'re", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0 ᠎   　'sé́Σ1.,", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1)
 
 
@@ -93,18 +93,16 @@ def test_the_pair_test_agrees_with_merging_the_pair(codec):
 
     def survives(left: str, right: str) -> bool:
         symbols = [known.ids[symbol] for symbol in left + right]
-        merge_symbols(symbols, known.merges)
-        return [symbol for symbol in symbols if symbol is not None] == [known.ids[left], known.ids[right]]
+        known.merges.apply(symbols)
+        return [symbol for symbol in symbols if symbol != GONE] == [known.ids[left], known.ids[right]]
 
     lefts, rights = np.array([[known.ids[token] for token in pair] for pair in pairs]).T
     assert codec.pairs.compatible(lefts, rights).tolist() == [survives(*pair) for pair in pairs]
 
 
 def test_only_words_with_a_failing_pair_are_merged(codec, encoder, monkeypatch):
-    merged = []
-    monkeypatch.setattr(
-        "ambulytics.llm.bpe.merge_symbols", lambda *given: merged.append(merge_symbols(*given))
-    )
+    merged, apply = [], Merges.apply
+    monkeypatch.setattr(Merges, "apply", lambda *given: merged.append(apply(*given)))
     texts = ["tokenization", "the", "thereabouts", "kalominesu", "understandingly", "bananarama"]
     tokens, word = codec.trie.longest_matches(texts)
     exact = library_ids(encoder, texts)
@@ -115,8 +113,8 @@ def test_only_words_with_a_failing_pair_are_merged(codec, encoder, monkeypatch):
 
 def test_merges_go_by_rank_and_then_from_the_left():
     symbols = [1, 1, 1, 2, 1, 1, 1]
-    assert merge_symbols(symbols, {(1, 2): (0, 3), (1, 1): (1, 4), (4, 3): (2, 5)}) == 4
-    assert symbols == [5, None, None, None, 4, None, 1]
+    assert Merges([(1, 2, 3), (1, 1, 4), (4, 3, 5)]).apply(symbols) == 4
+    assert symbols == [5, GONE, GONE, GONE, 4, GONE, 1]
 
 
 def test_decoding_stored_ids_gives_the_texts_back(odd_docs):
@@ -143,6 +141,6 @@ def test_an_unsupported_tokenizer_is_refused_before_any_job(odd_docs, tmp_path):
 
 def test_a_memo_forgets_instead_of_growing():
     asked = []
-    memo = Memo(lambda keys: asked.extend(keys) or list(map(len, keys)), max_keys=2)
-    assert memo(["a", "bb", "a"]) + memo(["bb", "ccc"]) + memo(["a"]) == [1, 2, 1, 2, 3, 1]
-    assert asked == ["a", "bb", "ccc", "a"]
+    memo = Memo(lambda chunks: asked.extend(chunks) or list(map(len, chunks)), max_chunks=2)
+    assert memo([b"a", b"bb"]) + memo([b"bb", b"ccc"]) + memo([b"a", b"bb"]) == [1, 2, 2, 3, 1, 2]
+    assert asked == [b"a", b"bb", b"ccc", b"bb"]
