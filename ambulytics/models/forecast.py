@@ -14,6 +14,8 @@ from ambulytics.sources.warehouse import read_table
 
 # A month's weight in the trend halves with every this many months of age.
 _HALF_LIFE_MONTHS = 12
+# Seasons change more slowly, and each month of the year is seen only once in twelve.
+_SEASON_HALF_LIFE_MONTHS = 36
 # Added to the spread of the months, which flattens the slope of a short history.
 _SLOPE_DAMPING = 60.0
 # Seasonal factors are blended with this many visits that show no season.
@@ -95,7 +97,8 @@ def _trend() -> Column:
 
 
 def _seasonal_factor(keys: list[Column | str]) -> Column:
-    seen, expected = _past_total(F.col("visits"), keys), _past_total(F.col("expected"), keys)
+    weight = F.pow(2.0, F.col("offset") / _SEASON_HALF_LIFE_MONTHS)
+    seen, expected = (_past_total(weight * F.col(name), keys) for name in ("visits", "expected"))
     return (seen + _SEASON_PRIOR_VISITS) / (expected + _SEASON_PRIOR_VISITS)
 
 

@@ -57,11 +57,12 @@ def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
 
 
 def _weight(weights: dict[str, list[float]], count: int) -> Column:
-    """The evidence for a pair. A stranger has a name as often as records do, and typos count against."""
-    levels = {field: F.get(F.lit(weights[field]), level) for field, level in _agreement().items()}
-    rarity = F.log(count / F.greatest("a.namesakes", "b.namesakes"))
-    typos = sum(levels[part] - weights[part][SAME] for part in ("surname", "given_name"))
-    return rarity + F.least(typos, F.lit(0.0)) + levels["birth_date"]
+    """The evidence for a pair, corrected by how many more others bear its name than bear a usual one."""
+    agreement = sum(F.get(F.lit(weights[field]), level) for field, level in _agreement().items())
+    usual = count / math.exp(weights["surname"][SAME] + weights["given_name"][SAME])
+    in_pair = F.when(F.col("a.name") == F.col("b.name"), 2).otherwise(1)
+    others = F.greatest("a.namesakes", "b.namesakes") - in_pair
+    return agreement - F.log((others + 1) / (usual + 1))
 
 
 def _records(patient: DataFrame, links: DataFrame) -> DataFrame:
@@ -185,10 +186,14 @@ def _field_weights(merged: DataFrame, strangers: DataFrame) -> dict[str, list[fl
         return pairs.withColumns(agreement).agg(*smoothed).first().asDict()
 
     matched, chance = shares(merged), shares(strangers)
-    return {
+    weights = {
         field: [math.log(matched[field][n] / chance[field][n]) for n in LEVELS]
         for field in agreement
     }
+    # A placeholder makes exact agreement common among strangers, but a slip is never better evidence.
+    for levels in weights.values():
+        levels[CLOSE] = min(levels[CLOSE], levels[SAME])
+    return weights
 
 
 def run_duplicate_patient_linkage(spark: SparkSession, warehouse: str) -> DataFrame:
