@@ -123,8 +123,8 @@ def index_documents(
     threshold = Threshold(percent)
     text = whole_text()
 
-    def count(piece: pa.RecordBatch) -> pa.Array:
-        return pa.array(shingle_hashes(piece["text"], width)[1])
+    def count(piece: pa.RecordBatch) -> np.ndarray:
+        return shingle_hashes(piece["text"], width)[1]
 
     members = materialize(
         docs.select(
@@ -190,7 +190,8 @@ def _linkable(hashed: DataFrame, classes: DataFrame, width: int, threshold: Thre
     n_shards = group_count(hashed.sparkSession, total, _SHINGLES_PER_SHARD)
     schema = f"{census.PACKS}, piece long, texts binary"
     pack = partial(_pack_shingles, width=width, n_shards=n_shards)
-    own = map_groups(map_pieces(hashed.drop("doc_id"), pack, schema), "shard", _keep_own, schema)
+    placed = hashed.select("text", "text_hash", F.monotonically_increasing_id().alias("place"))
+    own = map_groups(map_pieces(placed, pack, schema), "shard", _keep_own, schema)
     counts = map_groups(own, "piece", _count_own, "text_hash long, own long")
     size, shared = F.col("n_shingles"), F.col("shared")
     return (
@@ -202,11 +203,16 @@ def _linkable(hashed: DataFrame, classes: DataFrame, width: int, threshold: Thre
 
 
 def _pack_shingles(piece: pa.RecordBatch, width: int, n_shards: int) -> pa.RecordBatch:
-    """A piece's packs. The first also carries the hashes of its ``texts``, which name the piece."""
+    """A piece's packs, of which the first also carries the hashes of its ``texts``.
+
+    A piece is named after its place and its texts, so a retried task that cuts other pieces cannot
+    mix up their counts.
+    """
     hashes, firsts = np.unique(piece["text_hash"].to_numpy(), return_index=True)
     shingles, sizes = shingle_hashes(piece["text"].take(firsts), width)
     packs = census.pack(shingles, _SHINGLE, n_shards, text=np.repeat(np.arange(len(sizes)), sizes))
-    name = np.full(packs.num_rows, scramble(hashes).sum()).view(np.int64)
+    identity = np.append(hashes, piece["place"][0].as_py())
+    name = np.full(packs.num_rows, scramble(identity).sum()).view(np.int64)
     texts = [None if row else hashes.tobytes() for row in range(packs.num_rows)]
     return packs.append_column("piece", name).append_column("texts", pa.array(texts, pa.binary()))
 

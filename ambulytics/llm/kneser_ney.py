@@ -94,9 +94,7 @@ def _weights(texts: DataFrame, order: int) -> DataFrame:
         grams = _with_probabilities(_discounted(texts, length, order), shorter)
         gain = F.log(F.col("probability") / F.col("backed_off"))
         parts.append(grams.select("gram", gain.alias("nats"), "occurrences"))
-        parts.append(
-            grams.groupBy("context").agg(F.log(F.min("backoff")), F.sum("occurrences"))
-        )
+        parts.append(grams.groupBy("context").agg(F.log(F.min("backoff")), F.sum("occurrences")))
         shorter = grams.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
     return (
         reduce(DataFrame.union, parts)

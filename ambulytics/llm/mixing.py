@@ -31,7 +31,7 @@ from ambulytics.llm.ordering import with_offsets
 from ambulytics.operators.skew import skew_join, spread
 from ambulytics.sources.scratch import materialize
 
-_SWAP_ROUNDS = 32
+_SWAP_TURNS = 32
 _TICKETS_PER_ROW = 10_000
 
 
@@ -163,7 +163,7 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def permuted(index: Column, count: Column, seed: Column) -> Column:
     """Where a pseudorandom permutation of 0 to ``count`` - 1 sends ``index``; no table is needed.
 
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway. Each round pairs up all indexes,
+    This is the swap-or-not shuffle of Hoang, Morris and Rogaway. Each turn pairs up all indexes,
     and a coin that both partners see decides whether they change places.
     """
 
@@ -173,7 +173,7 @@ def permuted(index: Column, count: Column, seed: Column) -> Column:
             heads = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
             return F.when(heads, partner).otherwise(place)
 
-        turns = F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS))
+        turns = F.sequence(F.lit(1), F.lit(_SWAP_TURNS))
         return F.aggregate(turns, index.cast("long"), swap_or_not)
 
     return once(F.xxhash64(seed), shuffle)

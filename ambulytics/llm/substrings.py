@@ -37,6 +37,7 @@ from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
 _ANCHOR_WORDS = 5
+_SAMPLED_PER_SUBTREE = 500
 _TEXT_BYTES_PER_SHARD = 32 * 1024**2
 
 _ANCHOR = census.record_type(doc_id=np.int64, version=np.int32, position=np.int32)
@@ -50,7 +51,7 @@ def find_repeats(docs: DataFrame, window: int = 13, max_suffixes: int = 100_000)
     A passage is the words from ``start`` up to ``end``, counted from 0, and ``first_doc_id`` is the
     smallest id it repeats. Repeats within a document, or between rows of one id, do not count, and
     rows without an id take no part. ``version`` tells apart different texts under one id. No subtree
-    gets more than ``max_suffixes`` leaves, which bounds memory and does not change the result.
+    gets much more than ``max_suffixes`` leaves, which bounds memory and does not change the result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -172,19 +173,26 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, window: int, reach: int) ->
 
 
 def _with_prefixes(suffixes: DataFrame, anchor_words: int, max_suffixes: int) -> DataFrame:
-    """Add a hash of the shortest ``prefix`` that few enough suffixes share, if not ``crowded``."""
-    routed = suffixes.withColumns({"prefix": F.lit(0).cast("long"), "crowded": F.lit(True)})
-    for length in range(1, anchor_words + 1):
-        longer = F.xxhash64(F.substring_index("after", " ", length))
+    """Add a hash of the shortest ``prefix`` that few enough suffixes share, if not ``crowded``.
+
+    Like the bounds of a range partitioning, the prefixes are planned on a sample. All suffixes are
+    then routed by them.
+    """
+    lengths = range(1, anchor_words + 1)
+    prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
+    one_in = max(1, max_suffixes // _SAMPLED_PER_SUBTREE)
+    crowded = materialize(
+        suffixes.where(F.xxhash64("doc_id", "position") % one_in == 0)
+        .select(F.explode(F.array(*prefixes)).alias("prefix"))
+        .groupBy("prefix")
+        .agg((F.count("*") * one_in > max_suffixes).alias("crowded"))
+        .where("crowded")
+    )
+    routed = suffixes.withColumns({"prefix": F.lit(None), "crowded": F.lit(True)})
+    for longer in prefixes:
         routed = routed.withColumn("prefix", F.when(F.col("crowded"), longer).otherwise(F.col("prefix")))
-        sizes = routed.where("crowded").groupBy("prefix").count()
-        crowded = materialize(
-            sizes.where(F.col("count") > max_suffixes).select("prefix", F.lit(True).alias("crowded"))
-        )
-        routed = routed.drop("crowded").join(crowded, "prefix", "left").fillna({"crowded": False})
-        if crowded.isEmpty():
-            break
-    return routed
+        routed = routed.drop("crowded").join(crowded, "prefix", "left")
+    return routed.fillna({"crowded": False})
 
 
 def _at_full_depth(suffixes: DataFrame, window: int, reach: int) -> DataFrame:

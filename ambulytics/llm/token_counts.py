@@ -20,8 +20,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
-    def count(piece: pa.RecordBatch) -> pa.Array:
-        return pa.array(_counter(definition.value).count(piece["text"]))
+    def count(piece: pa.RecordBatch) -> np.ndarray:
+        return _counter(definition.value).count(piece["text"])
 
     counts = piecewise_column(docs.sparkSession, count, "long", text=whole_text())
     return docs.withColumn("n_tokens", counts)

@@ -49,8 +49,8 @@ def _tiles(clusters: DataFrame, tile_bytes: int) -> DataFrame:
     """Lay each cluster out as a grid: a seeker ``seeks`` along one row, and a node fills one column."""
     sought = F.sum(F.when(F.col("seeks"), F.col("n_bytes")))
     grids = clusters.groupBy("cluster").agg(
-        F.ceil(sought / tile_bytes).alias("rows"),
-        F.ceil(F.sum("n_bytes") / tile_bytes).alias("columns"),
+        F.least(F.ceil(sought / tile_bytes), F.count_if("seeks")).alias("rows"),
+        F.least(F.ceil(F.sum("n_bytes") / tile_bytes), F.count("*")).alias("columns"),
     )
 
     def tile(row: Column, column: Column) -> Column:
@@ -63,7 +63,7 @@ def _tiles(clusters: DataFrame, tile_bytes: int) -> DataFrame:
     in_row = F.when(F.col("seeks"), F.transform(every("columns"), lambda each: tile(row, each)))
     in_column = F.transform(every("rows"), lambda each: tile(each, column))
     return (
-        skew_join(clusters, grids.dropna(), ["cluster"])
+        skew_join(clusters, grids.where(F.col("rows") > 0), ["cluster"])
         .withColumn("in_row", in_row.otherwise(F.array()))
         .select("*", F.posexplode(F.array_union("in_row", in_column)).alias("place", "tile"))
         .select("tile", "node", "n_bytes", (F.col("place") < F.size("in_row")).alias("seeks"))
