@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ambulytics.operators.graphs import page_rank, trace_roots
+from ambulytics.operators.skew import HOT_ROWS_SETTING
 from ambulytics.plans.catalog import find_jobs
+from ambulytics.plans.nightly import implied_counts, refresh_appointments
 from ambulytics.plans.views import query_reports
+from ambulytics.sources.scratch import materialize
 from tests.compare import physical_plan
+from tests.made_up import calendar, frame, visit
 from tests.work import measured_work
 
 
@@ -80,3 +86,37 @@ def test_wide_rows_make_no_method_too_large_for_the_jvm_to_compile(
     configure("spark.sql.adaptive.enabled", False)
     code = physical_plan(find_jobs()[job](spark, sample_warehouse), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+@pytest.fixture
+def unaided(configure):
+    """Leave a hot key to the job alone, without broadcasts or adaptive skew handling."""
+    configure(HOT_ROWS_SETTING, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 32)
+
+
+@pytest.mark.usefixtures("unaided")
+def test_no_task_gets_all_edges_of_a_hub(spark):
+    nodes = spark.range(30_001, numPartitions=16).toDF("node")
+    edges = nodes.where("node > 0").selectExpr("0L AS source", "node AS target", "1 AS weight")
+    with measured_work(spark) as work:
+        page_rank(nodes, edges)
+        trace_roots(edges.selectExpr("target AS node", "source AS parent"))
+    assert 0 < work.most_shuffled_to_one_task < 15_000
+
+
+@pytest.mark.usefixtures("unaided")
+def test_no_task_gets_all_landed_rows_of_an_encounter_or_provider(spark):
+    same = {"csn": "1", "department_name": "North", "visit_prov_id": "100"}
+    appointment = frame(spark, "appointment", [visit("2024-01-05", **same)])
+    appt_time = F.expr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id % 300))")
+    landing = spark.range(30_000, numPartitions=16).select(
+        appt_time.alias("appt_time"), *[F.lit(value).alias(name) for name, value in same.items()]
+    )
+    landing = landing.unionByName(frame(spark, "appointment_raw"), allowMissingColumns=True)
+    dim_date = frame(spark, "dim_date", calendar("2024-01-01", "2024-12-31"))
+    with measured_work(spark) as work:
+        materialize(refresh_appointments(appointment, landing, dim_date, implied_counts(appointment)))
+    assert work.rows_written == 30_000 and 0 < work.most_shuffled_to_one_task < 15_000

@@ -13,6 +13,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_shuffled_to_one_task: int = 0
 
 
 @contextmanager
@@ -27,6 +28,15 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        if stage.shuffleReadRecords() > work.most_shuffled_to_one_task:
+            work.most_shuffled_to_one_task = max(work.most_shuffled_to_one_task, _most_read(spark, stage))
+
+
+def _most_read(spark: SparkSession, stage: JavaObject) -> int:
+    maximum = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    maximum[0] = 1.0
+    tasks = spark._jsc.sc().statusStore().taskSummary(stage.stageId(), stage.attemptId(), maximum)
+    return int(tasks.get().shuffleReadMetrics().readRecords().head())
 
 
 def _stages(spark: SparkSession) -> Iterator[JavaObject]:
