@@ -77,13 +77,11 @@ def _store(df: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with ExitStack() as restore:
+        if spark.conf.get(_FREE_SHUFFLES_SETTING) != "true":
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+            restore.callback(spark.conf.unset, _FREE_SHUFFLES_SETTING)
         yield
-    finally:
-        if earlier != "true":
-            spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
 
 
 def _shared_folder(spark: SparkSession) -> str:
