@@ -94,6 +94,11 @@ class JaccardIndex:
             .select(F.col("ids")[0].alias("first_id"), F.col("ids")[1].alias("other_id"), "jaccard")
         )
 
+    def membership(self) -> DataFrame:
+        """Each row's ``doc_id`` with the ``first_id`` that stands for its text in ``links``."""
+        firsts = self.classes.select("digest", "first_id")
+        return skew_join(self.members, firsts, ["digest"]).select("doc_id", "first_id")
+
     def _verified(self, clusters: DataFrame, spanning: bool = True) -> DataFrame:
         settings = self.width, self.threshold, self.tile_bytes
         return verified_links(clusters, self.texts, *settings, spanning)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 import ambulytics
-from ambulytics.sources.filesystem import write_bytes
+from ambulytics.sources.filesystem import locate, write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
 PIECE_BYTES = 2 * 1024**2
@@ -97,5 +97,6 @@ def ship_library(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(package.parent))
         path = f"{scratch_folder(spark, scoped=False)}/{package.name}-modules.zip"
         write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        filesystem, located = locate(spark, path)
+        spark.sparkContext.addPyFile(filesystem.makeQualified(located).toString())
         _shipped_to.add(spark.sparkContext)

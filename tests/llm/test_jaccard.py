@@ -52,10 +52,11 @@ def test_every_link_is_found_across_bands_and_at_the_threshold(spark, width, per
     }
     docs = numbered(sorted(texts))
     expected = all_links(docs, width, percent)
-    index = index_documents(frame(spark, docs), width, percent, tile_bytes)
+    index = index_documents(frame(spark, [*docs, Doc(999, docs[0].text)]), width, percent, tile_bytes)
+    assert_rows(index.membership().where("doc_id != first_id"), [(999, 0)])
     assert_rows(index.links(), expected)
     components = dict(index.components().select("doc_id", "component_id").collect())
-    assert components == least_reachable([doc.doc_id for doc in docs], expected)
+    assert components == least_reachable([doc.doc_id for doc in docs], expected) | {999: 0}
 
 
 def test_sets_one_token_apart_share_a_signature_in_every_segment():
