@@ -4,7 +4,8 @@ Each stage works on all that the one before it kept, and all but the last return
 documents. A table without rows passes through every stage and comes out empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ambulytics.llm.quality_rules import drop_low_quality
 from ambulytics.llm.queries import ENCODING_TOKENIZER, SOURCE_WEIGHTS
 from ambulytics.llm.secret_scan import find_secrets, mask_secrets
 from ambulytics.llm.tokenizer import tokenizer_path
+from ambulytics.session import build_session
 from ambulytics.sources.scratch import materialized
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -66,6 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into token ids, and write them as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
 @materialized
 def _stored_stage(docs: DataFrame, stage: Stage, sf_dir: str) -> DataFrame:
     return stage(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
