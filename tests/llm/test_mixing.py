@@ -93,6 +93,13 @@ def test_blocks_fill_the_shards_by_chance_and_epoch_by_epoch(spark):
     assert mean(per_shard) == pytest.approx(10, abs=0.3) and 2.5 < variance(per_shard) < 10
 
 
+def test_token_ids_can_be_mixed_instead_of_words(spark):
+    rows = [(1, "a", [1, 2, 3]), (2, "a", None), (3, "b", [7, 8, 9])]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, ids array<int>")
+    mix = mix_sources(docs, repeating_weights(docs, [1, 0]), Recipe(block_tokens=2), F.col("ids"))
+    assert_rows(mix.blocks().select("epoch", "tokens"), [(0, [1, 2]), (0, [3]), (1, [1, 2]), (1, [3])])
+
+
 def test_permutations_are_one_to_one_and_depend_on_the_seed(spark):
     cases = spark.createDataFrame([(1, 0), (2, 0), (97, 0), (97, 1), (256, 0)], "n long, seed int")
     n = F.col("n")

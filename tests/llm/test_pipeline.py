@@ -44,6 +44,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert decoded == Counter((row.doc_id, row.text) for row in results["source_mix"])
 
 
-def test_an_empty_corpus_comes_out_empty(spark, empty_corpus):
-    result = corpus_pipeline.run(spark, empty_corpus.folder)
+def test_an_empty_corpus_comes_out_empty(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus.folder, str(tmp_path / "ids")])
+    result = spark.read.parquet(str(tmp_path / "ids"))
     assert result.columns == ["doc_id", "lang", "source", "n_tokens", "ids"] and result.isEmpty()
