@@ -31,6 +31,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add the token ``ids`` by the tokenizer file at that path; a null or empty text has none.
 
     No begin or end token is added, but the string of a special token within a text gives its id.
+    Nothing is truncated, and every row is kept with its other columns.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 

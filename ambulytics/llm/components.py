@@ -18,7 +18,8 @@ def label_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataF
     """Each ``node`` of the links ``(a, b)`` with the least node of its ``component``.
 
     The links are dealt out regardless of their nodes, and each task contracts its share to stars.
-    Only the centres that one node got from different tasks are left for the distributed algorithm.
+    Only the centres that one node got from different tasks are left for the distributed algorithm,
+    so there is nothing left for it if the links fit in one task.
     """
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     dealt = links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(n_tasks)).alias("task"))

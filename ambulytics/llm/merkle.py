@@ -51,7 +51,7 @@ class Node(NamedTuple):
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add the root's digest as ``fingerprint``, and the paragraphs and all above as ``branches``.
 
-    A null text has the fingerprint of the empty one.
+    A null text has the fingerprint of the empty one. Every row is kept, with its other columns.
     """
     fields = "level: int, digest: binary, start: long, end: long"
     tree = piecewise_column(

@@ -139,7 +139,8 @@ def mix_sources(
 
     ``tokens`` is an array column of the documents, by default their words. Each source gives its
     target rounded to whole tokens. A source without a positive weight gives nothing, and neither
-    does a document without tokens. Repeated rows are packed, and drawn, each on its own.
+    does a document without tokens. Repeated rows are packed, and drawn, each on its own. A null
+    source is a source like any other, and an empty table gives an empty mix.
     """
     tokens = words_of() if tokens is None else tokens
     sizes = docs.select(

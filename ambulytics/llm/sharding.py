@@ -35,6 +35,9 @@ def assign_shards(
     counts are at most one apart; under ``bytes``, each shard's ``size`` is within one document of
     the mean. Rows of one cell are ordered by checksum, which puts equal texts side by side, and a
     cell that is too large for a shard continues in the next. ``point`` holds the dimensions' values.
+
+    A null text has the size and checksum of an empty one. Repeated rows get slots of their own. With
+    fewer rows than shards some shards stay empty, and with none the result is empty.
     """
     if n_shards < 1 or law not in ("rows", "bytes"):
         raise ValueError("sharding needs at least one shard and the law 'rows' or 'bytes'")

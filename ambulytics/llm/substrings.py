@@ -51,7 +51,8 @@ def find_repeats(docs: DataFrame, window: int = 13, max_suffixes: int = 100_000)
     A passage is the words from ``start`` up to ``end``, counted from 0, and ``first_doc_id`` is the
     smallest id it repeats. Repeats within a document, or between rows of one id, do not count, and
     rows without an id take no part. ``version`` tells apart different texts under one id. No subtree
-    gets much more than ``max_suffixes`` leaves, which bounds memory and does not change the result.
+    gets much more than ``max_suffixes`` leaves, which bounds memory and does not change the
+    result. A text that is null or shorter than a window has no passages.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

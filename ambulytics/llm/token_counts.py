@@ -16,7 +16,8 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens`` by the tokenizer file at that path. Nothing is shuffled.
 
     No begin or end token is counted, but the string of a special token within a text counts as
-    one. A null or empty text has 0 tokens.
+    one. A null or empty text has 0 tokens, a long one is not truncated, and every row is kept with its
+    other columns.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
