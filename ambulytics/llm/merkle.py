@@ -24,7 +24,8 @@ from ambulytics.llm.workers import piecewise_column
 SENTENCE, PARAGRAPH, SECTION = range(3)
 
 _PARAGRAPH = re.compile(r"[^\n]*\n[\r\n]*|[^\n]+")
-_SENTENCE = re.compile(r"[^.!?]*[.!?]+\s*|[^.!?]+")
+# Text that runs on without a stop is cut into leaves of 200 characters.
+_SENTENCE = re.compile(r"[^.!?]{1,200}[.!?]*\s*|[.!?]+\s*")
 _MEAN_FANOUT = 4
 
 _RANGES = "array<struct<start: long, end: long>>"

@@ -49,6 +49,7 @@ def test_comparisons_locate_edits(spark):
         (text, text.replace("Three", "3"), 2 * 22 / 54, [(10, 17)], [(10, 13)]),
         ("One. Two. End.", "Two. One. End.", 1.0, [(0, 14)], [(0, 14)]),
         (text, "Other.", 0.0, [(0, 29)], [(0, 6)]),
+        ("x" * 500, "x" * 499 + "y", 0.8, [(400, 500)], [(400, 500)]),
         (None, "", 1.0, [], []),
         ("Text.", None, 0.0, [(0, 5)], []),
     ]
