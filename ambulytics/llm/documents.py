@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ambulytics.functions.columns import ColumnLike
 
@@ -42,9 +43,14 @@ def columns_of(df: DataFrame) -> list[Column]:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A join key that is never null and that two rows share only if they are the same throughout."""
+    """A join key that is never null and that two rows share only if they are the same throughout.
+
+    It has the type it would have after being stored. Otherwise a join with a stored key would cast
+    it, and shuffle rows again that are already partitioned by it.
+    """
     cells = [column.cast("string") for column in columns_of(docs)]
-    return F.struct("doc_id", F.xxhash64(*cells, *map(F.isnull, cells)).alias("content"))
+    stored = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("content", "long")
+    return F.struct("doc_id", F.xxhash64(*cells, *map(F.isnull, cells))).cast(stored)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ _FILTER_SHIFTS = (20, 26, 32)
 _MIN_SHARDS = 16
 _TEXT_BYTES_PER_TASK = 32 * 1024**2
 
-_SUMS = "key struct<doc_id: {id_type}, content: long>, n_tokens long, weight long"
-
 
 @materialized
 def score_documents(
@@ -54,7 +52,7 @@ def score_documents(
     frequent = weights.where(is_frequent).select("gram", "weight").toArrow()
     summary = spark.sparkContext.broadcast((_WeightTable(frequent), _bloom_filter(weights)))
 
-    sums = _SUMS.format(id_type=docs.schema["doc_id"].dataType.simpleString())
+    sums = f"key {texts.schema['key'].dataType.simpleString()}, n_tokens long, weight long"
     ask = partial(_ask, order=model.order, summary=summary, n_shards=n_shards, n_copies=n_copies)
     requests = map_pieces(texts, ask, f"{sums}, task long, grams array<long>")
     first_task = F.pmod("gram", F.lit(n_shards)) * n_copies

@@ -1,4 +1,4 @@
-"""The array helpers and the census of keys."""
+"""Row keys, the array helpers and the census of keys."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +7,10 @@ from hypothesis import strategies as st
 
 from ambulytics.llm import census
 from ambulytics.llm.arrays import Words, scramble
+from ambulytics.llm.documents import keyed_rows
 from ambulytics.llm.workers import PIECE_BYTES, pieces
+from ambulytics.sources.scratch import materialize
+from tests.compare import assert_rows, physical_plan
 from tests.llm.made_up import words
 
 
@@ -21,6 +24,14 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+def test_joining_distinct_rows_to_stored_keys_shuffles_them_once(odd_docs, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = materialize(keyed_rows(odd_docs).select("key"))
+    joined = keyed_rows(odd_docs).dropDuplicates(["key"]).join(stored, "key").select("row.*")
+    assert physical_plan(joined, "simple").count("Exchange") == 2
+    assert_rows(joined, odd_docs.collect())
+
+
 def test_pieces_hold_every_row_once_and_stay_small():
     texts = ["x" * (PIECE_BYTES // 3)] * 7 + [None, "y" * 3 * PIECE_BYTES, ""]
     cut = [piece["text"].to_pylist() for piece in pieces(pa.record_batch({"text": texts}))]
@@ -37,3 +48,13 @@ def test_a_key_that_a_third_of_all_records_share_makes_no_shard_large():
     assert max(len(records) for records, _ in shards) < 1_100
     sharing = np.concatenate([records["owner"][shared] for records, shared in shards])
     assert sorted(sharing) == sorted([*range(0, 9_000, 3), 1, 8_999])
+
+
+def test_a_key_that_repeats_in_one_piece_is_shared_with_its_single_use_in_another():
+    layout = census.record_type(owner=np.int64)
+    packs = [
+        census.pack(scramble(np.array(keys)), layout, 1, owner=np.array(owners))
+        for keys, owners in (([7, 7, 8], [1, 2, 3]), ([7, 9], [4, 5]))
+    ]
+    records, shared = census.unpack(pa.Table.from_batches(packs), layout)
+    assert sorted(records["owner"][shared]) == [1, 2, 4]
