@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.llm.documents import WORD, keyed_rows, once, row_key, whole_text, words_of
+from ambulytics.llm.documents import WORD, columns_of, once, whole_text, words_of
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+REACH = 3.0
+MIN_TEXTS = 50
 
 # A sketch is exact up to this many values, and never keeps more than about three times as many.
 _SKETCH_SIZE = 8192
@@ -58,11 +60,12 @@ RULES = (
 def measure(docs: DataFrame) -> DataFrame:
     """Count, per document, what the rules look at. A text without words has zeros throughout.
 
-    ``base_failed`` marks documents that are too short to judge or largely repeat themselves.
+    ``base_failed`` marks documents that are too short to judge or largely repeat themselves. ``row``
+    holds the document itself.
     """
     text, words = whole_text(), F.col("words")
     parts = docs.select(
-        row_key(docs).alias("key"),
+        F.struct(*columns_of(docs)).alias("row"),
         "doc_id",
         "lang",
         "source",
@@ -110,7 +113,7 @@ def sketch_signals(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
 
 def fences(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_texts: int = 50
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
 ) -> DataFrame:
     """Per ``group`` of language and source, the ``fences`` that lie ``reach`` spreads out.
 
@@ -137,37 +140,42 @@ def fences(
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_texts: int = 50
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
 ) -> DataFrame:
     """Each document's measures, the ``failed_rules`` among the adaptive ones, and ``kept``.
 
     A document is kept if it passes the base rules and lies within, or on, all its group's fences.
     """
-    measures = materialize(measure(docs))
+    return _judged(materialize(measure(docs).drop("row")), rules, reach, min_texts)
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
+) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, unchanged.
+
+    They wait for the fences beside their measures, so no text is shuffled to meet its verdict.
+    """
+    return _judged(materialize(measure(docs)), rules, reach, min_texts).where("kept").select("row.*")
+
+
+def _judged(measures: DataFrame, rules: Sequence[Rule], reach: float, min_texts: int) -> DataFrame:
     sketches = materialize(sketch_signals(measures, rules))
     limits = materialize(fences(sketches, rules, reach, min_texts))
-    verdicts = [
-        F.when(
-            ~rule.signal().between(*[F.col("fences")[rule.name][end] for end in ("low", "high")]),
-            rule.name,
-        )
-        for rule in rules
-    ]
+
+    def name_if_failed(rule: Rule) -> Column:
+        fence = F.col("fences")[rule.name]
+        return F.when(~rule.signal().between(fence["low"], fence["high"]), rule.name)
+
     grouped = measures.withColumn("group", F.struct("lang", "source"))
     return (
         skew_join(grouped, limits, ["group"], "left")
-        .withColumn("failed_rules", F.array_compact(F.array(*verdicts)))
+        .withColumn("failed_rules", F.array_compact(F.array(*map(name_if_failed, rules))))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("group", "fences", "text_hash")
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, unchanged."""
-    rejected = judge_quality(docs, rules).where(~F.col("kept")).select("key").distinct()
-    return keyed_rows(docs).join(materialize(rejected), "key", "left_anti").select("row.*")
-
-
 def _count_of(pattern: str) -> Column:
     return F.regexp_count(whole_text(), F.lit(pattern)).cast("long")
 
