@@ -30,6 +30,10 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Some tests lose shuffle output on purpose, and a stage may be hit several times.
+            "spark.stage.maxConsecutiveAttempts": "50",
+            # They time that by the status tracker, which this keeps current. The web page stays off.
+            "spark.ui.liveUpdate.period": "5ms",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -61,6 +65,14 @@ def any_key_size(request: pytest.FixtureRequest, configure: Callable) -> None:
         configure(HOT_ROWS_SETTING, 2)
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession, configure: Callable) -> None:
+    """Shuffle every join, into more tasks than can run at once, as on a large table."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 5)
+
+
 @pytest.fixture(scope="session")
 def sample_warehouse() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

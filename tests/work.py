@@ -14,6 +14,7 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     most_shuffled_to_one_task: int = 0
+    retried_stages: int = 0
 
 
 @contextmanager
@@ -28,6 +29,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.rows_written += stage.outputRecords()
+        work.retried_stages += stage.attemptId() > 0
         if stage.shuffleReadRecords() > work.most_shuffled_to_one_task:
             work.most_shuffled_to_one_task = max(work.most_shuffled_to_one_task, _most_read(spark, stage))
 
