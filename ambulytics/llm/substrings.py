@@ -45,14 +45,17 @@ _REPEATS = "doc_id long, version int, start int, end int, first_doc_id long"
 
 
 @materialized
-def find_repeats(docs: DataFrame, window: int = 13, max_suffixes: int = 100_000) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, window: int = 13, max_suffixes: int = 100_000, max_broadcast: int = 1_000_000
+) -> DataFrame:
     """Each longest passage covered by windows of words that a smaller ``doc_id`` also has.
 
     A passage is the words from ``start`` up to ``end``, counted from 0, and ``first_doc_id`` is the
     smallest id it repeats. Repeats within a document, or between rows of one id, do not count, and
     rows without an id take no part. ``version`` tells apart different texts under one id. No subtree
-    gets much more than ``max_suffixes`` leaves, which bounds memory and does not change the
-    result. A text that is null or shorter than a window has no passages.
+    gets much more than ``max_suffixes`` leaves, and at most ``max_broadcast`` prefixes are sent to
+    every executor. Both bound memory, and neither changes the result. A text that is null or shorter
+    than a window has no passages.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -64,7 +67,7 @@ def find_repeats(docs: DataFrame, window: int = 13, max_suffixes: int = 100_000)
     anchor_words = min(_ANCHOR_WORDS, window)
     reach = window - anchor_words
     suffixes = _suffixes(texts, _shared_anchors(texts, window, anchor_words), window, reach)
-    routed = _with_prefixes(suffixes, anchor_words, max_suffixes)
+    routed = _with_prefixes(suffixes, anchor_words, max_suffixes, max_broadcast)
     n_groups = group_count(docs.sparkSession, 2 * suffixes.count(), max_suffixes)
     in_trees = map_groups(
         routed.where(~F.col("crowded")).select(
@@ -173,11 +176,14 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, window: int, reach: int) ->
     return texts.join(anchors, keys).select(*keys, F.inline_outer(suffixes))
 
 
-def _with_prefixes(suffixes: DataFrame, anchor_words: int, max_suffixes: int) -> DataFrame:
+def _with_prefixes(
+    suffixes: DataFrame, anchor_words: int, max_suffixes: int, max_broadcast: int
+) -> DataFrame:
     """Add a hash of the shortest ``prefix`` that few enough suffixes share, if not ``crowded``.
 
     Like the bounds of a range partitioning, the prefixes are planned on a sample. All suffixes are
-    then routed by them.
+    then routed by them. If too many prefixes are crowded to be broadcast, all grow to their full
+    length at once, which takes one salted join instead of a skewed one for each length.
     """
     lengths = range(1, anchor_words + 1)
     prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
@@ -189,10 +195,13 @@ def _with_prefixes(suffixes: DataFrame, anchor_words: int, max_suffixes: int) ->
         .agg((F.count("*") * one_in > max_suffixes).alias("crowded"))
         .where("crowded")
     )
+    if crowded.count() > max_broadcast:
+        grown = suffixes.withColumn("prefix", prefixes[-1])
+        return skew_join(grown, crowded, ["prefix"], "left").fillna({"crowded": False})
     routed = suffixes.withColumns({"prefix": F.lit(None), "crowded": F.lit(True)})
     for longer in prefixes:
         routed = routed.withColumn("prefix", F.when(F.col("crowded"), longer).otherwise(F.col("prefix")))
-        routed = routed.drop("crowded").join(crowded, "prefix", "left")
+        routed = routed.drop("crowded").join(F.broadcast(crowded), "prefix", "left")
     return routed.fillna({"crowded": False})
 
 

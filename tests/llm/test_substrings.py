@@ -9,6 +9,7 @@ from ambulytics import plain_sql
 from ambulytics.llm.queries import repeated_passage_report
 from ambulytics.llm.substrings import find_repeats, remove_repeats
 from ambulytics.llm.suffix_trees import SuffixTree
+from ambulytics.operators.skew import HOT_ROWS_SETTING
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import Doc, frame, numbered, odd_documents, words
 
@@ -28,12 +29,21 @@ def test_report_matches_plain_sql(spark, corpus):
     assert_matches_sql(report, corpus.folder, plain_sql.statement("repeated_passage_report"))
 
 
-@pytest.mark.parametrize(("window", "max_suffixes"), [(13, 100_000), (13, 25), (3, 400)])
-def test_any_partition_of_the_prefixes_finds_the_same_repeats(spark, window, max_suffixes):
+@pytest.mark.parametrize(
+    ("window", "bounds"),
+    [
+        (13, {}),
+        (13, {"max_suffixes": 25}),
+        (13, {"max_suffixes": 25, "max_broadcast": 0}),
+        (3, {"max_suffixes": 400}),
+    ],
+)
+def test_any_partition_of_the_prefixes_finds_the_same_repeats(spark, configure, window, bounds):
+    configure(HOT_ROWS_SETTING, 25)
     dice = random.Random(window)
     few_words = [" ".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(120)]
     docs = [*odd_documents(), *[Doc(5_000 + n, text) for n, text in enumerate(few_words)]]
-    repeats = find_repeats(frame(spark, docs), window, max_suffixes).collect()
+    repeats = find_repeats(frame(spark, docs), window, **bounds).collect()
     found = {(row.doc_id, place) for row in repeats for place in range(row.start, row.end)}
     assert found == covered_words(docs, window)
     assert all(row.first_doc_id < row.doc_id for row in repeats)
