@@ -21,7 +21,7 @@ from ambulytics.llm.components import label_components
 from ambulytics.llm.documents import keyed_rows, row_key, whole_text
 from ambulytics.llm.pigeonhole import LIST, Threshold
 from ambulytics.llm.verification import verified_links
-from ambulytics.llm.workers import group_count, map_groups, map_pieces, piecewise_column
+from ambulytics.llm.workers import group_count, in_small_batches, map_groups, map_pieces, piecewise_column
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
@@ -115,6 +115,7 @@ class JaccardIndex:
         return skew_join(met, unsettled, ["leader"]).drop("leader", "component").distinct()
 
 
+@in_small_batches
 def index_documents(
     docs: DataFrame, width: int = 5, percent: int = 80, tile_bytes: int = 2 * 1024**2
 ) -> JaccardIndex:

@@ -4,8 +4,11 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import wraps
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -18,16 +21,40 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 import ambulytics
+from ambulytics.llm.arrays import offsets_of
 from ambulytics.sources.filesystem import locate, write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
 PIECE_BYTES = 2 * 1024**2
 MAX_PIECE_ROWS = 2**15
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_Result = TypeVar("_Result")
+
 _shipping = Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
+def in_small_batches(step: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Decorate a function of a DataFrame so that its jobs pass Python about a piece at a time.
+
+    Spark's usual batch of ten thousand texts is tens of megabytes, and an executor holds it several
+    times over outside its heap. A batch size that the session sets itself is left alone.
+    """
+
+    @wraps(step)
+    def run(df: DataFrame, *args: object, **kwargs: object) -> _Result:
+        settings = df.sparkSession.conf
+        with ExitStack() as restore:
+            if settings.get(BATCH_BYTES_SETTING, None) is None:
+                settings.set(BATCH_BYTES_SETTING, PIECE_BYTES)
+                restore.callback(settings.unset, BATCH_BYTES_SETTING)
+            return step(df, *args, **kwargs)
+
+    return run
+
+
 def map_pieces(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -37,6 +64,7 @@ def map_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(function, pieces(batch))
+        _release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -56,6 +84,7 @@ def piecewise_column(
         for batch in batches:
             for piece in pieces(pa.RecordBatch.from_struct_array(batch)):
                 yield pa.array(function(piece), arrow_type)
+        _release_memory()
 
     return run(F.struct(*[column.alias(name) for name, column in inputs.items()]))
 
@@ -78,7 +107,7 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     first = batch.column(0)
     sizes = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
     weights = np.maximum(sizes.fill_null(0).to_numpy(), PIECE_BYTES // MAX_PIECE_ROWS)
-    piece = np.cumsum(weights, dtype=np.int64) // PIECE_BYTES
+    piece = offsets_of(weights)[:-1] // PIECE_BYTES
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
@@ -100,3 +129,9 @@ def ship_library(spark: SparkSession) -> None:
         filesystem, located = locate(spark, path)
         spark.sparkContext.addPyFile(filesystem.makeQualified(located).toString())
         _shipped_to.add(spark.sparkContext)
+
+
+def _release_memory() -> None:
+    """Hand back what a task has freed. Its worker lives on, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from ambulytics.llm import census
 from ambulytics.llm.arrays import Words, scramble
 from ambulytics.llm.documents import keyed_rows
-from ambulytics.llm.workers import PIECE_BYTES, pieces
+from ambulytics.llm.workers import BATCH_BYTES_SETTING, PIECE_BYTES, in_small_batches, pieces
 from ambulytics.sources.scratch import materialize
 from tests.compare import assert_rows, physical_plan
 from tests.llm.made_up import words
@@ -38,6 +38,19 @@ def test_pieces_hold_every_row_once_and_stay_small():
     assert sum(cut, []) == texts and max(map(len, cut)) <= 4
 
 
+def test_batches_are_small_only_within_a_step_and_unless_the_session_sizes_them(spark, configure):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch(df):
+        return max(df.mapInArrow(sizes, "n_bytes long").collect()).n_bytes
+
+    texts = spark.range(40, numPartitions=1).selectExpr(f"rpad(id, {PIECE_BYTES // 8}) AS text")
+    assert in_small_batches(largest_batch)(texts) < 2 * PIECE_BYTES < largest_batch(texts)
+    configure(BATCH_BYTES_SETTING, 3 * PIECE_BYTES)
+    assert in_small_batches(largest_batch)(texts) > 2 * PIECE_BYTES
+
+
 def test_a_key_that_a_third_of_all_records_share_makes_no_shard_large():
     layout, owners = census.record_type(owner=np.int64), np.arange(9_000)
     keys = scramble(np.where(owners % 3 == 0, 0, owners))
