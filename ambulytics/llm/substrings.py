@@ -32,7 +32,7 @@ from ambulytics.llm.arrays import (
 )
 from ambulytics.llm.documents import keyed_rows, once, rewritten_rows, whole_text, words_of
 from ambulytics.llm.suffix_trees import repeats_in_group
-from ambulytics.llm.workers import group_count, map_groups, map_pieces, piecewise_column
+from ambulytics.llm.workers import group_count, in_small_batches, map_groups, map_pieces, piecewise_column
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
@@ -44,6 +44,7 @@ _ANCHOR = census.record_type(doc_id=np.int64, version=np.int32, position=np.int3
 _REPEATS = "doc_id long, version int, start int, end int, first_doc_id long"
 
 
+@in_small_batches
 @materialized
 def find_repeats(
     docs: DataFrame, window: int = 13, max_suffixes: int = 100_000, max_broadcast: int = 1_000_000
