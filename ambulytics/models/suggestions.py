@@ -1,7 +1,7 @@
 """Which further orders to suggest while a provider fills in an order set.
 
 All orders are learned from, however rare. The tables stay sparse all the same: they hold only what
-was observed, and an encounter is scored only on the leading entries of those that concern it.
+was observed. An encounter's suggestions are those that scoring its protocol's every order would give.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from ambulytics.functions.columns import default_if_null
 from ambulytics.functions.numbers import from_log_odds, log_odds
 from ambulytics.functions.windows import partition_total
 from ambulytics.operators.ranking import top_per_key
-from ambulytics.operators.skew import skew_join
+from ambulytics.operators.skew import HotKeys, skew_join, spread
 from ambulytics.reports.order_sets import order_baskets
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table
@@ -27,6 +27,7 @@ _PRIOR_ENCOUNTERS = 20
 _LOT_ORDERS = 24
 
 _BASKET = ["group", "basket"]
+_GIVEN = ["group", "given"]
 _USER = ["group", "auth_prov_id"]
 
 
@@ -35,30 +36,16 @@ def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> Da
 
     An order's odds start at its rate in the protocol's ``past`` uses and lean towards the
     provider's own habit. Each order already chosen then shifts them by how much likelier the two
-    are together. ``score`` is the resulting chance. A protocol without a past is learned from its
-    current uses.
+    are together, if they ever were. ``score`` is the resulting chance. A protocol without a past is
+    learned from its current uses.
     """
     chosen = _placed(order_baskets(current))
     known = _placed(order_baskets(past))
     known = known.unionByName(chosen.join(known.select("group").distinct(), "group", "left_anti"))
-    rates, habits = materialize(_rates(known)), materialize(_ranked(known, _USER))
-    partners = materialize(_partners(known, rates))
+    rates = materialize(_rates(known))
+    habits, partners = materialize(_habits(known, rates)), materialize(_partners(known, rates))
 
-    # At most ``size`` entries of a list are chosen already, so its first ``count`` others are met.
-    baskets = chosen.where("is_first").select(*_BASKET, "auth_prov_id", "size")
-    given = chosen.withColumnRenamed("item", "given")
-    leading = F.col("size") + count
-    shortlisted = (
-        _leading(given, partners, ["group", "given"], F.lit(_LOT_ORDERS + count))
-        .unionByName(_leading(baskets, rates, ["group"], leading), allowMissingColumns=True)
-        .unionByName(_leading(baskets, habits, _USER, leading), allowMissingColumns=True)
-        .unionByName(chosen.withColumn("is_chosen", F.lit(True)), allowMissingColumns=True)
-    )
-    candidates = materialize(
-        shortlisted.groupBy(*baskets.columns, "item")
-        .agg(F.sum("shift").alias("shifts"), F.count("is_chosen").alias("chosen"))
-        .where(F.col("chosen") == 0)
-    )
+    candidates = materialize(_candidates(chosen, rates, habits, partners, count))
     uses = habits.select(*_USER, "uses").distinct()
     for table, keys in ((rates, ["group", "item"]), (habits, [*_USER, "item"])):
         candidates = skew_join(candidates, table.drop("rank", "uses"), keys, "left")
@@ -100,22 +87,62 @@ def _placed(orders: DataFrame) -> DataFrame:
     return materialize(placed.withColumn("is_first", F.col("item") == F.col("first")).drop("first"))
 
 
-def _ranked(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and item, in how many of the key's ``uses`` it was ``placed``, and its ``rank``."""
+def _candidates(
+    chosen: DataFrame, rates: DataFrame, habits: DataFrame, partners: DataFrame, count: int
+) -> DataFrame:
+    """Each basket's unchosen items that can be among its ``count`` best, with their summed ``shifts``."""
+    baskets = chosen.where("is_first").select(*_BASKET, "auth_prov_id", "size")
+    given = chosen.withColumnRenamed("item", "given")
+    shifted = materialize(
+        HotKeys(given, _GIVEN)
+        .join(spread(given), partners)
+        .groupBy(*baskets.columns, "item")
+        .agg(F.sum("shift").alias("shifts"))
+    )
+    # An item without shifts trails every item ahead of it in the provider's habits or, if it is not
+    # among them, in the rates, except those that are chosen or ``lowered``. So it cannot be among
+    # the best unless it lies within ``count`` places more than there are of those.
+    askers = materialize(
+        baskets.unionByName(shifted, allowMissingColumns=True)
+        .groupBy(baskets.columns)
+        .agg(F.count_if(F.col("shifts") < 0).alias("lowered"))
+    )
+    leading = F.col("size") + F.col("lowered") + count
+    return (
+        shifted.unionByName(_leading(askers, rates, ["group"], leading), allowMissingColumns=True)
+        .unionByName(_leading(askers, habits, _USER, leading), allowMissingColumns=True)
+        .unionByName(chosen.withColumn("is_chosen", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*baskets.columns, "item")
+        .agg(F.sum("shifts").alias("shifts"), F.count("is_chosen").alias("chosen"))
+        .where(F.col("chosen") == 0)
+    )
+
+
+def _counted(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and item, in how many of the key's ``uses`` it was ``placed``."""
     return (
         placed.groupBy(*keys, "item")
         .agg(F.count("*").alias("placed"), F.count_if("is_first").alias("uses"))
-        .withColumns({"uses": partition_total("uses", keys), "rank": _rank(keys, "placed")})
+        .withColumn("uses", partition_total("uses", keys))
     )
 
 
-def _rank(keys: Sequence[str], by: str) -> Column:
+def _rank(keys: Sequence[str], by: Column) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), "item"))
 
 
 def _rates(placed: DataFrame) -> DataFrame:
     rate = F.col("placed") / (F.col("uses") + 1)
-    return _ranked(placed, ["group"]).withColumn("rate", rate).withColumnRenamed("placed", "baskets")
+    rates = _counted(placed, ["group"]).withColumns({"rate": rate, "rank": _rank(["group"], rate)})
+    return rates.withColumnRenamed("placed", "baskets")
+
+
+def _habits(placed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each provider's items, with their ``rank`` by the chance that they have before any shift."""
+    counts = materialize(_counted(placed, _USER))
+    rated = skew_join(counts, rates.select("group", "item", "rate"), ["group", "item"])
+    habit = _blend(F.col("placed"), F.col("uses"), F.col("rate"))
+    return rated.withColumn("rank", _rank(_USER, habit)).drop("rate")
 
 
 def _partners(placed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -130,11 +157,10 @@ def _partners(placed: DataFrame, rates: DataFrame) -> DataFrame:
         .count()
     )
     of_given = rates.select("group", F.col("item").alias("given"), "baskets")
-    pairs = skew_join(pairs, of_given, ["group", "given"])
+    pairs = skew_join(pairs, of_given, _GIVEN)
     pairs = skew_join(pairs, rates.select("group", "item", "rate"), ["group", "item"])
     shift = log_odds(_blend(F.col("count"), F.col("baskets"), F.col("rate"))) - log_odds("rate")
-    rank = _rank(["group", "given"], "count")
-    return pairs.select("group", "given", "item", shift.alias("shift"), rank.alias("rank"))
+    return pairs.select("group", "given", "item", shift.alias("shift"))
 
 
 def _leading(askers: DataFrame, ranked: DataFrame, keys: Sequence[str], count: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models beat a simple baseline on held-out rows, do not peek, and survive odd input."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -244,6 +245,51 @@ def test_a_provider_s_rare_habit_survives_any_number_of_other_uses(orders, other
     assert best.order_description == "y" and best.score > 0.9
 
 
+def scores_of_all_orders(past, provider, chosen):
+    """Every unchosen order and its score, best first, from the model's formula alone."""
+    baskets = [set(items) for _, items in past]
+    own = [set(items) for by, items in past if provider and by == provider]
+
+    def blended_log_odds(item, among, rate):
+        chance = (sum(item in basket for basket in among) + 20 * rate) / (len(among) + 20)
+        return math.log(chance / (1 - chance))
+
+    scores = {}
+    for item in set().union(*baskets) - set(chosen):
+        rate = sum(item in basket for basket in baskets) / (len(baskets) + 1)
+        evidence = blended_log_odds(item, own, rate)
+        for given in chosen:
+            holders = [basket for basket in baskets if given in basket]
+            if any(item in basket for basket in holders):
+                shift = blended_log_odds(item, holders, rate) - math.log(rate / (1 - rate))
+                evidence += shift / math.sqrt(len(chosen))
+        scores[item] = 1 / (1 + math.exp(-evidence))
+    return dict(sorted(scores.items(), key=lambda entry: -entry[1]))
+
+
+def assert_best_of_all_orders(orders, past, current):
+    found = order_suggestions(orders(past), orders(current)).orderBy("suggestion_rank").collect()
+    for n, basket in enumerate(current):
+        scores = scores_of_all_orders(past, *basket)
+        suggested = {row.order_description: row.score for row in found if row.pat_enc_csn_id == str(n)}
+        assert list(suggested.values()) == pytest.approx(list(scores.values())[:3])
+        assert suggested == pytest.approx({item: scores[item] for item in suggested})
+
+
+def test_a_rare_partner_is_suggested_from_behind_thirty_common_ones(orders):
+    common = [[f"common {n}" for n in range(start, 30, 5)] for start in range(5)]
+    past = [("1", items) for items in common * 400]
+    past += [("1", [x, *common[n % 5], *["y"] * (n < 6)]) for x in ("x1", "x2") for n in range(40)]
+    assert next(iter(scores_of_all_orders(past, None, ["x1", "x2"]))) == "y"
+    assert_best_of_all_orders(orders, past, [(None, ["x1", "x2"]), ("1", ["x1"]), ("1", common[0])])
+
+
+def test_suggestions_reach_past_lowered_orders_and_equal_habits(orders):
+    past = [("1", "abcde")] * 60 + [("1", "f")] * 30 + [("1", "x")] * 60 + [("1", "xabcde")]
+    past += [("2", "ghijkz"), *[("1", "z")] * 55]
+    assert_best_of_all_orders(orders, past, [(None, "x"), ("1", "x"), ("2", "?")])
+
+
 def test_undated_orders_and_new_protocols_are_used(spark):
     placed = [("1", "a", CUTOFF), ("1", "b", None), ("2", "a", CUTOFF), ("3", "c", None)]
     rows = [
