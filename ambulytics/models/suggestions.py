@@ -22,8 +22,8 @@ from ambulytics.sources.warehouse import read_table
 
 # A rate is blended with this many encounters at the protocol's own rate.
 _PRIOR_ENCOUNTERS = 20
-# A standing encounter gathers the orders of many visits. They are paired within random lots of about
-# this many, so every order counts while the pairs stay in proportion to the orders.
+# A standing encounter gathers the orders of many visits. They are packed in lots of about this many,
+# and each order meets every lot, so that many tasks share the pairs. No count depends on it.
 _LOT_ORDERS = 24
 
 _BASKET = ["group", "basket"]
@@ -43,7 +43,8 @@ def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> Da
     known = _placed(order_baskets(past))
     known = known.unionByName(chosen.join(known.select("group").distinct(), "group", "left_anti"))
     rates = materialize(_rates(known))
-    habits, partners = materialize(_habits(known, rates)), materialize(_partners(known, rates))
+    habits = materialize(_habits(known, rates))
+    partners = materialize(_partners(_pair_counts(known, chosen), rates))
 
     candidates = materialize(_candidates(chosen, rates, habits, partners, count))
     uses = habits.select(*_USER, "uses").distinct()
@@ -145,17 +146,25 @@ def _habits(placed: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.withColumn("rank", _rank(_USER, habit)).drop("rate")
 
 
-def _partners(placed: DataFrame, rates: DataFrame) -> DataFrame:
-    """For each order ``given``, the items seen with it and the ``shift`` it gives their odds."""
-    lot = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col("size") / _LOT_ORDERS))
-    pairs = materialize(
-        placed.groupBy(*_BASKET, lot)
-        .agg(F.collect_list("item").alias("items"))
-        .select("group", "items", F.explode("items").alias("given"))
-        .select("group", "given", F.explode(F.array_remove("items", F.col("given"))).alias("item"))
-        .groupBy("group", "given", "item")
+def _pair_counts(placed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each order ``given`` that is chosen anywhere, the ``count`` of its baskets with each item."""
+    n_lots = F.ceil(F.col("size") / _LOT_ORDERS)
+    lot = F.pmod(F.xxhash64("basket", "item"), n_lots).alias("lot")
+    lots = materialize(placed.groupBy(*_BASKET, lot).agg(F.collect_list("item").alias("items")))
+    needed = chosen.select("group", "item").distinct()
+    given = materialize(skew_join(placed, needed, needed.columns, "left_semi"))
+    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1)).alias("lot")
+    visits = spread(given).select(*_BASKET, F.col("item").alias("given"), every_lot)
+    return materialize(
+        skew_join(visits, lots, [*_BASKET, "lot"])
+        .select(*_GIVEN, F.explode(F.array_remove("items", F.col("given"))).alias("item"))
+        .groupBy(*_GIVEN, "item")
         .count()
     )
+
+
+def _partners(pairs: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each order ``given``, the items seen with it and the ``shift`` it gives their odds."""
     of_given = rates.select("group", F.col("item").alias("given"), "baskets")
     pairs = skew_join(pairs, of_given, _GIVEN)
     pairs = skew_join(pairs, rates.select("group", "item", "rate"), ["group", "item"])

@@ -290,6 +290,12 @@ def test_suggestions_reach_past_lowered_orders_and_equal_habits(orders):
     assert_best_of_all_orders(orders, past, [(None, "x"), ("1", "x"), ("2", "?")])
 
 
+def test_every_pair_of_a_large_basket_is_counted(orders, any_key_size):
+    items = [f"order {n}" for n in range(200)]
+    past = [("1", items[:25])] * 30 + [("1", "a")] * 10 + [("2", items[25:])]
+    assert_best_of_all_orders(orders, past, [(None, items[:1]), ("1", items[:24]), ("2", items[20:90])])
+
+
 def test_undated_orders_and_new_protocols_are_used(spark):
     placed = [("1", "a", CUTOFF), ("1", "b", None), ("2", "a", CUTOFF), ("3", "c", None)]
     rows = [
