@@ -6,6 +6,7 @@ counts for less the more records bear it.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def duplicate_patient_linkage(patient: DataFrame) -> DataFrame:
     """Each record's best match among unmerged records with nearly the same name and birth date.
 
     Names may differ by one typo. Dates may differ in one part or by a few days, or be missing.
-    Records that agree in both are paired with the smallest id among them, which then stands for
-    them all. So there are never more pairs than records, even if all bear one placeholder name.
+    Of equally good matches a record takes the smallest id. So there are never more pairs than
+    records, even if all bear one placeholder name.
     """
     links = materialize(merge_links(patient))
     records = materialize(_records(patient, links))
@@ -99,38 +100,43 @@ def _stranger_pairs(records: DataFrame, count: int) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Each record ``a`` with a few others ``b``, among which is one of its best matches."""
-    identity = F.struct("record.name", "record.birth_date").alias("identity")
-    leaders = materialize(records.groupBy(identity).agg(F.min("record").alias("leader")))
-    alike = skew_join(records.select(identity, "record"), leaders, ["identity"])
-
-    # A dated record seeks the keys of its date. An undated one seeks the empty key, which every
-    # record offers. Those who offer one key under one name are equally good matches, so the first
-    # two people stand for them all: at least one is not the seeker.
-    born = F.col("leader.birth_date")
-    parts = _date_keys(born)
-    anyone = F.array(F.lit(""))
-    sought = F.when(born.isNull(), anyone).otherwise(parts)
-    named = leaders.select("leader", "leader.name")
+    """Each record ``a`` with a bounded number of others ``b`` per name, among them its best match."""
+    named = records.select("record", "record.name", F.col("record.birth_date").alias("born"))
     similar = materialize(_similar_names(named.groupBy("name").count()))
-    seekers = named.withColumn("key", F.explode(sought)).toDF("a", "name_a", "key")
-    offers = named.withColumn("key", F.explode(F.concat(parts, anyone))).toDF("b", "name_b", "key")
-    by_person = Window.partitionBy("name_b", "key").orderBy("b.person")
-    offers = offers.withColumn("rank", F.dense_rank().over(by_person)).where(F.col("rank") <= 2)
-    near = skew_join(skew_join(seekers, similar, ["name_a"]), offers, ["name_b", "key"])
-    pairs = near.select("a", "b").union(alike.select("record", "leader"))
-    return pairs.where(F.col("a.person") != F.col("b.person"))
+    seekers = materialize(skew_join(named.toDF("a", "name_a", "born"), similar, ["name_a"]))
+    # Likeness of names is mutual, so only a record that seeks can be sought.
+    bearers = seekers.select("a", "name_a", "born").toDF("b", "name_b", "born")
+    leaders = materialize(_first_two_people(bearers, ["name_b", "born"]))
+
+    # Under one name, the dates that share a mask are equally good for a seeker, apart from its own,
+    # which is no worse. So are all dates for an undated seeker. A stretch holds near and far dates
+    # alike, so each of its days keeps its own leaders.
+    born, anyone, undated = F.col("born"), F.lit("anyone"), F.lit("undated")
+    alike = leaders.withColumn("key", F.explode(F.array_compact(F.array(*_masks(born), anyone))))
+    by_day = leaders.select("name_b", F.coalesce(_stretch(born), undated).alias("key"), "b")
+    offers = materialize(_first_two_people(alike, ["name_b", "key"]).unionByName(by_day))
+
+    around = [_stretch(born, shift) for shift in (-_CLOSE_DAYS, _CLOSE_DAYS)]
+    sought = F.when(born.isNull(), F.array(anyone)).otherwise(F.array(*_masks(born), *around, undated))
+    pairs = skew_join(seekers.withColumn("key", F.explode(sought)), offers, ["name_b", "key"])
+    is_near = _agreement()["birth_date"] != DIFFERENT
+    return pairs.select("a", "b").where(is_near & (F.col("a.person") != F.col("b.person")))
+
+
+def _first_two_people(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's least record ``b`` and the least of another person. One is not the seeker's own."""
+    people = offers.groupBy(*keys, "b.person").agg(F.min("b").alias("b"))
+    return top_per_key(people, keys, ["b"], 2, "rank").select(*keys, "b")
+
+
+def _masks(day: Column) -> list[Column]:
+    """Keys of which two dates share one if they differ in at most one part."""
+    return [F.date_format(day, mask) for mask in ("y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")]
 
 
-def _date_keys(day: Column) -> Column:
-    """Keys of which two dates share one if they differ in one part or by ``_CLOSE_DAYS``."""
-    masks = ("y-MM-dd", "y-MM-'?'", "y-'?'-dd", "'?'-MM-dd")
-    masked = [F.date_format(day, mask) for mask in masks]
-    stretches = [
-        F.concat(F.lit(f"{shift}:"), F.floor((F.unix_date(day) + shift) / (2 * _CLOSE_DAYS)))
-        for shift in (0, _CLOSE_DAYS)
-    ]
-    return F.array(*masked, *stretches)
+def _stretch(day: Column, shift: int = 0) -> Column:
+    """The key of the run of days around the shifted date. Two runs cover all days close to one."""
+    return F.floor((F.unix_date(day) + shift) / (2 * _CLOSE_DAYS)).cast("string")
 
 
 def _similar_names(names: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Models beat a simple baseline on held-out rows, do not peek, and survive odd input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -332,12 +334,20 @@ def test_linkage_finds_merges_that_were_hidden_from_it(spark, large_warehouse):
     assert not any(row.mrn_b in before.get(row.mrn_a, ()) for row in pairs)
 
 
-def test_linkage_pairs_a_placeholder_name_with_one_record_only(spark):
+@pytest.mark.parametrize(
+    ("undated_name", "named_pairs"),
+    [
+        ("Varnok, Teb", [("300", "301")]),
+        # Nearly all strangers here share a birth date, so a missing one outweighs a close one.
+        ("Quillon, Ysa", [("300", "302"), ("301", "302"), ("302", "303")]),
+    ],
+)
+def test_linkage_pairs_a_placeholder_name_with_one_record_only(spark, undated_name, named_pairs):
     # The names and birth dates are made up for the test.
     people = [("Unknown, Walk-in", "1900-01-01")] * 300 + [
         ("Quillon, Ysa", "1980-05-06"),
         ("QUILON, YSA", "1981-05-06"),
-        ("Quillon, Ysa", None),
+        (undated_name, None),
         ("Quillon, Ysa", "1955-11-30"),
     ]
     rows = [
@@ -346,11 +356,49 @@ def test_linkage_pairs_a_placeholder_name_with_one_record_only(spark):
     ]
     assert_rows(
         duplicate_patient_linkage(frame(spark, "patient", rows)).select("mrn_a", "mrn_b"),
-        [("000", f"{n:03d}") for n in range(1, 300)]
-        + [("300", "301"), ("300", "302")],
+        [("000", f"{n:03d}") for n in range(1, 300)] + named_pairs,
     )
 
 
+def all_near_pairs(records):
+    """Every two people's records with nearly the same name and birth date, by comparing them all."""
+
+    def forms(name):
+        return {name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)}
+
+    def is_near(one, other):
+        if one is None or other is None or abs((one - other).days) <= 14:
+            return True
+        return (one.year != other.year) + (one.month != other.month) + (one.day != other.day) == 1
+
+    pairs = [
+        (a, b)
+        for a, b in permutations([row.record for row in records.collect()], 2)
+        if a.person != b.person and forms(a.name) & forms(b.name) and is_near(a.birth_date, b.birth_date)
+    ]
+    return records.sparkSession.createDataFrame(pairs, records.selectExpr("record a", "record b").schema)
+
+
+def test_linkage_finds_the_best_matches_of_comparing_all_records(spark, monkeypatch, any_key_size):
+    # The names and birth dates are made up for the test.
+    dice = random.Random(5)
+    names = ["Quillon, Ysa", "Quilon, Ysa", "Quillon, Isa", "Varnok, Teb", "Varnok"]
+    dates = [None] * 20 + [day("1980-01-01") + timedelta(n) for n in range(0, 900, 3)]
+    people = [(dice.choice(names), dice.choice(dates), None) for _ in range(120)]
+    people += [(name, born, f"{n:03d}") for n, (name, born, _) in enumerate(people[:30])]
+    people += [(name, born, None) for name, born, _ in people[20:40]]
+    people += [("Ostrel, Miv", day(f"1981-{on}"), None) for on in ("02-12", "02-13", "01-25", "02-02")]
+    people += [("Brundle, Oz", born, None) for born in (day("1950-03-04"), day("1990-10-20"), None)]
+    rows = [
+        {"mrn": f"{n:03d}", "patient_name": name, "birth_date": born, "merged_into_mrn": into}
+        for n, (name, born, into) in enumerate(people)
+    ]
+    patient = frame(spark, "patient", rows)
+    found = duplicate_patient_linkage(patient)
+    monkeypatch.setattr("ambulytics.models.linkage._candidate_pairs", all_near_pairs)
+    assert_rows(found, duplicate_patient_linkage(patient).collect())
+
+
 def test_a_common_name_gives_few_pairs_and_low_scores(spark, sample_warehouse):
     # The name and birth dates are made up for the test.
     births = np.random.default_rng(1).integers(0, 30_000, 20_000).tolist()
