@@ -9,7 +9,7 @@ month of appointment, and a load rewrites only the months that lose a row, gain
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -106,7 +106,6 @@ class LandingZone:
 
     A load publishes the table, its log rows, changes, verdicts and bad lines as one release. The
     verdicts also say which files are done, so each is applied and logged once wherever a job stops.
-    Deliveries are looked for as far as ``look_back`` before the day of the newest that is done.
     """
 
     releases: Releases
@@ -114,7 +113,6 @@ class LandingZone:
     initial_log: DataFrame
     encoding: str = "utf-8"
     max_bad_lines: int = MAX_BAD_LINES
-    look_back: timedelta = timedelta(days=92)
 
     @classmethod
     def open(
@@ -155,14 +153,14 @@ class LandingZone:
         return self.releases.latest("quarantine")
 
     def waiting(self, drop_folder: str) -> list[Delivery]:
-        """The deliveries that have no verdict yet, oldest first."""
+        """The deliveries that have no verdict yet, under whatever day, oldest first."""
         release = self.releases.current()
+        deliveries = list_deliveries(release.spark, drop_folder)
         if not release.holds("verdicts"):
-            return list_deliveries(release.spark, drop_folder)
-        # A folder misnamed with a day to come must not hide the real ones.
-        since = min(date.fromisoformat(release.notes["newest_day"]), date.today()) - self.look_back
-        done = release.read("verdicts").where(F.col("drop_date") >= since).select(*FILE).collect()
-        return sorted(set(list_deliveries(release.spark, drop_folder, since)) - set(done))
+            return deliveries
+        listed = _listed(release.spark, deliveries).toDF(*Delivery._fields)
+        waiting = listed.join(release.read("verdicts"), listed.columns, "left_anti")
+        return sorted(map(Delivery._make, waiting.collect()))
 
     def load_folder(self, drop_folder: str) -> None:
         """Load the waiting deliveries. The others are not even opened."""
@@ -193,8 +191,6 @@ class LandingZone:
             if accepted := sum(file.accepted for file in judged):
                 self._rewrite(release, lambda rows: apply_files(rows, lines, accepted), changes)
             release.append("verdicts", verdicts.withColumns(self._sizes(release)))
-            days = [str(judged[-1].drop_date), release.notes.get("newest_day", "")]
-            release.notes["newest_day"] = max(days)
 
     def repair(self) -> None:
         """Clean the whole table once, outside a load."""

@@ -34,15 +34,10 @@ class Delivery(NamedTuple):
         return f"{self.drop_date}/{self.file_name}"
 
 
-def list_deliveries(spark: SparkSession, drop_folder: str, since: date = date.min) -> list[Delivery]:
-    """The deliveries from a day on, oldest first. Whatever is not under a day is ignored."""
+def list_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
+    """All deliveries, oldest first. Whatever is not under a day is ignored."""
     days = map(date.fromisoformat, filter(_is_day, list_names(spark, drop_folder)))
-    return [
-        Delivery(day, name)
-        for day in days
-        if day >= since
-        for name in list_names(spark, f"{drop_folder}/{day}")
-    ]
+    return [Delivery(day, name) for day in days for name in list_names(spark, f"{drop_folder}/{day}")]
 
 
 def read_deliveries(

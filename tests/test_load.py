@@ -71,6 +71,14 @@ def test_files_are_merged_cleaned_and_logged_once(zone, send):
     assert_rows(zone.changes().groupBy("action").count(), [("INSERT", 1), ("UPDATE", 3)])
 
 
+def test_a_file_restored_under_a_day_long_past_is_loaded_once(zone, send):
+    zone.load_folder(send("2025-02-11", FIRST_FILE))
+    drop_folder = send("2020-01-06", [line("4", payor_id="5", pcp_name="C")])
+    zone.load_folder(drop_folder)
+    assert_zone(zone, [*AFTER, ("4", "5", "C")], [(1, 1), (1, None)])
+    assert zone.waiting(drop_folder) == []
+
+
 def test_refused_files_change_nothing_and_are_reported(zone, send, caplog):
     send("2025-02-11", [line("2"), line("2")])
     replace(zone, max_bad_lines=0).load_folder(send("2025-02-12", [line("2"), "cut short"]))
