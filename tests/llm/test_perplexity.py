@@ -12,7 +12,7 @@ from ambulytics.llm.perplexity import score_documents
 from ambulytics.llm.quality_classifier import TrainingSample, classify_quality, trusted_ids
 from ambulytics.llm.queries import perplexity_report
 from tests.compare import assert_rows
-from tests.llm.made_up import frame, numbered, words
+from tests.llm.made_up import Doc, frame, numbered, words
 
 START, END = " start", " end"
 
@@ -93,6 +93,20 @@ def test_every_row_gets_a_verdict(spark, request, name):
     assert report.where("kept IS NULL OR (kept AND perplexity IS NULL)").isEmpty()
 
 
+def test_a_rare_language_is_judged_by_the_limit_of_the_corpus(spark):
+    # The texts and the junk are made up for the test.
+    dice = random.Random(1)
+    texts = [" ".join(dice.choices(["sun", "rain", "wind", "snow"], k=30)) for _ in range(62)]
+    junk = " ".join(f"zq{n}" for n in range(30))
+    rare = [Doc(60, texts[60], lang="xx"), Doc(61, junk, lang="xx"), Doc(62, junk, lang=None)]
+    docs = frame(spark, [*numbered(texts[:60]), *rare, Doc(63, texts[61], lang="yy")])
+    judged = classify_quality(docs, docs.where("doc_id < 30 OR doc_id = 63"), order=1)
+    assert_rows(
+        judged.where("doc_id >= 60 AND max_perplexity IS NOT NULL").select("doc_id", "kept"),
+        [(60, True), (61, False), (62, False), (63, True)],
+    )
+
+
 def test_without_trusted_text_all_documents_with_words_are_kept(spark):
     docs = frame(spark, numbered(["some words", " "]))
     judged = classify_quality(docs, docs.limit(0), order=1).select("doc_id", "perplexity", "kept")
