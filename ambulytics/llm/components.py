@@ -1,13 +1,11 @@
 """Connected components of links, most of which lie in small, dense groups."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.llm.workers import map_groups
+from ambulytics.llm.workers import group_count, map_groups
 from ambulytics.operators.graphs import connected_components
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
@@ -18,15 +16,11 @@ def label_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataF
     """Each ``node`` of the links ``(a, b)`` with the least node of its ``component``.
 
     The links are dealt out regardless of their nodes, and each task contracts its share to stars.
-    Only the centres that one node got from different tasks are left for the distributed algorithm,
-    so there is nothing left for it if the links fit in one task.
+    Only the centres that one node got from different tasks are left for the distributed algorithm.
     """
-    n_tasks = max(1, math.ceil(links.count() / links_per_task))
+    n_tasks = group_count(links.sparkSession, links.count(), links_per_task)
     dealt = links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(n_tasks)).alias("task"))
-    stars = map_groups(dealt, "task", _contract, "node long, centre long")
-    if n_tasks == 1:
-        return stars.toDF("node", "component")
-    stars = materialize(stars)
+    stars = materialize(map_groups(dealt, "task", _contract, "node long, centre long"))
     nearest = materialize(stars.groupBy("node").agg(F.min("centre").alias("centre")))
     bridges = stars.toDF("node", "a").join(nearest.toDF("node", "b"), "node")
     merged = connected_components(bridges).withColumnRenamed("node", "centre")

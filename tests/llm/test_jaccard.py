@@ -11,6 +11,7 @@ from ambulytics.llm.components import label_components
 from ambulytics.llm.jaccard import drop_near_duplicates, index_documents
 from ambulytics.llm.pigeonhole import Threshold, signatures
 from ambulytics.llm.queries import near_duplicate_report
+from ambulytics.operators.graphs import connected_components
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import Doc, edited, frame, numbered, prose, words
 
@@ -77,6 +78,19 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(result.drop("n_chars"), kept)
 
 
+def test_even_few_links_are_dealt_out_and_joined_up(spark, monkeypatch):
+    bridged = []
+
+    def join_up(bridges):
+        bridged.append(bridges.where("a != b").count())
+        return connected_components(bridges)
+
+    monkeypatch.setattr("ambulytics.llm.components.connected_components", join_up)
+    labels = label_components(spark.range(12).selectExpr("id AS a", "id + 1 AS b"))
+    assert dict(labels.collect()) == dict.fromkeys(range(13), 0)
+    assert any(bridged)
+
+
 def test_components_are_joined_up_across_tasks(spark):
     dice = random.Random(3)
     links = [(dice.randrange(300), dice.randrange(300)) for _ in range(220)]
