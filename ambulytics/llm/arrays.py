@@ -1,5 +1,6 @@
 """Array helpers for the executors: hashing, ragged lists, and the words of many texts at once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -69,6 +71,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0] : offsets[-1]]
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as an integer, as if zeros followed the last."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -84,10 +92,12 @@ class Words:
     offsets: np.ndarray  # Text i has the words from offsets[i] up to offsets[i + 1].
 
     @classmethod
-    def of(cls, texts: pa.Array, lower: bool = False) -> "Words":
-        """Split texts without nulls at ASCII white space; ``lower`` turns A-Z into a-z."""
+    def of(
+        cls, texts: pa.Array, lower: bool = False, is_gap: Callable[[np.ndarray], np.ndarray] = is_space
+    ) -> "Words":
+        """Split texts without nulls, by default at ASCII white space; ``lower`` turns A-Z into a-z."""
         bounds, data = utf8_bytes(pc.ascii_lower(texts) if lower else texts)
-        inside = ~is_space(data)
+        inside = ~is_gap(data)
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[bounds] = False
@@ -102,12 +112,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over all its bytes, eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eight_from = eight_bytes(self.data)
         word, step = ragged((self.ends - self.starts + 7) >> 3)
         at = self.starts[word] + 8 * step
         left = self.ends[word] - at
-        parts = (eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN
+        parts = (eight_from[at] & LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN
         return np.add.reduceat(scramble(parts), np.flatnonzero(step == 0))
 
     def numbers(self) -> np.ndarray:
@@ -122,3 +131,13 @@ class Words:
         filler = np.tile(np.array(gap, values.dtype), len(self.offsets))
         starts = self.offsets[:-1] + len(gap) * np.arange(1, len(self.offsets))
         return np.insert(values, places, filler), starts
+
+    def cut_out(self, dropped: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+        """The texts, which lie between ``bounds``, less the marked words and the gap after each."""
+        last_words = self.offsets[1:][self.counts > 0] - 1
+        resume = np.append(self.starts[1:], 0)[: len(self.starts)]
+        resume[last_words] = bounds[1:][self.counts > 0]
+        edges = np.column_stack([self.starts[dropped], resume[dropped]]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(self.data))
+        kept = self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        return string_array(bounds - offsets_of((resume - self.starts) * dropped)[self.offsets], kept)

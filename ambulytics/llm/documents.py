@@ -22,6 +22,16 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's benchmark items: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's vectors: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def whole_text(text: ColumnLike = "text") -> Column:
     """The text, with an empty one in place of null."""
     return F.coalesce(text, F.lit(""))

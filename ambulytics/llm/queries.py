@@ -7,11 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.llm.bpe import round_trip
-from ambulytics.llm.documents import read_documents, read_labels, whole_text, words_of
+from ambulytics.llm.documents import (
+    read_benchmark,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    whole_text,
+    words_of,
+)
 from ambulytics.llm.jaccard import near_duplicate_groups
 from ambulytics.llm.mixing import mix_sources, repeating_weights
+from ambulytics.llm.neighbours import nearest_neighbours
 from ambulytics.llm.quality_classifier import classify_quality, trusted_ids
 from ambulytics.llm.quality_rules import judge_quality
+from ambulytics.llm.resampling import draw_documents
 from ambulytics.llm.secret_scan import find_secrets, secrets_by_document
 from ambulytics.llm.sharding import assign_shards
 from ambulytics.llm.substrings import cut_repeats, find_repeats
@@ -23,6 +32,8 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 24
+DRAW_SEED = 2024
+QUERY_EVERY = 20
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +133,14 @@ def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
     )
+
+
+def resampling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the tenth drawn."""
+    draw = draw_documents(read_documents(spark, folder), read_benchmark(spark, folder), seed=DRAW_SEED)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def neighbour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector by id, the twenty others with which it has the largest product."""
+    return nearest_neighbours(read_embeddings(spark, folder), F.col("vec_id") % QUERY_EVERY == 0)

@@ -20,13 +20,18 @@ class Corpus(NamedTuple):
 
 
 def write_corpus(folder: Path, docs: list[Doc]) -> Corpus:
-    """Write the documents, in three files and with clashing columns, and label every third good."""
+    """Write the documents, in three files and with clashing columns.
+
+    Every third is labelled good, and every ninth text is also a benchmark item.
+    """
     (folder / "documents.parquet").mkdir()
     for part in range(3):
         table = arrow_table(docs[part::3], CLASHING_COLUMNS)
         pq.write_table(table, folder / "documents.parquet" / f"{part}.parquet")
     labels = [{"doc_id": doc.doc_id, "quality": 1, "toxic": 0} for doc in docs[::3]]
     pq.write_table(pa.Table.from_pylist(labels, _LABELS), folder / "labels.parquet")
+    items = arrow_table(docs[::9]).select(["doc_id", "text"]).rename_columns(["item_id", "text"])
+    pq.write_table(items, folder / "benchmark.parquet")
     return Corpus(str(folder), docs)
 
 

@@ -23,6 +23,7 @@ SCHEMA = pa.schema(
 CLASHING_COLUMNS = (
     *("key", "row", "size", "words", "offset", "group", "node", "stream", "shard", "ids"),
     *("n_words", "n_tokens", "kept", "version", "edits", "owner", "a.b", "back`tick"),
+    *("weight", "score", "rank", "runs", "collapsed", "longest", "fingerprint", "branches"),
 )
 
 _SYLLABLES = "ka lo mi ne su ta ri ve do gu pe zi".split()
