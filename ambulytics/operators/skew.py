@@ -5,6 +5,7 @@ must keep individual rows. They change where rows are processed, never which row
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -64,10 +65,11 @@ class HotKeys:
             return self._right_join(many, few)
         if not self:
             return many.join(few, self._keys, how)
-        # The input partition separates even exact copies and, unlike a random number, is the same
-        # when a lost task runs again.
+        # The hash separates the rows of one input partition, and the partition even exact copies.
+        # Unlike a random number, both are the same when a lost task runs again.
         pieces = self._pieces()
-        salted = many.withColumn("_salt", F.spark_partition_id() % pieces)
+        salt = F.pmod(_row_hash(many).cast("long") + F.spark_partition_id(), pieces).cast("int")
+        salted = many.withColumn("_salt", F.when(pieces > 1, salt).otherwise(0))
         repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
@@ -123,5 +125,11 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    hashable = [name for name, kind in df.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    return F.hash(*[F.col("`" + name.replace("`", "``") + "`") for name in hashable])
+
+
 def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

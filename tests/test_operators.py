@@ -53,6 +53,15 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, configure):
     assert largest_partition_share(skew_join(many, few, ["key"])) < 1 / 5
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_shared_among_tasks(spark, configure):
+    configure(HOT_ROWS_SETTING, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    many = spark.range(30_000, numPartitions=1).selectExpr("id * 0 AS key", "id AS `a.b`", "map(1, id)")
+    joined = skew_join(many, spark.range(10).toDF("key"), ["key"])
+    assert joined.count() == 30_000 and largest_partition_share(joined) < 1 / 4
+
+
 def test_a_sliced_join_shares_a_hot_key_among_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
