@@ -2,8 +2,9 @@
 
 The rules are those of loading one file after another: a line overwrites every row with its
 encounter id or is inserted, and the whole table is cleaned after each accepted file. The work is
-not done that way. However many files wait, the stored keys are searched once. The table is kept by
-month of appointment, and a load rewrites only the months that lose a row, gain one or are not clean.
+not done that way. A load takes a batch of files and searches the stored keys once, within a few ranges
+around the batch's own. The table is kept by month of appointment and in key order, and a load rewrites
+only the months that lose a row, gain one or are not clean.
 """
 
 import logging
@@ -30,7 +31,7 @@ from ambulytics.ingest.feed import (
     validate_files,
     well_formed,
 )
-from ambulytics.operators.joins import matching_rows
+from ambulytics.operators.key_filters import within_ranges_of
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
 from ambulytics.sources.delimited import decoded
@@ -65,22 +66,25 @@ def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return well_formed(parsed).join(files, list(FILE)).withColumn("generation", generation)
 
 
-def apply_files(landing: DataFrame, lines: DataFrame, files: int) -> DataFrame:
+def apply_files(
+    landing: DataFrame, lines: DataFrame, files: int, near: Column | None = None
+) -> DataFrame:
     """The landing table after the ``accepted_lines`` of this many files, which is at least one."""
     newest = top_per_key(lines, _MATCH, [F.desc("file_no")], 1, "recency")
     merged = upsert(
         landing.withColumns({"generation": F.lit(1).cast("long"), "file_no": F.lit(1)}),
         materialize(newest.select(*LANDING.names, "generation", "file_no")),
         _MATCH,
+        near,
     )
     cleanings = (files + 1 - F.col("file_no")).cast("int")
     return clean(merged, cleanings).select(*LANDING.names)
 
 
-def capture_changes(landing: DataFrame, lines: DataFrame) -> DataFrame:
+def capture_changes(landing: DataFrame, lines: DataFrame, near: Column | None = None) -> DataFrame:
     """One row per landing row that a line writes, with the tracked values before and after."""
     stored = landing.withColumn("generation", F.lit(1).cast("long"))
-    return merge_changes(stored, lines, _MATCH, "file_no", TRACKED).select(
+    return merge_changes(stored, lines, _MATCH, "file_no", TRACKED, near).select(
         "action",
         F.col("csn").alias("src_csn"),
         F.col("drop_date").alias("src_import_date"),
@@ -187,9 +191,10 @@ class LandingZone:
             judged = _reported(verdicts)
             release.append("quarantine", bad_lines(parsed))
             lines = accepted_lines(parsed, verdicts)
-            changes = self._record_changes(release, lines)
+            near = within_ranges_of(lines, "csn")
+            changes = self._record_changes(release, lines, near)
             if accepted := sum(file.accepted for file in judged):
-                self._rewrite(release, lambda rows: apply_files(rows, lines, accepted), changes)
+                self._rewrite(release, lambda rows: apply_files(rows, lines, accepted, near), changes)
             release.append("verdicts", verdicts.withColumns(self._sizes(release)))
 
     def repair(self) -> None:
@@ -200,9 +205,8 @@ class LandingZone:
     def _stored(self, release: Release, months: set[str] | None = None) -> DataFrame:
         return release.read(_TABLE, months) if release.holds(_TABLE) else self.initial_landing
 
-    def _record_changes(self, release: Release, lines: DataFrame) -> DataFrame:
-        matched = matching_rows(self._stored(release).select("csn", *TRACKED), lines, ["csn"])
-        changes = capture_changes(materialize(matched), lines)
+    def _record_changes(self, release: Release, lines: DataFrame, near: Column) -> DataFrame:
+        changes = capture_changes(self._stored(release), lines, near)
         changes = release.append("changes", changes.withColumn("load_no", F.lit(release.number)))
         log = log_entries(changes)
         is_first = not release.holds("file_log")
@@ -225,7 +229,7 @@ class LandingZone:
             if not months:
                 return
         rows = rewrite(self._stored(release, months))
-        written = release.write(_TABLE, rows, month_floor("appt_time"), months)
+        written = release.write(_TABLE, rows, month_floor("appt_time"), months, order=["csn"])
         untouched = {month: notes[month] for month in notes.keys() - months} if months else {}
         release.notes.update(version=release.number, months=untouched | _month_counts(written))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_KEYS = 1_000
+from ambulytics.operators.key_filters import within_ranges_of
 
 
 def null_safe_lookup(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,11 +24,8 @@ def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str)
 def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table that have the keys of some row of a batch.
 
-    The batch's values of the first key, or their range if they are many, are passed to the scan.
-    Where the table is stored roughly in the order of that key, little else is then read.
+    A few ranges around the batch's values of the first key are passed to the scan. Where the table is
+    stored roughly in the order of that key, little else is then read.
     """
-    key = F.col(keys[0])
-    values = batch.select(key).dropna().distinct()
-    listed = [value for (value,) in values.orderBy(key).limit(_MAX_LISTED_KEYS).collect()]
-    wanted = key.isin(listed) if len(listed) < _MAX_LISTED_KEYS else key >= listed[0]
-    return stored.where(wanted).join(batch, list(keys), "left_semi").select(stored.columns)
+    near = stored.where(within_ranges_of(batch, keys[0]))
+    return near.join(batch, list(keys), "left_semi").select(stored.columns)

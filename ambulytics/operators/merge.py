@@ -1,42 +1,57 @@
-"""Keyed changes to a table, as pure functions: they return the new table and write nothing."""
+"""Keyed changes to a table, as pure functions: they return the new table and write nothing.
+
+Only the target rows that lie ``near`` the source's keys take part in a join. That condition defaults
+to ``within_ranges_of`` the source's first key; callers that already have it can pass it on.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ambulytics.operators.key_filters import within_ranges_of
 from ambulytics.operators.skew import HotKeys, skew_join
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], near: Column | None = None
+) -> DataFrame:
     """Overwrite each target row that a source row matches, nulls included, and insert the rest.
 
     The source has one row per key. Nothing is deleted: a key that the target holds twice is
     overwritten twice, and rows with a null key match nothing.
     """
-    hot = HotKeys(target, keys)
-    untouched = hot.join(target, source.select(*keys), "left_anti")
-    written = hot.join(target.select(*keys), source, "right")
-    return untouched.unionByName(written).select(target.columns)
+    near = within_ranges_of(source, keys[0]) if near is None else near
+    close, far = target.where(near), target.where(~near | F.isnull(keys[0]))
+    hot = HotKeys(close, keys)
+    untouched = hot.join(close, source.select(*keys), "left_anti")
+    written = hot.join(close.select(*keys), source, "right")
+    return far.unionByName(untouched).unionByName(written)
 
 
 def merge_changes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], batch: str, tracked: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    batch: str,
+    tracked: Sequence[str],
+    near: Column | None = None,
 ) -> DataFrame:
     """What upserting the source's batches in order does: its rows, once per row they write.
 
     ``action`` is an update wherever the key exists by then, even if no value changes. ``before``
     and ``after`` are structs of the ``tracked`` columns. Each batch has one row per key.
     """
+    close = target.where(within_ranges_of(source, keys[0]) if near is None else near)
     values = F.struct(*tracked)
     sent = source.withColumn("after", values).withColumn(
         "_sent_before", F.lag("after").over(Window.partitionBy(*keys).orderBy(batch))
     )
     return (
-        skew_join(target.select(*keys, values.alias("_stored")), sent, keys, "right")
+        skew_join(close.select(*keys, values.alias("_stored")), sent, keys, "right")
         .withColumn("before", F.coalesce("_sent_before", "_stored"))
         .withColumn("action", F.when(F.isnull("before"), INSERT).otherwise(UPDATE))
         .drop("_sent_before", "_stored")

@@ -115,7 +115,7 @@ def _rebuild(release: Release, warehouse: str, zone: LandingZone, files: list[st
         key: release.write(f"counts_by_{key}", seen) for key, seen in implied_counts(extract).items()
     }
     refreshed = refresh_appointments(extract, zone.landing(), dim_date, counts)
-    return release.write("appointment", refreshed, F.col("fiscal_year"))
+    return release.write("appointment", refreshed, F.col("fiscal_year"), order=["csn"])
 
 
 def _update(
@@ -137,4 +137,4 @@ def _update(
     years = parts_of(fresh.unionByName(replaced), year)
     encounters = replaced.select("csn").distinct()
     kept = skew_join(release.read("appointment", years), encounters, ["csn"], "left_anti")
-    return release.write("appointment", fresh.unionByName(kept), year, years), years
+    return release.write("appointment", fresh.unionByName(kept), year, years, order=["csn"]), years

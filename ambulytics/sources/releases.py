@@ -9,7 +9,7 @@ so writes only what it changes. No data is overwritten, moved or removed.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
@@ -47,7 +47,8 @@ class Release:
     """One numbered set of tables, with the job's own small ``notes``.
 
     A table may be split into parts ``by`` a value of its rows, such as their month. Parts can then
-    be read, replaced and added to one by one; ``parts_of`` gives their names.
+    be read, replaced and added to one by one; ``parts_of`` gives their names. Each file of a part can
+    be kept in the ``order`` of a key, so that a search for some keys skips most of its pages.
     """
 
     spark: SparkSession
@@ -84,34 +85,39 @@ class Release:
         rows: DataFrame,
         by: Column | None = None,
         replacing: Iterable[str] | None = None,
+        order: Sequence[str] = (),
     ) -> DataFrame:
         """Put rows in place of the table, or of the parts it is ``replacing``, and return them."""
         stored = self.parts.get(table, {})
         for part in list(stored if replacing is None else replacing):
             stored.pop(part, None)
-        return self.append(table, rows, by)
+        return self.append(table, rows, by, order)
 
     def append(
         self,
         table: str,
         rows: DataFrame,
         by: Column | None = None,
+        order: Sequence[str] = (),
         compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Add rows to the table, and return them as stored so that nothing is computed twice."""
         self.schemas[table] = rows.schema.jsonValue()
-        stored, added = self.parts.setdefault(table, {}), self._store(table, rows, by)
+        stored, added = self.parts.setdefault(table, {}), self._store(table, rows, by, order)
         for part, folder in added.items():
             stored[part] = self._compacted(table, [*stored.get(part, []), folder], compact)
         return self.read_folders(table, [f"{self.root}/{folder}" for folder in added.values()])
 
-    def _store(self, name: str, rows: DataFrame, by: Column | None) -> dict[str, str]:
+    def _store(
+        self, name: str, rows: DataFrame, by: Column | None, order: Sequence[str] = ()
+    ) -> dict[str, str]:
         folder = f"{self.name}/{name}"
         path = f"{self.root}/{folder}"
         if by is None:
             rows.write.parquet(path)
             return {_WHOLE: folder}
-        rows.withColumn("part", part_name(by)).write.parquet(path, partitionBy="part")
+        parted = rows.withColumn("part", part_name(by)).sortWithinPartitions("part", *order)
+        parted.write.parquet(path, partitionBy="part")
         found = list_names(self.spark, path)
         return {each.removeprefix("part="): f"{folder}/{each}" for each in found}
 

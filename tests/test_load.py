@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ambulytics import plain_sql
 from ambulytics.ingest.load import LandingZone, run_load_appointment_files, run_load_fixed_path_daily
@@ -153,6 +155,23 @@ def test_a_small_file_rewrites_only_the_months_it_touches(spark, send, tmp_path)
     assert_rows(odd.select("csn", "payor_id"), [("0", "1"), ("00000", None), ("undated", None)])
 
 
+def test_one_old_encounter_in_a_daily_file_leaves_the_years_between_unread(spark, zone, send):
+    month = F.expr("TIMESTAMP_NTZ '2020-01-15' + make_ym_interval(0, int(id div 5000))")
+    stored = spark.range(300_000).select(F.format_string("%06d", "id").alias("csn"), month.alias("appt_time"))
+    landing = frame(spark, "appointment_raw").unionByName(stored, allowMissingColumns=True)
+    zone = replace(zone, initial_landing=landing)
+    zone.load_folder(send("2025-02-11", []))
+    sent = [line(f"{n:06d}", appt_time="2024-12-20 10:00:00") for n in (7, *range(296_000, 301_000))]
+    with measured_work(spark) as work:
+        zone.load_folder(send("2025-02-12", sent))
+    assert work.rows_read < 150_000
+    assert_rows(zone.changes().groupBy("action").count(), [("INSERT", 1_000), ("UPDATE", 4_001)])
+    assert zone.landing().count() == 301_000
+    for file in zone.releases.current().read("appointment_raw", ["2024-12-01"]).inputFiles():
+        keys = pq.read_table(file, columns=["csn"])["csn"].to_pylist()
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("job", [run_load_appointment_files, run_stream_appointment_files])
 def test_a_file_of_no_bytes_gets_a_verdict_and_a_cleaning(spark, warehouse, zone, tmp_path, job):
     (tmp_path / "drop" / "2025-02-11").mkdir(parents=True)
