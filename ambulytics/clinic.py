@@ -33,6 +33,8 @@ FOLLOW_UP_CODES = """
     99495 99496
 """.split()
 
+VISIT_CODES = NEW_PATIENT_CODES + FOLLOW_UP_CODES
+
 NEW_PATIENT = "new_patient"
 FOLLOW_UP = "follow_up"
 
@@ -123,7 +125,7 @@ def ledger_lines(charges: DataFrame, *columns: str) -> DataFrame:
 
 def has_visit_code() -> Column:
     """Whether a charge bills a visit, rather than a test, drug or procedure."""
-    return text_in("cpt_code", NEW_PATIENT_CODES + FOLLOW_UP_CODES)
+    return text_in("cpt_code", VISIT_CODES)
 
 
 def has_new_patient_code() -> Column:

@@ -1,15 +1,39 @@
 """Picking and ranking rows within groups of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambulytics.functions.columns import ColumnLike
+from ambulytics.functions.columns import ColumnLike, as_column
 from ambulytics.functions.windows import running_sum
 from ambulytics.operators.joins import null_safe_lookup
 
 
+class PackedOrder:
+    """Several counts from 0, with so many bits each, as one number that sorts as they do in turn.
+
+    Spark finds the least struct or text of each key by sorting all rows. It finds the least number in
+    a hash table, within generated code.
+    """
+
+    def __init__(self, **bits: int):
+        total = sum(bits.values())
+        if total > 63:
+            raise ValueError("a packed order has at most 63 bits")
+        self._bits = bits
+        self._shifts = {name: total - used for name, used in zip(bits, accumulate(bits.values()))}
+
+    def pack(self, **counts: Column) -> Column:
+        """The number for one value of each count."""
+        return sum(F.shiftleft(counts[name].cast("long"), shift) for name, shift in self._shifts.items())
+
+    def unpack(self, packed: ColumnLike, name: str) -> Column:
+        """One of the counts in a packed number."""
+        return F.shiftright(as_column(packed), self._shifts[name]) % 2 ** self._bits[name]
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     """Each key's least row by ``order``, nulls first, as the keys and the ``order`` columns.
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambulytics.clinic import (
@@ -11,7 +11,8 @@ from ambulytics.clinic import (
     EXTRACT_DATE,
     FOLLOW_UP,
     NEW_PATIENT,
-    has_new_patient_code,
+    NEW_PATIENT_CODES,
+    VISIT_CODES,
     is_new_patient,
     patient_status,
     visit_charges,
@@ -20,12 +21,13 @@ from ambulytics.functions.columns import all_present, default_if_null, sum_where
 from ambulytics.functions.dates import month_floor, month_label, months_crossed, quarter_label
 from ambulytics.functions.numbers import category_share, threshold_bucket
 from ambulytics.functions.pivots import pivot_sum
-from ambulytics.functions.text import whole_number
+from ambulytics.functions.text import text_length, whole_number
 from ambulytics.functions.windows import running_count, running_sum
 from ambulytics.operators.asof import events_after
 from ambulytics.operators.calendars import business_days_elapsed, with_calendar
+from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.percentiles import histogram_percentile
-from ambulytics.operators.ranking import last_per_key, rank_descending
+from ambulytics.operators.ranking import PackedOrder, last_per_key, rank_descending
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
@@ -48,6 +50,36 @@ BOOKING_ORDER = (
 )
 
 
+def billed_encounters(lines: DataFrame, dim_procedure: DataFrame) -> DataFrame:
+    """Each ``csn`` of some ``visit_charges``, with its class and the line that stands for it.
+
+    That line is the least by class, code as written, and procedure name. All three are numbered, so
+    the lines are reduced in one hash aggregate and never sorted.
+    """
+    order, codes = PackedOrder(code=6, padding=31, procedure=26), F.lit(VISIT_CODES)
+    number = F.row_number().over(Window.orderBy("proc_name", "proc_id")).cast("long")
+    procedures = dim_procedure.withColumn("number", number)
+    line = order.pack(
+        code=F.array_position(codes, F.rtrim("cpt_code")) - 1,
+        padding=F.length("cpt_code") - text_length("cpt_code"),
+        procedure=default_if_null("number"),
+    )
+    code, padding = (order.unpack("line", name).cast("int") for name in ("code", "padding"))
+    return (
+        lines.join(procedures, "proc_id", "left")
+        .groupBy(F.col("pat_enc_csn_id").alias("csn"))
+        .agg(F.min(line).alias("line"))
+        .withColumn("number", order.unpack("line", "procedure"))
+        .join(procedures, "number", "left")
+        .select(
+            "csn",
+            patient_status(code < len(NEW_PATIENT_CODES)).alias("patient_status"),
+            F.concat(codes[code], F.repeat(F.lit(" "), padding)).alias("cpt_code"),
+            F.col("proc_name").alias("procedure"),
+        )
+    )
+
+
 def eligible_encounters(
     appointment: DataFrame,
     charges: DataFrame,
@@ -59,20 +91,14 @@ def eligible_encounters(
 
     One new-patient code makes the encounter new, and the smallest code of the winning class is
     shown. The appointment's status plays no part. An unreadable lead time counts as within target.
-    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join.
+
+    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join. A
+    Bloom filter of the billed encounters first drops most other appointments, unranked and unshuffled.
     """
-    is_new = has_new_patient_code()
-    billed = (
-        visit_charges(charges, since)
-        .join(dim_procedure, "proc_id", "left")
-        .groupBy(F.col("pat_enc_csn_id").alias("csn"))
-        .agg(
-            patient_status(F.bool_or(is_new)).alias("patient_status"),
-            F.min(F.struct(~is_new, "cpt_code", "proc_name")).alias("charge"),
-        )
-    )
-    on_calendar = with_calendar(appointment, dim_date, "appt_date")
-    booked = last_per_key(on_calendar, ["csn"], BOOKING_ORDER)
+    lines = visit_charges(charges, since)
+    billed = billed_encounters(lines, dim_procedure)
+    candidates = appointment.where(might_be_in(lines.select("pat_enc_csn_id"), "csn"))
+    booked = last_per_key(with_calendar(candidates, dim_date, "appt_date"), ["csn"], BOOKING_ORDER)
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
     dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)
     wait = whole_number("days_to_appt")
@@ -80,8 +106,8 @@ def eligible_encounters(
         F.col("csn").alias("pat_enc_csn_id"),
         "mrn",
         "patient_status",
-        "charge.cpt_code",
-        F.col("charge.proc_name").alias("procedure"),
+        "cpt_code",
+        "procedure",
         "department_name",
         "activity_name",
         "subdivision_name",

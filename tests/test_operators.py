@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from ambulytics.operators.intervals import open_totals
 from ambulytics.operators.itemsets import frequent_itemsets
 from ambulytics.operators.merge import upsert
 from ambulytics.operators.percentiles import banded_percentiles
+from ambulytics.operators.ranking import PackedOrder
 from ambulytics.operators.sequences import collapse_runs, with_previous
 from ambulytics.operators.skew import (
     HOT_ROWS_SETTING,
@@ -72,6 +73,16 @@ def test_a_sliced_join_shares_a_hot_key_among_tasks(spark, configure):
     assert largest_partition_share(joined) < 1 / 6
 
 
+def test_packed_counts_sort_and_unpack_as_they_were(spark):
+    order = PackedOrder(a=6, b=31, c=26)
+    counts = list(product([0, 63], [0, 1, 2**31 - 1], [0, 2**26 - 1]))
+    rows = spark.createDataFrame(counts[::-1], "a int, b int, c int")
+    packed = rows.select(order.pack(**{name: rows[name] for name in "abc"}).alias("packed")).orderBy("packed")
+    assert packed.select(*[order.unpack("packed", name) for name in "abc"]).collect() == counts
+    with pytest.raises(ValueError, match="63 bits"):
+        PackedOrder(a=32, b=32)
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert not HotKeys(spark.range(300_000), ["id"])
 

@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ambulytics import plain_sql
+from ambulytics.clinic import visit_charges
 from ambulytics.operators.graphs import page_rank, trace_roots
 from ambulytics.operators.skew import HOT_ROWS_SETTING
 from ambulytics.plans.catalog import find_jobs
 from ambulytics.plans.nightly import implied_counts, refresh_appointments
 from ambulytics.plans.views import query_reports
+from ambulytics.reports.access import billed_encounters
 from ambulytics.sources.scratch import materialize
-from tests.compare import physical_plan
+from ambulytics.sources.warehouse import read_tables
+from tests.compare import assert_matches_sql, physical_plan, sql_rows
 from tests.made_up import calendar, frame, visit
 from tests.work import measured_work
 
@@ -69,6 +73,26 @@ def test_defining_the_views_reads_no_table(spark, sample_warehouse):
     assert work.rows_read <= 1
 
 
+def test_charges_are_reduced_in_a_hash_table(spark, sample_warehouse):
+    charges, procedures = read_tables(spark, sample_warehouse, "charges", "dim_procedure")
+    plan = physical_plan(billed_encounters(visit_charges(charges), procedures), "simple")
+    assert set(re.findall(r"\w*Aggregate", plan)) == {"HashAggregate"} and "Sort [pat_enc" not in plan
+
+
+def test_unbilled_appointments_are_neither_ranked_nor_shuffled(spark, large_warehouse, monkeypatch):
+    def shuffled_rows() -> int:
+        encounters = find_jobs()["eligible_encounters"](spark, large_warehouse)
+        with measured_work(spark) as work:
+            assert_matches_sql(encounters, large_warehouse, plain_sql.statement("eligible_encounters"))
+        return work.rows_shuffled
+
+    filtered = shuffled_rows()
+    monkeypatch.setattr("ambulytics.reports.access.might_be_in", lambda *_: F.lit(True))
+    unbilled = "FROM appointment ANTI JOIN {{eligible_encounters}} ON csn = pat_enc_csn_id"
+    ((n_unbilled,),) = sql_rows(large_warehouse, f"SELECT count(DISTINCT csn) {unbilled}")
+    assert shuffled_rows() - filtered > 0.9 * n_unbilled
+
+
 def test_a_top_list_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_orders_per_protocol")
 
