@@ -8,7 +8,7 @@ only the months that lose a row, gain one or are not clean.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePosixPath
@@ -35,7 +35,14 @@ from ambulytics.operators.key_filters import within_ranges_of
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
 from ambulytics.sources.delimited import decoded
-from ambulytics.sources.drop_folder import Delivery, list_deliveries, read_deliveries, read_file
+from ambulytics.sources.drop_folder import (
+    Delivery,
+    delivery_table,
+    in_batches,
+    list_deliveries,
+    read_deliveries,
+    read_file,
+)
 from ambulytics.sources.releases import Release, Releases, part_name, parts_of
 from ambulytics.sources.schemas import LANDING
 from ambulytics.sources.scratch import materialize, scratch_scope
@@ -156,21 +163,26 @@ class LandingZone:
         """Every malformed line seen so far. See ``bad_lines``."""
         return self.releases.latest("quarantine")
 
-    def waiting(self, drop_folder: str) -> list[Delivery]:
-        """The deliveries that have no verdict yet, under whatever day, oldest first."""
+    def waiting(self, drop_folder: str, days: Collection[date] | None = None) -> DataFrame:
+        """The deliveries that have no verdict yet, under the given days or under any."""
         release = self.releases.current()
-        deliveries = list_deliveries(release.spark, drop_folder)
+        listed = delivery_table(release.spark, list_deliveries(release.spark, drop_folder, days))
         if not release.holds("verdicts"):
-            return deliveries
-        listed = _listed(release.spark, deliveries).toDF(*Delivery._fields)
-        waiting = listed.join(release.read("verdicts"), listed.columns, "left_anti")
-        return sorted(map(Delivery._make, waiting.collect()))
+            return listed
+        judged = release.read("verdicts")
+        if days:
+            judged = judged.where(F.col("drop_date") >= min(days))
+        return materialize(listed.join(judged, list(FILE), "left_anti"))
+
+    def load_folder(self, drop_folder: str, days: Collection[date] | None = None) -> None:
+        """Load the ``waiting`` deliveries, oldest first. The others are not even opened.
 
-    def load_folder(self, drop_folder: str) -> None:
-        """Load the waiting deliveries. The others are not even opened."""
-        if waiting := self.waiting(drop_folder):
-            with scratch_scope():
-                self.load(read_deliveries(self.releases.spark, drop_folder, waiting), waiting)
+        A backlog is taken ``in_batches``, each a release of its own, so a stop costs one batch at most.
+        """
+        with scratch_scope():
+            for batch in in_batches(self.waiting(drop_folder, days), drop_folder):
+                with scratch_scope():
+                    self.load(read_deliveries(self.releases.spark, drop_folder, batch), batch)
 
     def load(self, feed: DataFrame, deliveries: Sequence[Delivery] = ()) -> None:
         """Load the lines of whole files, skipping the files that already have a verdict.
@@ -179,7 +191,7 @@ class LandingZone:
         """
         last = self.releases.current()
         feed = feed.withColumn("line_text", decoded(F.col("line_text"), self.encoding))
-        files = feed.select(*FILE).union(_listed(feed.sparkSession, deliveries))
+        files = feed.select(*FILE).union(delivery_table(feed.sparkSession, deliveries))
         if last.holds("verdicts"):
             done = last.read("verdicts")
             feed, files = (each.join(done, list(FILE), "left_anti") for each in (feed, files))
@@ -267,12 +279,6 @@ def _month_counts(landing: DataFrame) -> dict[str, dict[str, int]]:
     return {month: found.asDict() for month, found in months.collect()}
 
 
-def _listed(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    days = F.lit([day for day, _ in deliveries]).cast("array<date>")
-    names = F.lit([name for _, name in deliveries]).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(days, names)))
-
-
 def _reported(verdicts: DataFrame) -> list[Row]:
     """Log each file's verdict, and return them all, oldest first."""
     files = sorted(verdicts.collect())

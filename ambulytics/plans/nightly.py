@@ -62,20 +62,19 @@ def refresh_reports(warehouse: str, zone: LandingZone, reports: Releases) -> Non
     last, version = reports.current(), zone.version()
     files = extract_files(reports.spark, warehouse, "appointment")
     covered = last.read("extract_files") if last.number else files.limit(0)
-    added = [file.path for file in files.subtract(covered).collect()] if last.number else []
     # Rows of a file that was changed or taken away cannot be picked out of the release.
     seen = last.notes.get("landing_version") if covered.subtract(files).isEmpty() else None
-    if seen == version and not added:
+    if seen == version and files.subtract(covered).isEmpty():
         return
     with scratch_scope(), reports.draft(last) as release:
         release.notes["landing_version"] = version
         # The first load cleans all landing rows, not only those that it records as changed.
         if seen:
-            release.append("extract_files", files.where(F.col("path").isin(added)))
-            written, years = _update(release, warehouse, zone, seen, added)
+            added = release.append("extract_files", files.subtract(covered))
+            written, years = _update(release, warehouse, zone, seen, _paths(added))
         else:
-            listed = release.write("extract_files", files).select("path").collect()
-            written, years = _rebuild(release, warehouse, zone, [path for (path,) in listed]), None
+            listed = release.write("extract_files", files)
+            written, years = _rebuild(release, warehouse, zone, _paths(listed)), None
         release.write("monthly_visits", monthly_visits(written), F.col("fiscal_year"), years)
         months = release.read("monthly_visits")
         history = release.write("kpi_history", history_of_months(months))
@@ -108,6 +107,11 @@ def _counts(appointment: DataFrame, *columns: str) -> DataFrame:
     return appointment.where(all_present(*columns)).groupBy(*columns).count()
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """The files to read tonight, by name, so that none that arrives meanwhile is read unrecorded."""
+    return [path for (path,) in files.select("path").collect()]
+
+
 def _rebuild(release: Release, warehouse: str, zone: LandingZone, files: list[str]) -> DataFrame:
     extract = read_extract(release.spark, warehouse, "appointment", files)
     dim_date = read_table(release.spark, warehouse, "dim_date")

@@ -5,17 +5,32 @@ one text file or, for a large extract, a folder of parts that follow one another
 must move a delivery into place whole, or keep its name hidden (a leading dot) until it is complete.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import accumulate, islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.functions.windows import running_sum
-from ambulytics.sources.filesystem import ANY_FILE_AGE, escape_glob, list_names
-from ambulytics.sources.scratch import materialize
-
+from ambulytics.sources.filesystem import (
+    ANY_FILE_AGE,
+    change_times,
+    escape_glob,
+    folder_bytes,
+    list_names,
+    write_bytes,
+)
+from ambulytics.sources.scratch import materialize, scratch_folder
+from ambulytics.sources.warehouse import batch_bytes
+
+BATCH_FILES_SETTING = "spark.ambulytics.loadBatchFiles"
+DEFAULT_BATCH_FILES = 256
+
+_PAGE_ROWS = 100_000
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DELIVERY_PATH = f".*/({_DAY})/([^/]+)(?:/[^/]+)?$"
 # Only a line feed ends a line, so a carriage return inside a field does not.
@@ -34,10 +49,46 @@ class Delivery(NamedTuple):
         return f"{self.drop_date}/{self.file_name}"
 
 
-def list_deliveries(spark: SparkSession, drop_folder: str) -> list[Delivery]:
-    """All deliveries, oldest first. Whatever is not under a day is ignored."""
-    days = map(date.fromisoformat, filter(_is_day, list_names(spark, drop_folder)))
-    return [Delivery(day, name) for day in days for name in list_names(spark, f"{drop_folder}/{day}")]
+def list_days(spark: SparkSession, drop_folder: str) -> dict[date, int]:
+    """The days that have a folder, with its time stamp. Whatever is not named as a day is ignored."""
+    stamps = change_times(spark, drop_folder)
+    return {date.fromisoformat(name): stamps[name] for name in filter(_is_day, stamps)}
+
+
+def list_deliveries(
+    spark: SparkSession, drop_folder: str, days: Iterable[date] | None = None
+) -> Iterator[Delivery]:
+    """The deliveries of some days, or of all, oldest first. One day is listed at a time."""
+    for day in sorted(list_days(spark, drop_folder) if days is None else days):
+        for name in list_names(spark, f"{drop_folder}/{day}"):
+            yield Delivery(day, name)
+
+
+def delivery_table(spark: SparkSession, deliveries: Iterable[Delivery]) -> DataFrame:
+    """Any number of deliveries as a table. They pass through scratch files, not through the plan."""
+    folder = scratch_folder(spark)
+    rows = (json.dumps(delivery._asdict(), default=str) for delivery in deliveries)
+    for number, page in enumerate(iter(lambda: "\n".join(islice(rows, _PAGE_ROWS)), "")):
+        write_bytes(spark, f"{folder}/{number}.json", page.encode())
+    return spark.read.json(folder, "drop_date date, file_name string", mode="FAILFAST")
+
+
+def in_batches(waiting: DataFrame, drop_folder: str) -> Iterator[list[Delivery]]:
+    """Cut a table of deliveries, oldest first, into batches of at most the set files and bytes.
+
+    A delivery is never split, since it is judged as a whole; one that is too large is a batch by itself.
+    Only one batch's worth of names is fetched at a time, and only those deliveries are measured.
+    """
+    spark, rest = waiting.sparkSession, waiting
+    max_files = int(spark.conf.get(BATCH_FILES_SETTING, str(DEFAULT_BATCH_FILES)))
+    while oldest := list(map(Delivery._make, rest.orderBy(*Delivery._fields).take(max_files + 1))):
+        sizes = accumulate(folder_bytes(spark, f"{drop_folder}/{each.path}") for each in oldest[:max_files])
+        count = max(1, len(list(takewhile(lambda size: size <= batch_bytes(spark), sizes))))
+        yield oldest[:count]
+        if count == len(oldest):
+            return
+        following = [F.lit(value).alias(name) for name, value in oldest[count]._asdict().items()]
+        rest = waiting.where(F.struct(*Delivery._fields) >= F.struct(*following))
 
 
 def read_deliveries(
@@ -45,31 +96,37 @@ def read_deliveries(
 ) -> DataFrame:
     """The deliveries' lines, as ``file_name``, ``drop_date``, ``line_no`` and ``line_text``."""
     paths = [f"{drop_folder}/{escape_glob(delivery.path)}" for delivery in deliveries]
-    return number_lines(_with_origin(spark.read.text(paths, **_TEXT_OPTIONS)), spark)
+    return _numbered(_with_origin(spark.read.text(paths, **_TEXT_OPTIONS)))
 
 
 def read_file(spark: SparkSession, path: str, delivery: Delivery) -> DataFrame:
     """The lines of one file that lies anywhere, as those of the given delivery."""
     text = _with_origin(spark.read.text(escape_glob(path), **_TEXT_OPTIONS))
-    return number_lines(text, spark, delivery)
+    return _numbered(text, delivery)
 
 
-def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """A stream in which each batch holds all new deliveries, whole, ready for ``number_lines``."""
-    return _with_origin(spark.readStream.options(**ANY_FILE_AGE).text(drop_folder, **_TEXT_OPTIONS))
+def stream_arrivals(spark: SparkSession, drop_folder: str) -> DataFrame:
+    """A stream with the ``drop_date`` of each new file. No file is opened.
 
+    A file of no bytes starts a batch like any other, but Spark gives it no row.
+    """
+    files = spark.readStream.load(
+        drop_folder, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True, **ANY_FILE_AGE
+    )
+    day, _ = _delivery_at(F.col("path"))
+    return files.select(day.alias("drop_date")).dropna()
 
-def number_lines(
-    text: DataFrame, spark: SparkSession, delivery: Delivery | None = None
-) -> DataFrame:
+
+def _numbered(text: DataFrame, delivery: Delivery | None = None) -> DataFrame:
     """Number the lines of each delivery from 1. Paths name the deliveries, unless one is given.
 
     Each task numbers its own split of a file. Adding the sizes of the earlier splits, of which
     there is one row each, completes the numbers without sorting any text.
     """
-    read = materialize(text.withColumn("row", F.monotonically_increasing_id()), spark)
+    read = materialize(text.withColumn("row", F.monotonically_increasing_id()))
     split, file = ["path", "offset"], list(Delivery._fields)
-    named = map(F.lit, delivery) if delivery else _delivery_in_path()
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    named = map(F.lit, delivery) if delivery else _delivery_at(path)
     lines_before = running_sum("lines", file, split) - F.col("lines")
     splits = materialize(
         read.groupBy(*split)
@@ -89,8 +146,7 @@ def _is_day(name: str) -> bool:
         return False
 
 
-def _delivery_in_path() -> tuple[Column, Column]:
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+def _delivery_at(path: Column) -> tuple[Column, Column]:
     day, name = (F.regexp_extract(path, _DELIVERY_PATH, group) for group in (1, 2))
     return day.try_cast("date"), name
 

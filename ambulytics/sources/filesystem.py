@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that any path Spark can read will do."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -24,11 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides. A missing folder is empty."""
-    filesystem, hadoop_path = locate(spark, folder)
-    if not filesystem.exists(hadoop_path):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name, _ in _entries(spark, folder))
+
+
+def change_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The time stamp of each of ``list_names``."""
+    return {name: status.getModificationTime() for name, status in _entries(spark, folder)}
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
@@ -67,3 +69,11 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, hadoop_path = locate(spark, path)
     with closing(filesystem.open(hadoop_path)) as stream:
         return bytes(stream.readAllBytes())
+
+
+def _entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, JavaObject]]:
+    filesystem, hadoop_path = locate(spark, folder)
+    for status in filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else []:
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            yield name, status

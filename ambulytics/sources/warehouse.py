@@ -52,6 +52,11 @@ def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFr
     return [read_table(spark, warehouse, name) for name in names]
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch of a stream or load takes."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def stream_table(
     spark: SparkSession, warehouse: str, name: str, split_backlog: bool = True
 ) -> DataFrame:
@@ -67,8 +72,7 @@ def stream_table(
         raise FileNotFoundError(f"{warehouse} has no table {name}")
     reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
     if split_backlog:
-        batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # A stream refuses a path that is a single file, but takes a pattern that matches one.
     return reader.parquet(f"{warehouse}/{{{name}}}.parquet")
 

@@ -12,8 +12,7 @@ from ambulytics.ingest.versions import line_block
 from ambulytics.operators.ranking import last_per_key
 from ambulytics.operators.sequences import with_previous
 from ambulytics.operators.skew import HotKeys
-from ambulytics.sources.drop_folder import number_lines, stream_deliveries
-from ambulytics.sources.filesystem import folder_bytes
+from ambulytics.sources.drop_folder import list_days, stream_arrivals
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import stream_table
@@ -26,17 +25,21 @@ def start_appointment_files(
 ) -> StreamingQuery:
     """Merge each new delivery into the zone. A refused file is recorded and stops nothing.
 
-    The zone skips files that it has seen, so replays, and batch loads in between, do no harm.
+    Spark's own limits on a batch go by time stamps and would tear a delivery's parts apart. So the
+    stream only reports arrivals, and the zone admits whole deliveries, in order and in bounded batches.
+    It skips the files that it has seen, so replays, and batch loads in between, do no harm.
+
+    After its first batch, a running stream opens only the days whose folders have changed.
     """
-    spark = zone.releases.spark
+    spark, known = zone.releases.spark, {}
 
-    def load(text: DataFrame, _batch_id: int) -> None:
-        waiting = {file: f"{drop_folder}/{file.path}" for file in zone.waiting(drop_folder)}
-        empty = [file for file, path in waiting.items() if folder_bytes(spark, path) == 0]
-        zone.load(number_lines(text, spark), empty)
+    def load(arrivals: DataFrame, _batch_id: int) -> None:
+        stamps = list_days(spark, drop_folder)
+        changed = {day for day, _ in stamps.items() - known.items()}
+        zone.load_folder(drop_folder, changed | {day for (day,) in arrivals.distinct().collect()})
+        known.update(stamps)
 
-    deliveries = stream_deliveries(spark, drop_folder)
-    return start_stream(deliveries, zone.releases, load, "append", interval)
+    return start_stream(stream_arrivals(spark, drop_folder), zone.releases, load, "append", interval)
 
 
 def status_transitions(lines: DataFrame, remembered: DataFrame) -> DataFrame:

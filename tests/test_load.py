@@ -78,7 +78,7 @@ def test_a_file_restored_under_a_day_long_past_is_loaded_once(zone, send):
     drop_folder = send("2020-01-06", [line("4", payor_id="5", pcp_name="C")])
     zone.load_folder(drop_folder)
     assert_zone(zone, [*AFTER, ("4", "5", "C")], [(1, 1), (1, None)])
-    assert zone.waiting(drop_folder) == []
+    assert zone.waiting(drop_folder).isEmpty()
 
 
 def test_refused_files_change_nothing_and_are_reported(zone, send, caplog):
