@@ -9,7 +9,7 @@ so writes only what it changes. No data is overwritten, moved or removed.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
@@ -18,19 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambulytics.sources.filesystem import (
-    claim,
-    exists,
-    folder_bytes,
-    list_names,
-    read_bytes,
-    write_bytes,
-)
+from ambulytics.sources.filesystem import claim, exists, list_names, read_bytes, write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
-# A part that has been appended to this often is compacted.
-MAX_FOLDERS = 16
-
+_CONTENTS = "contents.json"
 _WHOLE = "all"
 
 
@@ -73,11 +64,7 @@ class Release:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its parts."""
-        return self.read_folders(table, self.folders(table, parts))
-
-    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's ``folders``."""
-        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*folders)
+        return self._read_folders(table, self.folders(table, parts))
 
     def write(
         self,
@@ -94,24 +81,25 @@ class Release:
         return self.append(table, rows, by, order)
 
     def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        by: Column | None = None,
-        order: Sequence[str] = (),
-        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, table: str, rows: DataFrame, by: Column | None = None, order: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows to the table, and return them as stored so that nothing is computed twice."""
         self.schemas[table] = rows.schema.jsonValue()
         stored, added = self.parts.setdefault(table, {}), self._store(table, rows, by, order)
         for part, folder in added.items():
-            stored[part] = self._compacted(table, [*stored.get(part, []), folder], compact)
-        return self.read_folders(table, [f"{self.root}/{folder}" for folder in added.values()])
+            stored.setdefault(part, []).append(folder)
+        return self._read_folders(table, [f"{self.root}/{folder}" for folder in added.values()])
+
+    def paths(self) -> set[str]:
+        """All that a reader of this release needs, relative to the root."""
+        folders = [each for parts in self.parts.values() for part in parts.values() for each in part]
+        return {f"{self.name}/{_CONTENTS}", *folders}
+
+    def _read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*folders)
 
-    def _store(
-        self, name: str, rows: DataFrame, by: Column | None, order: Sequence[str] = ()
-    ) -> dict[str, str]:
-        folder = f"{self.name}/{name}"
+    def _store(self, table: str, rows: DataFrame, by: Column | None, order: Sequence[str]) -> dict[str, str]:
+        folder = f"{self.name}/{table}"
         path = f"{self.root}/{folder}"
         if by is None:
             rows.write.parquet(path)
@@ -121,20 +109,6 @@ class Release:
         found = list_names(self.spark, path)
         return {each.removeprefix("part="): f"{folder}/{each}" for each in found}
 
-    def _compacted(
-        self, table: str, folders: list[str], compact: Callable[[DataFrame], DataFrame]
-    ) -> list[str]:
-        """Merge from the oldest folder that the later ones outweigh, so big ones are rarely moved."""
-        if len(folders) <= MAX_FOLDERS:
-            return folders
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        sizes = [folder_bytes(self.spark, path) for path in paths]
-        for first, size in enumerate(sizes[:-1]):
-            if size <= sum(sizes[first + 1 :]):
-                merged = compact(self.read_folders(table, paths[first:]))
-                return [*folders[:first], self._store(f"{table}-{uuid4().hex}", merged, None)[_WHOLE]]
-        return folders
-
 
 @dataclass(frozen=True)
 class Releases:
@@ -189,7 +163,7 @@ class Releases:
         return f"{self.folder}/published/{number:010d}"
 
     def _contents(self, name: str) -> str:
-        return f"{self.folder}/{name}/contents.json"
+        return f"{self.folder}/{name}/{_CONTENTS}"
 
 
 def part_name(by: Column) -> Column:
@@ -202,6 +176,11 @@ def parts_of(rows: DataFrame, by: Column) -> set[str]:
     return {name for (name,) in rows.select(part_name(by)).distinct().collect()}
 
 
+def gathered(rows: DataFrame, by: Column) -> DataFrame:
+    """The rows with those of a part together, so that it gets few files. A large part is split."""
+    return rows.withColumn("_part", by).hint("rebalance", "_part").drop("_part")
+
+
 def publish_table(table: str, rows: DataFrame, output: str | None = None) -> DataFrame:
     """Publish one table in ``<output>/<table>``, or in scratch, and return the stored rows."""
     with Releases.open(rows.sparkSession, output, table).draft() as release:

@@ -22,8 +22,8 @@ from ambulytics.operators.intervals import merge_spans
 from ambulytics.reports.no_pcp import EARLIEST, LATEST
 from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.warehouse import stream_table
-from ambulytics.streaming.batches import publish_batches
-from ambulytics.streaming.keyed import KeyedTable
+from ambulytics.streaming.batches import publish_batches, read_state
+from ambulytics.streaming.keyed import replace_rows, stored_rows
 
 EPISODE_GAP_DAYS = 30
 
@@ -66,7 +66,8 @@ def start_no_pcp_watchlist(
 
     def write(patients: DataFrame, release: Release) -> None:
         gained = F.col("last_pcp_appt_date") > F.col(LATEST)
-        _watchlist(releases).replace(release, patients, remove=gained)
+        old, new = stored_rows(release, "watchlist", patients, "mrn"), patients.where(~gained.eqNullSafe(True))
+        replace_rows(release, "watchlist", old, new, "mrn", F.year(LATEST))
 
     dates = (
         appointment.where(all_present("mrn", F.coalesce(without, with_pcp)))
@@ -83,7 +84,7 @@ def start_no_pcp_watchlist(
 
 def read_no_pcp_watchlist(releases: Releases) -> DataFrame:
     """The patients on the list now."""
-    return _watchlist(releases).read()
+    return releases.latest("watchlist")
 
 
 def start_care_episodes(
@@ -96,12 +97,11 @@ def start_care_episodes(
 
     A session window would need a watermark, or would emit all episodes in every batch. Instead, time
     is cut into stretches so short that all visits in one belong to one episode. A visit updates its
-    stretch in the state store, and reading joins up the stretches that lie close enough.
+    stretch in the state store, which is the only copy. Reading joins up those that lie close enough.
     """
 
-    def write(changed: DataFrame, release: Release) -> None:
+    def write(_changed: DataFrame, release: Release) -> None:
         release.notes["max_gap_days"] = max_gap_days
-        _stretches(releases).replace(release, changed)
 
     stretch = F.floor(F.unix_date("appt_date") / (max_gap_days + 1)).alias("stretch")
     spans = (
@@ -118,16 +118,9 @@ def start_care_episodes(
 
 def read_care_episodes(releases: Releases) -> DataFrame:
     """All episodes, including those that may still grow."""
-    spans, gap = _stretches(releases).read(), releases.current().notes["max_gap_days"]
-    return merge_spans(spans, ["mrn", SPECIALTY], "episode_start", "episode_end", "visits", gap)
-
-
-def _watchlist(releases: Releases) -> KeyedTable:
-    return KeyedTable(releases, "watchlist", ["mrn"])
-
-
-def _stretches(releases: Releases) -> KeyedTable:
-    return KeyedTable(releases, "stretches", ["mrn", SPECIALTY, "stretch"])
+    gap, span = releases.current().notes["max_gap_days"], ("episode_start", "episode_end", "visits")
+    stretches = read_state(releases).select("key.*", "value.*").toDF("mrn", SPECIALTY, "stretch", *span)
+    return merge_spans(stretches, ["mrn", SPECIALTY], *span, gap)
 
 
 def run_stream_monthly_visit_counts(

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ambulytics.functions.dates import month_floor
 from ambulytics.sources.filesystem import exists
-from ambulytics.sources.releases import Release, Releases, parts_of
+from ambulytics.sources.releases import Release, Releases, gathered, parts_of
 from ambulytics.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -86,6 +86,11 @@ def start_stream(
         )
 
 
+def read_state(releases: Releases) -> DataFrame:
+    """The ``key`` and ``value`` of each group in a stream's state store, after its last finished batch."""
+    return releases.spark.read.load(_checkpoint(releases), "statestore").select("key", "value")
+
+
 def record_new_rows(batch: DataFrame, release: Release, table: str, day: str) -> DataFrame:
     """Add to ``table``, by month, the distinct rows that no earlier batch brought, and return them.
 
@@ -95,8 +100,7 @@ def record_new_rows(batch: DataFrame, release: Release, table: str, day: str) ->
     rows = batch.distinct()
     if release.holds(table):
         rows = rows.subtract(rows_on_days(release, table, day, batch.select(day)))
-    by_month = rows.withColumn("_month", month_floor(day)).hint("rebalance", "_month")
-    return release.append(table, by_month.drop("_month"), month_floor(day))
+    return release.append(table, gathered(rows, month_floor(day)), month_floor(day))
 
 
 def rows_on_days(

@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ambulytics.clinic import MONEY, has_new_patient_code, patient_status, visit_charges, visits
 from ambulytics.functions.columns import all_present
+from ambulytics.functions.dates import month_floor
 from ambulytics.operators.joins import flag_exists, matching_rows
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.releases import Release, Releases
+from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import read_table, stream_table
 from ambulytics.streaming.batches import publish_batches, record_new_rows, rows_on_days
-from ambulytics.streaming.keyed import KeyedTable
+from ambulytics.streaming.keyed import replace_rows, stored_rows
 
 # A charge is due within this many days of its service.
 POSTING_DAYS = 30
@@ -58,19 +60,22 @@ def start_encounter_classes(
     """Keep a row per billed encounter. A late new-patient code upgrades a follow-up.
 
     Lines and encounters are looked up by key in the state store, so a batch reads no earlier charge.
+    The published table is kept by month of first service, and a batch rewrites the months it changes.
     """
-    classes = _encounter_classes(releases)
-    booked = appointment.select(F.col("csn").alias("pat_enc_csn_id"))
+    csn, table = "pat_enc_csn_id", "encounter_classes"
+    booked = appointment.select(F.col("csn").alias(csn))
 
     def write(changed: DataFrame, release: Release) -> None:
-        found = matching_rows(booked, changed, classes.keys)
-        classes.replace(release, flag_exists(changed, found, classes.keys, "has_appointment"))
+        found = matching_rows(booked, changed, [csn])
+        new = materialize(flag_exists(changed, found, [csn], "has_appointment"))
+        old = stored_rows(release, table, new, csn)
+        replace_rows(release, table, old, new, csn, month_floor("first_service_date"))
 
     encounters = (
         visit_charges(charges)
-        .select("tx_id", *classes.keys, has_new_patient_code().alias("is_new"), "orig_service_date")
+        .select("tx_id", csn, has_new_patient_code().alias("is_new"), "orig_service_date")
         .dropDuplicates(["tx_id"])
-        .groupBy(*classes.keys)
+        .groupBy(csn)
         .agg(
             patient_status(F.bool_or("is_new")).alias("patient_status"),
             F.count("*").alias("visit_lines"),
@@ -82,7 +87,7 @@ def start_encounter_classes(
 
 def read_encounter_classes(releases: Releases) -> DataFrame:
     """The current row of every encounter."""
-    return _encounter_classes(releases).read()
+    return releases.latest("encounter_classes")
 
 
 def match_charges(seen: DataFrame, charges: DataFrame, days: int = POSTING_DAYS) -> DataFrame:
@@ -145,10 +150,6 @@ def read_visit_charge_match(releases: Releases) -> DataFrame:
     return releases.latest("matches")
 
 
-def _encounter_classes(releases: Releases) -> KeyedTable:
-    return KeyedTable(releases, "encounter_classes", ["pat_enc_csn_id"])
-
-
 def run_stream_daily_charge_totals(
     spark: SparkSession, warehouse: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ambulytics.functions.columns import all_present
+from ambulytics.functions.dates import month_floor
 from ambulytics.functions.text import folded
 from ambulytics.ingest.feed import LINE_ORDER, sent_rows
 from ambulytics.ingest.load import LandingZone
@@ -17,7 +18,9 @@ from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import stream_table
 from ambulytics.streaming.batches import publish_batches, start_stream
-from ambulytics.streaming.keyed import KeyedTable
+from ambulytics.streaming.keyed import replace_rows, stored_rows
+
+_UNDATED_PARTS = 64
 
 
 def start_appointment_files(
@@ -71,17 +74,23 @@ def start_status_transitions(
     """Append an event for every change of status in a stream of whole files, oldest first.
 
     The events and each encounter's last status are published together, so they cannot drift apart.
+    Statuses are kept by month of appointment, as the files resend a window of months. Those without a
+    time are dealt to several parts, neighbouring ids together, or each batch would rewrite them all.
     """
-    last_status = KeyedTable(releases, "last_status", ["csn"], searched=True)
+    neighbours = F.left(F.col("csn"), F.length("csn") - 3)
+    undated = F.concat(F.lit("undated-"), F.pmod(F.hash(neighbours), _UNDATED_PARTS))
+    part = F.coalesce(F.col("month").cast("string"), undated)
 
     def write(batch: DataFrame, release: Release) -> None:
         lines = materialize(batch, releases.spark)
-        remembered = last_status.rows_for(release, lines)
+        remembered = stored_rows(release, "last_status", lines, "csn")
         release.append("transitions", status_transitions(lines, remembered))
-        last_status.replace(release, last_per_key(lines, ["csn"], [*LINE_ORDER, "status"]))
+        newest = last_per_key(lines, ["csn"], [*LINE_ORDER, "status", "month"])
+        replace_rows(release, "last_status", remembered, newest, "csn", part)
 
-    sent = sent_rows(feed, ["csn", "appt_status"])
-    statuses = sent.select("csn", *LINE_ORDER, folded("appt_status").alias("status"))
+    statuses = sent_rows(feed, ["csn", "appt_status", "appt_time"]).select(
+        "csn", *LINE_ORDER, folded("appt_status").alias("status"), month_floor("appt_time").alias("month")
+    )
     return publish_batches(statuses, releases, write, "append", interval)
 
 

@@ -1,62 +1,23 @@
-"""A large published table of which each batch changes a few keys."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Keep a published table with one row per key current, by rewriting the parts that a batch touches."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ambulytics.functions.windows import group_max
 from ambulytics.operators.joins import matching_rows
-from ambulytics.sources.releases import Release, Releases
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """Each release adds the rows of its changed keys, and a key's newest rows are its current ones.
-
-    Keys are never null and have few rows each. A table that is ``searched`` is stored in the order
-    of its keys, so that ``rows_for`` can skip most files and pages.
-    """
-
-    releases: Releases
-    name: str
-    keys: Sequence[str]
-    searched: bool = False
-
-    def read(self) -> DataFrame:
-        """The current rows. The oldest folder, which is the bulk of the table, is not sorted."""
-        release = self.releases.current()
-        oldest, *later = release.folders(self.name)
-        rows = release.read_folders(self.name, [oldest])
-        if later:
-            changes = release.read_folders(self.name, later)
-            rows = self._newest(changes).unionByName(rows.join(changes, list(self.keys), "left_anti"))
-        return _without_marks(rows)
-
-    def rows_for(self, release: Release, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``batch``, which has the table's columns."""
-        if not release.holds(self.name):
-            return batch.limit(0)
-        return _without_marks(self._newest(matching_rows(release.read(self.name), batch, self.keys)))
-
-    def replace(self, release: Release, rows: DataFrame, remove: Column | None = None) -> None:
-        """Give each key in ``rows`` exactly those rows, except the ones that meet ``remove``."""
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        changes = rows.withColumns({"_removed": removed, "_release": F.lit(release.number)})
-        release.append(
-            self.name,
-            self._laid_out(changes),
-            compact=lambda merged: self._laid_out(self._newest(merged)),
-        )
+from ambulytics.sources.releases import Release, gathered, parts_of
+from ambulytics.sources.scratch import materialize
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("_newest", group_max("_release", self.keys))
-        return dated.where(F.col("_release") == F.col("_newest")).drop("_newest")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.keys) if self.searched else rows
+def stored_rows(release: Release, table: str, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows for the keys in ``batch``, which has the table's columns."""
+    if not release.holds(table):
+        return batch.limit(0)
+    return materialize(matching_rows(release.read(table), batch, [key]))
 
 
-def _without_marks(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_removed")).drop("_removed", "_release")
+def replace_rows(release: Release, table: str, old: DataFrame, new: DataFrame, key: str, by: Column) -> None:
+    """Put ``new`` rows in place of some ``stored_rows``. Parts that have neither are not opened."""
+    rows, touched = gathered(new, by), None
+    if release.holds(table):
+        touched = parts_of(old.unionByName(new), by)
+        rows = rows.unionByName(release.read(table, touched).join(old, key, "left_anti"))
+    release.write(table, rows, by, touched, order=[key])

@@ -16,7 +16,7 @@ from ambulytics.streaming.charges import (
     run_stream_daily_charge_totals,
     run_stream_visit_charge_match,
 )
-from ambulytics.streaming.keyed import KeyedTable
+from ambulytics.streaming.keyed import replace_rows, stored_rows
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import add_file, day, feed_file, line, tangled_tables, visit
 from tests.stops import stop_at_publishing
@@ -135,20 +135,20 @@ def test_a_stream_does_not_wait_for_a_table_that_is_missing(spark, tmp_path):
         run_stream_daily_charge_totals(spark, str(tmp_path))
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ambulytics.sources.releases.MAX_FOLDERS", 2)
-    releases = Releases(spark, str(tmp_path))
-    table = KeyedTable(releases, "values", ["key"])
-    draw, expected = random.Random(4), {}
+def test_the_files_of_a_keyed_table_hold_exactly_its_current_rows(spark, tmp_path):
+    releases, draw, expected = Releases(spark, str(tmp_path)), random.Random(4), {}
     for _ in range(6):
-        changes = {key: draw.choices([-1, 1, 2], k=2) for key in draw.sample(range(8), 4)}
-        expected |= changes
-        rows = [(key, value) for key, values in changes.items() for value in values]
+        changes = {key: draw.randrange(-2, 6) for key in draw.sample(range(12), 4)}
+        touched = {*changes.values(), *[expected[key] for key in changes.keys() & expected]}
+        expected = {key: value for key, value in (expected | changes).items() if value > 0}
         with releases.draft() as release:
-            changed = spark.createDataFrame(rows, "key int, value int")
-            table.replace(release, changed, remove=F.col("value") < 0)
-        assert_rows(table.read(), [(k, v) for k, kept in expected.items() for v in kept if v > 0])
-        assert len(release.folders("values")) <= 2
+            changed = spark.createDataFrame(changes.items(), "key int, value int")
+            old = stored_rows(release, "values", changed, "key")
+            replace_rows(release, "values", old, changed.where("value > 0"), "key", F.col("value"))
+        assert_rows(spark.read.parquet(*release.folders("values")), expected.items())
+        parts = release.parts["values"].items()
+        rewritten = {int(part) for part, (folder,) in parts if folder.startswith(release.name)}
+        assert rewritten == touched & set(expected.values())
 
 
 def history_rows(table, numbers):
