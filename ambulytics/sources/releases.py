@@ -5,22 +5,26 @@ A job writes into a new folder, ``<folder>/<number>-<id>``, and then claims that
 left behind is invisible, and a rerun starts from the last finished release.
 
 A release lists the folders of all its tables, also those it takes over from the release before, and
-so writes only what it changes. No data is overwritten, moved or removed.
+so writes only what it changes. No data is overwritten or moved, and by default none is removed.
 """
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambulytics.sources.filesystem import claim, exists, list_names, read_bytes, write_bytes
+from ambulytics.sources.filesystem import claim, exists, list_names, locate, read_bytes, write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
+KEPT_RELEASES_SETTING = "spark.ambulytics.keptReleases"
+
 _CONTENTS = "contents.json"
 _WHOLE = "all"
 
@@ -112,10 +116,16 @@ class Release:
 
 @dataclass(frozen=True)
 class Releases:
-    """The releases in one folder."""
+    """The releases in one folder, as one run of a job sees them.
+
+    If the session sets a number of releases to keep, a run that publishes many, such as a stream or a
+    backlog, removes what it has itself written once none of the kept releases needs it. What other runs
+    wrote is never removed; ``unused_paths`` lists it for whoever owns the storage.
+    """
 
     spark: SparkSession
     folder: str
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, output: str | None, name: str) -> "Releases":
@@ -135,11 +145,7 @@ class Releases:
     def current(self) -> Release:
         """The newest release. Before the first, that is one with the number 0 and no tables."""
         number = self.last_number()
-        if number == 0:
-            return Release(self.spark, self.folder)
-        (name,) = list_names(self.spark, self._marker(number))
-        contents = json.loads(read_bytes(self.spark, self._contents(name)))
-        return Release(self.spark, self.folder, number, name, **contents)
+        return self._numbered(number) if number else Release(self.spark, self.folder)
 
     def latest(self, table: str) -> DataFrame:
         """A table as the newest release has it."""
@@ -151,13 +157,53 @@ class Releases:
 
         It is published if the block ends without an error and no other writer has got there first.
         """
-        after = after or self.current()
+        after, keep = after or self.current(), self.spark.conf.get(KEPT_RELEASES_SETTING, None)
         name = f"{after.number + 1:010d}-{uuid4().hex}"
         release = replace(after, number=after.number + 1, name=name, **json.loads(_listed(after)))
         yield release
         write_bytes(self.spark, self._contents(name), _listed(release).encode())
         if not claim(self.spark, self._marker(release.number), name):
             raise ReleaseConflictError(f"{self._marker(release.number)} is already published")
+        if keep is not None:
+            self._written.update(release.paths() - after.paths())
+            self._expire(int(keep))
+
+    def unused_paths(self, keep: int = 1) -> Iterator[str]:
+        """The files and folders that none of the newest ``keep`` releases needs. Nothing is removed.
+
+        They include what stopped jobs left behind, but not a draft that can still be published.
+        """
+        last, used = self.last_number(), self._used(keep)
+        holding = {str(folder) for path in used for folder in PurePosixPath(path).parents}
+
+        def unused(path: str) -> Iterator[str]:
+            if path in holding:
+                for name in list_names(self.spark, f"{self.folder}/{path}"):
+                    yield from unused(f"{path}/{name}")
+            elif path not in used:
+                yield f"{self.folder}/{path}"
+
+        for name in list_names(self.spark, self.folder):
+            if (draft := re.fullmatch(r"(\d{10})-[0-9a-f]{32}", name)) and int(draft[1]) <= last:
+                yield from unused(name)
+
+    def _expire(self, keep: int) -> None:
+        """A later release lists only folders of the newest, so a stop here can lose nothing."""
+        for path in sorted(self._written - self._used(keep)):
+            filesystem, made = locate(self.spark, f"{self.folder}/{path}")
+            filesystem.delete(made, True)
+            self._written.remove(path)
+
+    def _used(self, keep: int) -> set[str]:
+        if keep < 1:
+            raise ValueError("the newest release is always kept")
+        numbers = range(self.last_number(), 0, -1)[:keep]
+        return {path for number in numbers for path in self._numbered(number).paths()}
+
+    def _numbered(self, number: int) -> Release:
+        (name,) = list_names(self.spark, self._marker(number))
+        contents = json.loads(read_bytes(self.spark, self._contents(name)))
+        return Release(self.spark, self.folder, number, name, **contents)
 
     def _marker(self, number: int) -> str:
         return f"{self.folder}/published/{number:010d}"
