@@ -1,6 +1,9 @@
-"""A Spark session for the command line and for local work."""
+"""A Spark session for the command line and for local work, and settings that hold for a while."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +15,33 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing = Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and cluster size come from ``spark-submit``."""
     builder = SparkSession.builder.appName("ambulytics")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value during the block, unless the session has one of its own.
+
+    Blocks may nest and run in several threads; the last to end takes the value away.
+    """
+    with _changing:
+        is_ours = _users[spark, key] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _users[spark, key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _changing:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ambulytics.session import default_setting
 from ambulytics.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -64,7 +65,7 @@ def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(df: DataFrame, *args: object, **kwargs: object) -> DataFrame:
         spark = df.sparkSession
         folder = scratch_folder(spark)
-        with scratch_scope(), _freeing_shuffles(spark):
+        with scratch_scope(), default_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
             return _store(step(df, *args, **kwargs), spark, folder)
 
     return run
@@ -75,15 +76,6 @@ def _store(df: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
     return reader.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    with ExitStack() as restore:
-        if spark.conf.get(_FREE_SHUFFLES_SETTING) != "true":
-            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-            restore.callback(spark.conf.unset, _FREE_SHUFFLES_SETTING)
-        yield
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -3,7 +3,7 @@
 import random
 import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from pathlib import Path
 from threading import Barrier
 from urllib.parse import urlparse
@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambulytics.ingest.feed import APPOINTMENT_FILE
+from ambulytics.session import default_setting
 from ambulytics.sources.delimited import parse_lines
 from ambulytics.sources.drop_folder import list_deliveries, read_deliveries
 from ambulytics.sources.releases import NotPublishedError, ReleaseConflictError, Releases, parts_of
@@ -169,3 +170,12 @@ def test_a_materialized_step_leaves_only_its_result(spark):
     settings = spark.conf.getAll
     assert step(spark.range(3)).count() == 3
     assert not on_the_way[0].exists() and spark.conf.getAll == settings
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    key = "spark.ambulytics.madeUpForTheTest"
+    with ExitStack() as later:
+        with default_setting(spark, key, "on"):
+            later.enter_context(default_setting(spark, key, "on"))
+        assert spark.conf.get(key, None) == "on"
+    assert spark.conf.get(key, None) is None
