@@ -15,14 +15,14 @@ def current_period(df: DataFrame, period: str) -> Column:
 
 def latest_period(totals: DataFrame, period: str, current: int | None = None) -> DataFrame:
     """Of a small table of totals, the rows of the current period, by default the greatest."""
-    return _aged(totals, period, current).where(F.col("_age") == 0).drop("_age")
+    return _of_age(totals, period, 0, 0, current)
 
 
 def prior_periods(
     totals: DataFrame, period: str, count: int, current: int | None = None
 ) -> DataFrame:
     """Of a small table of totals, the rows of the ``count`` periods before the current one."""
-    return _aged(totals, period, current).where(F.col("_age").between(1, count)).drop("_age")
+    return _of_age(totals, period, 1, count, current)
 
 
 def month_series(spark: SparkSession, last: date, count: int, name: str) -> DataFrame:
@@ -47,6 +47,9 @@ def fill_gaps(
     )
 
 
-def _aged(totals: DataFrame, period: str, current: int | None) -> DataFrame:
-    latest = F.max(period).over(Window.partitionBy()) if current is None else F.lit(current)
-    return totals.withColumn("_age", latest - F.col(period))
+def _of_age(totals: DataFrame, period: str, least: int, most: int, current: int | None) -> DataFrame:
+    """Given the current period, the bounds are literals, which Spark passes on to the file scan."""
+    if current is not None:
+        return totals.where(F.col(period).between(current - most, current - least))
+    age = F.max(period).over(Window.partitionBy()) - F.col(period)
+    return totals.withColumn("_age", age).where(F.col("_age").between(least, most)).drop("_age")

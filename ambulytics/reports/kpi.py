@@ -21,7 +21,7 @@ from ambulytics.functions.windows import (
     seasonal_index,
 )
 from ambulytics.operators.periods import current_period, latest_period, prior_periods
-from ambulytics.sources.warehouse import publish_view, read_table
+from ambulytics.sources.warehouse import publish_view, read_recent_appointments, read_table
 
 HISTORY_YEARS = 3
 # A year's target is the best of the history years times this.
@@ -215,13 +215,15 @@ def kpi_target_backtest(
 
 def run_kpi_history(spark: SparkSession, warehouse: str) -> DataFrame:
     """Publish visits per specialty and month for the past three fiscal years."""
-    return publish_view("kpi_history", kpi_history(read_table(spark, warehouse, "appointment")))
+    appointment = read_recent_appointments(spark, warehouse, HISTORY_YEARS)
+    return publish_view("kpi_history", kpi_history(appointment))
 
 
 def run_kpi_current(spark: SparkSession, warehouse: str) -> DataFrame:
     """Publish this fiscal year's visit targets beside the actuals."""
-    appointment = read_table(spark, warehouse, "appointment")
-    return publish_view("kpi_current", kpi_current(appointment, run_kpi_history(spark, warehouse)))
+    appointment = read_recent_appointments(spark, warehouse, HISTORY_YEARS)
+    history = publish_view("kpi_history", kpi_history(appointment))
+    return publish_view("kpi_current", kpi_current(appointment, history))
 
 
 def run_kpi_year_end_outlook(

@@ -23,6 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern. The others never reach Python."""
+    filesystem, hadoop_path = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().getName() for status in filesystem.globStatus(hadoop_path) or []]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides. A missing folder is empty."""
     return sorted(name for name, _ in _entries(spark, folder))

@@ -1,11 +1,16 @@
-"""A warehouse is a folder in which each table is a Parquet file or folder, ``<name>.parquet``."""
+"""A warehouse is a folder in which each table is a Parquet file or folder, ``<name>.parquet``.
 
+A table's folder may be partitioned by any of its columns, as Spark's ``partitionBy`` writes it.
+"""
+
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ambulytics.sources.filesystem import ANY_FILE_AGE, escape_glob, exists
-from ambulytics.sources.releases import Releases
+from ambulytics.sources.filesystem import ANY_FILE_AGE, escape_glob, exists, is_folder, matching_names
+from ambulytics.sources.releases import Release, Releases
 from ambulytics.sources.schemas import TABLES
 
 BATCH_BYTES_SETTING = "spark.ambulytics.streamBatchBytes"
@@ -24,27 +29,46 @@ def read_extract(
     spark: SparkSession, warehouse: str, name: str, files: Iterable[str] | None = None
 ) -> DataFrame:
     """One table as it was put into the warehouse, or some of its ``extract_files``."""
-    paths = [f"{warehouse}/{name}.parquet"] if files is None else map(escape_glob, files)
-    return spark.read.schema(TABLES[name]).parquet(*paths)
+    extract, reader = f"{warehouse}/{name}.parquet", spark.read.schema(TABLES[name])
+    paths = [extract] if files is None else map(escape_glob, files)
+    return _in_declared_order(reader.options(**_partitions_below(spark, extract)).parquet(*paths), name)
 
 
 def extract_files(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The ``path``, length and time stamp of each file of an extract. None is opened."""
-    return spark.read.format("binaryFile").load(f"{warehouse}/{name}.parquet").drop("content")
+    files = spark.read.load(f"{warehouse}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    return files.drop("content")
 
 
 def table_paths(spark: SparkSession, warehouse: str, name: str) -> list[str]:
     """Where a table is: in the newest release that a load published there, or else the extract."""
-    if name in RELEASED_IN:
-        release = Releases.open(spark, warehouse, RELEASED_IN[name]).current()
-        if release.holds(name):
-            return release.folders(name)
-    return [f"{warehouse}/{name}.parquet"]
+    release = _release_with(spark, warehouse, name)
+    return release.folders(name) if release else [f"{warehouse}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """One table, with its declared schema. See ``table_paths``."""
-    return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, warehouse, name))
+    rows = spark.read.schema(TABLES[name]).parquet(*table_paths(spark, warehouse, name))
+    return _in_declared_order(rows, name)
+
+
+def read_recent_appointments(spark: SparkSession, warehouse: str, years: int) -> DataFrame:
+    """The appointments of at least the greatest fiscal year and of so many ``years`` before it.
+
+    If the table is stored by fiscal year, as an extract may be and as the nightly job keeps it, the
+    folders' names tell which years those are, and no file of another is opened. Otherwise all rows come
+    back, since finding the greatest year would take a scan of its own.
+    """
+    name, year = "appointment", F.col("fiscal_year")
+    if release := _release_with(spark, warehouse, name):
+        stored = _numbers(release.parts[name])
+        return release.read(name, [str(each) for each in stored if each >= stored[0] - years])
+    rows = read_table(spark, warehouse, name)
+    # Unlike a release's part, a partition of an extract can be empty.
+    for latest in _numbers(matching_names(spark, f"{warehouse}/{name}.parquet", "fiscal_year=*")):
+        if not rows.where(year == latest).isEmpty():
+            return rows.where(year >= latest - years)
+    return rows
 
 
 def read_tables(spark: SparkSession, warehouse: str, *names: str) -> list[DataFrame]:
@@ -70,14 +94,37 @@ def stream_table(
     """
     if not has_extract(spark, warehouse, name):
         raise FileNotFoundError(f"{warehouse} has no table {name}")
-    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE)
+    partitions = _partitions_below(spark, f"{warehouse}/{name}.parquet")
+    reader = spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **partitions)
     if split_backlog:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # A stream refuses a path that is a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{warehouse}/{{{name}}}.parquet")
+    return _in_declared_order(reader.parquet(f"{warehouse}/{{{name}}}.parquet"), name)
 
 
 def publish_view(name: str, report: DataFrame) -> DataFrame:
     """Make a report queryable by name in this session's SQL, and return it under that name."""
     report.createOrReplaceTempView(name)
     return report.sparkSession.table(name)
+
+
+def _release_with(spark: SparkSession, warehouse: str, name: str) -> Release | None:
+    if name not in RELEASED_IN:
+        return None
+    release = Releases.open(spark, warehouse, RELEASED_IN[name]).current()
+    return release if release.holds(name) else None
+
+
+def _partitions_below(spark: SparkSession, extract: str) -> dict[str, str]:
+    """The option without which Spark leaves the partition columns of single files null."""
+    return {"basePath": extract} if is_folder(spark, extract) else {}
+
+
+def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last."""
+    return rows if rows.columns == TABLES[name].names else rows.select(TABLES[name].names)
+
+
+def _numbers(names: Iterable[str]) -> list[int]:
+    """The numbers in which some of the names end, the greatest first."""
+    return sorted((int(found) for name in names for found in re.findall("-?[0-9]+$", name)), reverse=True)
