@@ -4,7 +4,6 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from functools import wraps
 from pathlib import Path
 from threading import Lock
@@ -22,6 +21,7 @@ from pyspark.sql.types import DataType
 
 import ambulytics
 from ambulytics.llm.arrays import offsets_of
+from ambulytics.session import default_setting
 from ambulytics.sources.filesystem import locate, write_bytes
 from ambulytics.sources.scratch import scratch_folder
 
@@ -45,11 +45,7 @@ def in_small_batches(step: Callable[..., _Result]) -> Callable[..., _Result]:
 
     @wraps(step)
     def run(df: DataFrame, *args: object, **kwargs: object) -> _Result:
-        settings = df.sparkSession.conf
-        with ExitStack() as restore:
-            if settings.get(BATCH_BYTES_SETTING, None) is None:
-                settings.set(BATCH_BYTES_SETTING, PIECE_BYTES)
-                restore.callback(settings.unset, BATCH_BYTES_SETTING)
+        with default_setting(df.sparkSession, BATCH_BYTES_SETTING, str(PIECE_BYTES)):
             return step(df, *args, **kwargs)
 
     return run
