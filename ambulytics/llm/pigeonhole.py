@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.llm.arrays import offsets_of, ragged, scramble
+from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
@@ -91,8 +92,15 @@ def signatures(
 
 @materialized
 def matched_signatures(signed: DataFrame) -> DataFrame:
-    """The signatures that can bring two sets together, with the lengths of their two lists."""
+    """The signatures that can bring two sets together, with the lengths of their two lists.
+
+    Most signatures are deletions that equal no whole subset. A Bloom filter drops them unshuffled.
+    """
     whole, indexed = F.col("whole"), F.col("step") == 0
+    subsets = materialize(signed.where(whole))
+    n_subsets = subsets.agg(F.approx_count_distinct("signature")).first()[0]
+    deletions = signed.where(~whole & might_be_in(subsets.select("signature"), "signature", n_subsets))
+    signed = subsets.union(materialize(deletions))
     lengths = materialize(
         signed.groupBy("signature")
         .agg(
