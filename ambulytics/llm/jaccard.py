@@ -2,7 +2,7 @@
 
 Equal texts are collapsed into one class first. A census then counts the shingles that each class
 alone has, which bounds its overlap with any other and sets aside those that can have no partner.
-The rest go into the pigeonhole index, and every candidate is verified on the words themselves.
+The rest go into the pigeonhole index, and every link is verified on the words themselves.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambulytics.llm import census, pigeonhole
@@ -20,8 +20,9 @@ from ambulytics.llm.arrays import Words, binary_array, offsets_of, ragged, scram
 from ambulytics.llm.components import label_components
 from ambulytics.llm.documents import keyed_rows, row_key, whole_text
 from ambulytics.llm.pigeonhole import LIST, Threshold
-from ambulytics.llm.verification import verified_links
+from ambulytics.llm.verification import sketches, verified_links
 from ambulytics.llm.workers import group_count, in_small_batches, map_groups, map_pieces, piecewise_column
+from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
@@ -57,9 +58,9 @@ class JaccardIndex:
         work linear in its size. Those left outside a leader's component are then compared with all.
         """
         node, leader = F.col("node"), F.col("leader")
-        led = self.meetings.withColumns({"cluster": leader, "seeks": node == leader})
+        led = self._by_leader(seeks=node == leader).withColumn("clusters", _no_nodes())
         so_far = label_components(self._verified(led))
-        more = self._verified(materialize(self._with_outsiders(so_far)))
+        more = self._verified(_with_all_clusters(self._with_outsiders(so_far)))
         labels = label_components(so_far.toDF("a", "b").union(more.select("a", "b")))
 
         linked = self.classes.join(labels, "node")
@@ -82,12 +83,10 @@ class JaccardIndex:
 
         Unlike ``components``, this grows with the square of a group of near copies.
         """
-        everyone = self.meetings.withColumns({"cluster": F.col("leader"), "seeks": F.lit(True)})
+        everyone = _with_all_clusters(self._by_leader(seeks=F.lit(True)))
         ids = self.classes.select("node", "first_id")
         return (
             self._verified(everyone, spanning=False)
-            .where(F.col("a") < F.col("b"))
-            .distinct()
             .join(ids.toDF("a", "id_a"), "a")
             .join(ids.toDF("b", "id_b"), "b")
             .withColumn("ids", F.array_sort(F.array("id_a", "id_b")))
@@ -103,16 +102,30 @@ class JaccardIndex:
         settings = self.width, self.threshold, self.tile_bytes
         return verified_links(clusters, self.texts, *settings, spanning)
 
+    def _by_leader(self, seeks: Column) -> DataFrame:
+        """A cluster for each leader, of nodes that are all strangers so far."""
+        return self.meetings.withColumns(
+            {"cluster": F.col("leader"), "seeks": seeks, "component": F.col("node"), "met": _no_nodes()}
+        )
+
     def _with_outsiders(self, labels: DataFrame) -> DataFrame:
         """By the leaders' components, the meetings of those leaders that have a node outside."""
         of_leaders = skew_join(self.meetings, labels.toDF("leader", "cluster"), ["leader"], "left")
         met = materialize(
             of_leaders.join(labels, "node", "left")
             .withColumn("cluster", F.coalesce("cluster", "leader"))
-            .withColumn("seeks", F.coalesce("component", "node") != F.col("cluster"))
+            .withColumn("component", F.coalesce("component", "node"))
+            .withColumn("seeks", F.col("component") != F.col("cluster"))
         )
         unsettled = met.where("seeks").select("leader").distinct()
-        return skew_join(met, unsettled, ["leader"]).drop("leader", "component").distinct()
+        leaders = met.where("seeks").groupBy("node").agg(F.collect_set("leader").alias("met"))
+        return (
+            skew_join(met, unsettled, ["leader"])
+            .drop("leader")
+            .distinct()
+            .join(leaders, "node", "left")
+            .withColumn("met", F.coalesce("met", _no_nodes()))
+        )
 
 
 @in_small_batches
@@ -147,7 +160,7 @@ def index_documents(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashed = docs.select(text.alias("text"), F.xxhash64(text).alias("text_hash"), "doc_id")
-    texts = _texts_of(hashed, _linkable(hashed, classes, width, threshold))
+    texts = _texts_of(hashed, _linkable(hashed, classes, width, threshold), width)
 
     def sign(piece: pa.RecordBatch) -> pa.RecordBatch:
         bounds = piece["shared"].to_numpy(), piece["node"].to_numpy()
@@ -167,12 +180,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group, that with the smallest id, and each distinct row without words."""
+    """One row of each group, that with the smallest id, and each distinct row without words.
+
+    Only the rows that may have to go are shuffled.
+    """
     groups = near_duplicate_groups(docs, width, percent)
     alone = F.when(F.isnull("group"), F.col("key"))
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "key"))["key"]
     kept = materialize(groups.groupBy("group", alone).agg(first.alias("key")).select("key"))
-    return keyed_rows(docs).dropDuplicates(["key"]).join(kept, "key").select("row.*")
+    surplus = materialize(groups.select("key").exceptAll(kept).distinct())
+    rows, is_doubtful = keyed_rows(docs), might_be_in(surplus, "key", surplus.count())
+    settled = rows.where(is_doubtful).dropDuplicates(["key"]).join(kept, "key", "left_semi")
+    return rows.where(~is_doubtful).union(settled).select("row.*")
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +204,15 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[distinct], np.bincount(text[distinct], minlength=len(texts))
 
 
+def _no_nodes() -> Column:
+    return F.array().cast("array<long>")
+
+
+def _with_all_clusters(clusters: DataFrame) -> DataFrame:
+    """A node is in no more clusters than it has signatures."""
+    return clusters.withColumn("clusters", F.collect_set("cluster").over(Window.partitionBy("node")))
+
+
 @materialized
 def _linkable(hashed: DataFrame, classes: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The classes that may have a partner, with at most ``shared`` shingles that occur elsewhere.
@@ -239,14 +267,21 @@ def _count_own(piece: pa.Table) -> pa.Table:
 
 
 @materialized
-def _texts_of(hashed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Fetch each class's text by id, so that its copies do not meet in one task."""
+def _texts_of(hashed: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """Fetch each class's text by id, so that its copies do not meet in one task, and sketch it."""
+
+    def sketch_of(piece: pa.RecordBatch) -> pa.Array:
+        return sketches(*shingle_hashes(piece["text"], width))
+
+    sketch = piecewise_column(hashed.sparkSession, sketch_of, "binary", text=F.col("text"))
     rows = hashed.select(F.struct("doc_id", "text_hash").alias("row"), "text")
     wanted = classes.withColumn("row", F.struct(F.col("first_id").alias("doc_id"), "text_hash"))
     return (
-        rows.join(wanted, "row")
+        rows.where(might_be_in(wanted.select("row"), "row", classes.count()))
+        .join(wanted, "row")
         .dropDuplicates(["row"])
-        .select("node", "size", "shared", F.octet_length("text").alias("n_bytes"), "text")
+        .select("node", "size", "shared", "text")
+        .withColumns({"n_bytes": F.octet_length("text"), "sketch": sketch})
     )
 
 
@@ -258,7 +293,7 @@ def _meetings(matched: DataFrame, texts: DataFrame, threshold: Threshold) -> Dat
         pigeonhole.probes(matched)
         .withColumn("probing", F.lit(True))
         .union(pigeonhole.postings(matched).withColumn("probing", F.lit(False)))
-        .join(texts.drop("text"), "node")
+        .join(texts.select(node, size, shared), "node")
     )
     # The hash breaks ties alike in all lists, so that the same texts keep finding the same leader.
     typicality = shared / size + F.hash(node) / 2**52
@@ -269,6 +304,6 @@ def _meetings(matched: DataFrame, texts: DataFrame, threshold: Threshold) -> Dat
     return (
         skew_join(entries, lists.dropna(), LIST)
         .where(probing | may_link | (node == F.col("leader")))
-        .select("leader", node, "n_bytes")
+        .select("leader", node)
         .distinct()
     )

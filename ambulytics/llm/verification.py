@@ -1,26 +1,79 @@
 """Exact verification of Jaccard candidates, on the words themselves and without listing pairs.
 
-Candidates come as clusters, in which each *seeker* is to be compared with every node. A text travels
-once per cluster instead of once per pair. A cluster that is too large for one task is cut into tiles,
-each with a share of its seekers and a share of its nodes.
+Candidates come as clusters, in which each *seeker* is to be compared with every node. A cluster that is
+too large for one task is cut into tiles, each with a share of its seekers and a share of its nodes.
+
+Tiles are gone through twice. The first time they hold only sizes and sketches, which bound how much two
+sets differ (the bitmap filter of Sandes, Teodoro and Melo). Only nodes that are left with a possible
+partner fetch their text for the second time. A pair belongs to one tile, so it is verified once at most.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
+from itertools import groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from ambulytics.llm.arrays import Words, offsets_of, ragged
+from ambulytics.llm.arrays import binary_array, offsets_of
 from ambulytics.llm.pigeonhole import Threshold
-from ambulytics.llm.workers import group_count, map_groups
+from ambulytics.llm.workers import in_small_batches, ship_library
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
+_SKETCH_BITS_PER_TOKEN = 4
+# A tile with few seekers takes this much less of the nodes, which costs nothing and spreads the work.
+_NARROWEST = 16
+_LEAST_ROW_BYTES = 512
+_RESULTS_PER_BATCH = 10_000
+
+
+class Member(NamedTuple):
+    """A node in a tile. It is ``in_row`` as a seeker, ``in_column`` to be sought, or both.
+
+    It need not be compared with its own ``component``, with the nodes that it has ``met``, or with those
+    that it shares an ``earlier`` cluster with.
+    """
 
+    tile: int
+    in_row: bool
+    in_column: bool
+    node: int
+    seeks: bool
+    component: int
+    met: list[int]
+    earlier: list[int]
+    size: int
+    sketch: bytes
+    text: str | None
+
+    def is_new_to(self, other: "Member") -> bool:
+        """Whether the two meet here for the first time."""
+        have_met = other.node in self.met or self.node in other.met
+        return not have_met and set(self.earlier).isdisjoint(other.earlier)
+
+
+def sketches(tokens: np.ndarray, size: np.ndarray) -> pa.BinaryArray:
+    """For sets whose hashed tokens lie end to end, a bitmap in which each token flips one bit.
+
+    Two sets differ in at least as many tokens as their bitmaps in bits. Lengths are powers of two, so a
+    longer bitmap can be folded to the length of a shorter one.
+    """
+    n_bits = np.maximum(64, 2 ** np.frexp(_SKETCH_BITS_PER_TOKEN * size)[1].astype(np.int64))
+    starts = offsets_of(n_bits)
+    bits = np.zeros(starts[-1], np.uint8)
+    flipped = np.repeat(starts[:-1], size) + tokens.view(np.int64) % np.repeat(n_bits, size)
+    np.add.at(bits, flipped, np.uint8(1))
+    return binary_array(starts // 8, np.packbits(bits & 1))
+
+
+@in_small_batches
 @materialized
 def verified_links(
     clusters: DataFrame,
@@ -30,27 +83,44 @@ def verified_links(
     tile_bytes: int,
     spanning: bool,
 ) -> DataFrame:
-    """The links ``(a, b, jaccard)`` in rows of ``cluster``, ``node``, ``n_bytes`` and ``seeks``.
+    """The links ``(a, b, jaccard)`` among the ``compared_pairs``."""
+    compared = compared_pairs(clusters, texts, width, threshold, tile_bytes, spanning)
+    return compared.where("linked").drop("linked")
+
+
+def compared_pairs(
+    clusters: DataFrame,
+    texts: DataFrame,
+    width: int,
+    threshold: Threshold,
+    tile_bytes: int,
+    spanning: bool,
+) -> DataFrame:
+    """The pairs ``(a, b)`` whose words have to be compared, with their ``jaccard`` and whether ``linked``.
 
-    With ``spanning``, a tile reports only as many links as it takes to connect the same nodes.
+    ``clusters`` has a row for each ``cluster`` and ``node``, with ``seeks``, its ``component``, the nodes
+    it has ``met`` and all its ``clusters``. With ``spanning``, a tile skips the pairs that it has already
+    connected.
     """
-    tiles = materialize(_tiles(clusters, tile_bytes))
-    n_groups = group_count(tiles.sparkSession, tiles.agg(F.sum("n_bytes")).first()[0] or 0, tile_bytes)
-    filled = skew_join(tiles, texts.select("node", "text"), ["node"])
-    return map_groups(
-        filled.withColumn("group", F.pmod("tile", F.lit(n_groups))),
-        "group",
-        partial(_links_in_tiles, width=width, threshold=threshold, spanning=spanning),
-        "a long, b long, jaccard double",
+    nodes = clusters.join(texts.select("node", "n_bytes", "size", "sketch"), "node")
+    tiles = _tiles(materialize(nodes), tile_bytes).withColumn("text", F.lit(None).cast("string"))
+    schema = tiles.select(*Member._fields).schema
+    hopeful = materialize(_map_tiles(tiles, partial(_screen, threshold=threshold), schema))
+    return _map_tiles(
+        skew_join(hopeful.drop("text"), texts.select("node", "text"), ["node"]),
+        partial(_compare, width=width, threshold=threshold, spanning=spanning),
+        StructType.fromDDL("a long, b long, jaccard double, linked boolean"),
     )
 
 
 def _tiles(clusters: DataFrame, tile_bytes: int) -> DataFrame:
-    """Lay each cluster out as a grid: a seeker ``seeks`` along one row, and a node fills one column."""
-    sought = F.sum(F.when(F.col("seeks"), F.col("n_bytes")))
+    """Lay each cluster out as a grid: a seeker lies along one row, and every node along one column."""
+    n_bytes = F.greatest("n_bytes", F.lit(_LEAST_ROW_BYTES))
+    sought = F.sum(F.when(F.col("seeks"), n_bytes))
+    column_bytes = F.least(F.lit(tile_bytes), F.greatest(sought, F.lit(tile_bytes / _NARROWEST)))
     grids = clusters.groupBy("cluster").agg(
         F.least(F.ceil(sought / tile_bytes), F.count_if("seeks")).alias("rows"),
-        F.least(F.ceil(F.sum("n_bytes") / tile_bytes), F.count("*")).alias("columns"),
+        F.least(F.ceil(F.sum(n_bytes) / column_bytes), F.count("*")).alias("columns"),
     )
 
     def tile(row: Column, column: Column) -> Column:
@@ -60,55 +130,72 @@ def _tiles(clusters: DataFrame, tile_bytes: int) -> DataFrame:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     row, column = F.pmod(F.xxhash64("node"), "rows"), F.pmod(F.xxhash64("node"), "columns")
-    in_row = F.when(F.col("seeks"), F.transform(every("columns"), lambda each: tile(row, each)))
-    in_column = F.transform(every("rows"), lambda each: tile(each, column))
+    along_row = F.when(F.col("seeks"), F.transform(every("columns"), lambda each: tile(row, each)))
+    along_column = F.transform(every("rows"), lambda each: tile(each, column))
+    tiles = F.posexplode(F.array_union(along_row.otherwise(F.array()), along_column))
+    in_row = F.col("seeks") & (F.col("place") < F.col("columns"))
     return (
         skew_join(clusters, grids.where(F.col("rows") > 0), ["cluster"])
-        .withColumn("in_row", in_row.otherwise(F.array()))
-        .select("*", F.posexplode(F.array_union("in_row", in_column)).alias("place", "tile"))
-        .select("tile", "node", "n_bytes", (F.col("place") < F.size("in_row")).alias("seeks"))
+        .withColumn("earlier", F.filter("clusters", lambda each: each < F.col("cluster")))
+        .select("*", tiles.alias("place", "tile"))
+        .withColumns({"in_row": in_row, "in_column": ~in_row | (F.col("place") == column)})
     )
 
 
-def _links_in_tiles(rows: pa.Table, width: int, threshold: Threshold, spanning: bool) -> pa.Table:
-    node = rows["node"].to_numpy()
-    tile, _ = pd.factorize(rows["tile"].to_numpy())
-    row, shingle = _numbered_shingles(rows["text"].combine_chunks(), tile, width)
-    size, label = np.bincount(row), np.arange(len(node))
-    links = [(node[:0], node[:0], np.zeros(0))]
-    for seeker, other, overlap in _overlaps(row, shingle, np.flatnonzero(rows["seeks"])):
-        sizes = size[seeker] + size[other]
-        linked = np.flatnonzero(threshold.is_met(overlap, sizes) & (label[other] != label[seeker]))
-        if spanning and len(linked):
-            joined, firsts = np.unique(label[other[linked]], return_index=True)
-            label[np.isin(label, joined)], linked = label[seeker], linked[firsts]
-        jaccard = overlap[linked] / (sizes - overlap)[linked]
-        links.append((node[seeker].repeat(len(linked)), node[other[linked]], jaccard))
-    return pa.table(list(map(np.concatenate, zip(*links))), ["a", "b", "jaccard"])
-
-
-def _numbered_shingles(
-    texts: pa.Array, tile: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as numbers, which are equal for equal words in the same tile."""
-    words = Words.of(texts, lower=True)
-    numbers, starts = words.spaced(words.numbers() + 1, [0] * (width - 1))
-    row, place = ragged(np.maximum(words.counts - width + 1, 1))
-    shingle = tile[row]
-    for step in range(width):
-        shingle, _ = pd.factorize(shingle * (len(numbers) + 1) + numbers[starts[row] + place + step])
-    return np.divmod(pd.unique(row * len(shingle) + shingle), len(shingle))
-
-
-def _overlaps(
-    row: np.ndarray, shingle: np.ndarray, seekers: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each seeker with the rows that share shingles with it, and how many."""
-    holders = row[np.argsort(shingle)]
-    n_holders, of_row = np.bincount(shingle), offsets_of(np.bincount(row))
-    of_shingle = offsets_of(n_holders)
-    for seeker in seekers:
-        own = shingle[of_row[seeker] : of_row[seeker + 1]]
-        which, place = ragged(n_holders[own])
-        overlap = np.bincount(holders[of_shingle[own][which] + place])
-        yield seeker, np.flatnonzero(overlap), overlap[overlap > 0]
+def _map_tiles(
+    tiles: DataFrame, function: Callable[[list[Member]], Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    ship_library(tiles.sparkSession)
+    row_type = to_arrow_type(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (Member(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for _, tile in groupby(members, attrgetter("tile")) for row in function(list(tile)))
+        while results := list(islice(rows, _RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    in_order = tiles.select(*Member._fields).repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(run, schema)
+
+
+def _open_pairs(
+    members: list[Member], threshold: Threshold, component: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The tile's own pairs that neither sizes nor sketches rule out. ``component`` may change meanwhile."""
+    columns = attrgetter("in_row", "in_column", "node", "seeks", "size")
+    in_row, in_column, node, seeks, size = map(np.array, zip(*map(columns, members)))
+    sketch = _folded([each.sketch for each in members])
+    for one in np.flatnonzero(in_row).tolist():
+        others = np.flatnonzero(in_column & (component != component[one]) & (~seeks | (node > node[one])))
+        by_sketch = np.bitwise_count(sketch[others] ^ sketch[one]).sum(axis=1, dtype=np.int64)
+        differing = np.maximum(by_sketch, abs(size[others] - size[one]))
+        for other in others[differing <= threshold.max_difference(size[others] + size[one])].tolist():
+            if members[one].is_new_to(members[other]):
+                yield one, other
+
+
+def _folded(bitmaps: list[bytes]) -> np.ndarray:
+    n_words = min(map(len, bitmaps)) // 8
+    folds = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, n_words)
+    return np.bitwise_xor.reduceat(folds, offsets_of(list(map(len, bitmaps)))[:-1] // (8 * n_words))
+
+
+def _screen(members: list[Member], threshold: Threshold) -> list[Member]:
+    pairs = _open_pairs(members, threshold, np.array([each.component for each in members]))
+    return [members[place] for place in {place for pair in pairs for place in pair}]
+
+
+def _compare(members: list[Member], width: int, threshold: Threshold, spanning: bool) -> Iterator[tuple]:
+    @cache
+    def shingles(place: int) -> set[bytes]:
+        words = members[place].text.encode().lower().split()
+        return {b" ".join(words[at : at + width]) for at in range(max(1, len(words) - width + 1))}
+
+    component = np.array([each.component for each in members])
+    for one, other in _open_pairs(members, threshold, component):
+        if component[one] != component[other]:
+            overlap, sizes = len(shingles(one) & shingles(other)), len(shingles(one)) + len(shingles(other))
+            linked = threshold.is_met(overlap, sizes)
+            if linked and spanning:
+                component[component == component[other]] = component[one]
+            yield members[one].node, members[other].node, overlap / (sizes - overlap), linked

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from ambulytics import plain_sql
+from ambulytics.llm import verification
 from ambulytics.llm.components import label_components
-from ambulytics.llm.jaccard import drop_near_duplicates, index_documents
+from ambulytics.llm.jaccard import drop_near_duplicates, index_documents, near_duplicate_groups
 from ambulytics.llm.pigeonhole import Threshold, signatures
 from ambulytics.llm.queries import near_duplicate_report
 from ambulytics.operators.graphs import connected_components
+from ambulytics.sources.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import Doc, edited, frame, numbered, prose, words
 
@@ -60,6 +62,29 @@ def test_every_link_is_found_across_bands_and_at_the_threshold(spark, width, per
     assert components == least_reachable([doc.doc_id for doc in docs], expected) | {999: 0}
 
 
+@pytest.mark.parametrize("n_pages", [500, 2_000])
+def test_pages_of_one_template_are_compared_seldom_and_no_pair_twice(spark, monkeypatch, n_pages):
+    slots = np.random.default_rng(1).integers(60, size=(n_pages, 8))
+    slots[1:60:2, :4], slots[2:60:4, 4:] = slots[0:60:2, :4], slots[1:60:4, 4:]
+    pages = np.tile(np.array([f"word{place}" for place in range(200)], object), (n_pages, 1))
+    pages[:, 10::25] = slots.astype(str)
+    # Each slot lies in five of the 196 shingles, so pages link if four slots agree.
+    agreeing = sum(values[:, None] == values for values in slots.T)
+    expected = least_reachable(list(range(n_pages)), np.argwhere(agreeing >= 4).tolist())
+
+    compared, compare = [], verification.compared_pairs
+
+    def compare_and_note(*arguments):
+        pairs = materialize(compare(*arguments))
+        compared.extend(frozenset(pair) for pair in pairs.select("a", "b").collect())
+        return pairs
+
+    monkeypatch.setattr(verification, "compared_pairs", compare_and_note)
+    groups = near_duplicate_groups(frame(spark, numbered(map(" ".join, pages))))
+    assert dict(groups.select("doc_id", "component_id").collect()) == expected
+    assert 45 <= len(set(compared)) == len(compared) < n_pages / 2
+
+
 def test_sets_one_token_apart_share_a_signature_in_every_segment():
     tokens = np.random.default_rng(1).integers(0, 2**64, 41, dtype=np.uint64)
     sizes = np.array([41, 40])
