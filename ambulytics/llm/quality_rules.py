@@ -5,6 +5,10 @@ than one of news. So each signal is summed up in a quantile sketch per language
 document fails a rule when it lies far outside its own group's quartiles. Fences around quartiles,
 unlike a cut at some percentile, reject nothing from a source that is clean throughout.
 
+No rule has a cutoff of its own. A group's quartiles are blended with those of its language, and these
+with those of the corpus, by how many texts each has. So a small group leans on the larger one, and no
+rule changes at any number of rows.
+
 Everything here runs in Spark's built-in functions.
 """
 
@@ -15,45 +19,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambulytics.llm.documents import WORD, columns_of, once, whole_text, words_of
+from ambulytics.llm.thresholds import blended
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
-REACH = 3.0
-MIN_TEXTS = 50
+REACH = 7.0
 
+_SYMBOLS = "#*$%&|<>"
 # A sketch is exact up to this many values, and never keeps more than about three times as many.
 _SKETCH_SIZE = 8192
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signal, the ratio of two measures, that must not be unusually high in its group.
+    """A rate, ``count`` to ``per``, that must not be unusually high in its group.
 
-    ``least_spread`` stands in for the interquartile range where that is narrower, as it is for
-    signals that are zero in most documents. A ``two_sided`` signal must not be unusually low either.
+    A short document says little about its rate. It is given the benefit of that doubt both when it sets
+    the norm and when it is held to it. This leaves room even where most documents have none of what is
+    counted, the more so the shorter they are. A ``two_sided`` rate must not be unusually low either.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
-    def signal(self) -> Column:
-        """The ratio; null for a document without words."""
-        return F.try_divide(self.count, self.per)
+    def signal(self, doubt: int) -> Column:
+        """The rate, two standard errors up (1) or down (-1); null for a document without words."""
+        return F.try_divide(F.greatest(F.sqrt(self.count) + doubt, F.lit(0)) ** 2, self.per)
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 1.0, two_sided=True),
-    Rule("symbols", "n_symbols", "word_chars", 0.02),
-    Rule("capitals", "n_capitals", "word_chars", 0.1),
-    Rule("non_letters", "n_non_letters", "word_chars", 0.15),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.2),
-    Rule("doubled_words", "n_doubled_words", "n_words", 0.07),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "word_chars"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("digits_and_marks", "n_digits_and_marks", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("doubled_words", "n_doubled_words", "n_words"),
 )
 
 
@@ -61,7 +66,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Count, per document, what the rules look at. A text without words has zeros throughout.
 
     ``base_failed`` marks documents that are too short to judge or largely repeat themselves. ``row``
-    holds the document itself.
+    holds the document itself. Store the result before filtering it: in a filter, Spark would split a
+    text anew for each of its words.
     """
     text, words = whole_text(), F.col("words")
     parts = docs.select(
@@ -72,9 +78,9 @@ def measure(docs: DataFrame) -> DataFrame:
         F.xxhash64(text).alias("text_hash"),
         words_of().alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        _count_of(r"[#*$%&|<>]").alias("n_symbols"),
+        _count_of(f"[{_SYMBOLS}]").alias("n_symbols"),
         _count_of(r"\p{Lu}").alias("n_capitals"),
-        _count_of(r"[^\p{L}\p{M}\s]").alias("n_non_letters"),
+        _count_of(rf"[^\p{{L}}\p{{M}}\s{_SYMBOLS}]").alias("n_digits_and_marks"),
     )
     doubled = F.filter(words, lambda word, place: word == F.get(words, place + 1))
     counts = {
@@ -99,7 +105,7 @@ def sketch_signals(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     Each distinct text that passes the base rules counts once, so a flood of copies cannot set the
     norm. Sketches can be stored, and those of several crawls given to ``fences`` together.
     """
-    signals = [rule.signal().alias(rule.name) for rule in rules]
+    signals = [rule.signal(1).alias(rule.name) for rule in rules]
     return (
         measures.where(~F.col("base_failed"))
         .select("lang", "source", "text_hash", *signals)
@@ -112,60 +118,62 @@ def sketch_signals(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     )
 
 
-def fences(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
-) -> DataFrame:
-    """Per ``group`` of language and source, the ``fences`` that lie ``reach`` spreads out.
-
-    A group of fewer than ``min_texts`` texts takes the merged sketches of its language, or failing
-    that of the corpus. If even the corpus is that small the fences are null and reject nothing.
-    """
+def fences(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH) -> DataFrame:
+    """Per ``group`` of language and source, the ``fences`` that lie ``reach`` spreads out."""
     merged = [F.kll_merge_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in rules]
-    bounds = F.struct(*[_fence(rule, reach).alias(rule.name) for rule in rules])
+    quartiles = F.array(
+        *[F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for rule in rules for q in (0.25, 0.75)]
+    )
 
     def at_level(name: str, group: Column) -> DataFrame:
         return (
             sketches.groupBy(group.alias(name))
             .agg(F.sum("n_texts").alias("n_texts"), *merged)
-            .select(name, F.when(F.col("n_texts") >= min_texts, bounds).alias(f"of_{name}"))
+            .select(name, F.struct("n_texts", quartiles.alias("quantiles")).alias(f"of_{name}"))
         )
 
-    of_corpus = at_level("corpus", F.lit(True)).agg(F.first("of_corpus")).scalar()
+    def fence(number: int) -> Column:
+        lower, upper = F.col("quartiles")[2 * number], F.col("quartiles")[2 * number + 1]
+        margin = reach * (upper - lower)
+        bounds = F.struct((lower - margin).alias("low"), (upper + margin).alias("high"))
+        return bounds.alias(rules[number].name)
+
+    of_corpus = at_level("corpus", F.lit(True)).agg(F.first("of_corpus.quantiles")).scalar()
+    of_language = blended(F.col("of_language"), F.col("of_corpus"))
     return (
         at_level("group", F.struct("lang", "source"))
         .withColumn("language", F.struct(F.col("group.lang").alias("lang")))
-        .join(at_level("language", F.struct("lang")), "language")
-        .select("group", F.coalesce("of_group", "of_language", of_corpus).alias("fences"))
+        .join(at_level("language", F.struct("lang")).withColumn("of_corpus", of_corpus), "language")
+        .withColumn("quartiles", blended(F.col("of_group"), of_language))
+        .select("group", F.struct(*map(fence, range(len(rules)))).alias("fences"))
     )
 
 
-def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
-) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH) -> DataFrame:
     """Each document's measures, the ``failed_rules`` among the adaptive ones, and ``kept``.
 
-    A document is kept if it passes the base rules and lies within, or on, all its group's fences.
+    A document is kept if it passes the base rules and lies within, or on, all its group's fences. Above
+    8,192 texts a sketch thins itself at random, which moves a quartile by up to 0.04% of the ranks. A
+    document that close to a fence can then be judged differently in another run.
     """
-    return _judged(materialize(measure(docs).drop("row")), rules, reach, min_texts)
+    return _judged(materialize(measure(docs).drop("row")), rules, reach)
 
 
-def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_texts: int = MIN_TEXTS
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH) -> DataFrame:
     """The documents that ``judge_quality`` keeps, unchanged.
 
     They wait for the fences beside their measures, so no text is shuffled to meet its verdict.
     """
-    return _judged(materialize(measure(docs)), rules, reach, min_texts).where("kept").select("row.*")
+    return _judged(materialize(measure(docs)), rules, reach).where("kept").select("row.*")
 
 
-def _judged(measures: DataFrame, rules: Sequence[Rule], reach: float, min_texts: int) -> DataFrame:
-    sketches = materialize(sketch_signals(measures, rules))
-    limits = materialize(fences(sketches, rules, reach, min_texts))
+def _judged(measures: DataFrame, rules: Sequence[Rule], reach: float) -> DataFrame:
+    limits = materialize(fences(materialize(sketch_signals(measures, rules)), rules, reach))
 
     def name_if_failed(rule: Rule) -> Column:
         fence = F.col("fences")[rule.name]
-        return F.when(~rule.signal().between(fence["low"], fence["high"]), rule.name)
+        is_low = F.lit(rule.two_sided) & (rule.signal(1) < fence["low"])
+        return F.when(is_low | (rule.signal(-1) > fence["high"]), rule.name)
 
     grouped = measures.withColumn("group", F.struct("lang", "source"))
     return (
@@ -180,13 +188,6 @@ def _count_of(pattern: str) -> Column:
     return F.regexp_count(whole_text(), F.lit(pattern)).cast("long")
 
 
-def _fence(rule: Rule, reach: float) -> Column:
-    lower, upper = [F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75)]
-    margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
-    low = lower - margin if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (upper + margin).alias("high"))
-
-
 def _repeat_words(words: Column) -> Column:
     """The number of words that lie in a window found at least twice in the text.
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ambulytics.llm.documents import read_labels
@@ -107,6 +108,34 @@ def test_a_rare_language_is_judged_by_the_limit_of_the_corpus(spark):
     )
 
 
+def test_limits_and_verdicts_equal_those_from_sorted_scores(spark):
+    texts, sizes = iter(zipf_texts(3, 300)), {"en": 150, "de": 20, "fr": 19, None: 1}
+    langs = [lang for lang, size in sizes.items() for _ in range(size)]
+    docs = [Doc(n, f"{next(texts)} new{n}{' odd' * (lang != 'en')}", lang) for n, lang in enumerate(langs)]
+    table = frame(spark, docs)
+    rows = classify_quality(table, table.where("doc_id < 50"), order=1, reach=1.0).collect()
+
+    def quartiles(langs) -> np.ndarray:
+        scores = [math.log(row.perplexity) for row in rows if row.lang in langs and row.doc_id >= 50]
+        return np.quantile(scores, [0.25, 0.5, 0.75], method="inverted_cdf")
+
+    for row in rows:
+        count = 100 if row.lang == "en" else sizes[row.lang]
+        blend = np.average([quartiles([row.lang]), quartiles(sizes)], 0, [count**2, 400])
+        limit = math.exp(blend[1] + max(np.diff(blend).min(), 0.1))
+        assert row.max_perplexity == pytest.approx(limit) and row.kept == (row.perplexity <= limit)
+    assert {row.kept for row in rows} == {True, False}
+
+
+def test_a_score_on_the_limit_is_kept_even_in_a_tiny_corpus(spark):
+    docs = frame(spark, numbered(["a a a b", "a a", "a b", "c d"]))
+    judged = classify_quality(docs, docs.where("doc_id = 0"), order=1, reach=0.0).where("NOT trained_on")
+    assert_rows(
+        judged.selectExpr("doc_id", "perplexity = max_perplexity", "kept"),
+        [(1, False, True), (2, True, True), (3, False, False)],
+    )
+
+
 def test_without_trusted_text_all_documents_with_words_are_kept(spark):
     docs = frame(spark, numbered(["some words", " "]))
     judged = classify_quality(docs, docs.limit(0), order=1).select("doc_id", "perplexity", "kept")

@@ -1,9 +1,17 @@
 """Quality rules against plain counting, and their thresholds against planted junk."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from ambulytics.llm.documents import read_documents, read_labels
 from ambulytics.llm.quality_rules import (
+    REACH,
+    RULES,
+    Rule,
     drop_low_quality,
     fences,
     judge_quality,
@@ -11,6 +19,7 @@ from ambulytics.llm.quality_rules import (
     sketch_signals,
 )
 from ambulytics.llm.queries import quality_rule_report
+from ambulytics.sources.scratch import materialize
 from tests.compare import assert_rows, physical_plan
 from tests.llm.made_up import Doc, frame, numbered, prose, words
 
@@ -70,12 +79,79 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_theirs(spark):
     assert dict(rejected.collect()) == expected | {3001: ["capitals"], 3002: ["doubled_words"]}
 
 
+def plain_signal(row, rule: Rule, doubt: int) -> float:
+    return max(math.sqrt(row[rule.count]) + doubt, 0) ** 2 / row[rule.per]
+
+
+def plain_fence(texts: list, lang: str | None, source: str | None, rule: Rule) -> tuple[float, float]:
+    of_language = [row for row in texts if row.lang == lang]
+    quartiles = None
+    for rows in (texts, of_language, [row for row in of_language if row.source == source]):
+        own = np.quantile([plain_signal(row, rule, 1) for row in rows], [0.25, 0.75], method="inverted_cdf")
+        quartiles = own if quartiles is None else np.average([own, quartiles], 0, [len(rows) ** 2, 400])
+    lower, upper = quartiles
+    return lower - REACH * (upper - lower), upper + REACH * (upper - lower)
+
+
+def test_fences_and_verdicts_equal_those_from_sorted_signals(spark, corpus):
+    docs = read_documents(spark, corpus.folder)
+    measures = materialize(measure(docs).drop("row"))
+    rows = measures.collect()
+    texts = list({(r.lang, r.source, r.text_hash): r for r in rows if not r.base_failed}.values())
+    groups = {(row.lang, row.source) for row in texts}
+    expected = {group: [plain_fence(texts, *group, rule) for rule in RULES] for group in groups}
+    found = dict(fences(sketch_signals(measures)).collect())
+    assert found.keys() == groups and all(np.allclose(found[group], expected[group]) for group in groups)
+
+    def is_kept(row) -> bool:
+        return not row.base_failed and all(
+            plain_signal(row, rule, -1) <= high and (not rule.two_sided or plain_signal(row, rule, 1) >= low)
+            for rule, (low, high) in zip(RULES, expected[row.lang, row.source])
+        )
+
+    assert_rows(judge_quality(docs).select("doc_id", "kept"), [(row.doc_id, is_kept(row)) for row in rows])
+
+
+def with_hashes(seed: object, count: int) -> str:
+    """A text with ten thousand characters in its words, of which so many are symbols."""
+    distinct = " ".join(f"{seed}w{number}".ljust(20, "x") for number in range(25))
+    return f"{distinct} {'#' * count}{'y' * (9_500 - count)}"
+
+
+def test_sources_with_one_median_and_different_spreads_judge_a_text_differently(spark):
+    docs = [
+        *[Doc(n, with_hashes(n, 400 + n // 20), source="even") for n in range(-100, 101)],
+        *[Doc(1000 + n, with_hashes(1000 + n, 400 + 3 * n), source="varied") for n in range(-100, 101)],
+        *[Doc(5000, with_hashes("same", 1_200), source=source) for source in ("even", "varied")],
+    ]
+    rejected = judge_quality(frame(spark, docs)).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "source"), [(5000, "even")])
+
+
+@pytest.mark.parametrize("n_clean", [5, 48, 49])
+def test_junk_is_rejected_among_any_number_of_texts(spark, n_clean):
+    texts = [with_symbols(prose("junk", 60)), *[prose(seed, 60) for seed in range(n_clean)]]
+    assert_rows(judge_quality(frame(spark, numbered(texts))).where("NOT kept").select("doc_id"), [(0,)])
+
+
+def test_a_text_on_the_fence_is_kept(spark):
+    docs = frame(spark, numbered(with_hashes(n, count) for n, count in enumerate([4, 5, *[0] * 10])))
+    judged = judge_quality(docs, [Rule("symbols", "n_symbols", "word_chars")])
+    assert_rows(judged.where("NOT kept").select("n_symbols"), [(5,)])
+
+
+def test_labelled_junk_is_rejected_and_clean_text_kept(spark, large_warehouse):
+    judged = quality_rule_report(spark, large_warehouse).where("NOT base_failed")
+    rows = judged.join(read_labels(spark, large_warehouse), "doc_id").collect()
+    kept = {label: np.mean([row.kept for row in rows if row.quality == label]) for label in (0, 1)}
+    assert kept[0] < 0.02 and kept[1] > 0.995
+
+
 def test_sketches_of_two_crawls_merge_into_those_of_both(spark):
     measures = measure(frame(spark, numbered(prose(seed, 40) for seed in range(70))))
     halves = [sketch_signals(measures.where(f"doc_id % 2 = {half}")) for half in (0, 1)]
-    assert fences(halves[0]).first().fences is None
     merged = fences(halves[0].union(halves[1])).collect()
-    assert merged == fences(sketch_signals(measures)).collect() and merged[0].fences
+    assert merged == fences(sketch_signals(measures)).collect() != fences(halves[0]).collect()
 
 
 def test_filtering_returns_the_kept_rows_unchanged(odd_docs, odd_corpus):
