@@ -1,33 +1,45 @@
 """Fingerprint documents with Merkle trees: roots test equality, and differing branches locate edits.
 
-A paragraph is a line with the line breaks after it, and its leaves are its sentences. A section ends
-at a blank line or after a paragraph whose digest happens to mark an end, and higher branches are cut
-by their digests in the same way. As boundaries follow the content and not a count, an insertion
-changes the branches above it and leaves those beside it alone. Every character lies in one leaf, so
-two texts have the same root exactly if they are equal.
+A paragraph is a line with the line breaks after it, and its leaves are its sentences. Text that runs on
+without a stop is cut where a rolling hash is lowest. A section ends at a blank line or after a paragraph
+whose digest happens to mark an end, and higher branches are cut by their digests in the same way. As
+boundaries follow the content and not a count, an insertion changes the branches above it and leaves
+those beside it alone. Every character lies in one leaf, so two texts have the same root exactly if they
+are equal.
 """
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambulytics.functions.columns import ColumnLike
+from ambulytics.llm.arrays import window_hashes
 from ambulytics.llm.documents import whole_text
 from ambulytics.llm.workers import piecewise_column
 
 SENTENCE, PARAGRAPH, SECTION = range(3)
 
 _PARAGRAPH = re.compile(r"[^\n]*\n[\r\n]*|[^\n]+")
-# Text that runs on without a stop is cut into leaves of 200 characters.
-_SENTENCE = re.compile(r"[^.!?]{1,200}[.!?]*\s*|[.!?]+\s*")
+_SENTENCE = re.compile(r"[^.!?]+[.!?]*\s*|[.!?]+\s*")
 _MEAN_FANOUT = 4
 
+_LONGEST_LEAF = 200
+_HASHED_CHARACTERS = 8
+_LEAST_CUT_DISTANCE = 32
+
+Ranges = list[tuple[int, int]]
+
 _RANGES = "array<struct<start: long, end: long>>"
 _COMPARISON = f"struct<fingerprint: string, likeness: double, removed: {_RANGES}, added: {_RANGES}>"
 
@@ -67,7 +79,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def changed_paragraphs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Between two results of ``fingerprint_documents``, where ``later`` has new paragraphs.
 
-    Documents are matched by id, and no text is read. All paragraphs of a new or null id are new.
+    Documents are matched by id, and no text is read. All paragraphs of a new or null id are new, and a
+    repeated row of ``later`` lists them each time.
     """
     changed = later.join(earlier, ["doc_id", "fingerprint"], "left_anti")
     known = earlier.join(changed, "doc_id", "left_semi").select("doc_id", F.inline("branches"))
@@ -84,7 +97,10 @@ def compare_versions(df: DataFrame, text: ColumnLike, others: Mapping[str, Colum
 
     A comparison holds the other's ``fingerprint``, the ranges ``removed`` from the text and ``added``
     in the other, and the ``likeness``: the share of all characters that lie in leaves of both trees.
-    Equal texts have likeness 1, also if they are empty or null.
+    Cutting those ranges out leaves equal texts, so a passage that moved is both removed and added.
+
+    Equal texts have likeness 1, also if they are empty or null. Long texts are compared whole. Every row
+    is kept, repeated or not, and a column with one of the added names is replaced.
     """
     fields = "".join(f", other_{number}: {_COMPARISON}" for number in range(len(others)))
     compared = piecewise_column(
@@ -104,36 +120,81 @@ def build_tree(text: str) -> Node:
     def ends_section(paragraph: Node) -> bool:
         return _marks_end(paragraph) or text.count("\n", paragraph.start, paragraph.end) > 1
 
-    paragraphs = [
-        _branch([_leaf(sentence) for sentence in _SENTENCE.finditer(text, *paragraph.span())])
-        for paragraph in _PARAGRAPH.finditer(text)
-    ]
+    paragraphs = [_branch(_leaves(text, *paragraph.span())) for paragraph in _PARAGRAPH.finditer(text)]
     nodes = _grouped(paragraphs, ends_section, least=1)
     while len(nodes) > 1:
         nodes = _grouped(nodes, _marks_end, least=2)
     return nodes[0] if nodes else Node(SECTION, sha256().digest(), 0, 0)
 
 
-def differing_ranges(node: Node, known: Mapping[bytes, int]) -> list[tuple[int, int]]:
-    """Where a tree differs from one with the ``known`` digests; known branches are not entered.
+def differing_ranges(ours: Node, theirs: Node) -> tuple[Ranges, Ranges]:
+    """The ranges of each of two trees that the other lacks in that place.
 
-    A branch that differs although all its children are known was rearranged, and counts whole.
+    Branches are aligned in order, level by level. Only those left over are entered, and only those
+    between the same two aligned branches are compared further.
     """
-    ranges: list[tuple[int, int]] = []
-    waiting = [node] if node.digest not in known and node.end else []
+    removed, added = [], []
+    waiting = [([ours], [theirs])]
     while waiting:
-        node = waiting.pop()
-        if differing := [child for child in node.children if child.digest not in known]:
-            waiting += reversed(differing)
-        elif ranges and ranges[-1][1] == node.start:
-            ranges[-1] = ranges[-1][0], node.end
+        old, new = waiting.pop()
+        level = max(old[0].level, new[0].level) if old and new else SENTENCE
+        if matches := _aligned(old, new):
+            gaps = pairwise([(-1, -1), *matches, (len(old), len(new))])
+            waiting += reversed([(old[i + 1 : k], new[j + 1 : m]) for (i, j), (k, m) in gaps])
+        elif level > SENTENCE:
+            waiting.append((_below(old, level), _below(new, level)))
         else:
-            ranges.append((node.start, node.end))
-    return ranges
-
-
-def _leaf(sentence: re.Match) -> Node:
-    return Node(SENTENCE, sha256(b"\0" + sentence[0].encode()).digest(), *sentence.span())
+            _extend(removed, old)
+            _extend(added, new)
+    return removed, added
+
+
+def _aligned(old: list[Node], new: list[Node]) -> list[tuple[int, int]]:
+    """Places of equal nodes: the longest ascending chain, when a digest's n-th uses are paired."""
+    places = defaultdict(list)
+    for place in reversed(range(len(new))):
+        places[new[place].digest].append(place)
+    ends, chains = [], [None]
+    for at, node in enumerate(old):
+        if places.get(node.digest):
+            place = places[node.digest].pop()
+            length = bisect_left(ends, place)
+            ends[length : length + 1] = [place]
+            chains[length + 1 : length + 2] = [((at, place), chains[length])]
+    matches, chain = [], chains[-1]
+    while chain:
+        match, chain = chain
+        matches.append(match)
+    return matches[::-1]
+
+
+def _below(nodes: list[Node], level: int) -> list[Node]:
+    return [child for node in nodes for child in node.children] if nodes[0].level == level else nodes
+
+
+def _extend(ranges: Ranges, nodes: list[Node]) -> None:
+    if nodes:
+        start = ranges.pop()[0] if ranges and ranges[-1][1] == nodes[0].start else nodes[0].start
+        ranges.append((start, nodes[-1].end))
+
+
+def _leaves(text: str, start: int, end: int) -> list[Node]:
+    cuts = []
+    for sentence in _SENTENCE.finditer(text, start, end):
+        cuts += _cuts_in(sentence) if len(sentence[0]) > _LONGEST_LEAF else [sentence.start()]
+    spans = pairwise([*cuts, end])
+    return [Node(SENTENCE, sha256(b"\0" + text[a:b].encode()).digest(), a, b) for a, b in spans]
+
+
+def _cuts_in(sentence: re.Match) -> list[int]:
+    """Where the leaves of a long sentence start. Only a periodic stretch has to be cut by length."""
+    reach = _LEAST_CUT_DISTANCE
+    points = np.frombuffer(sentence[0].encode("utf-32-le"), np.uint32)
+    hashes = window_hashes(points.astype(np.uint64), _HASHED_CHARACTERS)
+    least = sliding_window_view(hashes, reach).min(axis=1)
+    lowest = np.flatnonzero(hashes[reach:-reach] < np.minimum(least[: -reach - 1], least[reach + 1 :]))
+    ends = [sentence.start(), *(lowest + reach + sentence.start()).tolist(), sentence.end()]
+    return [cut for start, end in pairwise(ends) for cut in range(start, end, _LONGEST_LEAF)]
 
 
 def _branch(children: list[Node]) -> Node:
@@ -157,10 +218,11 @@ def _grouped(nodes: list[Node], is_last: Callable[[Node], bool], least: int) ->
 
 
 def _leaf_characters(root: Node) -> Counter[bytes]:
-    """Every digest of a tree, with the number of characters in the leaves that have it."""
+    """The number of characters in the leaves of each digest."""
     characters: Counter[bytes] = Counter()
     for level, digest, start, end, _ in root.walk():
-        characters[digest] = characters.get(digest, 0) + (end - start if level == SENTENCE else 0)
+        if level == SENTENCE:
+            characters[digest] = characters.get(digest, 0) + end - start
     return characters
 
 
@@ -173,17 +235,22 @@ def _fingerprints(piece: pa.RecordBatch) -> list[tuple]:
 
 
 def _comparisons(piece: pa.RecordBatch) -> list[tuple]:
-    def compare(root: Node, ours: Counter[bytes], other: Node) -> tuple:
+    # In a chain of versions, one row's other text is the next row's own.
+    @lru_cache(maxsize=piece.num_columns)
+    def tree_of(text: str) -> tuple[Node, Counter[bytes]]:
+        root = build_tree(text)
+        return root, _leaf_characters(root)
+
+    def compare(root: Node, ours: Counter[bytes], other: Node, theirs: Counter[bytes]) -> tuple:
         if root.digest == other.digest:
             return other.digest.hex(), 1.0, [], []
-        theirs = _leaf_characters(other)
         common = sum(min(ours[digest], theirs[digest]) for digest in ours.keys() & theirs.keys())
-        edits = differing_ranges(root, theirs), differing_ranges(other, ours)
+        whole = [[(0, each.end)] if each.end else [] for each in (root, other)]
+        edits = differing_ranges(root, other) if common else whole
         return other.digest.hex(), 2 * common / (root.end + other.end), *edits
 
     rows = []
     for texts in zip(*piece.to_pydict().values()):
-        root, *others = map(build_tree, texts)
-        ours = _leaf_characters(root)
-        rows.append((root.digest.hex(), *[compare(root, ours, other) for other in others]))
+        (root, ours), *others = map(tree_of, texts)
+        rows.append((root.digest.hex(), *[compare(root, ours, *other) for other in others]))
     return rows

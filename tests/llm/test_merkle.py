@@ -1,5 +1,8 @@
 """Merkle fingerprints: equality, the places of edits, and likeness."""
 
+import random
+from collections import Counter
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +13,7 @@ from ambulytics.llm.merkle import (
     build_tree,
     changed_paragraphs,
     compare_versions,
+    differing_ranges,
     fingerprint_documents,
 )
 from tests.compare import assert_rows
@@ -47,7 +51,9 @@ def test_comparisons_locate_edits(spark):
     versions = [
         (text, text, 1.0, [], []),
         (text, text.replace("Three", "3"), 2 * 22 / 54, [(10, 17)], [(10, 13)]),
-        ("One. Two. End.", "Two. One. End.", 1.0, [(0, 14)], [(0, 14)]),
+        ("One. Two. End.", "Two. One. End.", 1.0, [(0, 5)], [(5, 10)]),
+        ("Aa. Bb. Cc. End.", "Bb. Aa. Cc. Fin.", 0.75, [(0, 4), (12, 16)], [(4, 8), (12, 16)]),
+        ("Aa. Aa. Cc. End.", "Aa. Cc. Fin.", 16 / 28, [(4, 8), (12, 16)], [(8, 12)]),
         (text, "Other.", 0.0, [(0, 29)], [(0, 6)]),
         ("x" * 500, "x" * 499 + "y", 0.8, [(400, 500)], [(400, 500)]),
         (None, "", 1.0, [], []),
@@ -59,7 +65,53 @@ def test_comparisons_locate_edits(spark):
     assert list(map(tuple, rows.collect())) == versions
 
 
+def without(text: str, ranges: list) -> str:
+    cut = {place for start, end in ranges for place in range(start, end)}
+    return "".join(letter for place, letter in enumerate(text) if place not in cut)
+
+
+def plain_likeness(one: str, other: str) -> float:
+    ours, theirs = (
+        Counter(text[node.start : node.end] for node in build_tree(text).walk() if node.level == SENTENCE)
+        for text in (one, other)
+    )
+    return 2 * len("".join((ours & theirs).elements())) / len(one + other) if one + other else 1.0
+
+
+passages = st.lists(st.sampled_from(["Aa. ", "Bb. ", "Cc.\n", "Dd!\n\n", "é"]), max_size=40).map("".join)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(passages, passages, passages, passages)
+def test_cutting_out_the_edits_leaves_equal_texts(start, old, new, end):
+    one, other = start + old + end, start + new + end
+    removed, added = differing_ranges(build_tree(one), build_tree(other))
+    assert without(one, removed) == without(other, added)
+    assert bool(removed or added) == (one != other)
+
+
+def test_comparisons_of_any_rows_equal_those_of_their_leaves(spark, corpus):
+    docs = read_documents(spark, corpus.folder).selectExpr("*", "replace(text, 'ka ', 'x. ') AS edited")
+    compared = compare_versions(docs, "text", {"edits": "edited"})
+    assert compared.count() == len(corpus.docs)
+    assert {*compared.columns} == {*docs.columns, "fingerprint", "edits"}
+    for text, edited, edits in compared.fillna("", ["text", "edited"])["text", "edited", "edits"].collect():
+        assert without(text, edits.removed) == without(edited, edits.added)
+        assert edits.likeness == plain_likeness(text, edited)
+
+
+def test_an_insertion_into_text_without_stops_changes_one_leaf():
+    dice = random.Random(1)
+    text = "".join(chr(0x4E00 + dice.randrange(2_000)) for _ in range(5_199))
+    assert plain_likeness(text, f"新{text}") > 0.95
+    ((start, end),), _ = differing_ranges(build_tree(text), build_tree(f"新{text}"))
+    assert start == 0 and end <= 200
+
+
 def test_stored_fingerprints_show_which_paragraphs_changed(spark):
     earlier = fingerprint_documents(frame(spark, numbered(["a\nb\nc", "same"]))).drop("text")
     later = fingerprint_documents(frame(spark, numbered(["a\nB!\nc", "same", "new"]))).drop("text")
     assert_rows(changed_paragraphs(earlier, later), [(0, 2, 5), (2, 0, 3)])
+    assert_rows(changed_paragraphs(earlier.union(earlier), later.union(later)), [(0, 2, 5), (2, 0, 3)] * 2)
+    assert changed_paragraphs(earlier.limit(0), later).count() == 5
+    assert changed_paragraphs(earlier, later.limit(0)).isEmpty()
