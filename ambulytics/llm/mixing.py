@@ -81,26 +81,27 @@ class Mix:
     def documents(self) -> DataFrame:
         """A mix of words as documents: a row for each epoch in which a document is drawn.
 
-        Where only some of its blocks are drawn, the text is cut down to their words.
+        Where only some of its blocks are drawn, each unbroken passage of them is a row of its own.
         """
+        end = F.col("first") + F.col("length")
+        starts, ends = F.collect_list("first"), F.collect_list(end)
+        passages = F.arrays_zip(
+            F.sort_array(F.array_except(starts, ends)).alias("first"),
+            F.sort_array(F.array_except(ends, starts)).alias("end"),
+        )
         drawn = (
             self._takes()
             .groupBy("key", "offset", "epoch", "size")
-            .agg(
-                F.sort_array(F.collect_list(F.struct("first", "length"))).alias("ranges"),
-                F.sum("length").alias("taken"),
-            )
+            .agg(passages.alias("passages"))
+            .select("key", "size", F.inline("passages"))
         )
-
-        def cut(words: Column) -> Column:
-            parts = F.transform("ranges", lambda r: F.slice(words, r["first"] + 1, r["length"]))
-            return F.concat_ws("", F.flatten(parts))
-
-        text = F.col("row.text")
-        partial = once(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), cut)
+        text, length = F.col("row.text"), F.col("end") - F.col("first")
+        words = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
         return rewritten_rows(
             keyed_rows(self.docs).dropDuplicates(["key"]).join(drawn, "key"),
-            F.when(F.col("taken") == F.col("size"), text).otherwise(partial),
+            F.when(length == F.col("size"), text).otherwise(
+                F.concat_ws("", F.slice(words, F.col("first") + 1, length))
+            ),
         )
 
     def blocks(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mask secrets, mix and encode.
 
 Each stage works on all that the one before it kept, and all but the last return the columns of the
-documents. A table without rows passes through every stage and comes out empty.
+documents, further ones of any name included. Every stage reads a text whole however long it is, treats
+a null id, language or source as a value of its own, and turns a table without rows into an empty one.
 """
 
 import argparse
@@ -25,27 +26,47 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, among them all null and empty texts."""
+    """Drop the documents that fail a quality rule, among them all null and empty texts.
+
+    A text on a fence stays, and repeated rows share their verdict. Long texts are measured whole, and
+    other columns pass through whatever their names.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    A null or empty text is like no other, so each distinct row with one stays once. Long texts are
+    compared whole, and other columns pass through whatever their names.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask that tells widely copied examples from the others."""
-    return mask_secrets(docs, find_secrets(docs))
+    """Replace credentials by a mask that tells widely copied examples from the others.
+
+    Owners are also counted in the folder's original documents, which still have the copies. Every row
+    stays, repeated or not, and a null text stays null. Long texts are scanned whole, and other columns
+    pass through whatever their names.
+    """
+    return mask_secrets(docs, find_secrets(docs, corpus=read_documents(spark, sf_dir)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, trim or leave out documents until each source has its target number of words."""
+    """Repeat, trim or leave out documents until each source has its target number of words.
+
+    Each row is one unbroken passage, so a long text may give several. Null and empty texts give none,
+    repeated rows are drawn each on its own, and other columns pass through whatever their names.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into token ids."""
+    """Turn each row of the mix, repeated or not, into token ids.
+
+    A null or empty text has none, and a long one is never cut. Other columns are left out.
+    """
     encoded = encode(docs, tokenizer_path(ENCODING_TOKENIZER))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "ids")

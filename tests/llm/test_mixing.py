@@ -1,12 +1,13 @@
 """Source mixing against targets worked out step by step, and its blocks against their documents."""
 
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import cycle, groupby
 from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
 
+from ambulytics.llm.documents import keyed_rows, words_of
 from ambulytics.llm.mixing import Recipe, mix_sources, permuted, repeating_weights
 from ambulytics.llm.queries import mix_report
 from tests.compare import assert_rows
@@ -65,6 +66,30 @@ def test_reruns_agree_however_the_rows_are_partitioned(odd_docs, configure):
     assert +taken == written and documents[0].__fields__ == odd_docs.columns
 
 
+def test_usage_and_passages_equal_those_of_the_slots_word_by_word(odd_docs):
+    mix = mix_sources(odd_docs, repeating_weights(odd_docs, [5, 2, 1]), Recipe(64, 16))
+    texts = dict(keyed_rows(odd_docs).select("key", "row.text").collect())
+    layout, streams = mix.layout.orderBy("offset", "size").collect(), defaultdict(list)
+    for number, row in enumerate(layout):
+        assert len(streams[row.stream]) == row.offset
+        streams[row.stream] += [(number, place) for place in range(len(words(texts[row.key])))]
+    drawn = defaultdict(list)
+    for slot in mix.slots.collect():
+        for number, place in streams[slot.stream][64 * slot.block :][: slot.n_tokens]:
+            drawn[number, slot.epoch].append(place)
+
+    taken, passages = Counter(), []
+    for (number, _), places in drawn.items():
+        taken[number] += len(places)
+        key, found = layout[number].key, words(texts[layout[number].key])
+        for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]):
+            passages.append((key.doc_id, [found[place] for _, place in run]))
+    assert len(passages) > len(drawn)
+    assert_rows(mix.documents().select("doc_id", words_of()), passages)
+    usage = [(row.key.doc_id, taken[number]) for number, row in enumerate(layout)]
+    assert_rows(mix.usage().select("doc_id", "taken"), usage)
+
+
 def test_blocks_fill_the_shards_by_chance_and_epoch_by_epoch(spark):
     sizes = {"large": 120, "small": 10, "unweighted": 5, "empty": 0}
     docs = [

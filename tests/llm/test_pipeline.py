@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,6 +45,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert decoded == Counter((row.doc_id, row.text) for row in results["source_mix"])
 
 
+def test_a_key_that_ten_sources_copied_stays_an_example_after_deduplication(spark, tmp_path):
+    page = f"{prose('tutorial', 80)} token=MadeUp0123456789"
+    folder = write_corpus(tmp_path, [Doc(n, page, source=str(n)) for n in range(10)]).folder
+    last_copy = read_documents(spark, folder).where("doc_id = 0")
+    assert corpus_pipeline.hide_secrets(spark, last_copy, folder).first().text.endswith("=[EXAMPLE_KEY]")
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_every_odd_row(spark, odd_corpus, odd_docs, name, stage):
+    result = materialize(stage(spark, odd_docs, odd_corpus.folder))
+    rows, blank = result.collect(), [doc for doc in odd_corpus.docs if not words(doc.text)]
+    if name == "encoding":
+        assert len(rows) == len(odd_corpus.docs)
+        assert sum(not row.ids for row in rows) == sum(not doc.text for doc in blank)
+        return
+    assert result.dtypes == odd_docs.dtypes and {row["back`tick"] for row in rows} == {"extra"}
+    expected = {"near_duplicates": len(set(blank)), "secrets": len(blank)}.get(name, 0)
+    assert sum(not words(row.text) for row in rows) == expected
+
+
 def test_an_empty_corpus_comes_out_empty(spark, empty_corpus, tmp_path):
     corpus_pipeline.main([empty_corpus.folder, str(tmp_path / "ids")])
     result = spark.read.parquet(str(tmp_path / "ids"))
