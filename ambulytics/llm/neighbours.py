@@ -64,7 +64,8 @@ class CurveIndex:
         block, stretch = F.floor(place / block_rows), F.floor(place / _STRETCH_ROWS)
 
         def within_reach(first: Column, last: Column, size: int) -> Column:
-            return F.sequence(F.floor(F.greatest(first - reach, F.lit(0)) / size), F.floor((last + reach) / size))
+            lowest, highest = F.greatest(first - reach, F.lit(0)), last + reach
+            return F.sequence(F.floor(lowest / size), F.floor(highest / size))
 
         def seat(stretch: Column, block: Column, asks: bool) -> Column:
             return F.struct(F.xxhash64("curve", stretch, block).alias("tile"), F.lit(asks).alias("asks"))
@@ -85,7 +86,8 @@ class CurveIndex:
         sample = _sample(self.rows.where(is_query), sample_queries)
         if not sample.num_rows:
             return count
-        shared, width, n_curves = self.rows.sparkSession.sparkContext.broadcast(sample), self.width, self.n_curves
+        shared = self.rows.sparkSession.sparkContext.broadcast(sample)
+        width, n_curves = self.width, self.n_curves
 
         def compare(piece: pa.RecordBatch) -> pa.RecordBatch:
             (queries,) = shared.value.to_batches()

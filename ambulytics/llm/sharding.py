@@ -33,8 +33,9 @@ def assign_shards(
     Each dimension is cut into 2 ** ``bits`` cells of about equally many rows, so text works as well
     as numbers and outliers waste no cells. Nulls fall into the first cell. Under the law ``rows``,
     counts are at most one apart; under ``bytes``, each shard's ``size`` is within one document of
-    the mean. Rows of one cell are ordered by checksum, which puts equal texts side by side, and a
-    cell that is too large for a shard continues in the next. ``point`` holds the dimensions' values.
+    the mean. Rows of one cell are ordered by checksum, and a cell that is too large for a shard
+    continues in the next. Equal texts thus lie side by side only if their dimensions agree, and may be
+    in different shards even then. ``point`` holds the dimensions' values.
 
     A null text has the size and checksum of an empty one. Repeated rows get slots of their own. With
     fewer rows than shards some shards stay empty, and with none the result is empty.

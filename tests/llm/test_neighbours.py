@@ -75,9 +75,10 @@ def test_the_result_is_exactly_the_best_of_the_windows(spark, monkeypatch):
         first, last = ((places[query] + step) // block_rows for step in (-reach, reach))
         return np.flatnonzero(((first <= places // block_rows) & (places // block_rows <= last)).any(axis=1))
 
+    best = {query: nearest(vectors, query, in_windows(query)) for query in range(0, 900, 20)}
     assert_rows(
         index.search(every_twentieth(), 20, reach).drop("score"),
-        [(q, *found) for q in range(0, 900, 20) for found in enumerate(nearest(vectors, q, in_windows(q)), 1)],
+        [(query, rank, other) for query, found in best.items() for rank, other in enumerate(found, 1)],
     )
 
 

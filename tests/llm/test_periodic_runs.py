@@ -108,7 +108,8 @@ def test_long_loops_are_found_whole(spark):
 
 
 def test_collapsing_keeps_the_layout_and_all_other_columns(spark, odd_docs):
-    texts = {" so\tgo on go on go on\ngo on  end\n": " so\tgo on end\n", "é é é é é é": "é ", "": "", None: None}
+    texts = {" so\tgo on go on go on\ngo on  end\n": " so\tgo on end\n", "é é é é é é": "é "}
+    texts |= {"": "", None: None}
     collapsed = collapse_runs(frame(spark, numbered(texts)))
     assert_rows(collapsed.select("doc_id", "text"), enumerate(texts.values()))
     assert_rows(collapse_runs(odd_docs).drop("text", "n_chars"), odd_docs.drop("text", "n_chars").collect())

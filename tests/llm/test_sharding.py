@@ -38,6 +38,34 @@ def test_shards_are_gapless_runs_of_equal_length(spark, corpus):
     assert [place[2] for place in places] == sorted(place[2] for place in places)
 
 
+def plain_cells(values: list, n_cells: int = 256) -> list[int]:
+    """A value takes the cell at the middle of the first value, from it on, in which a cell ends."""
+    counts = Counter(value for value in values if value is not None)
+    cells, end, total = {None: 0}, counts.total(), counts.total()
+    for value in sorted(counts, reverse=True):
+        start = end - counts[value]
+        if start * n_cells // total < end * n_cells // total:
+            cell = (start + counts[value] // 2) * n_cells // total
+        cells[value], end = cell, start
+    return [cells[value] for value in values]
+
+
+@pytest.mark.parametrize("name", ["odd_corpus", "sample_corpus"])
+def test_the_whole_assignment_equals_a_sort_in_memory(spark, request, name):
+    folder = request.getfixturevalue(name).folder
+    table = pq.read_table(f"{folder}/documents.parquet").to_pydict()
+    cells = np.column_stack([plain_cells(table[column]) for column in ("lang", "source", "n_chars")])
+    checksums = [zlib.crc32((text or "").encode()) for text in table["text"]]
+    named = [doc_id is not None for doc_id in table["doc_id"]]
+    rows = sorted(zip(hilbert_index(cells, 8).tolist(), checksums, named, table["doc_id"]))
+    filled, expected = Counter(), []
+    for place, (index, *_, doc_id) in enumerate(rows):
+        shard = (2 * place + 1) * 24 // (2 * len(rows))
+        expected.append((doc_id, index, shard, filled[shard]))
+        filled[shard] += 1
+    assert_rows(shard_report(spark, folder).select("doc_id", "curve_index", "shard", "slot"), expected)
+
+
 def test_a_filter_on_any_one_dimension_skips_most_shards(spark):
     dice = random.Random(1)
     rows = [(n, "", f"s{dice.randrange(100, 400)}", dice.paretovariate(1)) for n in range(4_000)]

@@ -85,6 +85,12 @@ def test_any_text_matches_the_library(codec, counter, encoder, word_encoder, tex
     assert counter.count(pa.array(texts)).tolist() == list(map(len, library_ids(word_encoder, texts)))
 
 
+def test_a_word_of_megabytes_matches_the_library(codec, counter, encoder, word_encoder):
+    texts = ["".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=2_000_000))]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(encoder, texts)
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, library_ids(word_encoder, texts)))
+
+
 def test_the_pair_test_agrees_with_merging_the_pair(codec):
     known = vocabulary(ENCODING_TOKENIZER)
     dice, tokens = random.Random(1), list(known.ids)
