@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ambulytics.plans.archive import ACTIVE_SINCE
 from ambulytics.plans.catalog import find_jobs
 from ambulytics.plans.lasting import DATABASE
 from ambulytics.plans.views import query_reports
@@ -26,6 +28,17 @@ _OPTIONS = {
         "default": date.today(),
         "help": "the day to treat as today, as yyyy-mm-dd (default: today)",
     },
+    "active_since": {
+        "type": date.fromisoformat,
+        "default": ACTIVE_SINCE,
+        "help": f"archive the people without activity from this day on (default: {ACTIVE_SINCE})",
+    },
+    "secret": {
+        "type": lambda path: Path(path).read_text(encoding="utf-8").strip(),
+        "required": True,
+        "metavar": "FILE",
+        "help": "local file that holds the study's secret",
+    },
     "interval": {"help": "keep running and look for input this often, such as '10 minutes'"},
 }
 

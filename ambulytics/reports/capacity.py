@@ -97,6 +97,52 @@ def third_next_available(
     )
 
 
+def slot_template_changes(provider_slot: DataFrame, dim_date: DataFrame, waits: DataFrame) -> DataFrame:
+    """The weeks in which a provider's slots differ from the week before, beside their mean ``waits``.
+
+    A day's pattern is its distinct times of day and lengths. It is compared with the last day of the same
+    weekday that was no holiday; holidays themselves are skipped. Each slot counts on its own day and on
+    the day that is compared with it, so the days on which a provider offers nothing need no rows.
+    ``waits`` is a result of ``third_next_available``.
+    """
+    day, week = F.col("day"), ["prov_id", "week_start"]
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(day)
+    days = (
+        dim_date.withColumnRenamed("calendar_date", "day")
+        .where((F.weekday(day) > 4) | ~F.col("isbusinessday").eqNullSafe(False))
+        .withColumns({"earlier": F.lag(day).over(same_weekday), "later": F.lead(day).over(same_weekday)})
+    )
+    start = (F.col("start") - day.cast("timestamp_ntz")).alias("time_of_day")
+    roles = F.stack(F.lit(2), F.when(all_present("earlier"), day), F.lit(1), "later", F.lit(-1))
+    change, totals = F.col("change"), ["slots_added", "slots_removed", "slots_kept", "minutes_change"]
+    changes = (
+        offered_slots(provider_slot, dim_date)
+        .join(days, "day")
+        .select("prov_id", start, "slot_minutes", roles.alias("compared_on", "sign"))
+        .where(all_present("compared_on"))
+        .groupBy("prov_id", "compared_on", "time_of_day", "slot_minutes")
+        .agg(F.signum(F.min("sign") + F.max("sign")).cast("int").alias("change"))
+        .groupBy("prov_id", F.trunc("compared_on", "week").alias("week_start"))
+        .agg(
+            F.bit_count(F.bit_or(F.expr("shiftleft(abs(change), weekday(compared_on))"))),
+            *[F.count_if(change == sign) for sign in (1, -1, 0)],
+            F.sum(change * F.col("slot_minutes")),
+        )
+        .toDF(*week, "days_changed", *totals)
+        .where(F.col("days_changed") > 0)
+    )
+    measured_in, wait = F.trunc("measure_date", "week"), F.col("days_to_third")
+    means = (
+        waits.withColumn("week_start", F.explode(F.array(measured_in, measured_in + 7)))
+        .groupBy(week)
+        .agg(
+            F.avg(F.when(F.col("week_start") == measured_in, wait)).alias("mean_wait"),
+            F.avg(F.when(F.col("week_start") > measured_in, wait)).alias("previous_mean_wait"),
+        )
+    )
+    return changes.join(means, week, "left")
+
+
 def slot_utilization(
     provider_slot: DataFrame, appointment: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
@@ -221,6 +267,14 @@ def run_third_next_available(
     return third_next_available(*_tables(spark, warehouse), as_of)
 
 
+def run_slot_template_changes(
+    spark: SparkSession, warehouse: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Show when each provider's weekly pattern of slots changed, to explain jumps in their waits."""
+    provider_slot, dim_date = read_tables(spark, warehouse, "provider_slot", "dim_date")
+    return slot_template_changes(provider_slot, dim_date, run_third_next_available(spark, warehouse, as_of))
+
+
 def run_slot_utilization(spark: SparkSession, warehouse: str) -> DataFrame:
     """Show how much of each provider's offered time was used, lost to no-shows or left open."""
     return slot_utilization(*_tables(spark, warehouse))

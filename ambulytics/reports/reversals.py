@@ -14,11 +14,12 @@ _SHOWN = ("pat_enc_csn_id", "cpt_code", "amount")
 _IDS_PER_BLOCK = 2**20
 
 
-def charge_reversal_matching(charges: DataFrame) -> DataFrame:
+def charge_reversal_matching(charges: DataFrame, dated: bool = False) -> DataFrame:
     """Each ledger line with its ``line_state`` and, if it is one of a pair, its partner.
 
     Lines belong together if they agree in encounter, code, day of service and absolute amount. In
     order of posting, each negative one cancels the earliest positive one before it that still stands.
+    If ``dated``, the result also has the day of service.
     """
     amount, keys = F.col("amount"), ["pat_enc_csn_id", "code", "orig_service_date", "size"]
     lines = materialize(ledger_lines(charges, *_SHOWN, "orig_service_date", "post_date"))
@@ -45,8 +46,9 @@ def charge_reversal_matching(charges: DataFrame) -> DataFrame:
         .when(is_paired, "reversed")
         .otherwise("standing")
     )
+    shown = [*_SHOWN, "orig_service_date"] if dated else _SHOWN
     return lines.join(partners, "tx_id", "left").select(
-        "tx_id", *_SHOWN, state.alias("line_state"), "partner_tx_id", "days_to_reversal"
+        "tx_id", *shown, state.alias("line_state"), "partner_tx_id", "days_to_reversal"
     )
 
 

@@ -66,7 +66,8 @@ def start_no_pcp_watchlist(
 
     def write(patients: DataFrame, release: Release) -> None:
         gained = F.col("last_pcp_appt_date") > F.col(LATEST)
-        old, new = stored_rows(release, "watchlist", patients, "mrn"), patients.where(~gained.eqNullSafe(True))
+        old = stored_rows(release, "watchlist", patients, "mrn")
+        new = patients.where(~gained.eqNullSafe(True))
         replace_rows(release, "watchlist", old, new, "mrn", F.year(LATEST))
 
     dates = (

@@ -47,7 +47,8 @@ def test_disk_space_stays_bounded_over_thirty_releases(spark, configure, tmp_pat
 def test_what_other_runs_wrote_is_listed_but_stays(spark, configure, tmp_path):
     configure(KEPT_RELEASES_SETTING, 1)
     (tmp_path / "checkpoint").mkdir()
-    earlier, releases = rewrite_months(Releases(spark, str(tmp_path)), "april", "may"), Releases(spark, str(tmp_path))
+    earlier = rewrite_months(Releases(spark, str(tmp_path)), "april", "may")
+    releases = Releases(spark, str(tmp_path))
     with pytest.raises(InterruptedError), releases.draft() as stopped:
         stopped.write("other", spark.range(1))
         raise InterruptedError

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ambulytics.operators.asof import last_event_by_day, next_event_by_day
 from ambulytics.operators.intervals import open_totals
 from ambulytics.operators.itemsets import frequent_itemsets
+from ambulytics.operators.matching import match_greedily
 from ambulytics.operators.merge import upsert
 from ambulytics.operators.percentiles import banded_percentiles
 from ambulytics.operators.ranking import PackedOrder
@@ -105,6 +106,18 @@ def test_upsert_overwrites_every_match_and_can_be_replayed(spark):
     assert_rows(upsert(merged, source, ["key"]), expected)
 
 
+@pytest.mark.usefixtures("any_key_size")
+def test_matching_equals_going_through_the_pairs_in_order(spark, draw):
+    hosts = [0] * 4 + list(range(8))
+    pairs = {(applicant, host) for applicant in range(40) for host in draw.sample(hosts, 3)}
+    ranked, accepted = sorted((draw.randrange(4), *pair) for pair in pairs), {}
+    for _, applicant, host in ranked:
+        if applicant not in accepted and list(accepted.values()).count(host) < 5:
+            accepted[applicant] = host
+    matched = match_greedily(spark.createDataFrame(ranked, "priority int, applicant int, host int"), 5)
+    assert_rows(matched.select("applicant", "host"), accepted.items())
+
+
 @pytest.fixture
 def events(draw):
     """Sorted rows of key, day, position and value, with long runs that cross days."""

@@ -8,7 +8,7 @@ from ambulytics.plans import star_schema
 from ambulytics.plans.catalog import find_jobs
 from ambulytics.sources.releases import Releases
 from tests.compare import assert_rows
-from tests.made_up import day, feed_file, line, moment, visit, write_warehouse
+from tests.made_up import calendar, day, feed_file, line, moment, visit, write_warehouse
 
 
 @pytest.fixture
@@ -230,3 +230,53 @@ def test_a_model_that_does_not_reconcile_is_not_published(spark, tmp_path):
     with pytest.raises(star_schema.ReconciliationError):
         star_schema.run_encounter_star_schema(spark, warehouse, warehouse)
     assert Releases.open(spark, warehouse, "star_schema").last_number() == 0
+
+
+def test_slot_patterns_are_compared_across_a_holiday(run):
+    mondays = ["2024-01-08 09:00"] * 2 + ["2024-01-15 07:00", "2024-01-22 09:00", "2024-01-29 09:00"]
+    changes = run(
+        "slot_template_changes",
+        dim_date=calendar("2024-01-08", "2024-02-11", holidays=["2024-01-15"]),
+        provider_slot=slots(*mondays, "2024-01-29 10:00", "2024-01-30 10:00"),
+    )
+    assert_rows(
+        changes.drop("prov_id", "mean_wait", "previous_mean_wait"),
+        [(day("2024-01-29"), 2, 2, 0, 1, 60), (day("2024-02-05"), 2, 0, 3, 0, -90)],
+    )
+
+
+def test_visit_levels_are_held_against_the_other_providers_standing_lines(run):
+    billed = [("1", "99215", 100), ("1", "99211", 40), ("1", "99211 ", -40)]
+    billed += [("2", "99212", 50), ("2", "99214", 80)]
+    served = {"orig_service_date": day("2024-03-01")}
+    profile = run(
+        "visit_level_coding_profile",
+        appointment=[visit("2024-03-01", csn=csn, visit_prov_id=f"10{csn}") for csn in "12"],
+        dim_provider=[{"prov_id": f"10{csn}", "provider_specialty": "Eyes"} for csn in "12"],
+        charges=[
+            {"tx_id": n, "pat_enc_csn_id": csn, "cpt_code": code, "amount": amount, **served}
+            for n, (csn, code, amount) in enumerate(billed)
+        ],
+    )
+    assert_rows(
+        profile.select("prov_id", "mean_level", "peer_lines", "peer_mean_level", "z_score"),
+        [("101", 5.0, 2, 3.0, 2.0), ("102", 3.0, 1, 5.0, None)],
+    )
+
+
+def test_a_full_clinician_passes_a_patient_on_to_their_next(run):
+    seen = {"a": ["100"] * 3, "b": ["100"] * 3, "c": ["100", "100", "101"], "d": ["100"], "e": ["9000001"]}
+    proposals = run(
+        "pcp_assignment_proposals",
+        patient=[{"mrn": mrn} for mrn in seen],
+        dim_provider=[{"prov_id": provider} for provider in ("100", "101", "9000001")],
+        appointment=[
+            visit(f"2024-03-0{n}", mrn=mrn, visit_prov_id=provider)
+            for mrn, providers in seen.items()
+            for n, provider in enumerate(providers, 1)
+        ],
+    )
+    assert_rows(
+        proposals.selectExpr("mrn", "coalesce(prov_id, outcome)"),
+        zip(seen, ["100", "100", "101", "providers_full", "no_candidate"]),
+    )
