@@ -27,7 +27,7 @@ from ambulytics.operators.asof import events_after
 from ambulytics.operators.calendars import business_days_elapsed, with_calendar
 from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.percentiles import histogram_percentile
-from ambulytics.operators.ranking import PackedOrder, last_per_key, rank_descending
+from ambulytics.operators.ranking import PackedOrder, rank_descending, top_per_key
 from ambulytics.sources.scratch import materialize
 from ambulytics.sources.warehouse import publish_view, read_table, read_tables
 
@@ -98,7 +98,8 @@ def eligible_encounters(
     lines = visit_charges(charges, since)
     billed = billed_encounters(lines, dim_procedure)
     candidates = appointment.where(might_be_in(lines.select("pat_enc_csn_id"), "csn"))
-    booked = last_per_key(with_calendar(candidates, dim_date, "appt_date"), ["csn"], BOOKING_ORDER)
+    on_calendar = with_calendar(candidates.select("csn", *BOOKING_ORDER), dim_date, "appt_date")
+    booked = top_per_key(on_calendar, ["csn"], list(map(F.desc, BOOKING_ORDER)), 1, "rank")
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
     dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)
     wait = whole_number("days_to_appt")

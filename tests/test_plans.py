@@ -79,6 +79,11 @@ def test_charges_are_reduced_in_a_hash_table(spark, sample_warehouse):
     assert set(re.findall(r"\w*Aggregate", plan)) == {"HashAggregate"} and "Sort [pat_enc" not in plan
 
 
+def test_the_access_report_has_no_sort_aggregate_and_ranks_before_the_shuffle(plan_of):
+    plan = plan_of("eligible_encounters")
+    assert "SortAggregate" not in plan and "row_number(), 1, Partial" in plan
+
+
 def test_unbilled_appointments_are_neither_ranked_nor_shuffled(spark, large_warehouse, monkeypatch):
     def shuffled_rows() -> int:
         encounters = find_jobs()["eligible_encounters"](spark, large_warehouse)
