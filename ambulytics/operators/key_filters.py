@@ -40,6 +40,8 @@ def key_ranges(batch: DataFrame, key: str, max_ranges: int = MAX_RANGES) -> list
     thus gets a range of its own.
     """
     keys, prefixes = batch.select(key).where(all_present(key)), _prefixes(batch, key)
+    if not prefixes:
+        raise TypeError(f"{key} must be plain text or a whole number, not {keys.dtypes[0][1]}")
     sizes = (
         keys.select(F.posexplode(F.array(*prefixes)).alias("length", "cell"))
         .groupBy("length")
@@ -61,7 +63,9 @@ def join_nearest(ranges: list[tuple[Key, Key]], count: int) -> list[tuple[Key, K
 
 
 def within_ranges_of(batch: DataFrame, key: str) -> Column:
-    """Whether the column ``key`` lies in one of the batch's ``key_ranges``."""
+    """Whether the column ``key`` lies in one of the batch's ``key_ranges``. Keys of other types all do."""
+    if not _prefixes(batch, key):
+        return all_present(key)
     tests = [F.col(key).between(first, last) for first, last in key_ranges(batch, key)]
     return reduce(operator.or_, tests, F.lit(False))
 
@@ -101,7 +105,7 @@ def _prefixes(batch: DataFrame, key: str) -> list[Column]:
     if isinstance(kind, IntegralType):
         return [F.shiftright(F.col(key).cast("long"), bits) for bits in range(63, -1, -3)]
     if kind != StringType():
-        raise TypeError(f"{key} must be plain text or a whole number, not {kind.simpleString()}")
+        return []
     return [*[F.substring(key, 1, length) for length in range(_MAX_PREFIX)], F.col(key)]
 
 

@@ -72,6 +72,12 @@ def test_a_batch_without_keys_matches_nothing_and_other_types_are_refused(spark,
         key_ranges(spark.sql("SELECT 1D AS key"), "key")
 
 
+def test_an_upsert_also_takes_keys_that_have_no_ranges(spark):
+    target = spark.sql("SELECT DATE '2024-01-01' + int(id) AS key, 'old' AS value FROM range(2)")
+    source = spark.sql("SELECT DATE '2024-01-02' AS key, 'new' AS value")
+    assert_rows(upsert(target, source, ["key"]).select("value"), [("old",), ("new",)])
+
+
 def test_one_old_key_among_recent_ones_reads_few_stored_rows(spark, stored, daily):
     found = matching_rows(stored, daily, ["key"])
     with measured_work(spark) as work:
