@@ -9,6 +9,7 @@ The corpus's suffix tree over words is far too large for one machine, so it is b
 3. The rest are split by prefix, and a prefix grows by a word for as long as too many suffixes have
    it. Prefixes are then dealt into groups that fit in memory.
 4. Each group builds its subtrees from the words themselves, and their deep nodes give the repeats.
+   A subtree that is too large even under the longest prefix is built in shares and grafted together.
 
 Hashes only choose, prune and route suffixes, so a collision never changes what the trees find.
 """
@@ -31,17 +32,20 @@ from ambulytics.llm.arrays import (
     window_hashes,
 )
 from ambulytics.llm.documents import keyed_rows, once, rewritten_rows, whole_text, words_of
-from ambulytics.llm.suffix_trees import repeats_in_group
+from ambulytics.llm.suffix_trees import branches_in_share, graft_branches, repeats_in_group
 from ambulytics.llm.workers import group_count, in_small_batches, map_groups, map_pieces, piecewise_column
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
 _ANCHOR_WORDS = 5
+_PREFIXES_PER_GROUP = 8
 _SAMPLED_PER_SUBTREE = 500
 _TEXT_BYTES_PER_SHARD = 32 * 1024**2
 
 _ANCHOR = census.record_type(doc_id=np.int64, version=np.int32, position=np.int32)
 _REPEATS = "doc_id long, version int, start int, end int, first_doc_id long"
+_BRANCHES = """before string, after string, doc_id long, left int,
+    leaves array<struct<doc_id: long, version: int, start: int>>"""
 
 
 @in_small_batches
@@ -53,7 +57,7 @@ def find_repeats(
 
     A passage is the words from ``start`` up to ``end``, counted from 0, and ``first_doc_id`` is the
     smallest id it repeats. Repeats within a document, or between rows of one id, do not count, and
-    rows without an id take no part. ``version`` tells apart different texts under one id. No subtree
+    rows without an id take no part. ``version`` tells apart different texts under one id. No group
     gets much more than ``max_suffixes`` leaves, and at most ``max_broadcast`` prefixes are sent to
     every executor. Both bound memory, and neither changes the result. A text that is null or shorter
     than a window has no passages.
@@ -68,8 +72,10 @@ def find_repeats(
     anchor_words = min(_ANCHOR_WORDS, window)
     reach = window - anchor_words
     suffixes = _suffixes(texts, _shared_anchors(texts, window, anchor_words), window, reach)
-    routed = _with_prefixes(suffixes, anchor_words, max_suffixes, max_broadcast)
-    n_groups = group_count(docs.sparkSession, 2 * suffixes.count(), max_suffixes)
+    n_suffixes = suffixes.count()
+    n_groups = group_count(docs.sparkSession, 2 * n_suffixes, max_suffixes)
+    per_prefix = max(n_suffixes // (n_groups * _PREFIXES_PER_GROUP), min(max_suffixes, _SAMPLED_PER_SUBTREE))
+    routed = _with_prefixes(suffixes, anchor_words, per_prefix, max_broadcast)
     in_trees = map_groups(
         routed.where(~F.col("crowded")).select(
             *suffixes.columns, F.pmod("prefix", F.lit(n_groups)).alias("group")
@@ -78,7 +84,8 @@ def find_repeats(
         partial(repeats_in_group, window=window, reach=reach),
         _REPEATS,
     )
-    return _merged(in_trees.unionByName(_at_full_depth(routed.where("crowded"), window, reach)))
+    in_shares = _in_shared_subtrees(routed.where("crowded"), window, reach, max_suffixes)
+    return _merged(in_trees.unionByName(in_shares))
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -206,25 +213,31 @@ def _with_prefixes(
     return routed.fillna({"crowded": False})
 
 
-def _at_full_depth(suffixes: DataFrame, window: int, reach: int) -> DataFrame:
-    """The repeats around anchors whose words are too common to leave a subtree that fits.
+def _in_shared_subtrees(suffixes: DataFrame, window: int, reach: int, max_suffixes: int) -> DataFrame:
+    """The repeats around anchors whose words are too common to leave a subtree for one task.
 
-    Here the prefixes grow to whole windows. Each is a deep node by itself, and all that is needed
-    from the subtree below it, its smallest id, is an aggregate.
+    Such a subtree is built in shares, wherever its suffixes lie. Each share's deep nodes are then routed
+    by their whole path and grafted together, while their leaves stay behind. A passage that fills the
+    corpus thus costs one row for every share, and no key of a shuffle is hot.
     """
+    shares = partial(branches_in_share, window=window, reach=reach)
+    branches = materialize(
+        map_pieces(suffixes.select("after", "before", "doc_id", "version", "position"), shares, _BRANCHES)
+        .withColumn("branch", F.monotonically_increasing_id())
+    )
     before, after, left = F.split("before", " "), F.split("after", " "), F.col("left")
-    words = F.concat_ws(" ", F.reverse(F.slice(before, 1, left)), F.slice(after, 1, window - left))
-    leaves = materialize(
-        suffixes.withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-        .where(left.between(window - F.size(after), F.coalesce(F.array_size(before), F.lit(0))))
-        .select("doc_id", "version", (F.col("position") - left).alias("start"), words.alias("node"))
+    path = F.concat_ws(" ", F.reverse(F.slice(before, 1, left)), F.slice(after, 1, window - left))
+    n_groups = group_count(suffixes.sparkSession, branches.count(), max_suffixes)
+    routed = branches.select("branch", "doc_id", path.alias("path")).withColumn(
+        "group", F.pmod(F.xxhash64("path"), F.lit(n_groups))
     )
-    nodes = materialize(leaves.groupBy("node").agg(F.min("doc_id").alias("first_doc_id")))
+    graft = partial(graft_branches, window=window)
+    firsts = map_groups(routed, "group", graft, "branch long, first_doc_id long")
     return (
-        skew_join(leaves, nodes, ["node"])
+        branches.join(firsts, "branch")
+        .select("first_doc_id", F.inline("leaves"))
         .where(F.col("doc_id") > F.col("first_doc_id"))
         .withColumn("end", F.col("start") + window)
-        .drop("node")
     )
 
 

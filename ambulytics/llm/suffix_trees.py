@@ -1,11 +1,13 @@
 """The suffix subtrees of one group of prefixes, and the repeats at their deep nodes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ambulytics.llm.arrays import ragged
+from ambulytics.llm.arrays import list_array, ragged
 
 
 class SuffixTree:
@@ -36,21 +38,66 @@ def repeats_in_group(suffixes: pa.Table, window: int, reach: int) -> pa.Table:
     give the maximal repeats through a suffix's start; those of ``window`` words or more count.
     """
     doc_id, position = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
-    onward = SuffixTree(suffixes["after"].combine_chunks(), window)
-    backward = SuffixTree(suffixes["before"].combine_chunks(), reach)
+    before, after = suffixes["before"].combine_chunks(), suffixes["after"].combine_chunks()
     start, end, first_doc_id = position.copy(), position.copy(), doc_id.copy()
-    for left in range(reach + 1):
-        repeat, _ = pd.factorize(onward.nodes(window - left) * len(doc_id) + backward.nodes(left))
-        first = np.full(len(doc_id), doc_id.max())
-        np.minimum.at(first, repeat, doc_id)
-        later = doc_id > first[repeat]
+    for left, node in enumerate(_deep_nodes(before, after, window, reach)):
+        first = _least_below(node, doc_id)
+        later = doc_id > first
         start[later] = position[later] - left
         end[later] = np.maximum(end[later], start[later] + window)
-        first_doc_id = np.minimum(first_doc_id, first[repeat])
+        first_doc_id = np.minimum(first_doc_id, first)
     found = {"start": start, "end": end, "first_doc_id": first_doc_id}
     return pa.table({"doc_id": doc_id, "version": suffixes["version"], **found}).filter(start < end)
 
 
+def branches_in_share(suffixes: pa.RecordBatch, window: int, reach: int) -> pa.RecordBatch:
+    """The deep nodes of the trees over any share of a subtree's suffixes, each with its ``leaves``.
+
+    A node has the words and the id of its least leaf, and lies ``left`` words into those ``before`` it.
+    """
+    doc_id, position = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
+    before, after = suffixes["before"], suffixes["after"]
+    n_before, n_after = _word_counts(before), _word_counts(after)
+    branches = []
+    for left, node in enumerate(_deep_nodes(before, after, window, reach)):
+        rows = np.flatnonzero((n_before >= left) & (n_after >= window - left))
+        rows = rows[np.lexsort((doc_id[rows], node[rows]))]
+        firsts = np.flatnonzero(np.diff(node[rows], prepend=-1))
+        places = doc_id[rows], suffixes["version"].take(rows), position[rows] - left
+        leaves = pa.StructArray.from_arrays(places, ["doc_id", "version", "start"])
+        branches.append(
+            suffixes.select(["before", "after", "doc_id"])
+            .take(rows[firsts])
+            .append_column("left", np.full(len(firsts), left, np.int32))
+            .append_column("leaves", list_array(np.append(firsts, len(rows)), leaves))
+        )
+    return pa.concat_batches(branches)
+
+
+def graft_branches(branches: pa.Table, window: int) -> pa.Table:
+    """For branches from all shares, the smallest id below the node that each one's ``path`` leads to."""
+    node = SuffixTree(branches["path"].combine_chunks(), window).nodes(window)
+    first = _least_below(node, branches["doc_id"].to_numpy())
+    return pa.table({"branch": branches["branch"], "first_doc_id": first})
+
+
+def _deep_nodes(before: pa.Array, after: pa.Array, window: int, reach: int) -> Iterator[np.ndarray]:
+    """For 0 to ``reach`` words to the left, numbers that suffixes share if their windows agree."""
+    onward, backward = SuffixTree(after, window), SuffixTree(before, reach)
+    for left in range(reach + 1):
+        yield pd.factorize(onward.nodes(window - left) * len(after) + backward.nodes(left))[0]
+
+
+def _least_below(node: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    least = np.full(len(doc_id), doc_id.max())
+    np.minimum.at(least, node, doc_id)
+    return least[node]
+
+
+def _word_counts(phrases: pa.Array) -> np.ndarray:
+    return pc.count_substring(phrases, " ").fill_null(-1).to_numpy() + 1
+
+
 def _symbols(phrases: pa.Array, depth: int) -> np.ndarray:
     """A row of word numbers for each phrase, filled up with a terminator of its own."""
     words = pc.split_pattern(phrases, " ")

@@ -11,7 +11,8 @@ from ambulytics.llm.substrings import find_repeats, remove_repeats
 from ambulytics.llm.suffix_trees import SuffixTree
 from ambulytics.operators.skew import HOT_ROWS_SETTING
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.made_up import Doc, frame, numbered, odd_documents, words
+from tests.llm.made_up import Doc, frame, numbered, odd_documents, prose, words
+from tests.work import measured_work
 
 
 def covered_words(docs: list[Doc], window: int) -> set[tuple[int, int]]:
@@ -50,6 +51,16 @@ def test_any_partition_of_the_prefixes_finds_the_same_repeats(spark, configure,
     assert not any((row.doc_id, row.end) in found for row in repeats)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_passage_in_every_document_burdens_no_single_task(spark):
+    passage = prose("boilerplate", 13)
+    docs = frame(spark, numbered(f"w{n % 7} {passage} w{n % 5}" for n in range(10_000)))
+    with measured_work(spark) as work:
+        repeats = find_repeats(docs)
+    assert_rows(repeats.groupBy("first_doc_id").count(), [(0, 9_999)])
+    assert work.most_shuffled_to_one_task < 3_500
+
+
 def test_nodes_hold_the_phrases_that_agree_to_their_depth():
     tree = SuffixTree(pa.array(["a b c", "b", "a b d", "a b c", "a", "b", None]), depth=3)
 
