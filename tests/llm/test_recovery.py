@@ -1,9 +1,12 @@
 """Operators that number, draw or order rows give the same result when stages are recomputed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ambulytics import plain_sql
 from ambulytics.llm import queries
+from ambulytics.llm.documents import read_embeddings
+from ambulytics.llm.neighbours import nearest_neighbours
 from ambulytics.sources.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows
 from tests.losses import losing_shuffles
@@ -18,8 +21,17 @@ def test_deduplication_stays_exact(spark, odd_corpus, report):
     assert_matches_sql(result, odd_corpus.folder, plain_sql.statement(report.__name__))
 
 
-@pytest.mark.parametrize("report", [queries.mix_report, queries.shard_report])
+@pytest.mark.parametrize("report", [queries.mix_report, queries.shard_report, queries.resampling_report])
 def test_a_layout_is_that_of_an_undisturbed_run(spark, odd_corpus, report):
     with losing_shuffles(spark):
         result = materialize(report(spark, odd_corpus.folder))
     assert_rows(result, report(spark, odd_corpus.folder).collect())
+
+
+def test_the_neighbours_are_those_of_an_undisturbed_run(spark, sample_warehouse):
+    def search():
+        return nearest_neighbours(read_embeddings(spark, sample_warehouse), F.lit(True), n_curves=2)
+
+    with losing_shuffles(spark):
+        result = search()
+    assert_rows(result, search().collect())
