@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from ambulytics import plain_sql
 from ambulytics.ingest.load import LandingZone
 from ambulytics.sources import drop_folder
