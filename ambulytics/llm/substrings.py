@@ -32,20 +32,24 @@ from ambulytics.llm.arrays import (
     window_hashes,
 )
 from ambulytics.llm.documents import keyed_rows, once, rewritten_rows, whole_text, words_of
-from ambulytics.llm.suffix_trees import branches_in_share, graft_branches, repeats_in_group
+from ambulytics.llm.suffix_trees import branches_in_share, graft_branches, repeats_in_group, repeats_in_share
 from ambulytics.llm.workers import group_count, in_small_batches, map_groups, map_pieces, piecewise_column
+from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize, materialized
 
 _ANCHOR_WORDS = 5
-_PREFIXES_PER_GROUP = 8
+# No prefix stays with more than one in so many of all suffixes, whatever the size of the corpus.
+_LEAST_PREFIXES = 1_000
+# The filter of crowded prefixes is made for this many times as many, so that it seldom errs.
+_FILTER_SLACK = 8
 _SAMPLED_PER_SUBTREE = 500
 _TEXT_BYTES_PER_SHARD = 32 * 1024**2
 
 _ANCHOR = census.record_type(doc_id=np.int64, version=np.int32, position=np.int32)
 _REPEATS = "doc_id long, version int, start int, end int, first_doc_id long"
-_BRANCHES = """before string, after string, doc_id long, left int,
-    leaves array<struct<doc_id: long, version: int, start: int>>"""
+_BRANCHES = """before string, after string, doc_id long, left int, share long,
+    leaves array<struct<suffix: int, doc_id: long, version: int, start: int>>"""
 
 
 @in_small_batches
@@ -74,16 +78,9 @@ def find_repeats(
     suffixes = _suffixes(texts, _shared_anchors(texts, window, anchor_words), window, reach)
     n_suffixes = suffixes.count()
     n_groups = group_count(docs.sparkSession, 2 * n_suffixes, max_suffixes)
-    per_prefix = max(n_suffixes // (n_groups * _PREFIXES_PER_GROUP), min(max_suffixes, _SAMPLED_PER_SUBTREE))
+    per_prefix = min(max_suffixes, max(n_suffixes // _LEAST_PREFIXES, _SAMPLED_PER_SUBTREE))
     routed = _with_prefixes(suffixes, anchor_words, per_prefix, max_broadcast)
-    in_trees = map_groups(
-        routed.where(~F.col("crowded")).select(
-            *suffixes.columns, F.pmod("prefix", F.lit(n_groups)).alias("group")
-        ),
-        "group",
-        partial(repeats_in_group, window=window, reach=reach),
-        _REPEATS,
-    )
+    in_trees = _in_own_subtrees(routed.where(~F.col("crowded")), window, reach, n_groups)
     in_shares = _in_shared_subtrees(routed.where("crowded"), window, reach, max_suffixes)
     return _merged(in_trees.unionByName(in_shares))
 
@@ -190,8 +187,8 @@ def _with_prefixes(
     """Add a hash of the shortest ``prefix`` that few enough suffixes share, if not ``crowded``.
 
     Like the bounds of a range partitioning, the prefixes are planned on a sample. All suffixes are
-    then routed by them. If too many prefixes are crowded to be broadcast, all grow to their full
-    length at once, which takes one salted join instead of a skewed one for each length.
+    then routed by a Bloom filter of the crowded ones; where that errs, a prefix merely grows further than
+    it had to. If too many are crowded, all grow to their full length at once, in one salted join.
     """
     lengths = range(1, anchor_words + 1)
     prefixes = [F.xxhash64(F.substring_index("after", " ", length)) for length in lengths]
@@ -203,16 +200,23 @@ def _with_prefixes(
         .agg((F.count("*") * one_in > max_suffixes).alias("crowded"))
         .where("crowded")
     )
-    if crowded.count() > max_broadcast:
+    n_crowded = crowded.count()
+    if n_crowded > max_broadcast:
         grown = suffixes.withColumn("prefix", prefixes[-1])
         return skew_join(grown, crowded, ["prefix"], "left").fillna({"crowded": False})
-    routed = suffixes.withColumns({"prefix": F.lit(None), "crowded": F.lit(True)})
-    for longer in prefixes:
-        routed = routed.withColumn("prefix", F.when(F.col("crowded"), longer).otherwise(F.col("prefix")))
-        routed = routed.drop("crowded").join(F.broadcast(crowded), "prefix", "left")
-    return routed.fillna({"crowded": False})
+    listed = crowded.select("prefix")
+    roomy = [F.when(~might_be_in(listed, each, _FILTER_SLACK * n_crowded), each) for each in prefixes]
+    return suffixes.withColumn("prefix", F.coalesce(*roomy)).withColumn("crowded", F.isnull("prefix"))
+
+
+@materialized
+def _in_own_subtrees(suffixes: DataFrame, window: int, reach: int, n_groups: int) -> DataFrame:
+    """The repeats around anchors whose subtrees each lie whole in one group."""
+    dealt = suffixes.withColumn("group", F.pmod("prefix", F.lit(n_groups))).drop("prefix", "crowded")
+    return map_groups(dealt, "group", partial(repeats_in_group, window=window, reach=reach), _REPEATS)
 
 
+@materialized
 def _in_shared_subtrees(suffixes: DataFrame, window: int, reach: int, max_suffixes: int) -> DataFrame:
     """The repeats around anchors whose words are too common to leave a subtree for one task.
 
@@ -221,10 +225,9 @@ def _in_shared_subtrees(suffixes: DataFrame, window: int, reach: int, max_suffix
     corpus thus costs one row for every share, and no key of a shuffle is hot.
     """
     shares = partial(branches_in_share, window=window, reach=reach)
-    branches = materialize(
-        map_pieces(suffixes.select("after", "before", "doc_id", "version", "position"), shares, _BRANCHES)
-        .withColumn("branch", F.monotonically_increasing_id())
-    )
+    serial = F.monotonically_increasing_id()
+    numbered = suffixes.select("after", "before", "doc_id", "version", "position", serial.alias("serial"))
+    branches = materialize(map_pieces(numbered, shares, _BRANCHES).withColumn("branch", serial))
     before, after, left = F.split("before", " "), F.split("after", " "), F.col("left")
     path = F.concat_ws(" ", F.reverse(F.slice(before, 1, left)), F.slice(after, 1, window - left))
     n_groups = group_count(suffixes.sparkSession, branches.count(), max_suffixes)
@@ -233,12 +236,8 @@ def _in_shared_subtrees(suffixes: DataFrame, window: int, reach: int, max_suffix
     )
     graft = partial(graft_branches, window=window)
     firsts = map_groups(routed, "group", graft, "branch long, first_doc_id long")
-    return (
-        branches.join(firsts, "branch")
-        .select("first_doc_id", F.inline("leaves"))
-        .where(F.col("doc_id") > F.col("first_doc_id"))
-        .withColumn("end", F.col("start") + window)
-    )
+    grafted = branches.join(firsts, "branch").select("share", "first_doc_id", "leaves")
+    return map_groups(grafted, "share", partial(repeats_in_share, window=window), _REPEATS)
 
 
 def _merged(repeats: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def branches_in_share(suffixes: pa.RecordBatch, window: int, reach: int) -> pa.R
     """The deep nodes of the trees over any share of a subtree's suffixes, each with its ``leaves``.
 
     A node has the words and the id of its least leaf, and lies ``left`` words into those ``before`` it.
+    The ``share`` is named after the ``serial`` number of its first suffix.
     """
     doc_id, position = suffixes["doc_id"].to_numpy(), suffixes["position"].to_numpy()
     before, after = suffixes["before"], suffixes["after"]
@@ -63,12 +64,13 @@ def branches_in_share(suffixes: pa.RecordBatch, window: int, reach: int) -> pa.R
         rows = np.flatnonzero((n_before >= left) & (n_after >= window - left))
         rows = rows[np.lexsort((doc_id[rows], node[rows]))]
         firsts = np.flatnonzero(np.diff(node[rows], prepend=-1))
-        places = doc_id[rows], suffixes["version"].take(rows), position[rows] - left
-        leaves = pa.StructArray.from_arrays(places, ["doc_id", "version", "start"])
+        places = rows.astype(np.int32), doc_id[rows], suffixes["version"].take(rows), position[rows] - left
+        leaves = pa.StructArray.from_arrays(places, ["suffix", "doc_id", "version", "start"])
         branches.append(
             suffixes.select(["before", "after", "doc_id"])
             .take(rows[firsts])
             .append_column("left", np.full(len(firsts), left, np.int32))
+            .append_column("share", pa.repeat(suffixes["serial"][0], len(firsts)))
             .append_column("leaves", list_array(np.append(firsts, len(rows)), leaves))
         )
     return pa.concat_batches(branches)
@@ -81,6 +83,21 @@ def graft_branches(branches: pa.Table, window: int) -> pa.Table:
     return pa.table({"branch": branches["branch"], "first_doc_id": first})
 
 
+def repeats_in_share(branches: pa.Table, window: int) -> pa.Table:
+    """From a share's grafted branches, the same row for each suffix that ``repeats_in_group`` gives."""
+    lists = branches["leaves"].combine_chunks()
+    first = branches["first_doc_id"].take(lists.value_parent_indices())
+    leaves = pa.Table.from_struct_array(lists.flatten()).append_column("first_doc_id", first)
+    return (
+        leaves.append_column("end", [leaves["start"].to_numpy() + window])
+        .filter(pc.greater(leaves["doc_id"], first))
+        .group_by(["suffix", "doc_id", "version"], use_threads=False)
+        .aggregate([("start", "min"), ("end", "max"), ("first_doc_id", "min")])
+        .drop_columns("suffix")
+        .rename_columns({"start_min": "start", "end_max": "end", "first_doc_id_min": "first_doc_id"})
+    )
+
+
 def _deep_nodes(before: pa.Array, after: pa.Array, window: int, reach: int) -> Iterator[np.ndarray]:
     """For 0 to ``reach`` words to the left, numbers that suffixes share if their windows agree."""
     onward, backward = SuffixTree(after, window), SuffixTree(before, reach)
