@@ -203,7 +203,7 @@ class LandingZone:
             judged = _reported(verdicts)
             release.append("quarantine", bad_lines(parsed))
             lines = accepted_lines(parsed, verdicts)
-            near = within_ranges_of(lines, "csn")
+            near = within_ranges_of(well_formed(parsed), "csn")
             changes = self._record_changes(release, lines, near)
             if accepted := sum(file.accepted for file in judged):
                 self._rewrite(release, lambda rows: apply_files(rows, lines, accepted, near), changes)
