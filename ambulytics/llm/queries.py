@@ -1,4 +1,4 @@
-"""The operators applied to a folder's documents with the usual settings, as per-document reports.
+"""The operators applied to a folder's tables with the usual settings, as reports.
 
 Long outputs are reported as SHA-256 digests, which is enough to audit a run or to compare two.
 """
