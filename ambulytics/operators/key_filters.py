@@ -70,6 +70,12 @@ def within_ranges_of(batch: DataFrame, key: str) -> Column:
     return reduce(operator.or_, tests, F.lit(False))
 
 
+def is_worth_filtering(rows: DataFrame) -> bool:
+    """Whether the rows are too large to broadcast. Fewer are shuffled sooner than a filter is built."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) > settings.autoBroadcastJoinThreshold()
+
+
 def might_be_in(keys: DataFrame, value: ColumnLike, n_keys: int | None = None) -> Column:
     """True where the value is in the one column of ``keys``, and for a few in a hundred other values.
 

@@ -25,7 +25,7 @@ from ambulytics.functions.text import text_length, whole_number
 from ambulytics.functions.windows import running_count, running_sum
 from ambulytics.operators.asof import events_after
 from ambulytics.operators.calendars import business_days_elapsed, with_calendar
-from ambulytics.operators.key_filters import might_be_in
+from ambulytics.operators.key_filters import is_worth_filtering, might_be_in
 from ambulytics.operators.percentiles import histogram_percentile
 from ambulytics.operators.ranking import PackedOrder, rank_descending, top_per_key
 from ambulytics.sources.scratch import materialize
@@ -92,13 +92,16 @@ def eligible_encounters(
     One new-patient code makes the encounter new, and the smallest code of the winning class is
     shown. The appointment's status plays no part. An unreadable lead time counts as within target.
 
-    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join. A
-    Bloom filter of the billed encounters first drops most other appointments, unranked and unshuffled.
+    Both tables shrink to a row per encounter before they meet, so no encounter can skew the join.
+    Unless the appointments are few, a Bloom filter of the billed encounters first drops most of the
+    others, unranked and unshuffled.
     """
     lines = visit_charges(charges, since)
     billed = billed_encounters(lines, dim_procedure)
-    candidates = appointment.where(might_be_in(lines.select("pat_enc_csn_id"), "csn"))
-    on_calendar = with_calendar(candidates.select("csn", *BOOKING_ORDER), dim_date, "appt_date")
+    candidates = appointment.select("csn", *BOOKING_ORDER)
+    if is_worth_filtering(candidates):
+        candidates = candidates.where(might_be_in(lines.select("pat_enc_csn_id"), "csn"))
+    on_calendar = with_calendar(candidates, dim_date, "appt_date")
     booked = top_per_key(on_calendar, ["csn"], list(map(F.desc, BOOKING_ORDER)), 1, "rank")
     quarter = quarter_label("calendar_year", "calendar_quarter_of_year").alias("year_quarter")
     dated = with_calendar(booked.join(billed, "csn"), dim_date, "appt_date", "month_start", quarter)

@@ -84,7 +84,22 @@ def test_the_access_report_has_no_sort_aggregate_and_ranks_before_the_shuffle(pl
     assert "SortAggregate" not in plan and "row_number(), 1, Partial" in plan
 
 
-def test_unbilled_appointments_are_neither_ranked_nor_shuffled(spark, large_warehouse, monkeypatch):
+@pytest.mark.parametrize(("limit", "is_filtered"), [("10m", False), (-1, True)])
+def test_only_appointments_too_large_to_broadcast_get_a_filter_and_no_row_differs(
+    spark, configure, tangled_warehouse, limit, is_filtered
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    encounters = find_jobs()["eligible_encounters"](spark, tangled_warehouse)
+    assert ("Subquery" in physical_plan(encounters)) == is_filtered
+    assert assert_matches_sql(encounters, tangled_warehouse, plain_sql.statement("eligible_encounters"))
+
+
+def test_unbilled_appointments_are_neither_ranked_nor_shuffled(
+    spark, configure, large_warehouse, monkeypatch
+):
+    # As in a real warehouse, the dimensions can be broadcast and the appointments cannot.
+    configure("spark.sql.autoBroadcastJoinThreshold", "256k")
+
     def shuffled_rows() -> int:
         encounters = find_jobs()["eligible_encounters"](spark, large_warehouse)
         with measured_work(spark) as work:
