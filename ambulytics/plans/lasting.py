@@ -134,8 +134,8 @@ def _constants(as_of: date | None) -> dict[str, object]:
         "access_start": f"DATE '{clinic.ACCESS_START}'",
         "target_days": clinic.ACCESS_TARGET_DAYS,
         "new_patient_codes": _texts(clinic.NEW_PATIENT_CODES),
-        "follow_up_codes": _texts(clinic.FOLLOW_UP_CODES),
-        "booking_order": ", ".join(access.BOOKING_ORDER),
+        "visit_codes": _texts(clinic.VISIT_CODES),
+        "latest_booking_first": ", ".join(f"{name} DESC" for name in access.BOOKING_ORDER),
         "order_type_counts": ", ".join(order_counts),
         "lookback_start": f"trunc(add_months({today}, {-12 * clinic.PCP_LOOKBACK_YEARS}), 'month')",
         "primary_care": _texts(map(str.lower, clinic.PRIMARY_CARE)),

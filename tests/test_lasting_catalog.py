@@ -7,7 +7,7 @@ from ambulytics.clinic import EXTRACT_DATE
 from ambulytics.plans.lasting import publish_catalog
 from ambulytics.plans.nightly import run_nightly_refresh
 from ambulytics.plans.views import REPORT_VIEWS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tests.made_up import deliver, feed_file, line, visit, write_warehouse
 
 
@@ -24,6 +24,11 @@ def test_another_session_reads_each_report_by_name(other_session, tangled_wareho
     assert assert_matches_sql(report, tangled_warehouse, plain_sql.statement(name))
 
 
+def test_the_encounter_view_has_no_sort_aggregate_and_ranks_before_the_shuffle(other_session):
+    plan = physical_plan(other_session.table("tangled.eligible_encounters"))
+    assert "SortAggregate" not in plan and "row_number(), 1, Partial" in plan
+
+
 def test_the_definitions_follow_their_tables(spark, tmp_path):
     warehouse = write_warehouse(tmp_path / "warehouse", appointment=[visit("2024-03-01")])
     publish_catalog(spark, warehouse, database="changing")

@@ -4,6 +4,7 @@ import pytest
 
 from ambulytics import plain_sql
 from ambulytics.plans.catalog import find_jobs
+from ambulytics.plans.lasting import publish_catalog
 from ambulytics.plans.nightly import run_nightly_refresh
 from ambulytics.reports.kpi import kpi_history, run_kpi_current
 from ambulytics.sources.warehouse import read_table
@@ -50,6 +51,15 @@ def test_nor_do_they_after_a_nightly_refresh(spark, tangled_warehouse, by_year,
     assert work.rows_read == reported_rows(spark, by_year)
 
 
+def test_the_lasting_history_reads_older_years_only_to_find_the_latest(spark, tangled_warehouse, by_year):
+    publish_catalog(spark, by_year, database="by_year")
+    history = spark.table("by_year.kpi_history")
+    assert "ReadSchema: struct<>" in physical_plan(history)
+    with measured_work(spark) as work:
+        assert_matches_sql(history, tangled_warehouse, plain_sql.statement("kpi_history"))
+    assert work.rows_read == len(TABLES["appointment"]) + reported_rows(spark, by_year)
+
+
 @pytest.mark.parametrize("job", ["stream_monthly_visit_counts", "lasting_report_catalog"])
 def test_streams_and_the_catalog_see_the_partition_column(spark, tangled_warehouse, by_year, job):
     assert_matches_sql(find_jobs()[job](spark, by_year), tangled_warehouse, plain_sql.statement(job))
