@@ -4,11 +4,13 @@ The rules are those of loading one file after another: a line overwrites every r
 encounter id or is inserted, and the whole table is cleaned after each accepted file. The work is
 not done that way. A load takes a batch of files and searches the stored keys once, within a few ranges
 around the batch's own. The table is kept by month of appointment and in key order, and a load rewrites
-only the months that lose a row, gain one or are not clean.
+only the months that lose a row, gain one or are not clean. Steps that do not need one another's results
+run side by side.
 """
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePosixPath
@@ -34,6 +36,7 @@ from ambulytics.ingest.feed import (
 from ambulytics.operators.key_filters import within_ranges_of
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
+from ambulytics.session import side_steps
 from ambulytics.sources.delimited import decoded
 from ambulytics.sources.drop_folder import (
     Delivery,
@@ -73,17 +76,18 @@ def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return well_formed(parsed).join(files, list(FILE)).withColumn("generation", generation)
 
 
+def last_lines(lines: DataFrame) -> DataFrame:
+    """Those of the ``accepted_lines`` that no later file overwrites, stored in scratch."""
+    newest = top_per_key(lines, _MATCH, [F.desc("file_no")], 1, "recency")
+    return materialize(newest.select(*LANDING.names, "generation", "file_no"))
+
+
 def apply_files(
     landing: DataFrame, lines: DataFrame, files: int, near: Column | None = None
 ) -> DataFrame:
-    """The landing table after the ``accepted_lines`` of this many files, which is at least one."""
-    newest = top_per_key(lines, _MATCH, [F.desc("file_no")], 1, "recency")
-    merged = upsert(
-        landing.withColumns({"generation": F.lit(1).cast("long"), "file_no": F.lit(1)}),
-        materialize(newest.select(*LANDING.names, "generation", "file_no")),
-        _MATCH,
-        near,
-    )
+    """The landing table after the ``last_lines`` of this many files, which is at least one."""
+    stored = landing.withColumns({"generation": F.lit(1).cast("long"), "file_no": F.lit(1)})
+    merged = upsert(stored, lines, _MATCH, near)
     cleanings = (files + 1 - F.col("file_no")).cast("int")
     return clean(merged, cleanings).select(*LANDING.names)
 
@@ -197,16 +201,17 @@ class LandingZone:
             feed, files = (each.join(done, list(FILE), "left_anti") for each in (feed, files))
         if files.isEmpty():
             return
-        with scratch_scope(), self.releases.draft(last) as release:
+        with scratch_scope(), self.releases.draft(last) as release, side_steps(last.spark) as start:
             parsed = materialize(parse_feed(feed))
+            ranges = start(within_ranges_of, well_formed(parsed), "csn")
+            start(release.append, "quarantine", bad_lines(parsed))
             verdicts = materialize(validate_files(files, parsed, self.max_bad_lines))
-            judged = _reported(verdicts)
-            release.append("quarantine", bad_lines(parsed))
-            lines = accepted_lines(parsed, verdicts)
-            near = within_ranges_of(well_formed(parsed), "csn")
-            changes = self._record_changes(release, lines, near)
-            if accepted := sum(file.accepted for file in judged):
-                self._rewrite(release, lambda rows: apply_files(rows, lines, accepted, near), changes)
+            accepted = sum(file.accepted for file in _reported(verdicts))
+            lines, near = accepted_lines(parsed, verdicts), ranges.result()
+            changes = start(self._record_changes, release, self._stored(last), lines, near)
+            if accepted:
+                newest = last_lines(lines)
+                self._rewrite(release, lambda rows: apply_files(rows, newest, accepted, near), changes)
             release.append("verdicts", verdicts.withColumns(self._sizes(release)))
 
     def repair(self) -> None:
@@ -217,8 +222,10 @@ class LandingZone:
     def _stored(self, release: Release, months: set[str] | None = None) -> DataFrame:
         return release.read(_TABLE, months) if release.holds(_TABLE) else self.initial_landing
 
-    def _record_changes(self, release: Release, lines: DataFrame, near: Column) -> DataFrame:
-        changes = capture_changes(self._stored(release), lines, near)
+    def _record_changes(
+        self, release: Release, landing: DataFrame, lines: DataFrame, near: Column
+    ) -> DataFrame:
+        changes = capture_changes(landing, lines, near)
         changes = release.append("changes", changes.withColumn("load_no", F.lit(release.number)))
         log = log_entries(changes)
         is_first = not release.holds("file_log")
@@ -229,14 +236,14 @@ class LandingZone:
         self,
         release: Release,
         rewrite: Callable[[DataFrame], DataFrame],
-        changes: DataFrame | None = None,
+        changes: Future[DataFrame] | None = None,
     ) -> None:
         """Pass the months that are not clean or have changes through ``rewrite``, which cleans."""
         notes, months = release.notes.setdefault("months", {}), None
         if release.holds(_TABLE):
             months = {month for month, counts in notes.items() if counts["unclean"]}
             if changes is not None:
-                sides = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
+                sides = changes.result().select(F.inline(F.array_compact(F.array("before", "after"))))
                 months |= parts_of(sides, month_floor("appt_time"))
             if not months:
                 return

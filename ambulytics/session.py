@@ -1,10 +1,13 @@
-"""A Spark session for the command line and for local work, and settings that hold for a while."""
+"""A Spark session for the command line and for local work, and ways for steps to share one."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -15,6 +18,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_SIDE_STEPS = 4
+
 _changing = Lock()
 _users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -45,3 +50,22 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                 if not _users[spark, key]:
                     del _users[spark, key]
                     spark.conf.unset(key)
+
+
+@contextmanager
+def side_steps(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(step, *arguments)``, which runs a step beside the block and returns its future.
+
+    One step's tasks then fill the executors that another's last tasks leave idle. Steps keep the
+    caller's job group and scratch scope. The block ends only when all have, and fails if any did.
+    """
+    started: list[Future] = []
+
+    def start(step: Callable, *arguments: object) -> Future:
+        started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(_MAX_SIDE_STEPS) as pool:
+        yield start
+    for future in started:
+        future.result()
