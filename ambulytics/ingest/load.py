@@ -46,7 +46,7 @@ from ambulytics.sources.drop_folder import (
     read_deliveries,
     read_file,
 )
-from ambulytics.sources.releases import Release, Releases, part_name, parts_of
+from ambulytics.sources.releases import WHOLE, Release, Releases, gathered, part_name, parts_of
 from ambulytics.sources.schemas import LANDING
 from ambulytics.sources.scratch import materialize, scratch_scope
 from ambulytics.sources.warehouse import (
@@ -121,6 +121,7 @@ class LandingZone:
 
     A load publishes the table, its log rows, changes, verdicts and bad lines as one release. The
     verdicts also say which files are done, so each is applied and logged once wherever a job stops.
+    They are kept in one folder per month of arrival, and a load opens only the months of its own files.
     """
 
     releases: Releases
@@ -155,9 +156,9 @@ class LandingZone:
         release = self.releases.current()
         return release.read("file_log") if release.holds("file_log") else self.initial_log
 
-    def changes(self) -> DataFrame:
-        """Every row written so far, with its release's number as ``load_no``."""
-        return self.releases.latest("changes")
+    def changes(self, after: int = 0) -> DataFrame:
+        """Every row written ``after`` some release, with its own release's number as ``load_no``."""
+        return self.releases.current().read("changes", after=after)
 
     def verdicts(self) -> DataFrame:
         """Every file seen so far, accepted or refused, with the table's size after its load."""
@@ -173,10 +174,8 @@ class LandingZone:
         listed = delivery_table(release.spark, list_deliveries(release.spark, drop_folder, days))
         if not release.holds("verdicts"):
             return listed
-        judged = release.read("verdicts")
-        if days:
-            judged = judged.where(F.col("drop_date") >= min(days))
-        return materialize(listed.join(judged, list(FILE), "left_anti"))
+        months = None if days is None else {WHOLE, *(str(day.replace(day=1)) for day in days)}
+        return materialize(listed.join(release.read("verdicts", months), list(FILE), "left_anti"))
 
     def load_folder(self, drop_folder: str, days: Collection[date] | None = None) -> None:
         """Load the ``waiting`` deliveries, oldest first. The others are not even opened.
@@ -196,8 +195,10 @@ class LandingZone:
         last = self.releases.current()
         feed = feed.withColumn("line_text", decoded(F.col("line_text"), self.encoding))
         files = feed.select(*FILE).union(delivery_table(feed.sparkSession, deliveries))
+        arrival, months, done = month_floor("drop_date"), None, None
         if last.holds("verdicts"):
-            done = last.read("verdicts")
+            months = {WHOLE, *parts_of(files, arrival)}
+            done = last.read("verdicts", months)
             feed, files = (each.join(done, list(FILE), "left_anti") for each in (feed, files))
         if files.isEmpty():
             return
@@ -212,7 +213,10 @@ class LandingZone:
             if accepted:
                 newest = last_lines(lines)
                 self._rewrite(release, lambda rows: apply_files(rows, newest, accepted, near), changes)
-            release.append("verdicts", verdicts.withColumns(self._sizes(release)))
+            judged = verdicts.withColumns(self._sizes(release))
+            if done is not None:
+                judged = gathered(judged.unionByName(done), arrival)
+            release.write("verdicts", judged, arrival, months)
 
     def repair(self) -> None:
         """Clean the whole table once, outside a load."""

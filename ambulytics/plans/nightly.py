@@ -132,7 +132,7 @@ def _update(
         release.append(f"counts_by_{key}", seen)
     counts = {key: release.read(f"counts_by_{key}") for key in _IMPLIED_COLUMNS}
 
-    loaded = zone.changes().where(F.col("load_no") > since).select("src_csn")
+    loaded = zone.changes(after=since).select("src_csn")
     landed = materialize(matching_rows(zone.landing(), added.select("csn").union(loaded), ["csn"]))
     replaced = materialize(matching_rows(release.read("appointment"), landed, ["csn"]))
     fresh = materialize(refresh_appointments(added.unionByName(replaced), landed, dim_date, counts))

@@ -24,9 +24,10 @@ from ambulytics.sources.filesystem import claim, exists, list_names, locate, rea
 from ambulytics.sources.scratch import scratch_folder
 
 KEPT_RELEASES_SETTING = "spark.ambulytics.keptReleases"
+# The one part of a table that is not split.
+WHOLE = "all"
 
 _CONTENTS = "contents.json"
-_WHOLE = "all"
 
 
 class NotPublishedError(LookupError):
@@ -58,17 +59,18 @@ class Release:
         """Whether the table is part of this release."""
         return table in self.parts
 
-    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """Where the Parquet files of the table, or of some parts, are; in each part oldest first."""
+    def folders(self, table: str, parts: Iterable[str] | None = None, after: int = 0) -> list[str]:
+        """Where the Parquet files that ``read`` opens are; in each part oldest first."""
         if not self.holds(table):
             raise NotPublishedError(f"no {table} has been published in {self.root}")
         stored = self.parts[table]
         chosen = sorted(stored if parts is None else stored.keys() & set(parts))
-        return [f"{self.root}/{folder}" for part in chosen for folder in stored[part]]
+        folders = [folder for part in chosen for folder in stored[part]]
+        return [f"{self.root}/{folder}" for folder in folders if int(folder.partition("-")[0]) > after]
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table, or some of its parts."""
-        return self._read_folders(table, self.folders(table, parts))
+    def read(self, table: str, parts: Iterable[str] | None = None, after: int = 0) -> DataFrame:
+        """The table, or some of its parts, or only what the releases ``after`` some number wrote."""
+        return self._read_folders(table, self.folders(table, parts, after))
 
     def write(
         self,
@@ -107,7 +109,7 @@ class Release:
         path = f"{self.root}/{folder}"
         if by is None:
             rows.write.parquet(path)
-            return {_WHOLE: folder}
+            return {WHOLE: folder}
         parted = rows.withColumn("part", part_name(by)).sortWithinPartitions("part", *order)
         parted.write.parquet(path, partitionBy="part")
         found = list_names(self.spark, path)

@@ -12,6 +12,7 @@ from ambulytics.sources.drop_folder import (
     in_batches,
     list_deliveries,
 )
+from ambulytics.sources.releases import Release
 from ambulytics.sources.warehouse import BATCH_BYTES_SETTING
 from ambulytics.streaming.feed import run_stream_appointment_files, start_appointment_files
 from tests.compare import assert_matches_sql, assert_rows, physical_plan
@@ -63,6 +64,36 @@ def test_a_backlog_that_is_stopped_between_batches_equals_one_load(
     assert_matches_sql(changes, tangled_warehouse, plain_sql.statement("load_change_capture"))
 
 
+def test_a_load_opens_only_the_verdicts_of_its_own_month(spark, tmp_path, monkeypatch):
+    zone = LandingZone.open(spark, write_warehouse(tmp_path / "warehouse"), str(tmp_path / "output"))
+    opened, folders = [], Release.folders
+
+    def note_and_find(release, table, *arguments):
+        found = folders(release, table, *arguments)
+        opened.extend(found if table == "verdicts" else [])
+        return found
+
+    def load(arrival):
+        folder = deliver(tmp_path / "drop", feed_file(arrival, [line(arrival)]))
+        zone.load_folder(folder, [day(arrival)])
+        return folder
+
+    folder = load("2025-01-31")
+    # Verdicts that were stored in one piece still count, and the next load splits them by month.
+    with zone.releases.draft() as release:
+        release.write("verdicts", zone.verdicts())
+    assert zone.waiting(folder, [day("2025-01-31")]).isEmpty()
+    load("2025-02-01")
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "folders", note_and_find)
+        load("2025-02-02")
+
+    assert {path.rpartition("=")[2] for path in opened} == {"2025-02-01"}
+    assert len(zone.verdicts().inputFiles()) == 2 and zone.waiting(folder).isEmpty()
+    assert_rows(zone.verdicts().select("landing_rows"), [(1,), (2,), (3,)])
+    assert_rows(zone.changes(after=3).select("src_csn", "load_no"), [("2025-02-02", 4)])
+
+
 def test_a_running_stream_lists_only_the_days_that_changed(spark, tmp_path, monkeypatch):
     zone = LandingZone.open(spark, write_warehouse(tmp_path / "warehouse"), str(tmp_path / "output"))
     history = [row for n in range(10, 20) for row in feed_file(f"2025-01-{n}", [line(str(n))])]
