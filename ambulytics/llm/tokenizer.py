@@ -7,7 +7,9 @@ splits text here, so that words are the ones it would form; all merging is done
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 from pathlib import Path
@@ -28,6 +30,8 @@ GONE = -1
 _BEFORE_WIDE_SPACE_END = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
 
 _LONGEST_REMEMBERED = 64
+# Python shares the numbers up to this one. In a list, each greater one would take 40 bytes and not 4.
+_SHARED_NUMBERS = 256
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -63,7 +67,8 @@ class Merges:
         rank_of, results = self._ranks.get, self._results
         # This stands both after the last symbol and, as index -1, before the first.
         symbols.append(GONE)
-        following, preceding = list(range(1, len(symbols))), list(range(-1, len(symbols)))
+        links = list if len(symbols) <= _SHARED_NUMBERS else partial(array, "i")
+        following, preceding = links(range(1, len(symbols))), links(range(-1, len(symbols)))
         ranks = [rank_of(left << 32 | right) for left, right in pairwise(symbols)]
         heap = [rank << 32 | left for left, rank in enumerate(ranks) if rank is not None]
         heapify(heap)
