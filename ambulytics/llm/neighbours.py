@@ -5,7 +5,8 @@
 2. A query's candidates are the rows within some ``reach`` of its places. The reach is measured: it is
    the least at which a sample of queries finds enough of its true neighbours.
 3. Each curve is cut into blocks of rows, and a block meets the queries whose windows touch it. Their
-   best candidates from all windows are merged and ranked by their exact products.
+   best candidates from all windows are merged and ranked by their exact products. A query whose list
+   is full takes its last score along to the next curves, so their tiles return only what can improve it.
 
 Windows count rows and not keys, so a flood of equal vectors makes no task larger. On clustered
 embeddings the reach is about the size of a cluster. On vectors without any structure no ordering
@@ -52,14 +53,18 @@ class CurveIndex:
     def search(self, is_query: Column, count: int, reach: int) -> DataFrame:
         """Each query's ``count`` nearest in its windows: ``query_id``, ``rank``, ``vec_id``, ``score``."""
         found = self.rows.sparkSession.range(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score")
+        best_in_tile, bars = partial(_best_in_tile, width=self.width, count=count), None
         for first in range(0, self.n_curves, _CURVES_AT_ONCE):
-            tiles = self.tiles(is_query, reach, range(first, min(first + _CURVES_AT_ONCE, self.n_curves)))
-            best_in_tile = partial(_best_in_tile, width=self.width, count=count)
+            tiles = self.tiles(is_query, reach, range(self.n_curves)[first : first + _CURVES_AT_ONCE], bars)
             found = _merged(found, map_groups(tiles, "tile", best_in_tile, _PAIRS), count)
+            bars = found.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
         return found
 
-    def tiles(self, is_query: Column, reach: int, curves: range) -> DataFrame:
-        """The rows that meet in each ``tile`` of some curves, as queries, which ``ask``, or candidates."""
+    def tiles(self, is_query: Column, reach: int, curves: range, bars: DataFrame | None = None) -> DataFrame:
+        """The rows that meet in each ``tile`` of some curves, as queries, which ``ask``, or candidates.
+
+        ``bars`` gives some queries, by ``vec_id``, the score that a candidate must reach: their ``bar``.
+        """
         block_rows, place = min(_MAX_BLOCK_ROWS, 1 + reach // 2), F.col("place")
         block, stretch = F.floor(place / block_rows), F.floor(place / _STRETCH_ROWS)
 
@@ -74,8 +79,14 @@ class CurveIndex:
         offered = F.transform(stretches, lambda each: seat(each, block, False))
         asked = F.transform(within_reach(place, place, block_rows), lambda each: seat(stretch, each, True))
         places = F.posexplode(F.slice("places", curves.start + 1, len(curves))).alias("curve", "place")
-        seats = F.when(is_query, F.concat(offered, asked)).otherwise(offered)
-        return self.rows.select("vec_id", "vector", places).select("vec_id", "vector", F.inline(seats))
+
+        def seated(rows: DataFrame, seats: Column) -> DataFrame:
+            carried = ["vec_id", "vector", "bar"]
+            return rows.select(*carried, places).select(*carried, F.inline(seats))
+
+        candidates = self.rows.withColumn("bar", F.lit(None).cast("double"))
+        queries = candidates if bars is None else self.rows.join(bars, "vec_id", "left")
+        return seated(candidates, offered).union(seated(queries.where(is_query), asked))
 
     def reach_for(self, is_query: Column, count: int, recall: float, sample_queries: int = 512) -> int:
         """The least reach at which a sample of the queries finds that share of its true neighbours.
@@ -91,7 +102,8 @@ class CurveIndex:
 
         def compare(piece: pa.RecordBatch) -> pa.RecordBatch:
             (queries,) = shared.value.to_batches()
-            query, candidate, pairs = _best_pairs(queries, piece, width, count)
+            no_bars = np.full(len(queries), -np.inf)
+            query, candidate, pairs = _best_pairs(queries, no_bars, piece, width, count)
             asked, offered = (matrix_of(side["places"], n_curves) for side in (queries, piece))
             return pairs.append_column("gap", np.abs(asked[query] - offered[candidate]).min(axis=1))
 
@@ -183,11 +195,12 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 def _best_in_tile(tile: pa.Table, width: int, count: int) -> pa.Table:
     (rows,) = tile.combine_chunks().to_batches()
     asks = rows["asks"].to_numpy(zero_copy_only=False)
-    return pa.table(_best_pairs(rows.filter(asks), rows.filter(~asks), width, count)[2])
+    bars = rows["bar"].fill_null(-np.inf).to_numpy()[asks]
+    return pa.table(_best_pairs(rows.filter(asks), bars, rows.filter(~asks), width, count)[2])
 
 
 def _best_pairs(
-    queries: pa.RecordBatch, candidates: pa.RecordBatch, width: int, count: int
+    queries: pa.RecordBatch, bars: np.ndarray, candidates: pa.RecordBatch, width: int, count: int
 ) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
     """Each query's best candidates, as row numbers on both sides and as ids with their score."""
     asked, offered = matrix_of(queries["vector"], width), matrix_of(candidates["vector"], width)
@@ -196,7 +209,7 @@ def _best_pairs(
     step = 1 + _SCORES_AT_ONCE // (1 + len(offered))
     for first in range(0, len(asked) if len(offered) else 0, step):
         lot = slice(first, first + step)
-        query, candidate = _shortlist(asked[lot], offered, query_id[lot, None] != vec_id, count)
+        query, candidate = _shortlist(asked[lot], bars[lot], offered, query_id[lot, None] != vec_id, count)
         # Adding up in a fixed order gives a pair the very same score in every tile.
         score = sum(ours[query] * theirs[candidate] for ours, theirs in zip(asked[lot].T, offered.T))
         best = np.lexsort((vec_id[candidate], -score, query))[ragged(np.bincount(query))[1] < count]
@@ -207,11 +220,17 @@ def _best_pairs(
 
 
 def _shortlist(
-    asked: np.ndarray, offered: np.ndarray, allowed: np.ndarray, count: int
+    asked: np.ndarray, bars: np.ndarray, offered: np.ndarray, allowed: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The allowed pairs that a matrix product, given its rounding, cannot rule out of the best."""
-    products = np.where(allowed, asked @ offered.T, -np.inf)
-    cut = max(0, len(offered) - count)
+    """The allowed pairs that a matrix product, given its rounding, cannot rule out of the best.
+
+    Only a query with more than ``count`` candidates over its bar needs a selection among them.
+    """
+    products = asked @ offered.T
     largest = np.abs(asked).sum(axis=1) * np.abs(offered).max()
     rounding = 4 * asked.shape[1] * np.finfo(float).eps * largest
-    return np.nonzero(allowed & (products >= (np.partition(products, cut)[:, cut] - rounding)[:, None]))
+    listed = allowed & (products >= (bars - rounding)[:, None])
+    if len(crowded := np.flatnonzero(np.count_nonzero(listed, axis=1) > count)):
+        rivals = np.where(listed[crowded], products[crowded], -np.inf)
+        listed[crowded] = rivals >= (np.partition(rivals, -count)[:, -count] - rounding[crowded])[:, None]
+    return np.nonzero(listed)

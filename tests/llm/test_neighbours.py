@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ambulytics.llm.neighbours import index_vectors, nearest_neighbours
+from ambulytics.llm.neighbours import CurveIndex, index_vectors, nearest_neighbours
 from ambulytics.llm.queries import neighbour_report
 from tests.compare import assert_rows
+from tests.work import measured_work
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -82,6 +83,20 @@ def test_the_result_is_exactly_the_best_of_the_windows(spark, monkeypatch):
     )
 
 
+def test_carrying_the_last_score_along_saves_rows_and_changes_no_result(spark, monkeypatch):
+    index, tiles = index_vectors(frame(spark, enumerate(clustered(2_000, 2_000))), 4), CurveIndex.tiles
+
+    def search() -> tuple[list, int]:
+        with measured_work(spark) as work:
+            found = sorted(index.search(every_twentieth(), 20, 200).collect())
+        return found, work.rows_shuffled
+
+    found, shuffled = search()
+    monkeypatch.setattr(CurveIndex, "tiles", lambda *arguments: tiles(*arguments[:-1]))
+    found_without_bars, shuffled_without_bars = search()
+    assert found == found_without_bars and shuffled < 0.8 * shuffled_without_bars
+
+
 def test_a_flood_of_copies_among_vectors_of_any_length_stays_spread_out(spark):
     vectors = clustered(3_000, 60) * np.random.default_rng(6).uniform(0.5, 2, (3_000, 1)).astype(np.float32)
     vectors[::3] = 3 * vectors[0]
