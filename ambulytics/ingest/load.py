@@ -33,7 +33,7 @@ from ambulytics.ingest.feed import (
     validate_files,
     well_formed,
 )
-from ambulytics.operators.key_filters import within_ranges_of
+from ambulytics.operators.key_filters import is_worth_filtering, within_ranges_of
 from ambulytics.operators.merge import INSERT, UPDATE, merge_changes, upsert
 from ambulytics.operators.ranking import top_per_key
 from ambulytics.session import side_steps
@@ -204,7 +204,7 @@ class LandingZone:
             return
         with scratch_scope(), self.releases.draft(last) as release, side_steps(last.spark) as start:
             parsed = materialize(parse_feed(feed))
-            ranges = start(within_ranges_of, well_formed(parsed), "csn")
+            ranges = start(self._near, last, parsed)
             start(release.append, "quarantine", bad_lines(parsed))
             verdicts = materialize(validate_files(files, parsed, self.max_bad_lines))
             accepted = sum(file.accepted for file in _reported(verdicts))
@@ -226,6 +226,12 @@ class LandingZone:
     def _stored(self, release: Release, months: set[str] | None = None) -> DataFrame:
         return release.read(_TABLE, months) if release.holds(_TABLE) else self.initial_landing
 
+    def _near(self, last: Release, parsed: DataFrame) -> Column:
+        """The rows that the lines may match. A first load reads all, so a small one needs no ranges."""
+        if last.holds(_TABLE) or is_worth_filtering(self.initial_landing):
+            return within_ranges_of(well_formed(parsed), "csn")
+        return F.lit(True)
+
     def _record_changes(
         self, release: Release, landing: DataFrame, lines: DataFrame, near: Column
     ) -> DataFrame:

@@ -63,11 +63,14 @@ def join_nearest(ranges: list[tuple[Key, Key]], count: int) -> list[tuple[Key, K
 
 
 def within_ranges_of(batch: DataFrame, key: str) -> Column:
-    """Whether the column ``key`` lies in one of the batch's ``key_ranges``. Keys of other types all do."""
+    """Whether the column ``key`` lies in one of the batch's ``key_ranges``. Keys of other types all do.
+
+    A null key lies in none, so the condition is never null.
+    """
     if not _prefixes(batch, key):
         return all_present(key)
     tests = [F.col(key).between(first, last) for first, last in key_ranges(batch, key)]
-    return reduce(operator.or_, tests, F.lit(False))
+    return all_present(key) & reduce(operator.or_, tests, F.lit(False))
 
 
 def is_worth_filtering(rows: DataFrame) -> bool:

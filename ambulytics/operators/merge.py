@@ -1,7 +1,8 @@
 """Keyed changes to a table, as pure functions: they return the new table and write nothing.
 
 Only the target rows that lie ``near`` the source's keys take part in a join. That condition defaults
-to ``within_ranges_of`` the source's first key; callers that already have it can pass it on.
+to ``within_ranges_of`` the source's first key; callers can pass their own. It must hold for every row
+with a match, and never be null.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ def upsert(
     overwritten twice, and rows with a null key match nothing.
     """
     near = within_ranges_of(source, keys[0]) if near is None else near
-    close, far = target.where(near), target.where(~near | F.isnull(keys[0]))
+    close, far = target.where(near), target.where(~near)
     hot = HotKeys(close, keys)
     untouched = hot.join(close, source.select(*keys), "left_anti")
     written = hot.join(close.select(*keys), source, "right")
