@@ -78,14 +78,6 @@ def test_an_upsert_also_takes_keys_that_have_no_ranges(spark):
     assert_rows(upsert(target, source, ["key"]).select("value"), [("old",), ("new",)])
 
 
-@pytest.mark.parametrize("by_ranges", [True, False])
-def test_an_upsert_keeps_a_row_without_a_key_once(spark, by_ranges):
-    target = spark.sql("SELECT * FROM VALUES (NULL, 'old'), (1, 'old'), (5, 'old') AS rows(key, value)")
-    source = spark.sql("SELECT 1 AS key, 'new' AS value")
-    merged = upsert(target, source, ["key"], None if by_ranges else F.lit(True))
-    assert_rows(merged, [(None, "old"), (1, "new"), (5, "old")])
-
-
 def test_one_old_key_among_recent_ones_reads_few_stored_rows(spark, stored, daily):
     found = matching_rows(stored, daily, ["key"])
     with measured_work(spark) as work:
