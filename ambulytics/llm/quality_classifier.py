@@ -23,7 +23,7 @@ _LEAST_SPREAD = 0.1
 class TrainingSample:
     """How many trusted documents to train on: a ``share`` of them, within two bounds.
 
-    The model flatters what it was trained on, so most trusted documents are better left out.
+    For trial runs, and for holding trusted documents out to judge the model by.
     """
 
     share: float = 0.05
@@ -51,23 +51,25 @@ def classify_quality(
     docs: DataFrame,
     trusted: DataFrame,
     order: int = 3,
-    sample: TrainingSample = TrainingSample(),
+    sample: TrainingSample | None = None,
     reach: float = 7.0,
 ) -> DataFrame:
     """Each document's ``perplexity``, its language's ``max_perplexity``, its ``band`` and ``kept``.
 
-    ``trusted`` holds ids. The bands ``head``, ``middle`` and ``tail`` are split at the quartiles. On
-    a log scale, the limit lies ``reach`` times as far above the median as the nearer quartile lies
-    from it: junk pushes the upper one out, and near copies of training texts the lower one. So a
-    language without junk loses nothing. Quantiles count every text once, except those trained on.
+    ``trusted`` holds ids. The model is trained on all their texts, unless a ``sample`` is asked for.
+
+    The bands ``head``, ``middle`` and ``tail`` are split at the quartiles. On a log scale, the limit
+    lies ``reach`` times as far above the median as the nearer quartile lies from it: junk pushes the
+    upper one out, and near copies of training texts the lower one. So a language without junk loses
+    nothing. Quantiles count every text once, except those trained on, which the model flatters.
 
     A language's quartiles are blended with the corpus's, which count the more the fewer texts it has.
     A document without words has no perplexity and is not kept. Where there is no limit, because nothing
     is trusted or everything was trained on, all others are kept. A null language is one of its own, a
     score on the limit is kept, and repeated rows each get their result.
     """
-    # The sample's bound is what makes this broadcast safe.
-    chosen = F.broadcast(sample.of(trusted).withColumn("trained_on", F.lit(True)))
+    ids = sample.of(trusted) if sample else materialize(trusted.select("doc_id").dropna().distinct())
+    chosen = ids.withColumn("trained_on", F.lit(True))
     has_words = whole_text().rlike(WORD)
     training = docs.select("doc_id", "text").where(has_words).join(chosen, "doc_id", "left_semi")
     model = train_language_model(training.select("text").distinct(), order)

@@ -142,6 +142,16 @@ def test_without_trusted_text_all_documents_with_words_are_kept(spark):
     assert_rows(judged, [(0, None, True), (1, None, False)])
 
 
+def test_the_model_learns_from_every_trusted_document(spark):
+    # The texts are made up for the test.
+    texts = [f"common own{n}" for n in range(1_200)]
+    docs = frame(spark, numbered([*texts, "common other"]))
+    rows = classify_quality(docs, docs.where("doc_id < 1200"), order=1).orderBy("doc_id").collect()
+    assert [row.trained_on for row in rows] == [True] * 1_200 + [False]
+    expected = math.exp(TextbookModel(texts, 1).log_perplexity(texts[0]))
+    assert [row.perplexity for row in rows[:-1]] == pytest.approx([expected] * 1_200, rel=1e-4)
+
+
 def test_the_training_sample_is_trusted_and_bounded(spark):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, None, 0), (5, 1, 0), (5, 0, 0)]
     trusted = trusted_ids(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
