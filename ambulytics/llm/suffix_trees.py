@@ -64,8 +64,8 @@ def branches_in_share(suffixes: pa.RecordBatch, window: int, reach: int) -> pa.R
         rows = np.flatnonzero((n_before >= left) & (n_after >= window - left))
         rows = rows[np.lexsort((doc_id[rows], node[rows]))]
         firsts = np.flatnonzero(np.diff(node[rows], prepend=-1))
-        places = rows.astype(np.int32), doc_id[rows], suffixes["version"].take(rows), position[rows] - left
-        leaves = pa.StructArray.from_arrays(places, ["suffix", "doc_id", "version", "start"])
+        places = doc_id[rows], suffixes["version"].take(rows), position[rows] - left
+        leaves = pa.StructArray.from_arrays(places, ["doc_id", "version", "start"])
         branches.append(
             suffixes.select(["before", "after", "doc_id"])
             .take(rows[firsts])
@@ -84,18 +84,26 @@ def graft_branches(branches: pa.Table, window: int) -> pa.Table:
 
 
 def repeats_in_share(branches: pa.Table, window: int) -> pa.Table:
-    """From a share's grafted branches, the same row for each suffix that ``repeats_in_group`` gives."""
+    """From a share's grafted branches, each text's passages that repeat a document with a smaller id.
+
+    Windows that overlap or touch are joined here, so a long copy gives one row and not one per suffix.
+    """
     lists = branches["leaves"].combine_chunks()
     first = branches["first_doc_id"].take(lists.value_parent_indices())
     leaves = pa.Table.from_struct_array(lists.flatten()).append_column("first_doc_id", first)
-    return (
-        leaves.append_column("end", [leaves["start"].to_numpy() + window])
-        .filter(pc.greater(leaves["doc_id"], first))
-        .group_by(["suffix", "doc_id", "version"], use_threads=False)
-        .aggregate([("start", "min"), ("end", "max"), ("first_doc_id", "min")])
-        .drop_columns("suffix")
-        .rename_columns({"start_min": "start", "end_max": "end", "first_doc_id_min": "first_doc_id"})
-    )
+    order = [(name, "ascending") for name in ("doc_id", "version", "start")]
+    repeated = leaves.filter(pc.greater(leaves["doc_id"], first)).sort_by(order)
+    doc_id, version, start, first_doc_id = (column.to_numpy() for column in repeated.columns)
+    opens = np.ones(len(start), bool)
+    opens[1:] = (doc_id[1:] != doc_id[:-1]) | (version[1:] != version[:-1]) | (np.diff(start) > window)
+    passages = {
+        "doc_id": doc_id[opens],
+        "version": version[opens],
+        "start": start[opens],
+        "end": start[np.roll(opens, -1)] + window,
+        "first_doc_id": np.minimum.reduceat(first_doc_id, np.flatnonzero(opens)),
+    }
+    return pa.table(passages)
 
 
 def _deep_nodes(before: pa.Array, after: pa.Array, window: int, reach: int) -> Iterator[np.ndarray]:

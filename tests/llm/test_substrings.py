@@ -8,7 +8,7 @@ import pytest
 from ambulytics import plain_sql
 from ambulytics.llm.queries import repeated_passage_report
 from ambulytics.llm.substrings import find_repeats, remove_repeats
-from ambulytics.llm.suffix_trees import SuffixTree
+from ambulytics.llm.suffix_trees import SuffixTree, branches_in_share, repeats_in_share
 from ambulytics.operators.skew import HOT_ROWS_SETTING
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import Doc, frame, numbered, odd_documents, prose, words
@@ -61,6 +61,21 @@ def test_a_passage_in_every_document_burdens_no_single_task(spark):
     assert work.most_shuffled_to_one_task < 3_500
 
 
+@pytest.mark.parametrize("n_copies", [1, 5])
+def test_a_share_gives_one_row_for_each_passage_of_a_copy(n_copies):
+    suffixes = [
+        {"after": f"w{at} w{at + 1} w{at + 2}", "doc_id": n, "version": 0, "position": at, "serial": 0}
+        for n in range(n_copies)
+        for at in [*range(40), 42, 46]
+    ]
+    texts, longs = dict.fromkeys(["after", "before"], "string"), dict.fromkeys(["doc_id", "serial"], "int64")
+    schema = pa.schema({**texts, **longs, "version": "int32", "position": "int32"})
+    branches = branches_in_share(pa.RecordBatch.from_pylist(suffixes, schema), window=3, reach=0)
+    grafted = pa.table({"leaves": branches["leaves"], "first_doc_id": branches["doc_id"]})
+    repeats = [tuple(row.values()) for row in repeats_in_share(grafted, window=3).to_pylist()]
+    assert repeats == [(n, 0, *passage, 0) for n in range(1, n_copies) for passage in [(0, 45), (46, 49)]]
+
+
 def test_nodes_hold_the_phrases_that_agree_to_their_depth():
     tree = SuffixTree(pa.array(["a b c", "b", "a b d", "a b c", "a", "b", None]), depth=3)
 
