@@ -92,6 +92,8 @@ def page_rank(
 
     Random jumps, and moves from nodes without edges, give every node the same amount. That amount
     only scales the scores, so a step adds a constant for it and the total is put right at the end.
+
+    The steps join by shuffling. A broadcast would collect the edges or the scores anew in each one.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
@@ -103,7 +105,7 @@ def page_rank(
     chances = materialize(hot.join(edges, outgoing).select("source", "target", chance))
 
     def walk(scores: DataFrame) -> DataFrame:
-        moved = hot.join(chances, scores.withColumnRenamed("node", "source"))
+        moved = hot.join(chances, scores.withColumnRenamed("node", "source").hint("shuffle_hash"))
         arriving = jumps.union(moved.select("target", F.col("score") * F.col("chance")))
         return arriving.groupBy("node").agg(F.sum("score").alias("score"))
 
@@ -113,7 +115,7 @@ def page_rank(
         for _ in range(_STEPS_PER_PASS):
             scores = walk(scores)
         scores = materialize(scores)
-        both = walk(scores).toDF("node", "next").join(scores, "node")
+        both = walk(scores).toDF("node", "next").join(scores.hint("shuffle_hash"), "node")
         gain = F.col("next") - F.col("score")
         change, gained = both.agg(F.sum(F.abs(gain)), F.sum(gain)).first()
         if not change or change < tolerance:

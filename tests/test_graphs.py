@@ -8,6 +8,7 @@ import pytest
 
 from ambulytics.operators.graphs import connected_components, page_rank, subtree_totals, trace_roots
 from ambulytics.reports.networks import run_provider_flow_rank
+from ambulytics.sources.scratch import materialize
 from tests.compare import assert_rows, sql_rows
 
 
@@ -87,6 +88,21 @@ def test_page_rank(spark, edges):
     assert_rows(ranked, zip(nodes, solved_ranks(nodes, edges, damping=0.3)))
 
 
+def test_page_rank_collects_no_edges(spark, monkeypatch, capsys):
+    def explained(df):
+        if "score" in df.columns:
+            df.collect()
+            df.explain()
+        return materialize(df)
+
+    monkeypatch.setattr("ambulytics.operators.graphs.materialize", explained)
+    edges = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    ranked = page_rank(spark.range(4).toDF("node"), edges, damping=0.01)
+    plans = capsys.readouterr().out
+    assert "isFinalPlan=true" in plans and "Join" in plans and "Broadcast" not in plans
+    assert_rows(ranked, [(node, 0.25) for node in range(4)])
+
+
 def test_provider_flow_rank(spark, tangled_warehouse):
     steps = sql_rows(
         tangled_warehouse,
