@@ -2,10 +2,12 @@
 
 All orders are learned from, however rare. The tables stay sparse all the same: they hold only what
 was observed. An encounter's suggestions are those that scoring its protocol's every order would give.
+Few are scored, though: first the likeliest ones, then only those that could still beat them.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +27,13 @@ _PRIOR_ENCOUNTERS = 20
 # A standing encounter gathers the orders of many visits. They are packed in lots of about this many,
 # and each order meets every lot, so that many tasks share the pairs. No count depends on it.
 _LOT_ORDERS = 24
+# The score to beat is lowered by this share, so that rounding rules out no order that ties with it.
+_MARGIN = 1e-9
 
 _BASKET = ["group", "basket"]
 _GIVEN = ["group", "given"]
 _USER = ["group", "auth_prov_id"]
+_ASKER = [*_BASKET, "auth_prov_id", "size", "uses"]
 
 
 def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> DataFrame:
@@ -46,15 +51,18 @@ def order_suggestions(past: DataFrame, current: DataFrame, count: int = 3) -> Da
     habits = materialize(_habits(known, rates))
     partners = materialize(_partners(_pair_counts(known, chosen), rates))
 
-    candidates = materialize(_candidates(chosen, rates, habits, partners, count))
     uses = habits.select(*_USER, "uses").distinct()
-    for table, keys in ((rates, ["group", "item"]), (habits, [*_USER, "item"])):
-        candidates = skew_join(candidates, table.drop("rank", "uses"), keys, "left")
-    habit = _blend(default_if_null("placed"), default_if_null("uses"), F.col("rate"))
-    # The chosen orders tell overlapping stories, so their shifts count for less than their sum.
-    score = from_log_odds(log_odds(habit) + default_if_null("shifts") / F.sqrt("size"))
-    scored = skew_join(candidates, uses, _USER, "left").withColumn("score", score)
-    return top_per_key(scored, _BASKET, [F.desc("score"), "item"], count, "rank").select(
+    baskets = skew_join(chosen.where("is_first"), uses, _USER, "left")
+    askers = materialize(baskets.select(_ASKER).fillna({"uses": 0}))
+    score = partial(_scored, lots=_lots(chosen), rates=rates, habits=habits, partners=partners)
+    best = partial(top_per_key, keys=_BASKET, order=[F.desc("score"), "item"], count=count, rank="rank")
+
+    leading = F.col("size") + count
+    usual = [_leading(askers, rates, ["group"], leading), _leading(askers, habits, _USER, leading)]
+    likely = materialize(score(usual, [chosen]))
+    bars = best(likely).groupBy(_ASKER).agg((F.min("score") * (1 - _MARGIN)).alias("bar"))
+    rivals = score(_rivals(bars, chosen, rates, habits, partners), [chosen, likely])
+    return best(likely.unionByName(rivals)).select(
         F.col("basket").alias("pat_enc_csn_id"),
         F.col("group").alias("protocol_name"),
         "auth_prov_id",
@@ -88,37 +96,58 @@ def _placed(orders: DataFrame) -> DataFrame:
     return materialize(placed.withColumn("is_first", F.col("item") == F.col("first")).drop("first"))
 
 
-def _candidates(
-    chosen: DataFrame, rates: DataFrame, habits: DataFrame, partners: DataFrame, count: int
+def _scored(
+    candidates: Sequence[DataFrame],
+    excluded: Sequence[DataFrame],
+    lots: DataFrame,
+    rates: DataFrame,
+    habits: DataFrame,
+    partners: DataFrame,
 ) -> DataFrame:
-    """Each basket's unchosen items that can be among its ``count`` best, with their summed ``shifts``."""
-    baskets = chosen.where("is_first").select(*_BASKET, "auth_prov_id", "size")
-    given = chosen.withColumnRenamed("item", "given")
-    shifted = materialize(
-        HotKeys(given, _GIVEN)
-        .join(spread(given), partners)
-        .groupBy(*baskets.columns, "item")
-        .agg(F.sum("shift").alias("shifts"))
-    )
-    # An item without shifts trails every item ahead of it in the provider's habits or, if it is not
-    # among them, in the rates, except those that are chosen or ``lowered``. So it cannot be among
-    # the best unless it lies within ``count`` places more than there are of those.
-    askers = materialize(
-        baskets.unionByName(shifted, allowMissingColumns=True)
-        .groupBy(baskets.columns)
-        .agg(F.count_if(F.col("shifts") < 0).alias("lowered"))
-    )
-    leading = F.col("size") + F.col("lowered") + count
+    """The ``score`` of each basket's candidate items that are not ``excluded``."""
+    key = [*_BASKET, "item"]
+    items = reduce(DataFrame.union, [each.select(*_ASKER, "item") for each in candidates])
+    taken = reduce(DataFrame.union, [each.select(key) for each in excluded])
+    items = materialize(items.join(taken.hint("shuffle_hash"), key, "left_anti").distinct())
+    for table, keys, value in ((rates, ["group", "item"], "rate"), (habits, [*_USER, "item"], "placed")):
+        items = skew_join(items, table.select(*keys, value), keys, "left")
+    habit = _blend(default_if_null("placed"), F.col("uses"), F.col("rate"))
+    items = materialize(items.select(*_ASKER, "item", habit.alias("habit")))
+    # The chosen orders tell overlapping stories, so their shifts count for less than their sum.
+    score = from_log_odds(log_odds("habit") + default_if_null(F.sum("shift")) / F.sqrt("size"))
     return (
-        shifted.unionByName(_leading(askers, rates, ["group"], leading), allowMissingColumns=True)
-        .unionByName(_leading(askers, habits, _USER, leading), allowMissingColumns=True)
-        .unionByName(chosen.withColumn("is_chosen", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*baskets.columns, "item")
-        .agg(F.sum("shifts").alias("shifts"), F.count("is_chosen").alias("chosen"))
-        .where(F.col("chosen") == 0)
+        _with_every_lot(items, lots)
+        .withColumn("given", F.explode("items"))
+        .join(partners.drop("rate"), [*_GIVEN, "item"], "left")
+        .groupBy(items.columns)
+        .agg(score.alias("score"))
+        .drop("habit")
     )
 
 
+def _rivals(
+    bars: DataFrame, chosen: DataFrame, rates: DataFrame, habits: DataFrame, partners: DataFrame
+) -> list[DataFrame]:
+    """Tables that between them hold every item whose score can reach its basket's ``bar``.
+
+    No item gains more than the greatest shifts of the chosen orders together, so it needs a chance of
+    ``least`` before them. Outside the provider's habits that chance is a fixed share of the item's rate,
+    and unless some chosen order raises it, it must reach the bar by itself.
+    """
+    raising = materialize(partners.where("shift > 0").withColumn("rank", _rank(_GIVEN, F.col("rate"))))
+    given = chosen.select(*_BASKET, F.col("item").alias("given"))
+    greatest = raising.groupBy(_GIVEN).agg(F.max("shift").alias("shift"))
+    lifts = skew_join(given, greatest, _GIVEN).groupBy(_BASKET).agg(F.sum("shift").alias("lift"))
+    least = default_if_null(from_log_odds(log_odds("bar") - default_if_null("lift") / F.sqrt("size")))
+    askers = materialize(bars.join(lifts, _BASKET, "left").select(*_ASKER, "bar", least.alias("least")))
+    share = _blend(F.lit(0), F.col("uses"), F.lit(1))
+    return [
+        _reaching(askers, habits, _USER, "habit", F.col("least")),
+        _reaching(materialize(given.join(askers, _BASKET)), raising, _GIVEN, "rate", F.col("least") / share),
+        _reaching(askers, rates, ["group"], "rate", F.col("bar") / share),
+    ]
+
+
 def _counted(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and item, in how many of the key's ``uses`` it was ``placed``."""
     return (
@@ -139,24 +168,32 @@ def _rates(placed: DataFrame) -> DataFrame:
 
 
 def _habits(placed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each provider's items, with their ``rank`` by the chance that they have before any shift."""
+    """Each provider's items, with their ``rank`` by ``habit``, their chance before any shift."""
     counts = materialize(_counted(placed, _USER))
     rated = skew_join(counts, rates.select("group", "item", "rate"), ["group", "item"])
     habit = _blend(F.col("placed"), F.col("uses"), F.col("rate"))
-    return rated.withColumn("rank", _rank(_USER, habit)).drop("rate")
+    return rated.withColumns({"habit": habit, "rank": _rank(_USER, habit)}).drop("rate")
+
+
+def _lots(placed: DataFrame) -> DataFrame:
+    """Each basket's ``items``, with a row for each ``lot``."""
+    lot = F.pmod(F.xxhash64("basket", "item"), F.ceil(F.col("size") / _LOT_ORDERS)).alias("lot")
+    return materialize(placed.groupBy(*_BASKET, lot).agg(F.collect_list("item").alias("items")))
+
+
+def _with_every_lot(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each row once for every lot of its basket, with that lot's ``items``."""
+    every_lot = F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / _LOT_ORDERS) - 1))
+    visits = rows.withColumn("lot", every_lot)
+    return HotKeys(visits, [*_BASKET, "lot"]).join(spread(visits), lots)
 
 
 def _pair_counts(placed: DataFrame, chosen: DataFrame) -> DataFrame:
     """For each order ``given`` that is chosen anywhere, the ``count`` of its baskets with each item."""
-    n_lots = F.ceil(F.col("size") / _LOT_ORDERS)
-    lot = F.pmod(F.xxhash64("basket", "item"), n_lots).alias("lot")
-    lots = materialize(placed.groupBy(*_BASKET, lot).agg(F.collect_list("item").alias("items")))
     needed = chosen.select("group", "item").distinct()
     given = materialize(skew_join(placed, needed, needed.columns, "left_semi"))
-    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1)).alias("lot")
-    visits = spread(given).select(*_BASKET, F.col("item").alias("given"), every_lot)
     return materialize(
-        skew_join(visits, lots, [*_BASKET, "lot"])
+        _with_every_lot(given.select(*_BASKET, "size", F.col("item").alias("given")), _lots(placed))
         .select(*_GIVEN, F.explode(F.array_remove("items", F.col("given"))).alias("item"))
         .groupBy(*_GIVEN, "item")
         .count()
@@ -164,18 +201,33 @@ def _pair_counts(placed: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _partners(pairs: DataFrame, rates: DataFrame) -> DataFrame:
-    """For each order ``given``, the items seen with it and the ``shift`` it gives their odds."""
+    """For each order ``given``, the items seen with it, their ``rate`` and its ``shift`` of their odds."""
     of_given = rates.select("group", F.col("item").alias("given"), "baskets")
     pairs = skew_join(pairs, of_given, _GIVEN)
     pairs = skew_join(pairs, rates.select("group", "item", "rate"), ["group", "item"])
     shift = log_odds(_blend(F.col("count"), F.col("baskets"), F.col("rate"))) - log_odds("rate")
-    return pairs.select("group", "given", "item", shift.alias("shift"))
+    return pairs.select("group", "given", "item", "rate", shift.alias("shift"))
 
 
 def _leading(askers: DataFrame, ranked: DataFrame, keys: Sequence[str], count: Column) -> DataFrame:
     """Each asker with the first ``count`` entries of its key's list."""
     ranks = askers.withColumn("rank", F.explode(F.sequence(F.lit(1), count.cast("int"))))
-    return skew_join(ranks, ranked, [*keys, "rank"])
+    return skew_join(ranks, ranked.drop("uses"), [*keys, "rank"])
+
+
+def _reaching(
+    askers: DataFrame, ranked: DataFrame, keys: Sequence[str], value: str, floor: Column
+) -> DataFrame:
+    """Each asker with the entries of its key's list, ranked by ``value``, that reach its ``floor``.
+
+    The values at ranks 1, 2, 4, 8 and so on tell how far to read, so at most twice as many are read.
+    """
+    rungs = ranked.where(F.bit_count("rank") == 1).groupBy(*keys).agg(F.collect_list(value).alias("rungs"))
+    depth = 2 ** F.size(F.filter("rungs", lambda rung: rung >= floor)) - 1
+    readers = materialize(
+        skew_join(askers, rungs, keys).withColumn("depth", depth).where("depth > 0").drop("rungs")
+    )
+    return _leading(readers, ranked, keys, F.col("depth")).where(F.col(value) >= floor)
 
 
 def run_order_suggestions(

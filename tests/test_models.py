@@ -21,6 +21,7 @@ from ambulytics.reports.networks import merge_links
 from ambulytics.sources.warehouse import read_table
 from tests.compare import assert_rows, sql_rows
 from tests.made_up import calendar, day, frame, moment, visit
+from tests.work import measured_work
 
 CUTOFF = day("2024-07-01")
 
@@ -298,6 +299,24 @@ def test_every_pair_of_a_large_basket_is_counted(orders, any_key_size):
     assert_best_of_all_orders(orders, past, [(None, items[:1]), ("1", items[:24]), ("2", items[20:90])])
 
 
+def test_rare_partners_are_not_listed_for_every_encounter(spark, orders):
+    past = [("1", "abcde")] * 500 + [("2", ["a", f"rare {n}"]) for n in range(1_000)]
+    with measured_work(spark) as work:
+        found = order_suggestions(orders(past), orders([("1", "a")] * 1_000)).collect()
+    assert Counter(row.order_description for row in found) == dict.fromkeys("bcd", 1_000)
+    assert work.rows_shuffled + work.rows_written < 300_000
+
+
+def test_suggestions_among_a_long_tail_of_orders_are_the_best_of_all(orders):
+    dice = random.Random(1)
+
+    def basket():
+        items = {f"order {int(dice.paretovariate(0.5))}" for _ in range(dice.randint(1, 9))}
+        return dice.choice([None, *"1112345"]), sorted(items)
+
+    assert_best_of_all_orders(orders, [basket() for _ in range(300)], [basket() for _ in range(80)])
+
+
 def test_undated_orders_and_new_protocols_are_used(spark):
     placed = [("1", "a", CUTOFF), ("1", "b", None), ("2", "a", CUTOFF), ("3", "c", None)]
     rows = [
