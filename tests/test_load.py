@@ -172,6 +172,20 @@ def test_one_old_encounter_in_a_daily_file_leaves_the_years_between_unread(spark
         assert keys == sorted(keys)
 
 
+def test_late_lines_all_over_a_large_table_leave_its_other_rows_unshuffled(spark, configure, zone, send):
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    stored = spark.range(60_000).select(F.format_string("%06d", "id").alias("csn"))
+    landing = frame(spark, "appointment_raw").unionByName(stored, allowMissingColumns=True)
+    zone = replace(zone, initial_landing=landing)
+    zone.repair()
+    sent = [line(f"{n:06d}", payor_id="7.0") for n in range(0, 60_001, 200)]
+    with measured_work(spark) as work:
+        zone.load_folder(send("2025-02-11", [*sent, line("NULL", payor_id="8.0")]))
+    assert work.rows_shuffled < 30_000
+    counts = zone.landing().groupBy("payor_id").agg(F.count("*"), F.count("csn"))
+    assert_rows(counts, [(None, 59_700, 59_700), ("7", 301, 301), ("8", 1, 0)])
+
+
 @pytest.mark.parametrize("job", [run_load_appointment_files, run_stream_appointment_files])
 def test_a_file_of_no_bytes_gets_a_verdict_and_a_cleaning(spark, warehouse, zone, tmp_path, job):
     (tmp_path / "drop" / "2025-02-11").mkdir(parents=True)
