@@ -112,12 +112,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over all its bytes, eight at a time."""
-        eight_from = eight_bytes(self.data)
-        word, step = ragged((self.ends - self.starts + 7) >> 3)
-        at = self.starts[word] + 8 * step
-        left = self.ends[word] - at
-        parts = (eight_from[at] & LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN
-        return np.add.reduceat(scramble(parts), np.flatnonzero(step == 0))
+        eight_from, sizes = eight_bytes(self.data), self.ends - self.starts
+
+        def part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            first_bytes = eight_from[at] & LOW_BYTES.take(left, mode="clip")
+            return scramble(first_bytes + left.view(np.uint64) * GOLDEN)
+
+        hashes, longer = part(self.starts, sizes), np.flatnonzero(sizes > 8)
+        owner, step = ragged((sizes[longer] - 1) >> 3)
+        word, done = longer[owner], 8 * (step + 1)
+        np.add.at(hashes, word, part(self.starts[word] + done, sizes[word] - done))
+        return hashes
 
     def numbers(self) -> np.ndarray:
         """A number from 0 for each word, which is the same exactly for equal words."""

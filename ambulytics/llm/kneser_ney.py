@@ -3,25 +3,36 @@
 A document is one sequence of words, padded with start marks and closed by an end mark. Words never
 seen in training share one place in the vocabulary.
 
-The model is stored in additive form. A token's log probability is that of an unseen word, plus the
+The model has an additive form. A token's log probability is that of an unseen word, plus the
 log backoff of each of its contexts that was seen, plus what each of its seen n-grams gains over
 backing off. An n-gram's ``weight`` is its gain plus its backoff as a context, so a document's log
 probability is a sum over its n-grams that any shard of the model can contribute to by itself.
+
+The weights are several times as large as the training text, so they are worked out and used one
+slice at a time. A slice has the contexts that end in a share of the words, and needs nothing from the
+others but the discounts and the vocabulary. Within it n-grams are sharded by their last two words
+and contexts by their hash, so a frequent word is spread over all shards.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.llm.arrays import Words, ragged, window_hashes
+from ambulytics.llm.arrays import GOLDEN, Words, offsets_of, scramble
 from ambulytics.llm.documents import whole_text
-from ambulytics.llm.workers import map_pieces
-from ambulytics.operators.skew import skew_join, spread
-from ambulytics.sources.scratch import materialize, materialized
+from ambulytics.llm.packs import PACKS, deal, pack, pack_rows, records_of, shard_of, unpack, unpack_all
+from ambulytics.llm.workers import in_small_batches, map_bundles, map_groups, map_rows
+from ambulytics.session import default_setting
+from ambulytics.sources.filesystem import locate
+from ambulytics.sources.scratch import materialize, materialized, scratch_folder, scratch_scope
 
 # Weights are whole multiples of this, so that their sums do not depend on the order of addition.
 NATS_PER_UNIT = 1e-6
@@ -30,48 +41,173 @@ _START, _END = 1, 2
 _EMPTY_GRAM = 0
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# More slices take less disk, but each costs a pass over the texts.
+_MAX_SLICES = 8
+_TEXT_BYTES_PER_SLICE = 16 * 1024**2
+_TEXT_BYTES_PER_SHARD = 1024**2
+_MIN_SHARDS = 4
+# Counting alone stores little, and so needs fewer passes.
+_MAX_COUNTING_PASSES = 2
+
+_COUNTS_OF_COUNTS_SHARD = -1
+# Counts of 1 to 4 are told apart, and all larger ones are put together.
+_N_TIERS = 5
+_NO_SENDER = -1
+_SENT_PACKS = f"{PACKS}, sender long"
+_SLICED_PACKS = f"{PACKS}, slice long"
+
+
+class Slice(NamedTuple):
+    """One of ``n_slices`` shares of the words."""
+
+    number: int
+    n_slices: int
+
+    def of_words(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word's slice."""
+        return (words.astype(np.uint16).astype(np.uint32) * self.n_slices >> 16).astype(np.uint16)
+
+
+class Smoothing(NamedTuple):
+    """The ``discounts`` of each length from one up, and the vocabulary's size, total and freed count."""
+
+    discounts: np.ndarray
+    n_words: int
+    total: int
+    freed: float
+
+    @property
+    def unseen(self) -> float:
+        """The probability of an unseen word."""
+        return self.freed / self.total * (1 / (self.n_words + 1))
+
+    def share(self, length: int, counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
+        """What is left of the n-grams' shares of their contexts after the discount."""
+        return (counts - self.discounts[length - 1][np.minimum(counts, 3) - 1]) / totals
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has the hash of each ``gram``, its ``weight`` and its ``occurrences``.
+    """The stored training ``texts``, and what had to be counted over all of them.
 
-    The weight of the empty n-gram is the log probability of an unseen word.
+    ``occurrences`` is the sum of those of the ``n_grams``, and a slice is counted in ``n_shards``.
     """
 
     order: int
-    weights: DataFrame
+    texts: DataFrame
+    vocabulary: DataFrame
+    smoothing: Smoothing
+    n_grams: int
+    occurrences: int
+    n_slices: int
+    n_shards: int
 
     def unseen_weight(self) -> int | None:
         """What every token starts from; None if the model was trained on nothing."""
-        row = self.weights.where(F.col("gram") == _EMPTY_GRAM).first()
-        return row and row.weight
+        return round(math.log(self.smoothing.unseen) / NATS_PER_UNIT) if self.n_grams else None
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """The whole model as one table: the hash of each ``gram``, its ``weight`` and ``occurrences``.
+
+        The weight of the empty n-gram is the log probability of an unseen word.
+        """
+        return _all_weights(self.vocabulary, self)
+
+    def slices(self, n_shards: int) -> Iterator[tuple[Slice, DataFrame]]:
+        """Each slice with its packs of n-grams, weights and occurrences, one for each shard.
 
+        They can be read until the next slice is asked for. Every call works them out anew.
+        """
+        spark = self.texts.sparkSession
+        folder = scratch_folder(spark)
+        filesystem, _ = locate(spark, folder)
+        for number in range(self.n_slices):
+            part, stored = Slice(number, self.n_slices), f"{folder}/weights-{number}"
+            with scratch_scope():
+                self._terms(part, n_shards).write.parquet(f"{folder}/terms", "append", "slice")
+            terms = spark.read.schema(_SLICED_PACKS).parquet(f"{folder}/terms")
+            map_groups(terms.where(F.col("slice") == number), "shard", _weigh, PACKS).write.parquet(stored)
+            filesystem.delete(locate(spark, f"{folder}/terms/slice={number}")[1], True)
+            yield part, spark.read.schema(PACKS).parquet(stored)
+            filesystem.delete(locate(spark, stored)[1], True)
 
-def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
-    """Estimate a model from all the given documents. Repeated rows count as often as they occur."""
+    def _terms(self, part: Slice, n_shards: int) -> DataFrame:
+        """The slice's gains and log backoffs, each marked with the slice that completes its weight."""
+        settings = {"smoothing": self.smoothing, "part": part, "n_shards": n_shards}
+        of_words = map_rows(self.vocabulary, partial(_word_terms, **settings), _SLICED_PACKS)
+        if self.order == 1:
+            return of_words
+        occurrences = _occurrences(self.texts, self.order, part, self.n_shards)
+        counts = materialize(map_groups(occurrences, "shard", _count, PACKS))
+        tallies = map_rows(counts, partial(_tally, n_shards=self.n_shards), _SENT_PACKS)
+        known = self.vocabulary.withColumn("sender", F.lit(_NO_SENDER))
+        totals = materialize(map_groups(tallies.union(known), "shard", _reply, _SENT_PACKS))
+        shards = counts.groupBy("shard").cogroup(totals.groupBy("shard"))
+        of_grams = shards.applyInArrow(lambda own, sums: _gram_terms(own, sums, **settings), _SLICED_PACKS)
+        return of_grams.union(of_words)
+
+
+@in_small_batches
+def train_language_model(trusted: DataFrame, order: int = 3, n_slices: int | None = None) -> LanguageModel:
+    """Estimate a model from all the given documents. Repeated rows count as often as they occur.
+
+    ``n_slices`` trades passes over the texts for disk and changes no weight. By default it is at most 8.
+    """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    return LanguageModel(order, _weights(trusted.select(whole_text().alias("text")), order))
+    if n_slices is not None and n_slices < 1:
+        raise ValueError("there must be at least one slice")
+    with default_setting(trusted.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        texts = _stored_texts(trusted)
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    n_slices = n_slices or min(_MAX_SLICES, math.ceil((n_bytes or 1) / _TEXT_BYTES_PER_SLICE))
+    n_shards = max(_MIN_SHARDS, math.ceil((n_bytes or 0) / n_slices / _TEXT_BYTES_PER_SHARD))
+
+    counted = _corpus_counts(texts, order, n_slices, n_shards)
+    vocabulary = counted.where(F.col("shard") != _COUNTS_OF_COUNTS_SHARD)
+    tiers = np.zeros((order, _N_TIERS), np.int64)
+    for row in counted.where(F.col("shard") == _COUNTS_OF_COUNTS_SHARD).collect():
+        cells, sizes, *_ = unpack(row.records)
+        tiers.flat[cells] = sizes
+    total, n_tokens, *tiers[0] = _vocabulary_sums(vocabulary)
+    taken = np.array([discounts(sizes[:4]) for sizes in tiers.tolist()])
+    freed = sum(taken[0] * [*tiers[0, :2], tiers[0, 2:].sum()])
+    smoothing = Smoothing(taken, int(tiers[0].sum()), total, freed)
+    occurrences = order * n_tokens + (order - 1) * n_texts
+    return LanguageModel(
+        order, texts, vocabulary, smoothing, int(tiers.sum()), occurrences, n_slices, n_shards
+    )
 
 
 class Grams:
-    """The hashed n-grams of several texts."""
+    """The n-grams of several texts whose weights a slice completes.
+
+    They end in a word, an end mark, or one of the ``lead`` marks before a text.
+    """
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array, order: int, part: Slice, lead: int = 0):
         words = Words.of(texts)
-        hashes, self._starts = words.spaced(words.hashes(), [_END] + [_START] * (order - 1))
+        self._hashes, starts = words.spaced(words.hashes(), [_END] + [_START] * (order - 1))
         self.n_tokens = words.counts + 1
-        self._of_length = [np.full(len(hashes) + 1, _EMPTY_GRAM)]
-        self._of_length += [window_hashes(hashes, n).view(np.int64) for n in range(1, order + 1)]
+        self._order, self._number, self._starts = order, part.number, starts - lead
+        self._slices = part.of_words(self._hashes)
+        self._is_end = np.ones(len(self._hashes), bool)
+        self._is_end[starts[:, None] - np.arange(lead + 1, order)] = False
+        self._is_end[0] = self._is_end[len(self._hashes) - order + 1 :] = False
 
-    def places(self, lead: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The text and place of each word and end mark, and of the ``lead`` marks before them."""
-        text, step = ragged(self.n_tokens + lead)
-        return text, self._starts[text] + step - lead
+    def of_length(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's text, and its words in a row for each of their places."""
+        deciding = [np.roll(self._slices, back) for back in _deciding_words(length, self._order)]
+        places = np.flatnonzero((reduce(np.maximum, deciding) == self._number) & self._is_end)
+        per_text = np.diff(places.searchsorted(self._starts), append=len(places))
+        words = self._hashes.take(places + np.arange(1 - length, 1)[:, None])
+        return np.repeat(np.arange(len(per_text)), per_text), words
 
-    def ending_at(self, places: np.ndarray, length: int) -> np.ndarray:
-        """The n-grams of this length that end at the places."""
-        return self._of_length[length][places - length + 1]
+
+def gram_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of each n-gram, given a row of word hashes for each of its places."""
+    return scramble(reduce(lambda earlier, word: earlier * GOLDEN + word, words))
 
 
 def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
@@ -86,82 +222,228 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
+def _deciding_words(length: int, order: int) -> list[int]:
+    """The words, counted back from an n-gram's last, whose latest slice completes its weight.
+
+    The last word's slice has the backoff, and that of the word before it has the gain.
+    """
+    if length == 1:
+        return [0]
+    return [1] if length == order else [0, 1]
+
+
 @materialized
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    texts = materialize(spread(texts))
-    parts, shorter = [], None
-    for length in range(1, order + 1):
-        grams = _with_probabilities(_discounted(texts, length, order), shorter)
-        gain = F.log(F.col("probability") / F.col("backed_off"))
-        parts.append(grams.select("gram", gain.alias("nats"), "occurrences"))
-        parts.append(grams.groupBy("context").agg(F.log(F.min("backoff")), F.sum("occurrences")))
-        shorter = grams.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("gram")
-        .agg(
-            F.rint(F.sum("nats") / NATS_PER_UNIT).cast("int").alias("weight"),
-            F.max("occurrences").alias("occurrences"),
-        )
-    )
+def _stored_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(whole_text().alias("text"))
+
+
+def _occurrences(texts: DataFrame, order: int, part: Slice, n_shards: int) -> DataFrame:
+    """Packs of the slice's longest n-grams, as their words and a count, dealt by the last two words."""
+
+    def send(found: list[np.ndarray]) -> pa.Table:
+        words, codes = _distinct(np.hstack(found))
+        shards = shard_of(gram_hashes(words[-2:]), n_shards)
+        return deal(records_of(*words, np.bincount(codes)), shards, n_words=order)
+
+    def find(piece: pa.RecordBatch) -> np.ndarray:
+        return Grams(piece["text"], order, part).of_length(order)[1]
+
+    return map_bundles(texts, find, send, PACKS, 2 * part.n_slices)
+
+
+@materialized
+def _corpus_counts(texts: DataFrame, order: int, n_slices: int, n_shards: int) -> DataFrame:
+    """A pack of word tallies for each shard, and one with the counts of counts of the longer n-grams."""
+
+    def summarize(shard: pa.Table) -> pa.Table:
+        words, *longer = _levels(_merged(shard))
+        tiers = np.concatenate([np.zeros(_N_TIERS, np.int64), *[_tiers(level.counts) for level in longer]])
+        cells, nothing = np.arange(len(tiers)), np.zeros((3, len(words.counts)), np.int64)
+        tallies = records_of(words.words[0], words.counts, words.occurrences, *nothing)
+        of_longer = pack_rows([_COUNTS_OF_COUNTS_SHARD], [pack(records_of(cells, tiers))])
+        return pa.concat_tables([deal(tallies, shard_of(tallies[0], n_shards)), of_longer])
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        records = unpack_all(shard)
+        keys, codes = np.unique(records[0], return_inverse=True)
+        sums = records_of(keys, *[_sums(codes, field) for field in records[1:]])
+        return pack_rows([shard["shard"][0].as_py()], [pack(sums)])
 
+    n_passes, summaries = min(n_slices, _MAX_COUNTING_PASSES), []
+    for number in range(n_passes):
+        occurrences = _occurrences(texts, order, Slice(number, n_passes), n_shards * n_slices // n_passes)
+        summaries.append(materialize(map_groups(occurrences, "shard", summarize, PACKS)))
+    return map_groups(reduce(DataFrame.union, summaries), "shard", add_up, PACKS)
 
-def _occurrences(piece: pa.RecordBatch, length: int, order: int) -> pa.RecordBatch:
-    grams = Grams(piece["text"], order)
-    _, places = grams.places()
-    columns = {
-        "gram": grams.ending_at(places, length),
-        "context": grams.ending_at(places - 1, length - 1),
-        "suffix": grams.ending_at(places, length - 1),
-        "extended": grams.ending_at(places, min(length + 1, order)),
-    }
-    return pa.record_batch(columns)
 
+def _vocabulary_sums(vocabulary: DataFrame) -> list[int]:
+    """The words' total count, their occurrences, and how many there are in each tier."""
+    names = [f"sum{n}" for n in range(2 + _N_TIERS)]
 
+    def of_shard(row: dict) -> pa.Table:
+        _, counts, occurrences, *_ = unpack(row["records"]).view(np.int64)
+        return pa.table([[n] for n in (counts.sum(), occurrences.sum(), *_tiers(counts))], names)
+
+    sums = map_rows(vocabulary, of_shard, ", ".join(f"{name} long" for name in names))
+    return [n or 0 for n in sums.agg(*map(F.sum, names)).first()]
+
+
+@in_small_batches
 @materialized
-def _discounted(texts: DataFrame, length: int, order: int) -> DataFrame:
-    """Each n-gram's discounted ``share`` of its context, and the ``backoff`` mass this frees.
+def _all_weights(vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
+    def as_rows(row: dict) -> pa.Table:
+        grams, weights, occurrences = unpack(row["records"]).view(np.int64)
+        weights = weights.view(float).astype(np.int32)
+        return pa.table({"gram": grams, "weight": weights, "occurrences": occurrences})
+
+    schema = "gram long, weight int, occurrences long"
+    _, n_tokens, *_ = _vocabulary_sums(vocabulary)
+    empty = [(_EMPTY_GRAM, model.unseen_weight(), n_tokens)] if n_tokens else []
+    parts = [materialize(map_rows(packs, as_rows, schema)) for _, packs in model.slices(model.n_shards)]
+    return reduce(DataFrame.union, parts, vocabulary.sparkSession.createDataFrame(empty, schema))
+
+
+class _Level(NamedTuple):
+    """A shard's distinct n-grams of one length, and where each one's ``suffix`` is in the level below."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    occurrences: np.ndarray
+    suffix: np.ndarray | None
+
+
+def _levels(records: np.ndarray) -> list[_Level]:
+    """A shard's n-grams by length, from single words up. Only those also occur in other shards.
 
     Below the highest order an n-gram counts once for each distinct word that precedes it.
     """
-    occurrences = map_pieces(
-        texts,
-        partial(_occurrences, length=length, order=order),
-        "gram long, context long, suffix long, extended long",
-    )
-    adjusted = F.count("*") if length == order else F.count_distinct("extended")
-    counts = materialize(
-        occurrences.groupBy("gram", "context", "suffix").agg(
-            adjusted.alias("count"), F.count("*").alias("occurrences")
-        )
-    )
-    count = F.col("count")
-    taken = discounts(list(counts.agg(*[F.count_if(count == n) for n in (1, 2, 3, 4)]).first()))
-    tier = F.least(count, F.lit(3)).cast("int") - 1
-    freed = sum(discount * F.count_if(tier == number) for number, discount in enumerate(taken))
-    contexts = materialize(
-        counts.groupBy("context").agg(
-            F.sum(count).alias("total"), (freed / F.sum(count)).alias("backoff")
-        )
-    )
-    share = (count - F.lit(list(taken))[tier]) / F.col("total")
-    return skew_join(counts, contexts, ["context"]).withColumn("share", share).drop("count", "total")
+    words, counts = records[:-1], records[-1].view(np.int64)
+    levels, occurrences = [], counts
+    while len(words) > 1:
+        shorter, suffix = _distinct(words[1:])
+        levels.append(_Level(words, counts, occurrences, suffix))
+        words, counts, occurrences = shorter, np.bincount(suffix), _sums(suffix, occurrences)
+    return [_Level(words, counts, occurrences, None), *reversed(levels)]
 
 
-@materialized
-def _with_probabilities(grams: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """Interpolate with the next lower order or, for single words, with the uniform distribution."""
-    if shorter is None:
-        grams = grams.withColumn("lower", F.lit(1 / (grams.count() + 1)))
-        backoff = F.col("backoff") * F.col("lower")
-    else:
-        grams, backoff = skew_join(grams, shorter, ["suffix"]), F.col("backoff")
-    backed_off = F.col("backoff") * F.col("lower")
-    return grams.select(
-        "gram",
-        "context",
-        "occurrences",
-        backoff.alias("backoff"),
-        backed_off.alias("backed_off"),
-        (F.col("share") + backed_off).alias("probability"),
-    )
+def _distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the place of each given one among them."""
+    codes, hashes = pd.factorize(gram_hashes(words))
+    chosen = np.empty(len(hashes), np.int64)
+    chosen[codes] = np.arange(len(codes))
+    return words.take(chosen, axis=1), codes
+
+
+def _sums(codes: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+    return np.bincount(codes, values, size).astype(np.int64)
+
+
+def _tiers(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, _N_TIERS) - 1, minlength=_N_TIERS)
+
+
+def _merged(shard: pa.Table) -> np.ndarray:
+    records = unpack_all(shard)
+    words, codes = _distinct(records[:-1])
+    return records_of(*words, _sums(codes, records[-1]))
+
+
+def _count(shard: pa.Table) -> pa.Table:
+    records = _merged(shard)
+    # Sorted by the word before the last, they compress better.
+    records = records.take(np.argsort(records[-3]), axis=1)
+    return pack_rows([shard["shard"][0].as_py()], [pack(records, n_words=len(records) - 1)])
+
+
+def _shared_keys(levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted words and contexts whose totals a shard needs, and each level's places among them."""
+    of_levels = [levels[0].words[0], *[gram_hashes(level.words[:-1]) for level in levels[1:]]]
+    keys, places = np.unique(np.concatenate(of_levels), return_inverse=True)
+    return keys, np.split(places, offsets_of([len(each) for each in of_levels])[1:-1])
+
+
+def _tally(row: dict, n_shards: int) -> pa.Table:
+    """A shard's part of each context's total, occurrences, and n-grams counted once, twice and more.
+
+    Its words are sent with zeros, since the vocabulary has their whole counts.
+    """
+    levels = _levels(unpack(row["records"]))
+    keys, places = _shared_keys(levels)
+    contexts = np.concatenate(places[1:])
+    counts, occurrences = np.hstack([(level.counts, level.occurrences) for level in levels[1:]])
+    parts = (counts, occurrences, counts == 1, counts == 2, counts > 2)
+    tallies = records_of(keys, *[_sums(contexts, part, len(keys)) for part in parts])
+    return deal(tallies, shard_of(keys, n_shards), sender=row["shard"])
+
+
+def _reply(shard: pa.Table) -> pa.Table:
+    """Return each tally to its sender as the sum over all senders. The first is told that it is."""
+    shard = shard.sort_by("sender")
+    tallies = [unpack(packed.as_py()) for packed in shard["records"]]
+    bounds, tallies = offsets_of([each.shape[1] for each in tallies]), np.hstack(tallies)
+    codes, _ = pd.factorize(tallies[0])
+    tallies[0] = np.diff(np.maximum.accumulate(codes), prepend=-1)
+    for field in tallies[1:]:
+        field[:] = _sums(codes, field)[codes]
+    senders = shard["sender"].to_numpy()
+    asking = np.flatnonzero(senders != _NO_SENDER)
+    replies = [pack(tallies[:, bounds[n] : bounds[n + 1]]) for n in asking]
+    return pack_rows(senders[asking], replies, sender=shard["shard"][0].as_py())
+
+
+def _word_terms(row: dict, smoothing: Smoothing, part: Slice, n_shards: int) -> pa.Table:
+    """What the slice's words gain over an unseen one."""
+    tallies = unpack(row["records"])
+    words, counts, occurrences = tallies[:3, part.of_words(tallies[0]) == part.number]
+    probability = smoothing.share(1, counts, smoothing.total) + smoothing.unseen
+    gains = np.log(probability / smoothing.unseen)
+    return _deal_terms(words[None], gains, occurrences, len(smoothing.discounts), part, n_shards)
+
+
+def _gram_terms(
+    shard: pa.Table, replies: pa.Table, smoothing: Smoothing, part: Slice, n_shards: int
+) -> pa.Table:
+    """The gains of a shard's n-grams, and the log backoffs of the contexts that it was first to send."""
+    levels = _levels(unpack_all(shard))
+    _, places = _shared_keys(levels)
+    is_first, totals, occurrences, *tiers = unpack_all(replies.sort_by("sender")).view(np.int64)
+    send = partial(_deal_terms, order=len(levels), part=part, n_shards=n_shards)
+    terms = []
+    probability = smoothing.share(1, totals[places[0]], smoothing.total) + smoothing.unseen
+    for level, context in zip(levels[1:], places[1:]):
+        length = len(level.words)
+        freed = sum(taken * tier[context] for taken, tier in zip(smoothing.discounts[length - 1], tiers))
+        backoff = freed / totals[context]
+        backed_off = backoff * probability[level.suffix]
+        probability = smoothing.share(length, level.counts, totals[context]) + backed_off
+        terms.append(send(level.words, np.log(probability / backed_off), level.occurrences))
+
+        example = np.full(len(totals), -1)
+        example[context] = np.arange(len(context))
+        own = example[(example >= 0) & (is_first == 1)]
+        terms.append(send(level.words[:-1, own], np.log(backoff[own]), occurrences[context[own]]))
+    return pa.concat_tables(terms)
+
+
+def _deal_terms(
+    words: np.ndarray, nats: np.ndarray, occurrences: np.ndarray, order: int, part: Slice, n_shards: int
+) -> pa.Table:
+    # The longest n-grams have only this term, which takes less room when it is rounded at once.
+    units = np.rint(nats / NATS_PER_UNIT) if len(words) == order else nats / NATS_PER_UNIT
+    terms = records_of(gram_hashes(words), units, occurrences)
+    deciding = [part.of_words(words[-1 - back]) for back in _deciding_words(len(words), order)]
+    by_hash = np.argsort(terms[0])
+    slices, rows = reduce(np.maximum, deciding)[by_hash], []
+    for number in range(part.number, part.n_slices):
+        chosen = terms.take(by_hash[slices == number], axis=1)
+        rows.append(deal(chosen, shard_of(chosen[0], n_shards), slice=number))
+    return pa.concat_tables(rows)
+
+
+def _weigh(shard: pa.Table) -> pa.Table:
+    hashes, units, occurrences = unpack_all(shard)
+    grams, codes = np.unique(hashes, return_inverse=True)
+    most = np.zeros(len(grams), np.uint64)
+    np.maximum.at(most, codes, occurrences)
+    weights = records_of(grams, np.rint(np.bincount(codes, units.view(float))), most)
+    return pack_rows([shard["shard"][0].as_py()], [pack(weights)])

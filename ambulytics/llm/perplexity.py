@@ -1,13 +1,15 @@
 """Score documents with a language model that need not fit on any one machine.
 
-Each document sends its n-grams to the model's shards, and the shards answer with partial sums. Two
-tables of bounded size are broadcast to keep that join small and even: a Bloom filter holds back most
-n-grams that the model never saw, and the most frequent ones, which would make their shards hot, are
-looked up in place. Neither changes a score, and a model that outgrows them only joins more.
+For each slice of the model, bundles of documents send their n-grams to its shards, and the shards
+answer with partial sums. Only those sums outlast the slice. Two tables of bounded size are broadcast to
+keep that join small and even: a Bloom filter holds back most n-grams that the model never saw, and the
+most frequent ones, which would make their shards hot, are looked up in place. Neither changes a score,
+and a model that outgrows them only joins more.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -16,20 +18,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambulytics.llm.arrays import list_array, offsets_of
+from ambulytics.llm.arrays import offsets_of
 from ambulytics.llm.documents import row_key, whole_text
-from ambulytics.llm.kneser_ney import NATS_PER_UNIT, Grams, LanguageModel
-from ambulytics.llm.workers import map_pieces
-from ambulytics.sources.scratch import materialized
+from ambulytics.llm.kneser_ney import NATS_PER_UNIT, Grams, LanguageModel, Slice, gram_hashes
+from ambulytics.llm.packs import PACKS, deal, pack, pack_rows, records_of, shard_of, unpack, unpack_all
+from ambulytics.llm.workers import in_small_batches, map_bundles, map_groups, map_rows
+from ambulytics.sources.scratch import materialize, materialized
 
 _FILTER_WORDS = 2**20
 # Where in an n-gram's hash the six bits lie that choose each of its bits in a word of the filter.
-_FILTER_SHIFTS = (20, 26, 32)
+_FILTER_SHIFTS = (0, 6, 12)
 # Even a small model is split, since that spreads the work without copying the model.
 _MIN_SHARDS = 16
 _TEXT_BYTES_PER_TASK = 32 * 1024**2
 
+_BUNDLED_PACKS = f"{PACKS}, bundle long"
+# Stands for the shard in the row that lists a bundle's texts.
+_ROSTER = -1
 
+
+@in_small_batches
 @materialized
 def score_documents(
     docs: DataFrame, model: LanguageModel, max_frequent: int = 2**22, shard_grams: int = 250_000
@@ -37,45 +45,61 @@ def score_documents(
     """The ``log_perplexity`` of each distinct row ``key``: nats per token, the end mark included.
 
     It is null if the model was trained on nothing. At most ``max_frequent`` n-grams are broadcast,
-    and a shard of the others has about ``shard_grams``. Shards are copied until there are enough
+    and a shard of the model has about ``shard_grams``. Shards are copied until there are enough
     tasks for the corpus, so the size of a task depends on neither the model's nor the corpus's.
     """
-    spark, weights = docs.sparkSession, model.weights
     texts = docs.select(whole_text().alias("text"), row_key(docs).alias("key"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_grams, occurrences = weights.agg(F.count("*"), F.sum("occurrences")).first()
-    n_shards = max(_MIN_SHARDS, math.ceil(n_grams / shard_grams))
-    n_copies = max(1, math.ceil(n_bytes / _TEXT_BYTES_PER_TASK / n_shards))
-
+    n_shards = max(_MIN_SHARDS, math.ceil(model.n_grams / model.n_slices / shard_grams))
+    n_copies = max(1, math.ceil(n_bytes / model.n_slices / _TEXT_BYTES_PER_TASK / n_shards))
     # Fewer than n of the n-grams can each have more than an n-th of all occurrences.
-    is_frequent = F.col("occurrences") > max(1, (occurrences or 0) / max_frequent)
-    frequent = weights.where(is_frequent).select("gram", "weight").toArrow()
-    summary = spark.sparkContext.broadcast((_WeightTable(frequent), _bloom_filter(weights)))
-
-    sums = f"key {texts.schema['key'].dataType.simpleString()}, n_tokens long, weight long"
-    ask = partial(_ask, order=model.order, summary=summary, n_shards=n_shards, n_copies=n_copies)
-    requests = map_pieces(texts, ask, f"{sums}, task long, grams array<long>")
-    first_task = F.pmod("gram", F.lit(n_shards)) * n_copies
-    shards = weights.where(~is_frequent).select(
-        F.explode(F.sequence(first_task, first_task + n_copies - 1)).alias("task"), "gram", "weight"
-    )
+    frequent_above = max(1, model.occurrences // max_frequent)
+
+    # A task that runs again must form the same bundles, in whatever order its rows arrive.
+    texts = texts.sortWithinPartitions("key.content", "key.doc_id")
+    sums = [
+        _slice_sums(texts, weights, model.order, part, frequent_above, n_shards, n_copies)
+        for part, weights in model.slices(n_shards)
+    ]
     # Copies of a row multiply both sums alike.
     per_token = F.sum("weight") / F.sum("n_tokens") + F.lit(model.unseen_weight())
-    return (
-        requests.groupBy("task")
-        .cogroup(shards.groupBy("task"))
-        .applyInArrow(_answer, sums)
-        .groupBy("key")
-        .agg((-NATS_PER_UNIT * per_token).alias("log_perplexity"))
-    )
+    log_perplexity = (-NATS_PER_UNIT * per_token).alias("log_perplexity")
+    return reduce(DataFrame.union, sums).groupBy("key").agg(log_perplexity)
+
+
+def _slice_sums(
+    texts: DataFrame,
+    weights: DataFrame,
+    order: int,
+    part: Slice,
+    frequent_above: int,
+    n_shards: int,
+    n_copies: int,
+) -> DataFrame:
+    """Each text's ``weight`` in one slice of the model. The first slice also counts its tokens."""
+    summary = texts.sparkSession.sparkContext.broadcast(_summary(weights, frequent_above, n_shards))
+    find = partial(_find, order=order, part=part, summary=summary)
+    requests = map_bundles(texts, find, partial(_ask, n_shards=n_shards), _BUNDLED_PACKS, 2 * part.n_slices)
+
+    first_task = F.col("shard").cast("long") * n_copies
+    any_task = F.pmod("bundle", F.lit(n_shards * n_copies))
+    own_task = first_task + F.pmod("bundle", F.lit(n_copies))
+    requests = requests.withColumn("task", F.when(F.col("shard") == _ROSTER, any_task).otherwise(own_task))
+    shards = weights.withColumn("task", F.explode(F.sequence(first_task, first_task + n_copies - 1)))
+    answers = requests.groupBy("task").cogroup(shards.groupBy("task")).applyInArrow(_answer, _BUNDLED_PACKS)
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, n_tokens long, weight long"
+    sums = materialize(map_groups(answers, "bundle", _add_up, schema))
+    summary.destroy()
+    return sums
 
 
 class _WeightTable:
-    """Some n-grams' weights in a hash table."""
+    """Some n-grams' weights in a hash table. They are whole numbers, so floats add them exactly."""
 
-    def __init__(self, weights: pa.Table):
-        self._grams = pd.Index(weights["gram"].to_numpy())
-        self._weights = np.append(weights["weight"].to_numpy(), 0)
+    def __init__(self, packs: pa.Table):
+        grams, weights = unpack_all(packs)[:2] if packs.num_rows else np.zeros((2, 0), np.uint64)
+        self._grams = pd.Index(grams)
+        self._weights = np.append(weights.view(float), 0)
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's weight, or 0, and whether it was found."""
@@ -83,57 +107,91 @@ class _WeightTable:
         return self._weights[rows], rows >= 0
 
 
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {n}) & 63))" for n in _FILTER_SHIFTS)
-    filled = (
-        weights.groupBy(F.pmod("gram", F.lit(_FILTER_WORDS)).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(bits)).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
+def _summary(weights: DataFrame, frequent_above: int, n_shards: int) -> tuple[_WeightTable, np.ndarray]:
+    """The frequent n-grams, and a Bloom filter of all in which each shard fills its own stretch."""
+    width = max(1, _FILTER_WORDS // n_shards)
+
+    def of_shard(row: dict) -> pa.Table:
+        grams, _, occurrences = records = unpack(row["records"])
+        stretch = np.zeros(width, np.uint64)
+        np.bitwise_or.at(stretch, shard_of(grams, n_shards * width) % width, _filter_bits(grams))
+        frequent = pack_rows([row["shard"]], [pack(records[:2, occurrences > frequent_above])])
+        return frequent.append_column("stretch", pa.array([stretch.tobytes()]))
+
+    shards = map_rows(weights, of_shard, f"{PACKS}, stretch binary").toArrow()
+    bloom_filter = np.zeros((n_shards, width), np.uint64)
+    for shard, stretch in zip(shards["shard"].to_pylist(), shards["stretch"].to_pylist()):
+        bloom_filter[shard] = np.frombuffer(stretch, np.uint64)
+    return _WeightTable(shards), bloom_filter.ravel()
+
+
+def _filter_bits(grams: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, [np.uint64(1) << (grams >> n & 63) for n in _FILTER_SHIFTS])
 
 
 def _may_contain(bloom_filter: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    words = bloom_filter[grams & (_FILTER_WORDS - 1)]
-    return np.bitwise_and.reduce([words >> (grams >> n & 63) for n in _FILTER_SHIFTS]) & 1 == 1
+    bits = _filter_bits(grams)
+    return bloom_filter.take(shard_of(grams, len(bloom_filter))) & bits == bits
 
 
-def _ask(
-    piece: pa.RecordBatch, order: int, summary: Broadcast, n_shards: int, n_copies: int
-) -> pa.RecordBatch:
-    """A row for each text with what is known in place, and one for each shard that it must ask."""
+def _find(
+    piece: pa.RecordBatch, order: int, part: Slice, summary: Broadcast
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A row for each text with what is known in place, and the n-grams to ask for with their texts."""
     frequent, bloom_filter = summary.value
-    of_texts = Grams(piece["text"], order)
-    text, places = of_texts.places(lead=min(1, order - 1))
-    grams = np.column_stack([of_texts.ending_at(places, n) for n in range(1, order + 1)]).ravel()
-    seen = np.flatnonzero(_may_contain(bloom_filter, grams))
-    text, grams = text[seen // order], grams[seen]
-    weights, found = frequent.look_up(grams)
-    texts = np.arange(piece.num_rows)
-    known = np.diff(offsets_of(weights)[text.searchsorted(np.arange(piece.num_rows + 1))])
-
-    grams = grams[~found]
-    request = text[~found] * n_shards + grams % n_shards
-    by_request = np.argsort(request, kind="stable")
-    requests, lengths = np.unique(request, return_counts=True)
-    content, blank = piece["key"].field("content").to_numpy(), np.zeros(len(requests), np.int64)
-    asker = np.append(texts, requests // n_shards)
-    shard = np.append((content >> 32) % n_shards, requests % n_shards)
-    columns = {
-        "key": piece["key"].take(asker),
-        "n_tokens": np.append(of_texts.n_tokens, blank),
-        "weight": np.append(known, blank),
-        "task": shard * n_copies + content[asker] % n_copies,
-        "grams": list_array(offsets_of(np.append(0 * texts, lengths)), grams[by_request]),
-    }
-    return pa.record_batch(columns)
+    of_texts = Grams(piece["text"], order, part, lead=min(1, order - 1))
+    known, wanted = np.zeros(piece.num_rows), []
+    for length in range(1, order + 1):
+        text, words = of_texts.of_length(length)
+        grams = gram_hashes(words)
+        seen = np.flatnonzero(_may_contain(bloom_filter, grams))
+        weights, found = frequent.look_up(grams[seen])
+        known += np.bincount(text[seen], weights, piece.num_rows)
+        rare = seen[~found]
+        wanted.append(records_of(grams[rare], text[rare]))
+    n_tokens = of_texts.n_tokens * (part.number == 0)
+    roster = pa.record_batch({"key": piece["key"], "n_tokens": n_tokens, "weight": known.astype(np.int64)})
+    # The copy lets go of the texts, which share a buffer with their keys.
+    return roster.take(np.arange(piece.num_rows)), np.hstack(wanted)
+
+
+def _ask(found: list[tuple[pa.RecordBatch, np.ndarray]], n_shards: int) -> pa.Table:
+    """A bundle's roster, and a pack for each shard that it must ask. There a text is just its place."""
+    rosters, wanted = zip(*found)
+    for records, start in zip(wanted, offsets_of([len(roster) for roster in rosters]).tolist()):
+        records[1] += start
+    wanted, roster = np.hstack(wanted), pa.Table.from_batches(rosters).combine_chunks()
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, roster.schema) as stream:
+        stream.write_table(roster)
+    contents = roster["key"].combine_chunks().field("content").to_numpy()
+    bundle = int.from_bytes(sha256(contents.tobytes()).digest()[:8], signed=True)
+    listed = pack_rows([_ROSTER], [sink.getvalue().to_pybytes()], bundle=bundle)
+    return pa.concat_tables([listed, deal(wanted, shard_of(wanted[0], n_shards), bundle=bundle)])
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    grams = requests["grams"].combine_chunks()
-    weights, _ = _WeightTable(shard).look_up(grams.flatten().to_numpy())
-    sums = np.diff(offsets_of(weights)[offsets_of(grams.value_lengths().to_numpy())])
-    answers = requests.select(["key", "n_tokens"])
-    return answers.append_column("weight", pa.array(requests["weight"].to_numpy() + sums))
+    """Turn each pack of n-grams into one of sums by text. Rosters pass through."""
+    table = _WeightTable(shard)
+
+    def sums(packed: bytes) -> bytes:
+        grams, text = unpack(packed)
+        weights = np.bincount(text.view(np.int64), table.look_up(grams)[0])
+        texts = np.flatnonzero(weights)
+        return pack(records_of(np.diff(texts, prepend=0), weights[texts]))
+
+    rows = zip(requests["shard"].to_pylist(), requests["records"])
+    answers = [packed.as_py() if asked == _ROSTER else sums(packed.as_py()) for asked, packed in rows]
+    return requests.select(["shard", "bundle"]).add_column(1, "records", pa.array(answers, pa.binary()))
+
+
+def _add_up(bundle: pa.Table) -> pa.Table:
+    """A bundle's roster with the answers added. Of two equal bundles, the first gets those of both."""
+    is_roster = bundle["shard"].to_numpy() == _ROSTER
+    rosters = bundle["records"].filter(is_roster).to_pylist()
+    roster = pa.concat_tables([pa.ipc.open_stream(each).read_all() for each in rosters])
+    weights = roster["weight"].to_numpy().copy()
+    for packed in bundle["records"].filter(~is_roster):
+        steps, sums = unpack(packed.as_py())
+        weights[steps.cumsum()] += sums.view(float).astype(np.int64)
+    return roster.select(["key", "n_tokens"]).append_column("weight", pa.array(weights))

@@ -13,6 +13,7 @@ from ambulytics.llm.documents import WORD, row_key, whole_text
 from ambulytics.llm.kneser_ney import train_language_model
 from ambulytics.llm.perplexity import score_documents
 from ambulytics.llm.thresholds import blended
+from ambulytics.operators.key_filters import might_be_in
 from ambulytics.operators.skew import skew_join
 from ambulytics.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def classify_quality(
     ids = sample.of(trusted) if sample else materialize(trusted.select("doc_id").dropna().distinct())
     chosen = ids.withColumn("trained_on", F.lit(True))
     has_words = whole_text().rlike(WORD)
-    training = docs.select("doc_id", "text").where(has_words).join(chosen, "doc_id", "left_semi")
+    training = _texts_of(docs, ids).where(has_words)
     model = train_language_model(training.select("text").distinct(), order)
 
     rows = docs.select(
@@ -104,6 +105,15 @@ def classify_quality(
     )
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids. Few of the others are shuffled, even if the ids cannot be broadcast."""
+    texts = docs.select("doc_id", "text")
+    # Ids of two types may be equal to the join and yet not to the filter.
+    if ids.schema["doc_id"].dataType == texts.schema["doc_id"].dataType:
+        texts = texts.where(might_be_in(ids, "doc_id", ids.count()))
+    return texts.join(ids, "doc_id", "left_semi")
+
+
 def _quartiles(scored: DataFrame) -> DataFrame:
     """Each language's ``quartiles``, blended with those of the corpus."""
 

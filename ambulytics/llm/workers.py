@@ -5,6 +5,7 @@ import math
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import wraps
+from itertools import islice
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -27,6 +28,8 @@ from ambulytics.sources.scratch import scratch_folder
 
 PIECE_BYTES = 2 * 1024**2
 MAX_PIECE_ROWS = 2**15
+# The arrays made of so small a part of a piece stay in the processor's cache.
+_PARTS_PER_PIECE = 5
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -65,6 +68,39 @@ def map_pieces(
     return df.mapInArrow(run, schema)
 
 
+def map_bundles(
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], _Result],
+    combine: Callable[[list[_Result]], pa.Table],
+    schema: str,
+    n_pieces: int,
+) -> DataFrame:
+    """The rows that ``combine`` makes of what ``function`` gives for the parts of ``n_pieces`` pieces."""
+    ship_library(df.sparkSession)
+    part_bytes = PIECE_BYTES // _PARTS_PER_PIECE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (function(part) for batch in batches for part in pieces(batch, part_bytes))
+        while bundle := list(islice(results, n_pieces * _PARTS_PER_PIECE)):
+            yield from combine(bundle).to_batches()
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
+def map_rows(df: DataFrame, function: Callable[[dict], pa.Table], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of each row, for tables whose rows hold many records each."""
+    ship_library(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(batch.num_rows):
+                yield from function(batch.slice(place, 1).to_pylist()[0]).to_batches()
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
 def piecewise_column(
     spark: SparkSession,
     function: Callable[[pa.RecordBatch], pa.Array | np.ndarray | list],
@@ -98,12 +134,12 @@ def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``PIECE_BYTES`` in the first column, a text or a list."""
+def pieces(batch: pa.RecordBatch, n_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``n_bytes`` or ``PIECE_BYTES`` in the first column, a text or list."""
     first = batch.column(0)
     sizes = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
     weights = np.maximum(sizes.fill_null(0).to_numpy(), PIECE_BYTES // MAX_PIECE_ROWS)
-    piece = offsets_of(weights)[:-1] // PIECE_BYTES
+    piece = offsets_of(weights)[:-1] // (n_bytes or PIECE_BYTES)
     starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)

@@ -3,17 +3,21 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from ambulytics.llm.documents import read_labels
 from ambulytics.llm.kneser_ney import discounts, train_language_model
+from ambulytics.llm.packs import pack, records_of, unpack
 from ambulytics.llm.perplexity import score_documents
 from ambulytics.llm.quality_classifier import TrainingSample, classify_quality, trusted_ids
 from ambulytics.llm.queries import perplexity_report
 from tests.compare import assert_rows
-from tests.llm.made_up import Doc, frame, numbered, words
+from tests.llm.made_up import Doc, frame, numbered, prose, words
+from tests.work import measured_work
 
 START, END = " start", " end"
 
@@ -77,6 +81,59 @@ def test_sharded_scores_match_the_textbook_recursion(spark, order, max_frequent)
     assert found == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_slices_and_copies_of_shards_change_no_score(spark, monkeypatch, order):
+    training, docs = zipf_texts(1, 80), numbered([*zipf_texts(2, 40), *zipf_texts(1, 5), None])
+    trusted, table = frame(spark, numbered(training)), frame(spark, docs)
+
+    def scores(rows, n_slices) -> dict:
+        scored = score_documents(rows, train_language_model(trusted, order, n_slices), max_frequent=50)
+        return dict(scored.select("key.doc_id", "log_perplexity").collect())
+
+    whole = scores(table, 1)
+    monkeypatch.setattr("ambulytics.llm.perplexity._TEXT_BYTES_PER_TASK", 40)
+    assert scores(table.union(table), 3) == whole
+    textbook = TextbookModel(training, order)
+    assert whole == pytest.approx({doc.doc_id: textbook.log_perplexity(doc.text) for doc in docs}, abs=1e-5)
+
+
+def test_each_weight_is_in_one_slice_and_only_one_slice_is_stored(spark):
+    model = train_language_model(frame(spark, numbered(zipf_texts(1, 80))), n_slices=2)
+    files, grams = [], []
+    for _, packs in model.slices(n_shards=3):
+        assert not any(file.exists() for file in files)
+        files = [Path(urlparse(name).path) for name in packs.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        grams += [gram for row in packs.collect() for gram in unpack(row.records)[0].view(np.int64).tolist()]
+    # One start mark and two are contexts, but no n-grams.
+    assert len(grams) == len(set(grams)) == model.n_grams + 2
+    weights = dict(model.weights.select("gram", "weight").collect())
+    assert weights.pop(0) == model.unseen_weight() and set(weights) == set(grams)
+
+
+def test_neither_single_n_grams_nor_untrusted_texts_are_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # The texts and the junk are made up for the test.
+    trusted = [prose(seed, 1_000) for seed in range(20)]
+    junk = [random.Random(seed).randbytes(200_000).hex() for seed in range(20)]
+    docs = frame(spark, numbered([*trusted, *junk]))
+    with measured_work(spark) as work:
+        rows = classify_quality(docs, docs.where("doc_id < 20")).collect()
+    assert sorted(row.doc_id for row in rows if row.trained_on) == list(range(20)) and len(rows) == 40
+    assert work.rows_shuffled + work.rows_written < sum(len(words(text)) for text in trusted) / 4
+    assert work.bytes_shuffled < sum(map(len, junk)) / 2
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+@pytest.mark.parametrize("n_words", [0, 1, 4])
+def test_packed_records_come_back_unchanged(size, n_words):
+    dice = np.random.default_rng(size)
+    hashes, weights = dice.integers(2**64, size=size, dtype=np.uint64), dice.normal(size=size)
+    fields = (hashes, np.arange(size), np.zeros(size, int), weights)
+    *numbers, floats = unpack(pack(records_of(*fields), n_words))
+    assert [field.tolist() for field in (*numbers, floats.view(float))] == [each.tolist() for each in fields]
+
+
 def test_junk_is_rejected_and_clean_text_kept_on_held_out_labels(spark, large_warehouse):
     judged = perplexity_report(spark, large_warehouse).where("NOT trained_on")
     rows = judged.join(read_labels(spark, large_warehouse), "doc_id").collect()

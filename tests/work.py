@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_written: int = 0
     most_shuffled_to_one_task: int = 0
     retried_stages: int = 0
@@ -28,6 +29,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
             break
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_written += stage.outputRecords()
         work.retried_stages += stage.attemptId() > 0
         if stage.shuffleReadRecords() > work.most_shuffled_to_one_task:
