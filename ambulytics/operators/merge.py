@@ -17,18 +17,26 @@ UPDATE = "UPDATE"
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], near: Column | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    near: Column | None = None,
+    found: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite each target row that a source row matches, nulls included, and insert the rest.
 
     The source has one row per key. Nothing is deleted: a key that the target holds twice is
     overwritten twice, and rows with a null key match nothing.
+
+    A caller that has already searched the target passes on what it ``found``: the keys of at least the
+    matched rows, once per row. The target is then read only for the rows that stay.
     """
     near = within_ranges_of(source, keys[0]) if near is None else near
     close, far = target.where(near), target.where(~near | F.isnull(keys[0]))
-    hot = HotKeys(close, keys)
+    found = (close if found is None else found).select(*keys)
+    hot = HotKeys(found, keys)
     untouched = hot.join(close, source.select(*keys), "left_anti")
-    written = hot.join(close.select(*keys), source, "right")
+    written = hot.join(found, source, "right")
     return far.unionByName(untouched).unionByName(written)
 
 

@@ -186,6 +186,36 @@ def test_late_lines_all_over_a_large_table_leave_its_other_rows_unshuffled(spark
     assert_rows(counts, [(None, 59_700, 59_700), ("7", 301, 301), ("8", 1, 0)])
 
 
+def test_a_load_searches_the_table_once_and_a_refused_file_not_at_all(spark, configure, zone, send):
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    stored = spark.range(60_000).select(F.format_string("%06d", "id").alias("csn"))
+    landing = frame(spark, "appointment_raw").unionByName(stored, allowMissingColumns=True)
+    zone = replace(zone, initial_landing=landing)
+    zone.repair()
+    sent = [line(f"{n:06d}") for n in range(0, 60_001, 200)]
+    with measured_work(spark) as refused:
+        zone.load_folder(send("2025-02-11", [*sent, sent[0]]))
+    with measured_work(spark) as accepted:
+        zone.load_folder(send("2025-02-12", sent))
+    assert refused.rows_read < 6_000
+    assert accepted.rows_read < 4.5 * 60_000
+    assert_rows(zone.verdicts().select("accepted", "landing_rows"), [(False, 60_000), (True, 60_001)])
+
+
+@pytest.mark.usefixtures("any_key_size")
+def test_repeated_and_null_encounter_ids_survive_a_first_and_a_later_load(spark, send, tmp_path):
+    stored = [{"csn": csn, "payor_id": "old"} for csn in ("1", "1", "1", "2", "2", None, None, "NULL")]
+    zone = LandingZone.open(spark, write_warehouse(tmp_path, appointment_raw=stored), str(tmp_path))
+    for arrival, payor in (("2025-02-11", "first"), ("2025-02-12", "later")):
+        zone.load_folder(send(arrival, [line(csn, payor_id=payor) for csn in ("1", "3", "NULL")]))
+    assert_rows(
+        zone.landing().groupBy("csn", "payor_id").count(),
+        [("1", "later", 3), ("2", "old", 2), ("3", "later", 1)]
+        + [(None, "old", 2), (None, "first", 1), (None, "later", 1)],
+    )
+    assert_rows(zone.file_log().select("rows_inserted", "rows_updated"), [(1, 4), (1, 4)])
+
+
 @pytest.mark.parametrize("job", [run_load_appointment_files, run_stream_appointment_files])
 def test_a_file_of_no_bytes_gets_a_verdict_and_a_cleaning(spark, warehouse, zone, tmp_path, job):
     (tmp_path / "drop" / "2025-02-11").mkdir(parents=True)
