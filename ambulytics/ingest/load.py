@@ -6,8 +6,8 @@ not done that way. A load takes a batch of files and searches the stored keys on
 around the batch's own; what it finds serves both the record of changes and the upsert. The table is kept
 by month of appointment and in key order, and a load rewrites only the months that lose a row, gain one or
 are not clean. Late lines stretch the ranges over most of a large table, so a Bloom filter keeps its other
-rows out of the joins: they are copied as they are. Steps that do not need one another's results run side
-by side.
+rows out of the joins: they are copied as they are. The months' counts follow from the record of changes.
+Steps that do not need one another's results run side by side.
 """
 
 import logging
@@ -15,13 +15,13 @@ from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ambulytics.clinic import has_status
+from ambulytics.functions.columns import all_present, sum_where
 from ambulytics.functions.dates import month_floor
 from ambulytics.functions.pivots import pivot_sum
 from ambulytics.functions.text import NULL_WORD, text_equals
@@ -71,6 +71,8 @@ _MATCH = ("csn", "generation")
 
 _TABLE = "appointment_raw"
 
+_EMPTY_MONTH = {"landing_rows": 0, "completed_rows": 0, "unclean": 0}
+
 
 def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The well-formed lines of accepted files. ``file_no`` counts those files from 1."""
@@ -230,7 +232,7 @@ class LandingZone:
             elif is_worth_filtering(stored):
                 n_lines = sum(file.data_lines for file in reported)
                 near = might_be_in(well_formed(parsed).select("csn"), "csn", n_lines) & near
-            found = materialize(stored.where(near).select("csn", *TRACKED))
+            found = materialize(stored.where(near))
             changes = start(self._record_changes, release, found, lines)
             if accepted:
                 self._apply(release, last_lines(lines), accepted, near, found, changes)
@@ -244,6 +246,7 @@ class LandingZone:
         with self.releases.draft() as release:
             months = _unclean_months(release) if release.holds(_TABLE) else None
             self._rewrite(release, months, lambda: clean(self._stored(release, months)))
+            _recount(release, months)
 
     def _stored(self, release: Release, months: set[str] | None = None) -> DataFrame:
         return release.read(_TABLE, months) if release.holds(_TABLE) else self.initial_landing
@@ -266,25 +269,33 @@ class LandingZone:
         changes: Future[DataFrame],
     ) -> None:
         """Rewrite the months that are not clean or have changes. Only the former are cleaned again."""
-        applied_to = partial(apply_files, lines=lines, files=files, near=near, found=found)
         if not release.holds(_TABLE):
-            self._rewrite(release, None, lambda: applied_to(self.initial_landing))
+            whole = apply_files(self.initial_landing, lines, files, near, found=found)
+            self._rewrite(release, None, lambda: whole)
+            _recount(release, None)
             return
-        sides = changes.result().select(F.inline(F.array_compact(F.array("before", "after"))))
-        unclean, changed = _unclean_months(release), parts_of(sides, month_floor("appt_time"))
-        rows = release.read(_TABLE, changed - unclean)
+        month, shifts = month_floor("appt_time"), _month_shifts(changes.result())
+        unclean = _unclean_months(release)
+        months = unclean | set(shifts)
+        rows, close = release.read(_TABLE, months - unclean), found.where(part_name(month).isin(*months))
         if unclean:
             rows = rows.unionByName(clean(release.read(_TABLE, unclean), files))
-        self._rewrite(release, unclean | changed, lambda: applied_to(rows, cleaned=True))
+            close = clean(close, files)
+        self._rewrite(
+            release, months, lambda: apply_files(rows, lines, files, near, cleaned=True, found=close)
+        )
+        if shifts:
+            _shift_counts(release, shifts)
+            # The changes do not tell how many rows need more cleaning, so such months are counted anew.
+            unclean |= parts_of(clean(lines).where(needs_more_cleaning()), month)
+        _recount(release, unclean)
 
     def _rewrite(self, release: Release, months: set[str] | None, rows: Callable[[], DataFrame]) -> None:
         """Put cleaned rows in place of some months, if there are any, or for None of the whole table."""
         if months == set():
             return
-        notes = release.notes.setdefault("months", {})
-        written = release.write(_TABLE, rows(), month_floor("appt_time"), months, order=["csn"])
-        untouched = {month: notes[month] for month in notes.keys() - months} if months else {}
-        release.notes.update(version=release.number, months=untouched | _month_counts(written))
+        release.write(_TABLE, rows(), month_floor("appt_time"), months, order=["csn"])
+        release.notes["version"] = release.number
 
     def _sizes(self, release: Release) -> dict[str, Column]:
         if "months" not in release.notes:
@@ -324,6 +335,40 @@ def _month_counts(landing: DataFrame) -> dict[str, dict[str, int]]:
     return {month: found.asDict() for month, found in months.collect()}
 
 
+def _recount(release: Release, months: set[str] | None) -> None:
+    """Note the counts of some stored months, if there are any, or for None of the whole table."""
+    if months == set():
+        return
+    notes = release.notes.get("months", {})
+    others = {month: notes[month] for month in notes.keys() - months} if months else {}
+    release.notes["months"] = others | _month_counts(release.read(_TABLE, months))
+
+
+def _month_shifts(changes: DataFrame) -> dict[str, dict[str, int]]:
+    """For each month that loses or gains a row, by how much its counts of rows move."""
+    counts = F.struct(
+        F.sum("sign").alias("landing_rows"),
+        sum_where(has_status("Completed"), "sign").alias("completed_rows"),
+    )
+    months = (
+        changes.select(F.stack(F.lit(2), "before", F.lit(-1), "after", F.lit(1)).alias("side", "sign"))
+        .where(all_present("side"))
+        .select("side.*", "sign")
+        .groupBy(part_name(month_floor("appt_time")))
+        .agg(counts)
+    )
+    return {month: shift.asDict() for month, shift in months.collect()}
+
+
+def _shift_counts(release: Release, shifts: dict[str, dict[str, int]]) -> None:
+    """Move the noted counts by the ``_month_shifts``, and forget the months that are left empty."""
+    notes = release.notes["months"]
+    for month, shift in shifts.items():
+        counts = {name: count + shift.get(name, 0) for name, count in notes.pop(month, _EMPTY_MONTH).items()}
+        if counts["landing_rows"]:
+            notes[month] = counts
+
+
 def _reported(verdicts: DataFrame) -> list[Row]:
     """Log each file's verdict, and return them all, oldest first."""
     files = sorted(verdicts.collect())

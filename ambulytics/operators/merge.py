@@ -28,15 +28,15 @@ def upsert(
     The source has one row per key. Nothing is deleted: a key that the target holds twice is
     overwritten twice, and rows with a null key match nothing.
 
-    A caller that has already searched the target passes on what it ``found``: the keys of at least the
-    matched rows, once per row. The target is then read only for the rows that stay.
+    A caller that has already searched the target passes on what it ``found``: all the rows that are
+    ``near``, whole. The target is then read only once, for the other rows.
     """
     near = within_ranges_of(source, keys[0]) if near is None else near
-    close, far = target.where(near), target.where(~near | F.isnull(keys[0]))
-    found = (close if found is None else found).select(*keys)
-    hot = HotKeys(found, keys)
+    close = target.where(near) if found is None else found
+    far = target.where(~near | F.isnull(keys[0]))
+    hot = HotKeys(close, keys)
     untouched = hot.join(close, source.select(*keys), "left_anti")
-    written = hot.join(found, source, "right")
+    written = hot.join(close.select(*keys), source, "right")
     return far.unionByName(untouched).unionByName(written)
 
 

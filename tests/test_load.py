@@ -202,6 +202,34 @@ def test_a_load_searches_the_table_once_and_a_refused_file_not_at_all(spark, con
     assert_rows(zone.verdicts().select("accepted", "landing_rows"), [(False, 60_000), (True, 60_001)])
 
 
+def test_a_later_load_reads_the_table_only_to_search_and_to_copy_it(spark, configure, zone, send):
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    stored = spark.range(60_000).select(F.format_string("%06d", "id").alias("csn"))
+    landing = frame(spark, "appointment_raw").unionByName(stored, allowMissingColumns=True)
+    zone = replace(zone, initial_landing=landing)
+    zone.repair()
+    with measured_work(spark) as work:
+        zone.load_folder(send("2025-02-11", [line(f"{n:06d}") for n in range(0, 60_001, 200)]))
+    assert work.rows_read < 2.5 * 60_000
+    assert zone.verdicts().first().landing_rows == zone.landing().count() == 60_001
+
+
+def test_counts_follow_repeated_null_and_unclean_rows_between_months(spark, send, tmp_path):
+    done = {"appt_status": "Completed", "appt_time": moment("2024-01-15")}
+    stored = [{"csn": "1", **done}] * 2 + [{"csn": "2"}, {"appt_status": "completed "}]
+    zone = LandingZone.open(spark, write_warehouse(tmp_path, appointment_raw=stored), str(tmp_path))
+    zone.repair()
+    march, april = ({"appt_time": f"2024-0{month}-15 10:00:00"} for month in (3, 4))
+    send("2025-02-11", [line("1", **march), line("3", **march), line("NULL", appt_status="Completed")])
+    later = [line("1", appt_status="Completed", payor_id="1..00", **april), line("3", appt_status="NULL")]
+    zone.load_folder(send("2025-02-12", later))
+    assert zone.releases.current().notes["months"] == {
+        "none": {"landing_rows": 4, "completed_rows": 2, "unclean": 0},
+        "2024-04-01": {"landing_rows": 2, "completed_rows": 2, "unclean": 2},
+    }
+    assert_rows(zone.landing().select("csn"), [(csn,) for csn in ("1", "1", "2", "3", None, None)])
+
+
 @pytest.mark.usefixtures("any_key_size")
 def test_repeated_and_null_encounter_ids_survive_a_first_and_a_later_load(spark, send, tmp_path):
     stored = [{"csn": csn, "payor_id": "old"} for csn in ("1", "1", "1", "2", "2", None, None, "NULL")]
