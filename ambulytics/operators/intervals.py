slot_template_changes: hold fewer copies of each slot in a task

Symptom: Tasks held several rows per slot in hash tables and sorts, which grow with the slot table.
Evidence: At ten times sf0.1, grouping each slot for two days peaked at 117.7 MB, and the search for the third open slot sorted ranges and days once per block size at 92.3 and 93.3 MB.
Fix: Distinct slots are paired by a sort. A range that stays open to the end is entered once and carried by running minima, and days are no longer repeated per block size; third_next_available shares this.
Effect: at 1 GB of input CPU 1089 -> 951 s, shuffle 4.69 -> 3.57 GB, spill 0.05 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 4984 -> 4153 s, shuffle 31.53 -> 22.73 GB, spill 2.26 -> 0.07 GB, read 3.44 -> 3.44 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 1108 -> 818 MB; with hot keys, at 1 GB of input CPU 1078 -> 904 s, shuffle 4.39 -> 3.29 GB, spill 0.01 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 738 -> 285 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambulytics.functions.columns import ColumnLike, as_column
+from ambulytics.functions.columns import ColumnLike, all_present, as_column
 from ambulytics.functions.dates import day_of
 from ambulytics.functions.windows import running_sum
 from ambulytics.operators.skew import skew_join
@@ -121,30 +121,48 @@ def least_covering(
 ) -> DataFrame:
     """For each key and point, the ``least`` so many distinct values of the ranges that cover it.
 
-    Points are integers from 0 to ``highest``, and ranges run from ``first`` to ``last``. As in a
-    segment tree, a range is split into aligned blocks, two of each size at most. A block keeps only
-    its least values, and a point reads the one block of each size that it lies in.
+    Points are integers from 0 to ``highest``, and ranges run from ``first`` to ``last``. A range that
+    reaches ``highest`` is entered once, at its first point, and carried onward. As in a segment tree, any
+    other is split into aligned blocks, two of each size at most, which hand their values to their points.
+    Blocks and first points keep only their least values, so ``highest`` bounds what a key has to sort.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(highest.bit_length())))
+    levels = F.when(F.col("last") < highest, F.sequence(F.lit(0), F.lit(highest.bit_length())))
+    is_onward = F.isnull("_level")
     lower = -F.expr("shiftright(-first, _level)")
     upper = F.expr("shiftright(last + 1, _level)")
     ends = F.array(F.when(lower % 2 == 1, lower), F.when(upper % 2 == 1, upper - 1))
+    within = F.expr("sequence(shiftleft(_block, _level), shiftleft(_block + 1, _level) - 1)")
     block = [*keys, "_level", "_block"]
-    leading = (
-        ranges.withColumn("_level", level)
-        .where(lower < upper)
-        .withColumn("_block", F.explode(ends))
+    entries = (
+        ranges.where(all_present(*keys, "last"))
+        .withColumn("_level", F.explode_outer(levels))
+        .withColumn("_block", F.explode(F.when(is_onward, F.array("first")).when(lower < upper, ends)))
         .where(F.col("_block").isNotNull())
         .withColumn("_rank", F.dense_rank().over(Window.partitionBy(block).orderBy(value)))
         .where(F.col("_rank") <= count)
         .groupBy(block)
         .agg(F.collect_set(value).alias("_values"))
+        .withColumn("_onward", F.explode_outer(F.when(is_onward, F.col("_values"))))
+        .withColumn(point, F.explode(F.when(is_onward, F.array("_block")).otherwise(within)))
+        .select(*keys, point, "_onward", F.when(~is_onward, F.col("_values")).alias("_here"))
     )
-    met = F.sort_array(F.array_distinct(F.flatten(F.collect_list("_values"))))
+    asked = points.select(*keys, point, F.lit(True).alias("_asked"))
+    rows = entries.unionByName(asked, allowMissingColumns=True)
+
+    # A point sorts after its entries. Each place keeps the least value so far, and passes the greater of
+    # that and a new value on to the next place.
+    earlier = Window.partitionBy(*keys).orderBy(point, "_asked").rowsBetween(Window.unboundedPreceding, -1)
+    onward, places = F.col("_onward"), [f"_place_{n}" for n in range(count)]
+    for place in places:
+        rows = rows.withColumn(place, F.min(onward).over(earlier))
+        rows = rows.withColumn("_onward", F.when(onward != F.col(place), F.greatest(onward, place)))
+
+    at_point = Window.partitionBy(*keys, point).orderBy("_asked")
+    whole_point = at_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here = F.flatten(F.collect_list("_here").over(whole_point))
+    met = F.array_union(here, F.array_compact(F.array(*places)))
     return (
-        points.withColumn("_level", level)
-        .withColumn("_block", F.call_function("shiftright", F.col(point), F.col("_level")))
-        .join(leading, block, "left")
-        .groupBy(*keys, point)
-        .agg(F.slice(met, 1, count).alias("least"))
+        rows.withColumns({"_met": met, "_repeats": F.lag("_asked").over(at_point)})
+        .where(F.col("_asked") & F.isnull("_repeats"))
+        .select(*keys, point, F.slice(F.sort_array("_met"), 1, count).alias("least"))
     )

@@ -103,6 +103,7 @@ def slot_template_changes(provider_slot: DataFrame, dim_date: DataFrame, waits:
     A day's pattern is its distinct times of day and lengths. It is compared with the last day of the same
     weekday that was no holiday; holidays themselves are skipped. Each slot counts on its own day and on
     the day that is compared with it, so the days on which a provider offers nothing need no rows.
+    The two days' slots are paired by sorting, since grouping them would hold each twice in a hash table.
     ``waits`` is a result of ``third_next_available``.
     """
     day, week = F.col("day"), ["prov_id", "week_start"]
@@ -115,13 +116,16 @@ def slot_template_changes(provider_slot: DataFrame, dim_date: DataFrame, waits:
     start = (F.col("start") - day.cast("timestamp_ntz")).alias("time_of_day")
     roles = F.stack(F.lit(2), F.when(all_present("earlier"), day), F.lit(1), "later", F.lit(-1))
     change, totals = F.col("change"), ["slots_added", "slots_removed", "slots_kept", "minutes_change"]
+    same_entry = Window.partitionBy("compared_on", "prov_id", "time_of_day", "slot_minutes")
     changes = (
         offered_slots(provider_slot, dim_date)
+        .select("prov_id", day, start, "slot_minutes")
+        .distinct()
         .join(days, "day")
-        .select("prov_id", start, "slot_minutes", roles.alias("compared_on", "sign"))
+        .select("prov_id", "time_of_day", "slot_minutes", roles.alias("compared_on", "sign"))
         .where(all_present("compared_on"))
-        .groupBy("prov_id", "compared_on", "time_of_day", "slot_minutes")
-        .agg(F.signum(F.min("sign") + F.max("sign")).cast("int").alias("change"))
+        .withColumn("change", F.sum("sign").over(same_entry).cast("int"))
+        .where((change != 0) | (F.col("sign") > 0))
         .groupBy("prov_id", F.trunc("compared_on", "week").alias("week_start"))
         .agg(
             F.bit_count(F.bit_or(F.expr("shiftleft(abs(change), weekday(compared_on))"))),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambulytics.operators.asof import last_event_by_day, next_event_by_day
-from ambulytics.operators.intervals import open_totals
+from ambulytics.operators.intervals import least_covering, open_totals
 from ambulytics.operators.itemsets import frequent_itemsets
 from ambulytics.operators.matching import match_greedily
 from ambulytics.operators.merge import upsert
@@ -24,6 +24,7 @@ from ambulytics.operators.skew import (
     sliced_left_join,
 )
 from tests.compare import assert_rows
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -223,3 +224,32 @@ def test_frequent_itemsets_with_one_huge_basket(spark, draw):
             if count >= 3 and count * 10 >= sizes[group]
         ],
     )
+
+
+def test_least_values_of_covering_ranges_with_repeats_and_null_keys(spark, draw):
+    ranges = [
+        (draw.choice(["a", "b", "c", None]), first, draw.choice([first + draw.randrange(-1, 12), 40]), value)
+        for first, value in [(draw.randrange(41), draw.randrange(25)) for _ in range(90)]
+    ]
+    points = list(product(["a", "b", "c", "without ranges", None], range(0, 41, 2)))
+    least = least_covering(
+        spark.createDataFrame(points + points[:9], "key string, at int"),
+        spark.createDataFrame(ranges + ranges[:9], "key string, first int, last int, value int"),
+        *[["key"], "at", "value", 3, 40],
+    )
+
+    def covering(key, at):
+        return {value for of, first, last, value in ranges if key and of == key and first <= at <= last}
+
+    expected = [(key, at, *sorted(covering(key, at))[:3]) for key, at in points]
+    assert Counter((key, at, *values) for key, at, values in least.collect()) == Counter(expected)
+
+
+def test_points_and_ranges_to_the_end_are_not_repeated_per_block_size(spark, many_tasks):
+    points = spark.range(2_000).selectExpr("id % 2 AS key", "int(id div 2) AS at")
+    ranges = points.selectExpr("key", "at AS first", "999 AS last", "-at AS value")
+    with measured_work(spark) as work:
+        least = least_covering(points, ranges, ["key"], "at", "value", 3, 999).collect()
+    assert len(least) == 2_000
+    assert all(values == list(range(-at, 1))[:3] for _, at, values in least)
+    assert work.rows_shuffled < 4 * 2_000

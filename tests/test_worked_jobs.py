@@ -245,6 +245,20 @@ def test_slot_patterns_are_compared_across_a_holiday(run):
     )
 
 
+def test_slot_patterns_ignore_repeats_and_incomplete_slots(run):
+    steady = slots("2024-01-08 09:00", "2024-01-15 09:00")
+    incomplete = [{**steady[1], name: None} for name in ("prov_id", "slot_start", "slot_minutes")]
+    lengthened = slots("2024-01-08 10:00") + slots("2024-01-15 10:00", minutes=45)
+    changes = run(
+        "slot_template_changes",
+        dim_date=calendar("2024-01-08", "2024-01-21"),
+        provider_slot=[*steady, steady[0], *incomplete, *lengthened * 3],
+    )
+    assert_rows(
+        changes.drop("prov_id", "mean_wait", "previous_mean_wait"), [(day("2024-01-15"), 1, 1, 1, 1, 15)]
+    )
+
+
 def test_visit_levels_are_held_against_the_other_providers_standing_lines(run):
     billed = [("1", "99215", 100), ("1", "99211", 40), ("1", "99211 ", -40)]
     billed += [("2", "99212", 50), ("2", "99214", 80)]
