@@ -28,12 +28,22 @@ _PERIOD_COLUMNS = ("month_start", "fiscal_yearmonth", "fiscal_year")
 _IMPLIED_COLUMNS = {
     "department_name": ("activity_name", "subdivision_name"),
     "visit_prov_id": ("provider_specialty",),
+    "csn": ("rescheduled_from_csn",),
 }
+# The keys whose counts are kept between nights. An encounter's follow from the rows that it replaces.
+_KEPT_COUNTS = ("department_name", "visit_prov_id")
 
 
-def implied_counts(appointment: DataFrame) -> dict[str, DataFrame]:
-    """How often each department and each provider has which values of the columns it implies."""
-    return {key: _counts(appointment, key, *columns) for key, columns in _IMPLIED_COLUMNS.items()}
+def implied_counts(appointment: DataFrame, stored: bool = False) -> dict[str, DataFrame]:
+    """How often each department, provider and encounter has which values of the columns it implies.
+
+    If the counts are ``stored`` in scratch, all of them together take one scan.
+    """
+    groups = {key: [key, *columns] for key, columns in _IMPLIED_COLUMNS.items()}
+    counts = _counts(appointment, *groups.values())
+    if stored:
+        counts = materialize(counts)
+    return {key: counts.where(all_present(key)).select(*group, "count") for key, group in groups.items()}
 
 
 def refresh_appointments(
@@ -42,17 +52,19 @@ def refresh_appointments(
     """The reporting rows with those of every landed encounter replaced by the landed ones.
 
     Their periods come from the calendar. A column that the feed lacks takes the value that is usual,
-    by ``implied_counts``, for the department or provider, or that the encounter had before.
+    by ``implied_counts``, for the department or provider, or that the encounter had before. The ``counts``
+    have one row per key and values.
     """
     shared = [name for name in appointment.columns if name in landing.columns]
     appt_date = day_of("appt_time").alias("appt_date")
     landed = landing.where(all_present("csn")).select(*shared, appt_date)
     dated = with_calendar(landed, dim_date, "appt_date", *_PERIOD_COLUMNS, how="left")
-    for key, seen in {**counts, "csn": _counts(appointment, "csn", "rescheduled_from_csn")}.items():
-        columns = seen.drop(key, "count").columns
-        totals = seen.groupBy(key, *columns).agg(F.sum("count").alias("count"))
-        usual = last_per_key(totals, [key], ["count", *columns]).drop("count")
-        dated = HotKeys(landed, [key]).join(dated, usual, "left")
+    # One search serves all the joins. A value that is hot in one is split in all, which is harmless.
+    hot = HotKeys(landed.select(F.explode(F.array(*counts)).alias("_key")), ["_key"])
+    for key, seen in counts.items():
+        usual = last_per_key(seen, [key], ["count", *seen.drop(key, "count").columns]).drop("count")
+        many, few = (side.withColumnRenamed(key, "_key") for side in (dated, usual))
+        dated = hot.join(many, few, "left").withColumnRenamed("_key", key)
     kept = skew_join(appointment, landed.select("csn").distinct(), ["csn"], "left_anti")
     return kept.unionByName(dated).select(appointment.columns)
 
@@ -103,8 +115,12 @@ def run_nightly_refresh(
     return reports.latest("kpi_current").orderBy(SPECIALTY, "month_start", "fiscal_period")
 
 
-def _counts(appointment: DataFrame, *columns: str) -> DataFrame:
-    return appointment.where(all_present(*columns)).groupBy(*columns).count()
+def _counts(appointment: DataFrame, *groups: list[str]) -> DataFrame:
+    """The rows counted by each group of columns. Those that lack any value of a group count as all null."""
+    complete = appointment.select(
+        [F.when(all_present(*group), F.col(name)).alias(name) for group in groups for name in group]
+    )
+    return complete.groupingSets(list(groups), *complete.columns).count()
 
 
 def _paths(files: DataFrame) -> list[str]:
@@ -115,9 +131,8 @@ def _paths(files: DataFrame) -> list[str]:
 def _rebuild(release: Release, warehouse: str, zone: LandingZone, files: list[str]) -> DataFrame:
     extract = read_extract(release.spark, warehouse, "appointment", files)
     dim_date = read_table(release.spark, warehouse, "dim_date")
-    counts = {
-        key: release.write(f"counts_by_{key}", seen) for key, seen in implied_counts(extract).items()
-    }
+    counts = implied_counts(extract, stored=True)
+    counts |= {key: release.write(f"counts_by_{key}", counts[key]) for key in _KEPT_COUNTS}
     refreshed = refresh_appointments(extract, zone.landing(), dim_date, counts)
     return release.write("appointment", refreshed, F.col("fiscal_year"), order=["csn"])
 
@@ -128,14 +143,18 @@ def _update(
     """Rewrite the fiscal years that lose or gain a row; return their rows and their names."""
     added = read_extract(release.spark, warehouse, "appointment", files)
     dim_date = read_table(release.spark, warehouse, "dim_date")
-    for key, seen in implied_counts(added).items() if files else []:
-        release.append(f"counts_by_{key}", seen)
-    counts = {key: release.read(f"counts_by_{key}") for key in _IMPLIED_COLUMNS}
-
     loaded = zone.changes(after=since).select("src_csn")
     landed = materialize(matching_rows(zone.landing(), added.select("csn").union(loaded), ["csn"]))
     replaced = materialize(matching_rows(release.read("appointment"), landed, ["csn"]))
-    fresh = materialize(refresh_appointments(added.unionByName(replaced), landed, dim_date, counts))
+
+    earlier = added.unionByName(replaced)
+    counts, new = implied_counts(earlier), implied_counts(added, stored=bool(files))
+    for key in _KEPT_COUNTS:
+        if files:
+            release.append(f"counts_by_{key}", new[key])
+        nights = release.read(f"counts_by_{key}")
+        counts[key] = nights.groupBy(key, *_IMPLIED_COLUMNS[key]).agg(F.sum("count").alias("count"))
+    fresh = materialize(refresh_appointments(earlier, landed, dim_date, counts))
 
     year = F.col("fiscal_year")
     years = parts_of(fresh.unionByName(replaced), year)
